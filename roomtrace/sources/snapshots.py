@@ -1,0 +1,66 @@
+"""Tables updated by key, stored as numbered Parquet snapshots.
+
+Without a table format such as Delta Lake, an "insert or replace by id"
+table is kept as a folder of complete snapshots, ``<root>/v=<number>``.
+A writer merges its changes into the newest snapshot and writes the next
+number; a snapshot counts once Spark's ``_SUCCESS`` marker is in it, so a
+reader never sees a half-written version.  Streaming sinks name the
+snapshot after the micro-batch id and always merge into the newest
+snapshot *before* it, so a replayed batch rewrites the same snapshot with
+the same content (idempotent).
+
+Only the driver lists folders (through Hadoop's FileSystem, so HDFS, S3 and
+local paths all work); data always moves on the executors.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+_PREFIX = "v="
+
+
+def _fs_and_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, jpath, jvm
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the complete snapshots under ``root``, ascending."""
+    fs, jroot, jvm = _fs_and_path(spark, root)
+    if not fs.exists(jroot):
+        return []
+    versions = []
+    for status in fs.listStatus(jroot):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(_PREFIX):
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                versions.append(int(name[len(_PREFIX):]))
+    return sorted(versions)
+
+
+def snapshot_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/{_PREFIX}{version:012d}"
+
+
+def read_latest(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame | None:
+    """The newest complete snapshot (optionally the newest below ``before``)."""
+    versions = [v for v in committed_versions(spark, root) if before is None or v < before]
+    if not versions:
+        return None
+    return spark.read.schema(schema).parquet(snapshot_path(root, versions[-1]))
+
+
+def write_version(df: DataFrame, root: str, version: int) -> str:
+    """Write ``df`` as snapshot ``version`` (replacing a partial or earlier write of it)."""
+    path = snapshot_path(root, version)
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def next_version(spark: SparkSession, root: str) -> int:
+    versions = committed_versions(spark, root)
+    return versions[-1] + 1 if versions else 0

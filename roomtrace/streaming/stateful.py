@@ -1,0 +1,124 @@
+"""Per-key state carried across micro-batches with ``applyInPandasWithState``.
+
+Structured Streaming rejects ordered window functions, and a stream-static
+join would miss a move that arrives in the same micro-batch as readings.
+These operators keep a small state per key (a sensor's room, a room's
+running sum and count) in Spark's checkpointed state store, without
+timeout or expiry: a sensor keeps its room until it moves, and a reading of
+any age counts.  Within a micro-batch a key's rows are sorted by arrival
+order and processed with vectorised pandas; across batches the state
+carries over, so the result equals the batch computation whenever each
+key's rows arrive in order.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark import cloudpickle
+
+# The state functions below run in Python workers on the executors.  Ship
+# this module's code with them, so the executors need only pandas and numpy,
+# not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+ROOM_STATE = T.StructType([
+    T.StructField("room_id", T.StringType()),
+    T.StructField("seq", T.LongType()),
+])
+
+TOTALS_STATE = T.StructType([
+    T.StructField("total", T.DoubleType()),
+    T.StructField("count", T.LongType()),
+])
+
+# Columns of the event stream the room tracker reads: every row has a seq
+# and an order rank for ties; rows with is_move set carry a room_id.
+EVENT_COLUMNS = ["seq", "rank", "is_move", "room_id"]
+
+
+def _room_tracker(columns: list[str], key: tuple, batches: Iterator[pd.DataFrame],
+                  state: GroupState) -> Iterator[pd.DataFrame]:
+    """Give each non-move row the sensor's room in force when it arrived.
+
+    Moves take effect in (seq, rank) order; a move older than the stored
+    one (a late arrival) changes nothing, and a late row gets the current
+    room.  Emits the non-move rows with ``room_id`` filled (null when the
+    sensor has no room yet).
+    """
+    frame = pd.concat(list(batches), ignore_index=True)
+    frame = frame.sort_values(["seq", "rank"], kind="stable", ignore_index=True)
+    room, room_seq = (state.get if state.exists else (None, None))
+    moves = frame["is_move"].astype(bool)
+    effective = moves if room_seq is None else moves & (frame["seq"] > room_seq)
+    rooms = frame["room_id"].where(effective).ffill()
+    if room is not None:
+        rooms = rooms.fillna(room)
+    if effective.any():
+        last = frame[effective].iloc[-1]
+        state.update((last["room_id"], int(last["seq"])))
+    out = frame[~moves].copy()
+    out["room_id"] = rooms[~moves].astype(object).where(rooms[~moves].notna(), None)
+    yield out[columns]
+
+
+def track_rooms(events: DataFrame, key: str, output_schema: T.StructType) -> DataFrame:
+    """Run the per-key room tracker over a stream of events.
+
+    ``events`` has the key column, ``EVENT_COLUMNS`` and payload columns;
+    ``output_schema`` lists the columns to emit (room_id filled in).
+    """
+    columns = [f.name for f in output_schema.fields]
+
+    def tracker(key, batches, state):
+        return _room_tracker(columns, key, batches, state)
+    return events.groupBy(key).applyInPandasWithState(
+        tracker, output_schema, ROOM_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def _running_totals(columns: list[str], key: tuple, batches: Iterator[pd.DataFrame],
+                    state: GroupState) -> Iterator[pd.DataFrame]:
+    """Running sum and count of ``value`` per key over rows in
+    (t, rank, tiebreak) order; rows with ``counts`` false only read the
+    totals (look-ups), the others add to them."""
+    frame = pd.concat(list(batches), ignore_index=True)
+    frame = frame.sort_values(["t", "rank", "tiebreak"], kind="stable", ignore_index=True)
+    total, count = (state.get if state.exists else (0.0, 0))
+    adds = frame["counts"].astype(bool)
+    values = frame["value"].where(adds, 0.0).astype("float64").to_numpy()
+    # numpy's cumsum lets NaN and infinities propagate (pandas' would skip NaN).
+    frame["total"] = np.cumsum(np.concatenate([[total], values]))[1:]
+    frame["count"] = adds.astype("int64").cumsum() + count
+    if len(frame):
+        state.update((float(frame["total"].iloc[-1]), int(frame["count"].iloc[-1])))
+    yield frame[columns]
+
+
+def running_totals(rows: DataFrame, key: str, output_schema: T.StructType) -> DataFrame:
+    """Per-key running (total, count) carried across micro-batches.
+
+    ``rows`` has the key, ``t`` (order), ``rank``, ``tiebreak``, ``counts``
+    (whether the row adds to the totals) and ``value``; the output adds
+    ``total`` and ``count`` as of each row.
+    """
+    columns = [f.name for f in output_schema.fields]
+
+    def totals(key, batches, state):
+        return _running_totals(columns, key, batches, state)
+    return rows.groupBy(key).applyInPandasWithState(
+        totals, output_schema, TOTALS_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def with_event_columns(df: DataFrame, rank: int, is_move: bool,
+                       room_col: str | None = None) -> DataFrame:
+    """Add the tracker's event columns to a stream."""
+    room = F.col(room_col) if room_col else F.lit(None).cast("string")
+    return df.withColumn("rank", F.lit(rank)).withColumn("is_move", F.lit(is_move)) \
+             .withColumn("room_id", room)
