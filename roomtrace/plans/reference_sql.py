@@ -100,7 +100,7 @@ routed AS (
 # Log records parsed by the same rules as a reading body.
 _LOG = r"""
 log_raw AS (
-  SELECT "offset", "partition", "timestamp" AS log_time, key,
+  SELECT "offset", "partition", "timestamp" AS log_time, key, value AS raw_value,
          value IS NULL AS null_value, try(decode(value)) AS txt
   FROM room_log
 ),
@@ -108,7 +108,7 @@ log_fields AS (
   SELECT *, CASE WHEN json_valid(txt) THEN txt END AS j FROM log_raw
 ),
 log_typed AS (
-  SELECT "offset", "partition", log_time, key, null_value, j,
+  SELECT "offset", "partition", log_time, key, raw_value, null_value, j,
          json_type(j) AS top_t,
          json_extract_string(j, '$.sensorId') AS sensor,
          json_type(j, '$.value') AS v_t,
@@ -135,7 +135,7 @@ log_parts AS (
   FROM log_typed
 ),
 log_all AS (
-  SELECT "offset", "partition", log_time, key, null_value, j, top_t, sensor, t_t,
+  SELECT "offset", "partition", log_time, key, raw_value, null_value, j, top_t, sensor, t_t,
     CASE WHEN len(p) BETWEEN 5 AND 7
               AND list_bool_and(list_transform(p, lambda x: x IS NOT NULL))
               AND p[4] BETWEEN 0 AND 23 AND p[5] BETWEEN 0 AND 59
@@ -160,7 +160,7 @@ log_parsed AS (
          WHEN NOT (t_t IS NULL OR t_t = 'NULL') AND ts_p IS NULL THEN 'bad_timestamp'
          WHEN v_p IS NULL THEN 'bad_value'
     END AS reject_reason,
-    try(decode(key)) AS room, sensor, ts_p, v_p
+    try(decode(key)) AS room, sensor, ts_p, v_p, key AS raw_key, raw_value
   FROM log_all
 ),
 log_ok AS (
@@ -413,3 +413,12 @@ routed AS (
   ASOF JOIN valid_assignments a ON r.sensor_id = a.sensor_id AND r.seq >= a.seq
 )
 SELECT room_id, avg(value) AS avg_value, count(*) AS n_readings FROM routed GROUP BY room_id"""
+
+STREAM_DROPPED_READINGS = _with(_READINGS, _ASSIGNMENTS, _ROUTED) + """
+SELECT seq, sensor_id, ts, value,
+       CASE WHEN sensor_id IS NULL THEN 'no_sensor_id' ELSE 'unassigned' END AS reason
+FROM attached WHERE room_id IS NULL"""
+
+LOG_QUARANTINE = _with(_LOG) + """
+SELECT "partition", "offset", log_time, reject_reason, raw_key, raw_value
+FROM log_parsed WHERE reject_reason IS NOT NULL"""

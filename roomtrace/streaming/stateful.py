@@ -44,6 +44,19 @@ TOTALS_STATE = T.StructType([
 EVENT_COLUMNS = ["seq", "rank", "is_move", "room_id"]
 
 
+def _keep_nan(frame: pd.DataFrame) -> pd.DataFrame:
+    """Mark every float column as fully present, so NaN reaches Spark as NaN.
+
+    Arrow conversion would otherwise read pandas' NaN as a missing value.
+    The rows these functions emit never hold a null double.
+    """
+    for name in frame.columns:
+        if frame[name].dtype == np.float64:
+            values = frame[name].to_numpy(dtype="float64")
+            frame[name] = pd.arrays.FloatingArray(values, np.zeros(len(values), dtype=bool))
+    return frame
+
+
 def _room_tracker(columns: list[str], key: tuple, batches: Iterator[pd.DataFrame],
                   state: GroupState) -> Iterator[pd.DataFrame]:
     """Give each non-move row the sensor's room in force when it arrived.
@@ -66,7 +79,7 @@ def _room_tracker(columns: list[str], key: tuple, batches: Iterator[pd.DataFrame
         state.update((last["room_id"], int(last["seq"])))
     out = frame[~moves].copy()
     out["room_id"] = rooms[~moves].astype(object).where(rooms[~moves].notna(), None)
-    yield out[columns]
+    yield _keep_nan(out[columns])
 
 
 def track_rooms(events: DataFrame, key: str, output_schema: T.StructType) -> DataFrame:
@@ -98,7 +111,7 @@ def _running_totals(columns: list[str], key: tuple, batches: Iterator[pd.DataFra
     frame["count"] = adds.astype("int64").cumsum() + count
     if len(frame):
         state.update((float(frame["total"].iloc[-1]), int(frame["count"].iloc[-1])))
-    yield frame[columns]
+    yield _keep_nan(frame[columns].copy())
 
 
 def running_totals(rows: DataFrame, key: str, output_schema: T.StructType) -> DataFrame:
