@@ -29,10 +29,6 @@ LOCAL_DATE_TIME_PATTERN = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2})"
     r"(?::([0-9]{2})(?:\.([0-9]{1,9}))?)?$")
 
-# Variant types that hold a JSON number.
-_NUMERIC_TYPE = r"^(?:TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
-
-
 def measurement_value(text: Column) -> Column:
     """Parse raw measurement text to a double; null when it is not a number."""
     accepted = text.rlike(MEASUREMENT_VALUE_PATTERN)
@@ -45,59 +41,51 @@ def measurement_accepted(text: Column) -> Column:
     return F.coalesce(text.rlike(MEASUREMENT_VALUE_PATTERN), F.lit(False))
 
 
-def json_document(text: Column) -> Column:
-    """Parse text into a VARIANT; null for null text or invalid JSON."""
-    return F.try_parse_json(text)
+# JSON reading as Jackson reads it by default: strict quotes, no bare NaN or
+# Infinity tokens, no comments; unknown fields ignored, last duplicate wins.
+JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt",
+    "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
+    "allowUnquotedFieldNames": "false",
+    "allowComments": "false",
+}
 
+# Every field is read as text: strings as their content, numbers as their
+# digits, structures as compact JSON.  The converters below decide what a
+# field's text may be.
+READING_JSON = "sensorId STRING, timestamp STRING, value STRING, _corrupt STRING"
+ROOM_JSON = "id STRING, description STRING, _corrupt STRING"
 
-def is_json_object(text: Column, doc: Column) -> Column:
-    """True when ``text`` parsed and its top-level value is an object."""
-    return doc.isNotNull() & text.rlike(r"^\s*\{")
 
+def parse_json_object(text: Column, schema: str) -> Column:
+    """Parse JSON text into a struct of text fields plus ``_corrupt``."""
+    return F.from_json(text, schema, JSON_OPTIONS)
 
-def field_type(doc: Column, name: str) -> Column:
-    """JSON type of a top-level field: e.g. STRING, BIGINT, ARRAY<BIGINT>,
-    VOID for JSON null, and null when the field is missing."""
-    return F.schema_of_variant(F.variant_get(doc, f"$.{name}", "variant"))
 
+def is_json_object(text: Column, parsed: Column) -> Column:
+    """True when ``text`` is one readable JSON object."""
+    return (parsed.isNotNull() & parsed["_corrupt"].isNull()
+            & F.coalesce(text.rlike(r"^\s*\{"), F.lit(False)))
 
-def string_field(doc: Column, name: str) -> Column:
-    """A field as text, scalars coerced to their text; null if missing/null."""
-    return F.try_variant_get(doc, f"$.{name}", "string")
 
+def is_json_null(text: Column) -> Column:
+    """True for the JSON literal null."""
+    return F.coalesce(text.rlike(r"^\s*null\s*$"), F.lit(False))
 
-def reading_fields(doc: Column) -> dict[str, Column]:
-    """First stage of reading a JSON reading: each field's JSON type and raw
-    extracts, so later stages test and convert without re-reading the JSON."""
-    return {
-        "_sensor": string_field(doc, "sensorId"),
-        "_v_kind": field_type(doc, "value"),
-        "_v_text": string_field(doc, "value"),
-        "_v_num": F.try_variant_get(doc, "$.value", "double"),
-        "_t_kind": field_type(doc, "timestamp"),
-        "_t_parts": F.try_variant_get(doc, "$.timestamp", "array<bigint>"),
-        "_t_text": string_field(doc, "timestamp"),
-    }
 
-
-def reading_value(kind: Column, text: Column, number: Column) -> tuple[Column, Column]:
-    """The ``value`` of a JSON reading as (double, is_bad), from its JSON type,
-    its text and its numeric form (see :func:`reading_fields`).
+def reading_value(text: Column) -> tuple[Column, Column]:
+    """The ``value`` of a JSON reading, from its text, as (double, is_bad).
 
     A JSON number, or a string reading as a number, NaN, Infinity or
     -Infinity, gives that double; missing or null gives 0.0; any other
     string, a boolean or a structure is bad.
     """
-    is_missing = kind.isNull() | (kind == F.lit("VOID"))
-    is_number = F.coalesce(kind.rlike(_NUMERIC_TYPE), F.lit(False))
-    is_text_number = (kind == F.lit("STRING")) & F.coalesce(
-        text.rlike(JSON_TEXT_VALUE_PATTERN), F.lit(False))
-    value = (F.when(is_missing, F.lit(0.0))
-             .when(is_number, number)
-             .when(is_text_number,
-                   F.regexp_replace(text, r"^\s+|\s+$", "").try_cast("double")))
-    is_bad = ~(is_missing | is_number | is_text_number)
-    return value, is_bad
+    is_number = F.coalesce(text.rlike(JSON_TEXT_VALUE_PATTERN), F.lit(False))
+    value = (F.when(text.isNull(), F.lit(0.0))
+             .when(is_number, F.regexp_replace(text, r"^\s+|\s+$", "").try_cast("double")))
+    return value, value.isNull()
 
 
 def _timestamp_from_parts(year: Column, month: Column, day: Column, hour: Column,
@@ -107,9 +95,9 @@ def _timestamp_from_parts(year: Column, month: Column, day: Column, hour: Column
         c.try_cast("int") for c in (year, month, day, hour, minute, second, micros))
     in_range = (hour.between(0, 23) & minute.between(0, 59) & second.between(0, 59)
                 & micros.between(0, 999_999))
-    seconds = ((second * 1_000_000 + micros).cast("decimal(18,0)")
-               / F.lit(1_000_000)).cast("decimal(16,6)")
-    return F.when(in_range, F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds))
+    minute_start = F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
+    return F.when(in_range, F.timestamp_add(
+        "MICROSECOND", second.cast("long") * 1_000_000 + micros, minute_start))
 
 
 def timestamp_from_array(parts: Column) -> Column:
@@ -125,27 +113,37 @@ def timestamp_from_array(parts: Column) -> Column:
 
 def timestamp_from_text(text: Column) -> Column:
     """yyyy-MM-ddTHH:mm[:ss[.fraction]] as a local time truncated to
-    microseconds, or null when the text has another form or is impossible."""
-    def group(i: int) -> Column:
-        return F.regexp_extract(text, LOCAL_DATE_TIME_PATTERN, i)
+    microseconds, or null when the text has another form or is impossible.
 
-    seconds_text = group(6)
-    micros_text = F.rpad(group(7), 6, "0").substr(1, 6)
+    Once the pattern has matched, every part sits at a fixed position.
+    """
+    length = F.length(text)
+    seconds = F.when(length >= 19, text.substr(18, 2)).otherwise(F.lit("0"))
+    micros = F.when(length >= 21, F.rpad(text.substr(F.lit(21), F.lit(6)), 6, "0")) \
+        .otherwise(F.lit("0"))
     return F.when(text.rlike(LOCAL_DATE_TIME_PATTERN), _timestamp_from_parts(
-        group(1), group(2), group(3), group(4), group(5),
-        F.when(seconds_text == "", F.lit("0")).otherwise(seconds_text), micros_text))
+        text.substr(1, 4), text.substr(6, 2), text.substr(9, 2), text.substr(12, 2),
+        text.substr(15, 2), seconds, micros))
+
+
+def timestamp_parts(text: Column) -> Column:
+    """The integer array of a timestamp written as a JSON array, else null.
+
+    Compute it as its own column before :func:`reading_timestamp`, so the
+    array is parsed once per row rather than once per reference.
+    """
+    return F.when(text.startswith("["), F.from_json(text, "array<bigint>", {"mode": "PERMISSIVE"}))
 
 
-def reading_timestamp(kind: Column, parts: Column, text: Column) -> tuple[Column, Column]:
-    """The ``timestamp`` of a JSON reading as (local timestamp, is_bad), from
-    its JSON type, its integer-array form and its text form.
+def reading_timestamp(text: Column, parts: Column) -> tuple[Column, Column]:
+    """The ``timestamp`` of a JSON reading, from its text and its
+    :func:`timestamp_parts`, as (local timestamp, is_present).
 
     An array of 5, 6 or 7 integers [y, M, d, h, m, s, nanos] or the text
     yyyy-MM-ddTHH:mm[:ss[.fraction]] gives that local time, truncated to
     microseconds; missing or null gives null; anything else, or an
-    impossible date or time, is bad.
+    impossible date or time, is bad (present but null).
     """
-    is_missing = kind.isNull() | (kind == F.lit("VOID"))
-    ts = (F.when(kind == F.lit("ARRAY<BIGINT>"), timestamp_from_array(parts))
-          .when(kind == F.lit("STRING"), timestamp_from_text(text)))
-    return ts, ~is_missing
+    ts = (F.when(text.startswith("["), timestamp_from_array(parts))
+          .otherwise(timestamp_from_text(text)))
+    return ts, text.isNotNull()

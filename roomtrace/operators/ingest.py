@@ -68,29 +68,32 @@ def _reading_fields(df: DataFrame, text: Column, keep: list[str],
     """Parse a JSON reading held in ``text`` into sensor_id, ts, value, reason.
 
     ``extra_reasons`` are (condition, reason) checks that come before the
-    JSON checks (for example a null log key).  The work is staged so that
-    the JSON is parsed once and each field is extracted once.
+    JSON checks (for example a null log key).  The JSON is read once, in one
+    pass, and each field is converted from its text.
     """
     pre = [c.alias(f"_pre{i}") for i, (c, _) in enumerate(extra_reasons)]
+    pre_names = [f"_pre{i}" for i in range(len(pre))]
     staged = df.select(*keep, *pre, text.alias("_text"))
-    staged = staged.select(*keep, *[f"_pre{i}" for i in range(len(pre))], "_text",
-                           P.json_document(F.col("_text")).alias("_doc"))
+    staged = staged.select(*keep, *pre_names, "_text",
+                           P.parse_json_object(F.col("_text"), P.READING_JSON).alias("_j"))
     raw = staged.select(
-        *keep, *[f"_pre{i}" for i in range(len(pre))],
+        *keep, *pre_names,
         F.col("_text").isNull().alias("_null"),
-        P.is_json_object(F.col("_text"), F.col("_doc")).alias("_obj"),
-        *[c.alias(n) for n, c in P.reading_fields(F.col("_doc")).items()])
-    ts, ts_present = P.reading_timestamp(F.col("_t_kind"), F.col("_t_parts"), F.col("_t_text"))
-    value, value_bad = P.reading_value(F.col("_v_kind"), F.col("_v_text"), F.col("_v_num"))
+        P.is_json_object(F.col("_text"), F.col("_j")).alias("_obj"),
+        F.col("_j.sensorId").alias("_sensor"), F.col("_j.timestamp").alias("_t"),
+        P.timestamp_parts(F.col("_j.timestamp")).alias("_t_parts"),
+        F.col("_j.value").alias("_v"))
+    ts, ts_present = P.reading_timestamp(F.col("_t"), F.col("_t_parts"))
+    value, value_bad = P.reading_value(F.col("_v"))
     typed = raw.select(
-        *keep, *[f"_pre{i}" for i in range(len(pre))], "_null", "_obj", "_sensor",
+        *keep, *pre_names, "_null", "_obj", "_sensor",
         ts.alias("_ts"), ts_present.alias("_ts_present"), value.alias("_value"),
         value_bad.alias("_value_bad"))
     reason = None
     checks = [(F.col(f"_pre{i}"), name) for i, (_, name) in enumerate(extra_reasons)]
     checks += [(F.col("_null"), NULL_PAYLOAD), (~F.col("_obj"), MALFORMED_JSON),
                (F.col("_ts_present") & F.col("_ts").isNull(), BAD_TIMESTAMP),
-               (F.col("_value_bad") | F.col("_value").isNull(), BAD_VALUE)]
+               (F.col("_value_bad"), BAD_VALUE)]
     for cond, name in checks:
         reason = F.when(cond, F.lit(name)) if reason is None else reason.when(cond, F.lit(name))
     with_reason = parsed_once(typed.select("*", reason.alias(REASON)))
@@ -138,15 +141,14 @@ def ingest_rooms(bodies: DataFrame) -> DataFrame:
     null.  Reasons: ``null_payload`` for a null body or the JSON literal
     null, ``malformed_json`` when the body is not one JSON object.
     """
-    staged = bodies.select("seq", "body", P.json_document(F.col("body")).alias("_doc"))
-    doc = F.col("_doc")
-    reason = (F.when(F.col("body").isNull() | (F.schema_of_variant(doc) == F.lit("VOID")),
-                     F.lit(NULL_PAYLOAD))
-              .when(~P.is_json_object(F.col("body"), doc), F.lit(MALFORMED_JSON)))
+    staged = bodies.select("seq", "body",
+                           P.parse_json_object(F.col("body"), P.ROOM_JSON).alias("_j"))
+    reason = (F.when(F.col("body").isNull() | P.is_json_null(F.col("body")), F.lit(NULL_PAYLOAD))
+              .when(~P.is_json_object(F.col("body"), F.col("_j")), F.lit(MALFORMED_JSON)))
     return parsed_once(staged.select(
         "seq",
-        F.when(reason.isNull(), P.string_field(doc, "id")).alias("room_id"),
-        F.when(reason.isNull(), P.string_field(doc, "description")).alias("description"),
+        F.when(reason.isNull(), F.col("_j.id")).alias("room_id"),
+        F.when(reason.isNull(), F.col("_j.description")).alias("description"),
         reason.alias(REASON)))
 
 

@@ -36,10 +36,13 @@ class Chunking:
     max_hot_keys: at most this many of the hottest keys are split (the
         broadcast bound); other keys run unsplit, still exactly.
     max_chunks_per_key: upper bound of ranges per hot key.
+    split_hot_keys: False skips the key statistics pass and runs every key
+        unsplit (for inputs known to have no hot key).
     """
     rows_per_chunk: int = 2_000_000
     max_hot_keys: int = 64
     max_chunks_per_key: int = 4096
+    split_hot_keys: bool = True
 
 
 DEFAULT_CHUNKING = Chunking()
@@ -66,6 +69,8 @@ def with_chunks(df: DataFrame, keys: Sequence[str], position: str,
     ``position`` is a numeric column that orders a key's rows (ties allowed);
     equal positions always share a chunk, and chunks follow position order.
     """
+    if not chunking.split_hot_keys:
+        return df.withColumn(CHUNK, F.lit(0).cast("long")).withColumn(HOT, F.lit(False))
     counts = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min(position).alias("_lo"),
         F.max(position).alias("_hi"))

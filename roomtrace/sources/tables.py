@@ -16,9 +16,23 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A small table stored as one large row group is read by a single task,
+    which then parses every row alone.  Such a scan is round-robin
+    repartitioned to the default parallelism; a large table already has at
+    least that many splits and is returned unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Batch read of one input table with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name))
+    return spread(spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name)))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
