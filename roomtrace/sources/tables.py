@@ -36,12 +36,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None,
+                 partitions: int | None = None) -> DataFrame:
     """Streaming read of one input table.
 
     The file source watches ``folder`` and picks up ``<name>.parquet`` (or,
     when that is a folder, files added to it).  ``max_files_per_trigger``
-    bounds the size of each micro-batch.
+    bounds the size of each micro-batch; ``partitions`` spreads each
+    micro-batch over that many tasks (round robin) when its files are
+    fewer than the cores that should parse them.
     """
     import os
 
@@ -50,7 +53,9 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     local = path.removeprefix("file:")
-    if os.path.isdir(local):
-        return reader.parquet(path)
-    # A single file: watch its folder and select the file by name.
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    if "://" in path or os.path.isdir(local):
+        stream = reader.parquet(path)
+    else:
+        # A single file: watch its folder and select the file by name.
+        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return stream.repartition(partitions) if partitions else stream

@@ -123,9 +123,14 @@ def _averages(totals: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ input streams
 
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def reading_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Typed readings with reject reasons, as a stream."""
-    return ingest.ingest_readings(stream_table(spark, folder, "reading_bodies", max_files))
+    """Typed readings with reject reasons, as a stream (parsed on all cores)."""
+    return ingest.ingest_readings(
+        stream_table(spark, folder, "reading_bodies", max_files, partitions=_cores(spark)))
 
 
 def assignment_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -134,8 +139,9 @@ def assignment_stream(spark: SparkSession, folder: str, max_files: int | None =
 
 
 def log_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Room-log records as a stream (read from the earliest record)."""
-    return stream_table(spark, folder, "room_log", max_files)
+    """Room-log records as a stream (read from the earliest record, parsed on
+    all cores)."""
+    return stream_table(spark, folder, "room_log", max_files, partitions=_cores(spark))
 
 
 # ------------------------------------------------------------------ routing

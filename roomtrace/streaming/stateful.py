@@ -44,17 +44,17 @@ TOTALS_STATE = T.StructType([
 EVENT_COLUMNS = ["seq", "rank", "is_move", "room_id"]
 
 
-def _keep_nan(frame: pd.DataFrame) -> pd.DataFrame:
-    """Mark every float column as fully present, so NaN reaches Spark as NaN.
+def _one_frame(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    frames = list(batches)
+    return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
 
-    Arrow conversion would otherwise read pandas' NaN as a missing value.
-    The rows these functions emit never hold a null double.
-    """
-    for name in frame.columns:
-        if frame[name].dtype == np.float64:
-            values = frame[name].to_numpy(dtype="float64")
-            frame[name] = pd.arrays.FloatingArray(values, np.zeros(len(values), dtype=bool))
-    return frame
+
+def _present_floats(values: np.ndarray) -> pd.arrays.FloatingArray:
+    """A float column with every entry present, so NaN reaches Spark as NaN
+    (Arrow conversion would read pandas' NaN as a missing value).  The rows
+    these functions emit never hold a null double."""
+    values = np.asarray(values, dtype="float64")
+    return pd.arrays.FloatingArray(values, np.zeros(len(values), dtype=bool))
 
 
 def _room_tracker(columns: list[str], key: tuple, batches: Iterator[pd.DataFrame],
@@ -66,20 +66,30 @@ def _room_tracker(columns: list[str], key: tuple, batches: Iterator[pd.DataFrame
     room.  Emits the non-move rows with ``room_id`` filled (null when the
     sensor has no room yet).
     """
-    frame = pd.concat(list(batches), ignore_index=True)
-    frame = frame.sort_values(["seq", "rank"], kind="stable", ignore_index=True)
+    frame = _one_frame(batches)
+    seq = frame["seq"].to_numpy()
+    order = np.lexsort((frame["rank"].to_numpy(), seq))
+    seq = seq[order]
+    moves = frame["is_move"].to_numpy(dtype=bool)[order]
+    rooms = frame["room_id"].to_numpy(dtype=object)[order]
     room, room_seq = (state.get if state.exists else (None, None))
-    moves = frame["is_move"].astype(bool)
-    effective = moves if room_seq is None else moves & (frame["seq"] > room_seq)
-    rooms = frame["room_id"].where(effective).ffill()
-    if room is not None:
-        rooms = rooms.fillna(room)
+    effective = moves if room_seq is None else moves & (seq > room_seq)
+    # Index of the last effective move at or before each row (-1: none yet).
+    last = np.maximum.accumulate(np.where(effective, np.arange(len(seq)), -1))
+    filled = np.where(last >= 0, rooms[np.maximum(last, 0)], room)
     if effective.any():
-        last = frame[effective].iloc[-1]
-        state.update((last["room_id"], int(last["seq"])))
-    out = frame[~moves].copy()
-    out["room_id"] = rooms[~moves].astype(object).where(rooms[~moves].notna(), None)
-    yield _keep_nan(out[columns])
+        i = np.flatnonzero(effective)[-1]
+        state.update((rooms[i], int(seq[i])))
+    keep = order[~moves]
+    out = {}
+    for name in columns:
+        if name == "room_id":
+            out[name] = filled[~moves]
+        elif frame[name].dtype == np.float64:
+            out[name] = _present_floats(frame[name].to_numpy()[keep])
+        else:
+            out[name] = frame[name].to_numpy()[keep]
+    yield pd.DataFrame(out)
 
 
 def track_rooms(events: DataFrame, key: str, output_schema: T.StructType) -> DataFrame:
@@ -101,17 +111,28 @@ def _running_totals(columns: list[str], key: tuple, batches: Iterator[pd.DataFra
     """Running sum and count of ``value`` per key over rows in
     (t, rank, tiebreak) order; rows with ``counts`` false only read the
     totals (look-ups), the others add to them."""
-    frame = pd.concat(list(batches), ignore_index=True)
-    frame = frame.sort_values(["t", "rank", "tiebreak"], kind="stable", ignore_index=True)
+    frame = _one_frame(batches)
+    order = np.lexsort((frame["tiebreak"].to_numpy(), frame["rank"].to_numpy(),
+                        frame["t"].to_numpy()))
     total, count = (state.get if state.exists else (0.0, 0))
-    adds = frame["counts"].astype(bool)
-    values = frame["value"].where(adds, 0.0).astype("float64").to_numpy()
+    adds = frame["counts"].to_numpy(dtype=bool)[order]
+    values = np.where(adds, frame["value"].to_numpy(dtype="float64")[order], 0.0)
     # numpy's cumsum lets NaN and infinities propagate (pandas' would skip NaN).
-    frame["total"] = np.cumsum(np.concatenate([[total], values]))[1:]
-    frame["count"] = adds.astype("int64").cumsum() + count
-    if len(frame):
-        state.update((float(frame["total"].iloc[-1]), int(frame["count"].iloc[-1])))
-    yield _keep_nan(frame[columns].copy())
+    totals = np.cumsum(np.concatenate([[total], values]))[1:]
+    counts = np.cumsum(adds.astype("int64")) + count
+    if len(order):
+        state.update((float(totals[-1]), int(counts[-1])))
+    out = {}
+    for name in columns:
+        if name == "total":
+            out[name] = _present_floats(totals)
+        elif name == "count":
+            out[name] = counts
+        elif frame[name].dtype == np.float64:
+            out[name] = _present_floats(frame[name].to_numpy()[order])
+        else:
+            out[name] = frame[name].to_numpy()[order]
+    yield pd.DataFrame(out)
 
 
 def running_totals(rows: DataFrame, key: str, output_schema: T.StructType) -> DataFrame:
