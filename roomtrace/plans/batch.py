@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtrace.operators import ingest, lookups, metrics, registry
+from roomtrace.operators import ingest, lookups, metrics, quality, registry
 from roomtrace.operators import routing as R
 from roomtrace.schemas import AVERAGE_ENDPOINT, ROOM_FOR_SENSOR_ENDPOINT
 from roomtrace.sources.tables import read_table
@@ -305,3 +305,26 @@ def measurement_room_means(spark: SparkSession, folder: str) -> DataFrame:
     """Stamped measurements routed to their sensor's room on arrival, averaged per room."""
     attached = R.attach_room(intake_readings(spark, folder), valid_assignments(spark, folder))
     return metrics.room_means(R.routed(attached), count_name="n_readings")
+
+
+# ---------------------------------------------------------------- data quality
+
+def reading_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor: how far reading event times lag arrival (late and ahead clocks)."""
+    return quality.arrival_lag(readings(spark, folder))
+
+
+def retried_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor: accepted reading bodies and how many were client retries."""
+    bodies = read_table(spark, folder, "reading_bodies")
+    parsed = ingest.ingest_readings(bodies).select("seq", "sensor_id", "reject_reason")
+    accepted_bodies = (bodies.select("seq", "body")
+                       .join(ingest.accepted(parsed), "seq", "inner"))
+    return quality.retried_bodies(accepted_bodies)
+
+
+def log_producer_retries(spark: SparkSession, folder: str) -> DataFrame:
+    """Per room: log records and how many repeat the previous record of their partition."""
+    unpacked = ingest.unpack_room_log(read_table(spark, folder, "room_log"))
+    return quality.producer_retries(unpacked.select("partition", "offset", "room_id",
+                                                    "raw_key", "raw_value"))

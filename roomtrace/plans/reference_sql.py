@@ -422,3 +422,34 @@ FROM attached WHERE room_id IS NULL"""
 LOG_QUARANTINE = _with(_LOG) + """
 SELECT "partition", "offset", log_time, reject_reason, raw_key, raw_value
 FROM log_parsed WHERE reject_reason IS NOT NULL"""
+
+READING_ARRIVAL_LAG = _with(_READINGS) + """,
+timed AS (
+  SELECT sensor_id, (epoch_us(received_at) - epoch_us(ts)) / 1000000.0 AS lag
+  FROM readings_parsed
+  WHERE reject_reason IS NULL AND sensor_id IS NOT NULL AND ts IS NOT NULL
+)
+SELECT sensor_id, count(*) AS n_timed, avg(lag) AS avg_lag_seconds, max(lag) AS max_lag_seconds,
+       count(*) FILTER (WHERE lag > 3600) AS n_late, count(*) FILTER (WHERE lag < 0) AS n_ahead
+FROM timed GROUP BY sensor_id"""
+
+RETRIED_READINGS = _with(_READINGS) + """,
+per_body AS (
+  SELECT b.body, p.sensor_id, count(*) AS n
+  FROM readings_parsed p JOIN reading_bodies b ON p.seq = b.seq
+  WHERE p.reject_reason IS NULL AND p.sensor_id IS NOT NULL
+  GROUP BY b.body, p.sensor_id
+)
+SELECT sensor_id, sum(n) AS n_readings, sum(n - 1) AS n_retries FROM per_body GROUP BY sensor_id"""
+
+LOG_PRODUCER_RETRIES = _with(_LOG) + """,
+prev AS (
+  SELECT "partition", "offset", reject_reason, room,
+         raw_key IS NOT DISTINCT FROM lag(raw_key) OVER w
+           AND raw_value IS NOT DISTINCT FROM lag(raw_value) OVER w
+           AND lag("offset") OVER w IS NOT NULL AS repeat
+  FROM log_parsed
+  WINDOW w AS (PARTITION BY "partition" ORDER BY "offset")
+)
+SELECT room AS room_id, count(*) AS n_records, count(*) FILTER (WHERE repeat) AS n_repeats
+FROM prev WHERE reject_reason IS NULL GROUP BY room"""

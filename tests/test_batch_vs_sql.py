@@ -43,6 +43,9 @@ CASES = {
                                     S.ROOM_AVERAGE_LOOKUP_SERVICE),
     "measurement_readings": (B.measurement_readings, S.MEASUREMENT_INTAKE),
     "measurement_room_means": (B.measurement_room_means, S.MEASUREMENT_ROOM_AVERAGES),
+    "reading_arrival_lag": (B.reading_arrival_lag, S.READING_ARRIVAL_LAG),
+    "retried_readings": (B.retried_readings, S.RETRIED_READINGS),
+    "log_producer_retries": (B.log_producer_retries, S.LOG_PRODUCER_RETRIES),
 }
 
 
