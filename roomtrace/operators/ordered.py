@@ -48,6 +48,15 @@ class Chunking:
 DEFAULT_CHUNKING = Chunking()
 
 
+def chunking_for_rows(total_rows: int, chunking: Chunking = DEFAULT_CHUNKING) -> Chunking:
+    """``chunking``, or no splitting when the whole input has fewer rows than
+    one chunk (then no key can be hot and the statistics pass is skipped)."""
+    if total_rows <= chunking.rows_per_chunk:
+        return Chunking(chunking.rows_per_chunk, chunking.max_hot_keys,
+                        chunking.max_chunks_per_key, split_hot_keys=False)
+    return chunking
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
                     how: str = "left") -> DataFrame:
     """Join on ``keys`` treating null as a value, keeping the left key columns."""
@@ -112,14 +121,16 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     for name, expr in sums.items():
         local = local.withColumn(f"_local_{name}", F.sum(expr).over(local_w))
 
-    # Totals of every chunk of a hot key, then the sum of the chunks before it.
+    # Totals of every chunk of a hot key, then the sum of the chunks before
+    # it.  Only hot-key rows are read: with no hot key the join below is to
+    # an empty table, which adaptive execution skips without a pass.
     carry = (chunked.where(F.col(HOT))
              .groupBy(*keys, CHUNK)
              .agg(*[F.sum(expr).alias(f"_t_{name}") for name, expr in sums.items()])
              .select(*keys, CHUNK,
                      *[F.sum(f"_t_{name}").over(_chunks_before(keys)).alias(f"_c_{name}")
                        for name in sums])
-             .where(F.col(CHUNK) > 0))
+             .where(F.col(f"_c_{next(iter(sums))}").isNotNull()))
     out = _null_safe_join(local, F.broadcast(carry), [*keys, CHUNK])
     for name in sums:
         local_col = F.col(f"_local_{name}")
@@ -142,15 +153,16 @@ def forward_fill(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
                .rowsBetween(Window.unboundedPreceding, upper))
     local = chunked.withColumn("_local", F.last(value, ignorenulls=True).over(local_w))
 
-    # Last non-null value of every chunk of a hot key (null when it has none),
-    # then the last such value among the chunks before it.
+    # Last non-null value of every chunk of a hot key (null when it has
+    # none), then the last such value among the chunks before it.  Only
+    # hot-key rows are read, as for the running totals.
     ordering = F.when(F.col(value).isNotNull(), F.struct(*_order_cols(order)))
     carry = (chunked.where(F.col(HOT))
              .groupBy(*keys, CHUNK)
              .agg(F.max_by(F.col(value), ordering).alias("_last"))
              .select(*keys, CHUNK,
                      F.last("_last", ignorenulls=True).over(_chunks_before(keys)).alias("_carry"))
-             .where(F.col(CHUNK) > 0))
+             .where(F.col("_carry").isNotNull()))
     joined = _null_safe_join(local, F.broadcast(carry), [*keys, CHUNK])
     return (joined.withColumn(out, F.coalesce(F.col("_local"), F.col("_carry")))
             .drop(CHUNK, HOT, "_local", "_carry"))

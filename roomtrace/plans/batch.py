@@ -13,11 +13,18 @@ from pyspark.sql import functions as F
 from roomtrace.operators import ingest, lookups, metrics, quality, registry
 from roomtrace.operators import routing as R
 from roomtrace.schemas import AVERAGE_ENDPOINT, ROOM_FOR_SENSOR_ENDPOINT
-from roomtrace.sources.tables import read_table
+from roomtrace.operators.ordered import Chunking, chunking_for_rows
+from roomtrace.sources.tables import read_table, row_count
 
 
 # ---------------------------------------------------------------- inputs
 
+def chunking_for(spark: SparkSession, folder: str, *tables: str) -> Chunking:
+    """How to split hot keys in a job reading ``tables``: the inputs' row
+    count (from Parquet footers) bounds every key's row count."""
+    return chunking_for_rows(sum(row_count(spark, folder, t) for t in tables))
+
+
 def readings(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted JSON readings: seq, received_at, sensor_id, ts, value."""
     return ingest.accepted(ingest.ingest_readings(read_table(spark, folder, "reading_bodies")))
@@ -47,7 +54,8 @@ def intake_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def _attached(spark: SparkSession, folder: str) -> DataFrame:
     return R.attach_room(readings(spark, folder).drop("received_at"),
-                         valid_assignments(spark, folder))
+                         valid_assignments(spark, folder),
+                         chunking_for(spark, folder, "reading_bodies", "assignments"))
 
 
 def routed_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,13 +135,15 @@ def routed_room_averages(spark: SparkSession, folder: str) -> DataFrame:
 def routed_room_value_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each room's routed values in arrival (seq) order."""
     return metrics.value_history(routed_readings(spark, folder), ["seq"], "seq",
-                                 count_name="n_readings")
+                                 count_name="n_readings",
+                                 chunking=chunking_for(spark, folder, "reading_bodies"))
 
 
 def routed_running_room_average(spark: SparkSession, folder: str) -> DataFrame:
     """Each room's running mean after every routed reading."""
     rows = routed_readings(spark, folder)
-    return metrics.running_means(rows, ["seq"], "seq").select(
+    return metrics.running_means(rows, ["seq"], "seq",
+                                 chunking=chunking_for(spark, folder, "reading_bodies")).select(
         "seq", "room_id", "sensor_id", "value", "n_so_far", "running_avg")
 
 
@@ -153,13 +163,15 @@ def room_averages(spark: SparkSession, folder: str) -> DataFrame:
 
 def room_value_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each room's logged values ordered by offset, then partition."""
-    return metrics.value_history(log_records(spark, folder), ["offset", "partition"], "offset")
+    return metrics.value_history(log_records(spark, folder), ["offset", "partition"], "offset",
+                                 chunking=chunking_for(spark, folder, "room_log"))
 
 
 def running_room_average(spark: SparkSession, folder: str) -> DataFrame:
     """The room's running mean right after each accepted log record."""
     rows = log_records(spark, folder)
-    return metrics.running_means(rows, ["offset", "partition"], "offset").select(
+    return metrics.running_means(rows, ["offset", "partition"], "offset",
+                                 chunking=chunking_for(spark, folder, "room_log")).select(
         "partition", "offset", "room_id", "value", "n_so_far", "running_avg")
 
 
@@ -231,7 +243,8 @@ def room_average_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid assignment that changes a sensor's room, with the room it left."""
-    return registry.sensor_moves(valid_assignments(spark, folder))
+    return registry.sensor_moves(valid_assignments(spark, folder),
+                                 chunking_for(spark, folder, "assignments"))
 
 
 def vacated_rooms(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,14 +299,16 @@ def routed_vs_log_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_room_lookup_service(spark: SparkSession, folder: str) -> DataFrame:
     """Every /roomForSensor request answered as of its arrival."""
-    return lookups.room_for_sensor_at_request(read_table(spark, folder, "lookups"),
-                                              valid_assignments(spark, folder))
+    return lookups.room_for_sensor_at_request(
+        read_table(spark, folder, "lookups"), valid_assignments(spark, folder),
+        chunking_for(spark, folder, "lookups", "assignments"))
 
 
 def room_average_lookup_service(spark: SparkSession, folder: str) -> DataFrame:
     """Every /average request answered from what a 5-second poller had read."""
-    return lookups.room_average_at_request(read_table(spark, folder, "lookups"),
-                                           log_records(spark, folder), refresh_seconds=5)
+    return lookups.room_average_at_request(
+        read_table(spark, folder, "lookups"), log_records(spark, folder), refresh_seconds=5,
+        chunking=chunking_for(spark, folder, "lookups", "room_log"))
 
 
 def measurement_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,7 +318,8 @@ def measurement_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def measurement_room_means(spark: SparkSession, folder: str) -> DataFrame:
     """Stamped measurements routed to their sensor's room on arrival, averaged per room."""
-    attached = R.attach_room(intake_readings(spark, folder), valid_assignments(spark, folder))
+    attached = R.attach_room(intake_readings(spark, folder), valid_assignments(spark, folder),
+                             chunking_for(spark, folder, "measurements", "assignments"))
     return metrics.room_means(R.routed(attached), count_name="n_readings")
 
 
@@ -327,4 +343,5 @@ def log_producer_retries(spark: SparkSession, folder: str) -> DataFrame:
     """Per room: log records and how many repeat the previous record of their partition."""
     unpacked = ingest.unpack_room_log(read_table(spark, folder, "room_log"))
     return quality.producer_retries(unpacked.select("partition", "offset", "room_id",
-                                                    "raw_key", "raw_value"))
+                                                    "raw_key", "raw_value"),
+                                    chunking_for(spark, folder, "room_log"))

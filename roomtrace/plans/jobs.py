@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roomtrace.operators import ingest, metrics, registry
+from roomtrace.plans.batch import chunking_for
 from roomtrace.operators import routing as R
 from roomtrace.session import new_run_dir
 from roomtrace.sources import snapshots
@@ -59,7 +60,7 @@ def read_exported_readings(spark: SparkSession, path: str) -> DataFrame:
     """Read exported JSON lines back as readings (seq, sensor_id, ts, value,
     reject_reason) with the same rules as reading bodies."""
     lines = spark.read.schema("value string").text(path).withColumnRenamed("value", "body")
-    parsed = lines.select(F.try_variant_get(F.try_parse_json("body"), "$.seq", "bigint").alias("seq"),
+    parsed = lines.select(F.get_json_object("body", "$.seq").try_cast("bigint").alias("seq"),
                           "body", F.lit(None).cast("timestamp_ntz").alias("received_at"))
     return ingest.ingest_readings(parsed).drop("received_at")
 
@@ -82,7 +83,8 @@ def reading_routing(spark: SparkSession, folder: str, log: RoomLog | None = None
     requests = ingest.ingest_assignments(read_table(spark, folder, "assignments"))
     ingest.rejected(requests).write.mode("overwrite").parquet(f"{out}/rejected_assignments")
     valid = ingest.valid_assignments(read_table(spark, folder, "assignments"))
-    attached = _stage(R.attach_room(ingest.accepted(parsed).drop("received_at"), valid),
+    chunking = chunking_for(spark, folder, "reading_bodies", "assignments")
+    attached = _stage(R.attach_room(ingest.accepted(parsed).drop("received_at"), valid, chunking),
                       f"{out}/attached")
     R.dropped(attached, valid).write.mode("overwrite").parquet(f"{out}/dropped")
     routed = _stage(R.routed(attached), f"{out}/routed")
@@ -102,7 +104,8 @@ def measurement_room_averages(spark: SparkSession, folder: str, log: RoomLog | N
     log = log or RoomLog(path=f"{out}/room_log")
     readings = measurement_intake(spark, folder, out=f"{out}/intake")
     valid = ingest.valid_assignments(read_table(spark, folder, "assignments"))
-    attached = _stage(R.attach_room(readings, valid), f"{out}/attached")
+    chunking = chunking_for(spark, folder, "measurements", "assignments")
+    attached = _stage(R.attach_room(readings, valid, chunking), f"{out}/attached")
     R.dropped(attached, valid).write.mode("overwrite").parquet(f"{out}/dropped")
     routed = R.routed(attached)
     append_to_log(R.key_by_room(routed), log)

@@ -30,6 +30,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def row_count(spark: SparkSession, folder: str, name: str) -> int:
+    """Rows of a stored table, from the Parquet footers (no column is read)."""
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name)).count()
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Batch read of one input table with its declared schema."""
     return spread(spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name)))
