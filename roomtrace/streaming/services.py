@@ -46,10 +46,6 @@ TOTALS_SCHEMA = T.StructType([
     T.StructField("room_id", T.StringType()), T.StructField("total", T.DoubleType()),
     T.StructField("n", T.LongType()),
 ])
-AVERAGES_SCHEMA = T.StructType([
-    T.StructField("room_id", T.StringType()), T.StructField("avg_value", T.DoubleType()),
-    T.StructField("n_records", T.LongType()),
-])
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
     T.StructField("log_time", T.TimestampType()), T.StructField("reject_reason", T.StringType()),

@@ -39,11 +39,6 @@ TOTALS_STATE = T.StructType([
     T.StructField("count", T.LongType()),
 ])
 
-# Columns of the event stream the room tracker reads: every row has a seq
-# and an order rank for ties; rows with is_move set carry a room_id.
-EVENT_COLUMNS = ["seq", "rank", "is_move", "room_id"]
-
-
 def _one_frame(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
     frames = list(batches)
     return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
@@ -95,7 +90,8 @@ def _room_tracker(columns: list[str], key: tuple, batches: Iterator[pd.DataFrame
 def track_rooms(events: DataFrame, key: str, output_schema: T.StructType) -> DataFrame:
     """Run the per-key room tracker over a stream of events.
 
-    ``events`` has the key column, ``EVENT_COLUMNS`` and payload columns;
+    ``events`` has the key column, ``seq``, ``rank`` (order of rows with an
+    equal seq), ``is_move``, ``room_id`` (set on moves) and payload columns;
     ``output_schema`` lists the columns to emit (room_id filled in).
     """
     columns = [f.name for f in output_schema.fields]

@@ -165,3 +165,21 @@ def test_key_by_room_round_trip(spark, attached):
     want = sorted((r.seq, r.room_id, r.sensor_id, r.ts, r.value)
                   for r in R.routed(attached).collect())
     assert got == want
+
+
+def test_export_lines_read_back(spark, tmp_path):
+    from roomtrace.plans.jobs import read_exported_readings
+    # Made-up readings, including NaN, infinities, a null time and odd text.
+    rows = [(1, "s1", dt.datetime(2026, 3, 2, 1, 2, 3, 456789), 1.25),
+            (2, 'quote"and\\slash', dt.datetime(2026, 3, 2, 1, 2, 3), float("nan")),
+            (3, "Küche 2", None, float("inf")), (4, "s4", dt.datetime(2026, 3, 2), float("-inf")),
+            (5, "s5", dt.datetime(2026, 3, 2, 23, 59, 59, 1), -0.1)]
+    readings = spark.createDataFrame(rows, schemas.READING)
+    path = str(tmp_path / "lines")
+    R.export_lines(readings).select("line").write.text(path)
+    back = {r.seq: r for r in read_exported_readings(spark, path).collect()}
+    for seq, sensor, ts, value in rows:
+        got = back[seq]
+        assert got.reject_reason is None
+        assert (got.sensor_id, got.ts) == (sensor, ts)
+        assert got.value == value or (value != value and got.value != got.value)
