@@ -64,3 +64,32 @@ def producer_retries(records: DataFrame, chunking: Chunking = DEFAULT_CHUNKING)
     return (with_prev.where(F.col("room_id").isNotNull())
             .groupBy("room_id").agg(F.count(F.lit(1)).alias("n_records"),
                                     F.count(F.when(repeat, True)).alias("n_repeats")))
+
+
+def arrival_gaps(readings: DataFrame, chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
+    """Per sensor, its reading count, first and last arrival and the longest
+    silence between two consecutive readings (in arrival order, seq).
+
+    readings: seq, sensor_id, received_at.  Output: sensor_id, n_readings,
+    first_arrival, last_arrival, longest_gap_seconds (null with one reading).
+    """
+    rows = readings.where(F.col("sensor_id").isNotNull()).select("seq", "sensor_id", "received_at")
+    with_prev = forward_fill(rows, ["sensor_id"], ["seq"], "seq", value="received_at",
+                             out="_prev", include_current=False, chunking=chunking)
+    gap = (ntz_micros(F.col("received_at")) - ntz_micros(F.col("_prev"))) / F.lit(1_000_000.0)
+    return with_prev.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("n_readings"), F.min("received_at").alias("first_arrival"),
+        F.max("received_at").alias("last_arrival"), F.max(gap).alias("longest_gap_seconds"))
+
+
+def hourly_activity(routed: DataFrame) -> DataFrame:
+    """Routed readings per room and hour of arrival.
+
+    routed: room_id, sensor_id, received_at, value.  Output: room_id, hour,
+    n_readings, n_sensors, avg_value.
+    """
+    hour = F.date_trunc("hour", "received_at").cast("timestamp_ntz")
+    return (routed.groupBy("room_id", hour.alias("hour"))
+            .agg(F.count(F.lit(1)).alias("n_readings"),
+                 F.count_distinct("sensor_id").alias("n_sensors"),
+                 F.avg("value").alias("avg_value")))

@@ -345,3 +345,17 @@ def log_producer_retries(spark: SparkSession, folder: str) -> DataFrame:
     return quality.producer_retries(unpacked.select("partition", "offset", "room_id",
                                                     "raw_key", "raw_value"),
                                     chunking_for(spark, folder, "room_log"))
+
+
+def sensor_silence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor: readings, first and last arrival and the longest gap between
+    consecutive readings, to find sensors that stopped or paused reporting."""
+    return quality.arrival_gaps(readings(spark, folder),
+                                chunking_for(spark, folder, "reading_bodies"))
+
+
+def room_activity_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Routed readings per room and hour of arrival: count, sensors and mean."""
+    attached = R.attach_room(readings(spark, folder), valid_assignments(spark, folder),
+                             chunking_for(spark, folder, "reading_bodies", "assignments"))
+    return quality.hourly_activity(R.routed(attached))

@@ -453,3 +453,24 @@ prev AS (
 )
 SELECT room AS room_id, count(*) AS n_records, count(*) FILTER (WHERE repeat) AS n_repeats
 FROM prev WHERE reject_reason IS NULL GROUP BY room"""
+
+SENSOR_SILENCE = _with(_READINGS) + """,
+arrivals AS (
+  SELECT sensor_id, received_at,
+         lag(received_at) OVER (PARTITION BY sensor_id ORDER BY seq) AS prev
+  FROM readings_parsed WHERE reject_reason IS NULL AND sensor_id IS NOT NULL
+)
+SELECT sensor_id, count(*) AS n_readings, min(received_at) AS first_arrival,
+       max(received_at) AS last_arrival,
+       max((epoch_us(received_at) - epoch_us(prev)) / 1000000.0) AS longest_gap_seconds
+FROM arrivals GROUP BY sensor_id"""
+
+ROOM_ACTIVITY_BY_HOUR = _with(_READINGS, _ASSIGNMENTS) + """,
+routed AS (
+  SELECT r.sensor_id, r.received_at, r.value, a.room_id
+  FROM (SELECT * FROM readings_parsed WHERE reject_reason IS NULL) r
+  ASOF JOIN valid_assignments a ON r.sensor_id = a.sensor_id AND r.seq >= a.seq
+)
+SELECT room_id, date_trunc('hour', received_at) AS hour, count(*) AS n_readings,
+       count(DISTINCT sensor_id) AS n_sensors, avg(value) AS avg_value
+FROM routed GROUP BY room_id, date_trunc('hour', received_at)"""

@@ -46,6 +46,8 @@ CASES = {
     "reading_arrival_lag": (B.reading_arrival_lag, S.READING_ARRIVAL_LAG),
     "retried_readings": (B.retried_readings, S.RETRIED_READINGS),
     "log_producer_retries": (B.log_producer_retries, S.LOG_PRODUCER_RETRIES),
+    "sensor_silence": (B.sensor_silence, S.SENSOR_SILENCE),
+    "room_activity_by_hour": (B.room_activity_by_hour, S.ROOM_ACTIVITY_BY_HOUR),
 }
 
 
