@@ -65,6 +65,17 @@ def read_exported_readings(spark: SparkSession, path: str) -> DataFrame:
     return ingest.ingest_readings(parsed).drop("received_at")
 
 
+def ingest_assignments(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load assignment requests; those lacking a sensor or a room are written
+    to ``rejected_assignments`` with reason ``missing_id``.  Returns the
+    accepted requests: seq, sensor_id, room_id (ids exactly as sent)."""
+    out = out or new_run_dir(spark, "ingest_assignments")
+    checked = _stage(ingest.ingest_assignments(read_table(spark, folder, "assignments")),
+                     f"{out}/checked")
+    ingest.rejected(checked).write.mode("overwrite").parquet(f"{out}/rejected_assignments")
+    return ingest.accepted(checked).select("seq", "sensor_id", "room_id")
+
+
 def reading_routing(spark: SparkSession, folder: str, log: RoomLog | None = None,
                     out: str | None = None) -> DataFrame:
     """Parse reading bodies, route each reading to its sensor's room on

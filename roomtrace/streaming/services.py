@@ -23,7 +23,7 @@ from roomtrace.operators.lookups import ntz_micros, poll_cutoff, requests
 from roomtrace.operators.ordered import chunking_for_rows
 from roomtrace.session import new_run_dir
 from roomtrace.sources import snapshots
-from roomtrace.sources.log import RoomLog, append_stream_to_log
+from roomtrace.sources.log import RoomLog, append_stream_to_log, append_to_log, as_log_rows
 from roomtrace.sources.tables import stream_table
 from roomtrace.streaming import sinks
 from roomtrace.streaming.stateful import running_totals, track_rooms, with_event_columns
@@ -166,16 +166,26 @@ def route_stream(readings: DataFrame, assignments: DataFrame) -> DataFrame:
 
 
 def start_router(spark: SparkSession, folder: str, out: str, once: bool = True,
-                 max_files: int | None = None) -> StreamingQuery:
-    """Route readings as they arrive; writes ``routed``, ``dropped`` and the
-    reading quarantine ``rejected`` under ``out``, once per micro-batch."""
+                 max_files: int | None = None, log: RoomLog | None = None) -> StreamingQuery:
+    """Route readings as they arrive.
+
+    Per micro-batch, writes ``routed`` and ``dropped`` under ``out`` and one
+    room-keyed record per routed reading to the log (``log``, by default a
+    Parquet log at ``out/room_log``); a replayed batch replaces its own rows.
+    """
     readings = reading_stream(spark, folder, max_files)
     attached = route_stream(readings, assignment_stream(spark, folder, max_files))
+    log = log or RoomLog(path=f"{out}/room_log")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        sinks.append_batch(batch.where(F.col("room_id").isNotNull())
-                           .select(*ROUTED_SCHEMA.fieldNames()), f"{out}/routed", batch_id)
+        routed = batch.where(F.col("room_id").isNotNull()).select(*ROUTED_SCHEMA.fieldNames())
+        sinks.append_batch(routed, f"{out}/routed", batch_id)
+        records = R.key_by_room(routed)
+        if log.kind == "kafka":
+            append_to_log(records, log)
+        else:
+            sinks.append_batch(as_log_rows(records, log), log.path, batch_id)
         reason = F.when(F.col("sensor_id").isNull(), F.lit(R.NO_SENSOR_ID)) \
             .otherwise(F.lit(R.UNASSIGNED))
         sinks.append_batch(batch.where(F.col("room_id").isNull())

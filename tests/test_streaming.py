@@ -137,3 +137,19 @@ def test_registry_stream_keeps_latest(spark, folder, tmp_path):
     got = {r.room_id: (r.description, r.seq) for r in
            sinks.read_table(spark, f"{out}/registry", S.REGISTRY_SCHEMA).collect()}
     assert got == {"kitchen": ("new", 4), "office": (None, 5)}
+
+
+def test_router_writes_each_log_record_once(spark, folder, tmp_path):
+    from pyspark.sql import functions as F
+    from roomtrace.operators import ingest
+    out = str(tmp_path / "router_log")
+    _write_scenario(spark, folder, SCENARIO[:5], 0)
+    S._finish(S.start_router(spark, folder, out), once=True)
+    _write_scenario(spark, folder, SCENARIO[5:], 1)
+    S._finish(S.start_router(spark, folder, out), once=True)
+    log = spark.read.parquet(f"{out}/room_log").select(*schemas.ROOM_LOG.fieldNames())
+    back = ingest.unpack_room_log(log)
+    assert back.where(F.col("reject_reason").isNotNull()).count() == 0
+    got = sorted((r.offset, r.room_id) for r in back.collect())
+    assert got == [(3, "kitchen"), (5, "kitchen"), (6, "kitchen"), (8, "office"),
+                   (11, "office"), (14, "unknown")]
