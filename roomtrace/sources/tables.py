@@ -16,17 +16,32 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
+# Compressed Parquet bytes one parsing task should get when a scan is spread.
+SPREAD_BYTES_PER_TASK = 256 * 1024
+
+
+def bytes_on_disk(spark: SparkSession, path: str) -> int:
+    """Stored size of a file or folder (driver-side file-system metadata)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(jpath).getLength())
+
+
+def spread(df: DataFrame, size_bytes: int) -> DataFrame:
+    """Spread a scan that yields fewer tasks than its size calls for.
 
     A small table stored as one large row group is read by a single task,
     which then parses every row alone.  Such a scan is round-robin
-    repartitioned to the default parallelism; a large table already has at
-    least that many splits and is returned unchanged (no shuffle).
+    repartitioned to one task per ``SPREAD_BYTES_PER_TASK`` of stored data,
+    at most the default parallelism.  A large table already has that many
+    splits and a tiny one needs none, so both are returned unchanged (no
+    shuffle).
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    target = min(cores, max(1, size_bytes // SPREAD_BYTES_PER_TASK))
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
     return df
 
 
@@ -37,7 +52,8 @@ def row_count(spark: SparkSession, folder: str, name: str) -> int:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Batch read of one input table with its declared schema."""
-    return spread(spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name)))
+    path = table_path(folder, name)
+    return spread(spark.read.schema(schemas.TABLES[name]).parquet(path), bytes_on_disk(spark, path))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
