@@ -100,7 +100,7 @@ routed AS (
 # Log records parsed by the same rules as a reading body.
 _LOG = r"""
 log_raw AS (
-  SELECT "offset", "partition", "timestamp" AS log_time, key, value AS raw_value,
+  SELECT "offset", "partition", timezone('UTC', "timestamp") AS log_time, key, value AS raw_value,
          value IS NULL AS null_value, try(decode(value)) AS txt
   FROM room_log
 ),
