@@ -19,10 +19,10 @@ NUMBER_PATTERN = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 # Measurement text: a number, or NaN / Infinity / -Infinity / inf in any
 # letter case, with white space around it ignored.
 MEASUREMENT_VALUE_PATTERN = (
-    r"^\s*(?:" + NUMBER_PATTERN + r"|(?i:[+-]?inf(?:inity)?)|(?i:nan))\s*$")
+    r"^\s*(?:" + NUMBER_PATTERN + r"|(?i:nan|inf|-?infinity))\s*$")
 
 # A JSON string that reads as a double: a number, NaN, Infinity or -Infinity.
-JSON_TEXT_VALUE_PATTERN = r"^\s*(?:" + NUMBER_PATTERN + r"|NaN|[+-]?Infinity)\s*$"
+JSON_TEXT_VALUE_PATTERN = r"^\s*(?:" + NUMBER_PATTERN + r"|NaN|-?Infinity)\s*$"
 
 # Local date-time text: yyyy-MM-ddTHH:mm[:ss[.fraction]] with 1 to 9 digits.
 LOCAL_DATE_TIME_PATTERN = (

@@ -54,7 +54,7 @@ rb_typed AS (
     CASE WHEN v_t IS NULL OR v_t = 'NULL' THEN 0.0
          WHEN v_t IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(v_s AS DOUBLE)
          WHEN v_t = 'VARCHAR' AND regexp_full_match(trim(v_s),
-              '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity')
+              '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Infinity')
            THEN TRY_CAST(trim(v_s) AS DOUBLE)
     END AS v_p
   FROM rb_parts
@@ -147,7 +147,7 @@ log_all AS (
     CASE WHEN v_t IS NULL OR v_t = 'NULL' THEN 0.0
          WHEN v_t IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(v_s AS DOUBLE)
          WHEN v_t = 'VARCHAR' AND regexp_full_match(trim(v_s),
-              '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity')
+              '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Infinity')
            THEN TRY_CAST(trim(v_s) AS DOUBLE)
     END AS v_p
   FROM log_parts
@@ -196,7 +196,7 @@ meas_parsed AS (
   SELECT seq, id AS sensor_id, received_at,
     CASE WHEN id IS NULL THEN 'missing_id'
          WHEN value IS NULL OR NOT regexp_full_match(value,
-              '\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:[+-]?inf(inity)?)|(?i:nan))\s*')
+              '\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|-?infinity))\s*')
            THEN 'bad_value'
     END AS reject_reason,
     value AS txt

@@ -90,6 +90,8 @@ MEASUREMENT_CASES = [
     ("a", "2.137e+01", 21.37, None), ("a", "NaN", float("nan"), None),
     ("a", "Infinity", float("inf"), None), ("a", "-Infinity", float("-inf"), None),
     ("a", "inf", float("inf"), None), ("a", "INF", float("inf"), None),
+    ("a", "-infinity", float("-inf"), None), ("a", "nan", float("nan"), None),
+    ("a", "-inf", None, "bad_value"), ("a", "+Infinity", None, "bad_value"),
     ("a", "abc", None, "bad_value"), ("a", "1,5", None, "bad_value"),
     ("a", "", None, "bad_value"), ("a", None, None, "bad_value"),
     (None, "1", None, "missing_id"), (None, "abc", None, "missing_id"),
