@@ -153,3 +153,30 @@ def test_router_writes_each_log_record_once(spark, folder, tmp_path):
     got = sorted((r.offset, r.room_id) for r in back.collect())
     assert got == [(3, "kitchen"), (5, "kitchen"), (6, "kitchen"), (8, "office"),
                    (11, "office"), (14, "unknown")]
+
+
+def test_router_with_rows_out_of_order(spark, folder, tmp_path):
+    from roomtrace.streaming import sinks
+    out = str(tmp_path / "unordered")
+
+    def reading(seq):
+        return (seq, json.dumps({"sensorId": "s1", "value": float(seq)}), BASE)
+
+    # Run 1: a reading before any assignment has arrived.
+    _append(spark, folder, "reading_bodies", [reading(10)], schemas.READING_BODIES, 0)
+    _append(spark, folder, "assignments", [(1, "lobby", "s9", BASE)], schemas.ASSIGNMENTS, 0)
+    S._finish(S.start_router(spark, folder, out), once=True)
+    # Run 2: an assignment with a smaller seq arrives late, then a reading.
+    _append(spark, folder, "assignments", [(5, "kitchen", "s1", BASE)], schemas.ASSIGNMENTS, 1)
+    _append(spark, folder, "reading_bodies", [reading(11)], schemas.READING_BODIES, 1)
+    S._finish(S.start_router(spark, folder, out), once=True)
+    # Run 3: an even older assignment changes nothing; a late reading gets the
+    # room in force when it is processed.
+    _append(spark, folder, "assignments", [(3, "office", "s1", BASE)], schemas.ASSIGNMENTS, 2)
+    _append(spark, folder, "reading_bodies", [reading(12), reading(4)], schemas.READING_BODIES, 2)
+    S._finish(S.start_router(spark, folder, out), once=True)
+    routed = {r.seq: r.room_id for r in
+              sinks.read_appended(spark, f"{out}/routed", S.ROUTED_SCHEMA).collect()}
+    dropped = {r.seq for r in sinks.read_appended(spark, f"{out}/dropped", S.DROPPED_SCHEMA).collect()}
+    assert routed == {11: "kitchen", 12: "kitchen", 4: "kitchen"}
+    assert dropped == {10}
