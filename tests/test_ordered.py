@@ -49,6 +49,8 @@ def _expected_running(rows):
 
 
 def _close(a, b):
+    if a == b:
+        return True
     if isinstance(a, float) and math.isnan(a):
         return isinstance(b, float) and math.isnan(b)
     return abs(a - b) <= 1e-9 * max(1.0, abs(a))
@@ -117,3 +119,54 @@ def test_hot_key_is_split(data):
               .groupBy("k").agg(F.countDistinct(CHUNK).alias("n")).collect())
     assert {r.k: r.n for r in chunks}["hot"] > 10
     assert len(chunks) <= SPLIT.max_hot_keys
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_split_equals_unsplit_on_tables(spark, scale):
+    from roomtrace.operators import lookups, metrics, registry, routing
+    from roomtrace.plans import batch
+    from tests.support import data_dir
+    folder = data_dir(scale)
+    readings = batch.readings(spark, folder).drop("received_at")
+    valid = batch.valid_assignments(spark, folder)
+    records = batch.log_records(spark, folder)
+    asks = batch.read_table(spark, folder, "lookups")
+    # Small chunks and a low cap: many keys are split, the rest run whole.
+    split = Chunking(rows_per_chunk=7, max_hot_keys=5, max_chunks_per_key=9)
+    whole = Chunking(split_hot_keys=False)
+
+    def jobs(chunking):
+        attached = routing.attach_room(readings, valid, chunking)
+        return {
+            "attach": attached,
+            "running": metrics.running_means(records, ["offset", "partition"], "offset",
+                                             chunking=chunking),
+            "history": metrics.value_history(routing.routed(attached), ["seq"], "seq",
+                                             chunking=chunking),
+            "moves": registry.sensor_moves(valid, chunking),
+            "asks": lookups.room_for_sensor_at_request(asks, valid, chunking),
+            "means": lookups.room_average_at_request(asks, records, chunking=chunking),
+        }
+
+    got, want = jobs(split), jobs(whole)
+    for name in got:
+        a = sorted(repr(tuple(r)) for r in got[name].collect())
+        b = sorted(repr(tuple(r)) for r in want[name].collect())
+        if name in ("running", "means"):
+            assert len(a) == len(b), name
+            _assert_close_rows(got[name], want[name])
+        else:
+            assert a == b, name
+
+
+def _assert_close_rows(left, right):
+    keys = [c for c in left.columns if c not in ("running_avg", "avg_value", "n_so_far",
+                                                 "n_records", "value")]
+    a = {tuple(r[k] for k in keys): r for r in left.collect()}
+    b = {tuple(r[k] for k in keys): r for r in right.collect()}
+    assert a.keys() == b.keys()
+    for k, row in a.items():
+        for col in ("running_avg", "avg_value", "n_so_far", "n_records"):
+            if col in left.columns:
+                x, y = row[col], b[k][col]
+                assert (x is None and y is None) or _close(float(y), float(x)), (k, col)
