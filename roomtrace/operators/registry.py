@@ -96,3 +96,20 @@ def merge_latest(current: DataFrame, updates: DataFrame, keys: list[str],
     latest = F.max_by(F.struct(*[c for c in both.columns if c not in keys]), F.col(order))
     return (both.groupBy(*keys).agg(latest.alias("_w"))
             .select(*keys, "_w.*"))
+
+
+def description_changes(rooms: DataFrame, chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
+    """Accepted room bodies that change their room's description.
+
+    rooms: seq, room_id, description.  Per room id (null is an id of its
+    own) in seq order, a body is a change when it is the room's first or
+    its description differs from the body before it (null counts as a
+    value).  Output: seq, room_id, from_description, to_description, is_new.
+    """
+    wrapped = rooms.withColumn("_d", F.struct(F.col("description").alias("text")))
+    with_prev = forward_fill(wrapped, ["room_id"], ["seq"], "seq", value="_d", out="_prev",
+                             include_current=False, chunking=chunking)
+    changed = F.col("_prev").isNull() | ~F.col("_prev.text").eqNullSafe(F.col("description"))
+    return with_prev.where(changed).select(
+        "seq", "room_id", F.col("_prev.text").alias("from_description"),
+        F.col("description").alias("to_description"), F.col("_prev").isNull().alias("is_new"))

@@ -359,3 +359,10 @@ def room_activity_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     attached = R.attach_room(readings(spark, folder), valid_assignments(spark, folder),
                              chunking_for(spark, folder, "reading_bodies", "assignments"))
     return quality.hourly_activity(R.routed(attached))
+
+
+def room_registry_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every accepted room body that changes a room's description, with the
+    text it replaced, for auditing registry edits."""
+    rooms = ingest.accepted(ingest.ingest_rooms(read_table(spark, folder, "room_bodies")))
+    return registry.description_changes(rooms, chunking_for(spark, folder, "room_bodies"))

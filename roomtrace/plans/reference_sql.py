@@ -474,3 +474,14 @@ routed AS (
 SELECT room_id, date_trunc('hour', received_at) AS hour, count(*) AS n_readings,
        count(DISTINCT sensor_id) AS n_sensors, avg(value) AS avg_value
 FROM routed GROUP BY room_id, date_trunc('hour', received_at)"""
+
+ROOM_REGISTRY_CHANGES = _with(_ROOMS) + """,
+ordered AS (
+  SELECT seq, rid, descr,
+         lag(descr) OVER w AS prev_descr, lag(seq) OVER w AS prev_seq
+  FROM rooms_parsed WHERE reject_reason IS NULL
+  WINDOW w AS (PARTITION BY rid ORDER BY seq)
+)
+SELECT seq, rid AS room_id, prev_descr AS from_description, descr AS to_description,
+       prev_seq IS NULL AS is_new
+FROM ordered WHERE prev_seq IS NULL OR prev_descr IS DISTINCT FROM descr"""

@@ -48,6 +48,7 @@ CASES = {
     "log_producer_retries": (B.log_producer_retries, S.LOG_PRODUCER_RETRIES),
     "sensor_silence": (B.sensor_silence, S.SENSOR_SILENCE),
     "room_activity_by_hour": (B.room_activity_by_hour, S.ROOM_ACTIVITY_BY_HOUR),
+    "room_registry_changes": (B.room_registry_changes, S.ROOM_REGISTRY_CHANGES),
 }
 
 
