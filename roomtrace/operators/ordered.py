@@ -35,13 +35,16 @@ class Chunking:
         ranges of about this many rows.
     max_hot_keys: at most this many of the hottest keys are split (the
         broadcast bound); other keys run unsplit, still exactly.
-    max_chunks_per_key: upper bound of ranges per hot key.
+    max_chunks_per_key: upper bound of ranges per hot key.  With the
+        defaults the carry table holds at most 32 * 16,384 = 524,288 rows
+        (tens of MB), while a key with 10^11 rows still splits into ranges
+        of about six million.
     split_hot_keys: False skips the key statistics pass and runs every key
         unsplit (for inputs known to have no hot key).
     """
     rows_per_chunk: int = 2_000_000
-    max_hot_keys: int = 64
-    max_chunks_per_key: int = 4096
+    max_hot_keys: int = 32
+    max_chunks_per_key: int = 16_384
     split_hot_keys: bool = True
 
 
