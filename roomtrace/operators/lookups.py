@@ -36,8 +36,8 @@ def room_for_sensor_at_request(lookups: DataFrame, valid: DataFrame,
         "seq", F.col("arg").alias("sensor_id"), F.lit(None).cast("string").alias("room_id"),
         F.lit(_FIRST).alias("_kind"))
     moves = valid.select("seq", "sensor_id", "room_id", F.lit(_SECOND).alias("_kind"))
-    filled = forward_fill(asks.unionByName(moves), ["sensor_id"], ["seq", "_kind"], "seq",
-                          value="room_id", out="_room", chunking=chunking)
+    filled = forward_fill(asks.unionByName(moves), ["sensor_id"], ["seq", "_kind", "room_id"],
+                          "seq", value="room_id", out="_room", chunking=chunking)
     return (filled.where(F.col("_kind") == _FIRST)
             .select("seq", "sensor_id",
                     F.coalesce("_room", F.lit(UNKNOWN_ROOM)).alias("room_id")))

@@ -19,7 +19,7 @@ from roomtrace.schemas import UNKNOWN_ROOM
 
 def current_assignments(valid: DataFrame) -> DataFrame:
     """Current room of every validly assigned sensor: sensor_id, room_id, seq."""
-    latest = F.max_by(F.struct("room_id", "seq"), F.col("seq"))
+    latest = F.max_by(F.struct("room_id", "seq"), F.struct("seq", "room_id"))
     return (valid.groupBy("sensor_id").agg(latest.alias("_w"))
             .select("sensor_id", "_w.room_id", "_w.seq"))
 
@@ -51,7 +51,7 @@ def sensor_moves(valid: DataFrame, chunking: Chunking = DEFAULT_CHUNKING) -> Dat
     A sensor's first assignment is a move from null; a repeat of the
     current room is not a move.
     """
-    with_prev = forward_fill(valid, ["sensor_id"], ["seq"], "seq", value="room_id",
+    with_prev = forward_fill(valid, ["sensor_id"], ["seq", "room_id"], "seq", value="room_id",
                              out="from_room", include_current=False, chunking=chunking)
     return (with_prev.where(~F.col("from_room").eqNullSafe(F.col("room_id")))
             .select("seq", "sensor_id", "from_room", F.col("room_id").alias("to_room")))

@@ -43,7 +43,8 @@ def attach_room(readings: DataFrame, assignments: DataFrame,
         *[F.lit(None).cast(readings.schema[c].dataType).alias(c) for c in payload],
         "room_id", F.lit(_ASSIGNMENT).alias("_kind"))
     events = reading_rows.where(F.col("sensor_id").isNotNull()).unionByName(assignment_rows)
-    filled = forward_fill(events, ["sensor_id"], ["seq", "_kind"], "seq",
+    # room_id last: a deterministic order even if two assignments shared a seq.
+    filled = forward_fill(events, ["sensor_id"], ["seq", "_kind", "room_id"], "seq",
                           value="room_id", out="_room", chunking=chunking)
     routed = (filled.where(F.col("_kind") == _READING)
               .select("seq", "sensor_id", *payload, F.col("_room").alias("room_id")))
