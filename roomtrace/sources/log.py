@@ -57,18 +57,24 @@ def read_log(spark: SparkSession, log: RoomLog) -> DataFrame:
 
 
 def stream_log(spark: SparkSession, log: RoomLog,
-               max_records_per_trigger: int | None = None) -> DataFrame:
+               max_records_per_trigger: int | None = None,
+               min_partitions: int | None = None) -> DataFrame:
     """The log as a stream, starting at the earliest record when no
-    checkpoint exists; a checkpoint resumes after the last read record."""
+    checkpoint exists; a checkpoint resumes after the last read record.
+
+    ``max_records_per_trigger`` bounds a micro-batch; ``min_partitions``
+    splits a batch's offset ranges over at least that many tasks (Kafka)."""
     if log.kind == "kafka":
         reader = (spark.readStream.format("kafka").options(**log.options)
                   .option("subscribe", log.topic).option("startingOffsets", "earliest")
                   .option("includeHeaders", "true"))
         if max_records_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_records_per_trigger)
+        if min_partitions:
+            reader = reader.option("minPartitions", min_partitions)
         return reader.load().select(*[c.name for c in schemas.ROOM_LOG.fields])
     reader = spark.readStream.schema(schemas.ROOM_LOG)
-    return reader.parquet(log.path)
+    return reader.parquet(log.path).select(*[c.name for c in schemas.ROOM_LOG.fields])
 
 
 def as_log_rows(records: DataFrame, log: RoomLog) -> DataFrame:

@@ -22,10 +22,14 @@ SPREAD_BYTES_PER_TASK = 256 * 1024
 
 def bytes_on_disk(spark: SparkSession, path: str) -> int:
     """Stored size of a file or folder (driver-side file-system metadata)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(jpath).getLength())
+    try:
+        jvm = spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return int(fs.getContentSummary(jpath).getLength())
+    except Exception:
+        # Unknown size (no local JVM context): treat the table as small.
+        return 0
 
 
 def spread(df: DataFrame, size_bytes: int) -> DataFrame:
@@ -38,9 +42,14 @@ def spread(df: DataFrame, size_bytes: int) -> DataFrame:
     splits and a tiny one needs none, so both are returned unchanged (no
     shuffle).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local JVM context (Spark Connect) read as is.
+        return df
     target = min(cores, max(1, size_bytes // SPREAD_BYTES_PER_TASK))
-    if df.rdd.getNumPartitions() < target:
+    if splits < target:
         return df.repartition(target)
     return df
 

@@ -23,7 +23,8 @@ from roomtrace.operators.lookups import ntz_micros, poll_cutoff, requests
 from roomtrace.operators.ordered import chunking_for_rows
 from roomtrace.session import new_run_dir
 from roomtrace.sources import snapshots
-from roomtrace.sources.log import RoomLog, append_stream_to_log, append_to_log, as_log_rows
+from roomtrace.sources.log import (
+    RoomLog, append_stream_to_log, append_to_log, as_log_rows, stream_log)
 from roomtrace.sources.tables import stream_table
 from roomtrace.streaming import sinks
 from roomtrace.streaming.stateful import running_totals, track_rooms, with_event_columns
@@ -135,9 +136,13 @@ def assignment_stream(spark: SparkSession, folder: str, max_files: int | None =
     return ingest.valid_assignments(stream_table(spark, folder, "assignments", max_files))
 
 
-def log_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Room-log records as a stream (read from the earliest record, parsed on
-    all cores)."""
+def log_stream(spark: SparkSession, folder: str | None, max_files: int | None = None,
+               log: RoomLog | None = None) -> DataFrame:
+    """Room-log records as a stream, read from the earliest record: from
+    ``log`` (a Kafka topic or a Parquet log folder) when given, else from
+    the folder's ``room_log`` table; parsed on all cores."""
+    if log is not None:
+        return stream_log(spark, log, min_partitions=_cores(spark))
     return stream_table(spark, folder, "room_log", max_files, partitions=_cores(spark))
 
 
@@ -282,7 +287,8 @@ def run_stream_routed_room_averages(spark: SparkSession, folder: str,
 # ------------------------------------------------------------------ log consumer
 
 def start_room_average_service(spark: SparkSession, folder: str, out: str,
-                               once: bool = False, refresh: str = REFRESH) -> StreamingQuery:
+                               once: bool = False, refresh: str = REFRESH,
+        log: RoomLog | None = None) -> StreamingQuery:
     """Consume the room-keyed log from its start and keep every room's mean.
 
     Per micro-batch: the audit row (records read), the quarantine of bad
@@ -290,7 +296,7 @@ def start_room_average_service(spark: SparkSession, folder: str, out: str,
     table, merged by adding the batch's totals to the previous snapshot.
     All three are keyed by batch id, so a replayed batch is written once.
     """
-    raw = log_stream(spark, folder)
+    raw = log_stream(spark, folder, log=log)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         unpacked = ingest.unpack_room_log(batch).persist()
@@ -326,8 +332,7 @@ def _read_audit(spark: SparkSession, out: str) -> DataFrame:
     fs, jpath, _ = _fs_and_path(spark, f"{out}/audit")
     if not fs.exists(jpath):
         return spark.createDataFrame([], AUDIT_SCHEMA)
-    return spark.read.parquet(f"{out}/audit").select(
-        F.col(sinks.BATCH_ID).cast("long").alias("batch_id"), "n_records")
+    return spark.read.schema(AUDIT_SCHEMA).parquet(f"{out}/audit").select("batch_id", "n_records")
 
 
 def run_room_average_service(spark: SparkSession, folder: str,
@@ -365,10 +370,11 @@ def run_resume_room_averages(spark: SparkSession, folder: str,
 
 
 def start_stream_room_averages(spark: SparkSession, folder: str, out: str,
-                               once: bool = False, refresh: str = REFRESH) -> StreamingQuery:
+                               once: bool = False, refresh: str = REFRESH,
+        log: RoomLog | None = None) -> StreamingQuery:
     """All-time mean per room from the log stream, using Spark's aggregation
     state; rooms updated in a micro-batch replace their rows in the table."""
-    good = ingest.accepted(ingest.unpack_room_log(log_stream(spark, folder)))
+    good = ingest.accepted(ingest.unpack_room_log(log_stream(spark, folder, log=log)))
     totals = good.groupBy("room_id").agg(F.sum("value").alias("total"),
                                          F.count(F.lit(1)).alias("n"))
 
@@ -389,9 +395,10 @@ def run_stream_room_averages(spark: SparkSession, folder: str,
 
 
 def start_stream_running_room_average(spark: SparkSession, folder: str, out: str,
-                                      once: bool = True) -> StreamingQuery:
+                                      once: bool = True,
+        log: RoomLog | None = None) -> StreamingQuery:
     """For every accepted log record, the room's count and mean right after it."""
-    good = ingest.accepted(ingest.unpack_room_log(log_stream(spark, folder)))
+    good = ingest.accepted(ingest.unpack_room_log(log_stream(spark, folder, log=log)))
     rows = good.select("room_id", "partition", "offset", "value",
                        F.col("offset").alias("t"), F.lit(0).alias("rank"),
                        F.col("partition").cast("long").alias("tiebreak"),
@@ -421,10 +428,11 @@ def run_stream_running_room_average(spark: SparkSession, folder: str,
 
 
 def start_stream_room_value_history(spark: SparkSession, folder: str, out: str,
-                                    once: bool = True) -> StreamingQuery:
+                                    once: bool = True,
+        log: RoomLog | None = None) -> StreamingQuery:
     """Append each accepted record's (room, offset, partition, value) to the
     history table; the table is the per-room state and survives restarts."""
-    good = ingest.accepted(ingest.unpack_room_log(log_stream(spark, folder)))
+    good = ingest.accepted(ingest.unpack_room_log(log_stream(spark, folder, log=log)))
     rows = good.select(*HISTORY_SCHEMA.fieldNames())
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -608,7 +616,8 @@ def run_stream_sensor_room_lookups(spark: SparkSession, folder: str,
 
 def start_stream_room_average_lookups(spark: SparkSession, folder: str, out: str,
                                       once: bool = True, refresh_seconds: int = 5
-                                      ) -> StreamingQuery:
+                                      ,
+        log: RoomLog | None = None) -> StreamingQuery:
     """Answer /average requests as they stream in from the per-room totals
     of the records a consumer polling every ``refresh_seconds`` had read."""
     asks = requests(stream_table(spark, folder, "lookups"), schemas.AVERAGE_ENDPOINT).select(
@@ -616,7 +625,7 @@ def start_stream_room_average_lookups(spark: SparkSession, folder: str, out: str
         poll_cutoff(ntz_micros(F.col("received_at")), refresh_seconds).alias("t"),
         F.lit(1).alias("rank"), F.col("seq").alias("tiebreak"), F.lit(False).alias("counts"),
         F.lit(0.0).alias("value"))
-    good = ingest.accepted(ingest.unpack_room_log(log_stream(spark, folder)))
+    good = ingest.accepted(ingest.unpack_room_log(log_stream(spark, folder, log=log)))
     seen = good.select("room_id", F.unix_micros("log_time").alias("t"), F.lit(0).alias("rank"),
                        F.col("offset").alias("tiebreak"), F.lit(True).alias("counts"), "value")
     schema = T.StructType([

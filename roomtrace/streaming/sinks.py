@@ -19,6 +19,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roomtrace.sources import snapshots
 
@@ -39,7 +40,8 @@ def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:
     fs, jpath, _ = _fs_and_path(spark, path)
     if not fs.exists(jpath):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).select(*[f.name for f in schema.fields])
+    stored = T.StructType(schema.fields + [T.StructField(BATCH_ID, T.LongType())])
+    return spark.read.schema(stored).parquet(path).select(*[f.name for f in schema.fields])
 
 
 def upsert_batch(updates: DataFrame, root: str, batch_id: int,

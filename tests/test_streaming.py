@@ -180,3 +180,25 @@ def test_router_with_rows_out_of_order(spark, folder, tmp_path):
     dropped = {r.seq for r in sinks.read_appended(spark, f"{out}/dropped", S.DROPPED_SCHEMA).collect()}
     assert routed == {11: "kitchen", 12: "kitchen", 4: "kitchen"}
     assert dropped == {10}
+
+
+def test_consumer_reads_the_routers_log(spark, tmp_path):
+    from roomtrace.plans import batch
+    from roomtrace.sources.log import RoomLog
+    from tests.support import data_dir
+    folder = data_dir("sf0.001")
+    routed_out = str(tmp_path / "router")
+    S._finish(S.start_router(spark, folder, routed_out), once=True)
+    consumer = str(tmp_path / "consumer")
+    log = RoomLog(path=f"{routed_out}/room_log")
+    S._finish(S.start_room_average_service(spark, None, consumer, once=True, log=log), once=True)
+    got = {r.room_id: (r.avg_value, r.n_records) for r in
+           S.room_average_service_tables(spark, consumer)["averages"].collect()}
+    want = {r.room_id: (r.avg_value, r.n_readings) for r in
+            batch.routed_room_averages(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for room, (avg, n) in want.items():
+        assert got[room][1] == n
+        mean = got[room][0]
+        assert (mean != mean and avg != avg) or mean == avg \
+            or abs(mean - avg) <= 1e-9 * max(1.0, abs(avg))
