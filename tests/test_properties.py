@@ -93,7 +93,7 @@ def test_partitioning_and_splitting_do_not_change_results(spark, evs):
 def test_later_assignment_never_changes_earlier_rows(spark, evs, room):
     readings, assignments = _frames(spark, evs)
     before = {r.seq: r.room_id for r in _attach(spark, readings, assignments).collect()}
-    last = max([r[0] for r in readings] + [a[0] for a in assignments]) + 1
+    last = max([r[0] for r in readings] + [a[0] for a in assignments], default=0) + 1
     after = {r.seq: r.room_id for r in
              _attach(spark, readings, assignments + [(last, "s1", room)]).collect()}
     assert before == after
