@@ -103,3 +103,30 @@ def export_lines(readings: DataFrame) -> DataFrame:
     return readings.select(
         "seq", E.export_line(F.col("seq"), F.col("sensor_id"), F.col("ts"),
                              F.col("value")).alias("line"))
+
+
+def sensor_stints(readings: DataFrame, moves: DataFrame,
+                  chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
+    """Per sensor, each stay in a room: from a move into the room until the
+    next move, with the readings that arrived during it.
+
+    readings: seq, sensor_id, value (accepted); moves: seq, sensor_id,
+    to_room (valid assignments that change the sensor's room, see
+    ``registry.sensor_moves``).  A repeat of the current room is not a move,
+    so it does not start a new stay.  Output: sensor_id, room_id,
+    since_seq (seq of the move), n_readings, avg_value; stays without
+    readings are left out.
+    """
+    reading_rows = readings.where(F.col("sensor_id").isNotNull()).select(
+        "seq", "sensor_id", "value", F.lit(None).cast("struct<room:string,since:bigint>")
+        .alias("_stint"), F.lit(_READING).alias("_kind"))
+    move_rows = moves.select(
+        "seq", "sensor_id", F.lit(None).cast("double").alias("value"),
+        F.struct(F.col("to_room").alias("room"), F.col("seq").alias("since")).alias("_stint"),
+        F.lit(_ASSIGNMENT).alias("_kind"))
+    filled = forward_fill(reading_rows.unionByName(move_rows), ["sensor_id"], ["seq", "_kind"],
+                          "seq", value="_stint", out="_in", chunking=chunking)
+    stays = filled.where((F.col("_kind") == _READING) & F.col("_in").isNotNull())
+    return (stays.groupBy("sensor_id", F.col("_in.room").alias("room_id"),
+                          F.col("_in.since").alias("since_seq"))
+            .agg(F.count(F.lit(1)).alias("n_readings"), F.avg("value").alias("avg_value")))

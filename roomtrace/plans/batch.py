@@ -366,3 +366,11 @@ def room_registry_changes(spark: SparkSession, folder: str) -> DataFrame:
     text it replaced, for auditing registry edits."""
     rooms = ingest.accepted(ingest.ingest_rooms(read_table(spark, folder, "room_bodies")))
     return registry.description_changes(rooms, chunking_for(spark, folder, "room_bodies"))
+
+
+def sensor_stints(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor, each stay in a room between moves: readings and mean,
+    to compare a moved sensor's readings before and after each move."""
+    chunking = chunking_for(spark, folder, "reading_bodies", "assignments")
+    moves = registry.sensor_moves(valid_assignments(spark, folder), chunking)
+    return R.sensor_stints(readings(spark, folder), moves, chunking)

@@ -485,3 +485,18 @@ ordered AS (
 SELECT seq, rid AS room_id, prev_descr AS from_description, descr AS to_description,
        prev_seq IS NULL AS is_new
 FROM ordered WHERE prev_seq IS NULL OR prev_descr IS DISTINCT FROM descr"""
+
+SENSOR_STINTS = _with(_READINGS, _ASSIGNMENTS) + """,
+prev AS (
+  SELECT seq, sensor_id, room_id,
+         lag(room_id) OVER (PARTITION BY sensor_id ORDER BY seq) AS from_room
+  FROM valid_assignments
+),
+moves AS (SELECT seq, sensor_id, room_id FROM prev WHERE from_room IS DISTINCT FROM room_id),
+stays AS (
+  SELECT r.sensor_id, m.room_id, m.seq AS since_seq, r.value
+  FROM readings_ok r
+  ASOF JOIN moves m ON r.sensor_id = m.sensor_id AND r.seq >= m.seq
+)
+SELECT sensor_id, room_id, since_seq, count(*) AS n_readings, avg(value) AS avg_value
+FROM stays GROUP BY sensor_id, room_id, since_seq"""

@@ -49,6 +49,7 @@ CASES = {
     "sensor_silence": (B.sensor_silence, S.SENSOR_SILENCE),
     "room_activity_by_hour": (B.room_activity_by_hour, S.ROOM_ACTIVITY_BY_HOUR),
     "room_registry_changes": (B.room_registry_changes, S.ROOM_REGISTRY_CHANGES),
+    "sensor_stints": (B.sensor_stints, S.SENSOR_STINTS),
 }
 
 

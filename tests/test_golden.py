@@ -183,3 +183,12 @@ def test_export_lines_read_back(spark, tmp_path):
         assert got.reject_reason is None
         assert (got.sensor_id, got.ts) == (sensor, ts)
         assert got.value == value or (value != value and got.value != got.value)
+
+
+def test_sensor_stints(spark):
+    moves = registry.sensor_moves(assignments_df(spark))
+    got = {(r.sensor_id, r.room_id, r.since_seq): (r.n_readings, r.avg_value)
+           for r in R.sensor_stints(readings_df(spark), moves).collect()}
+    # The repeat assignment of s1 to the office (seq 10) starts no new stay.
+    assert got == {("s1", "kitchen", 2): (2, 20.0), ("s1", "office", 7): (2, 3.0),
+                   ("s2", "kitchen", 4): (1, 26.0), ("s4", "unknown", 13): (1, 0.0)}
