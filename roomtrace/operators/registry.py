@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtrace.operators.ordered import DEFAULT_CHUNKING, Chunking, forward_fill
+from roomtrace.operators.ordered import DEFAULT_CHUNKING, Chunking, forward_fill, running_totals
 from roomtrace.schemas import UNKNOWN_ROOM
 
 
@@ -113,3 +113,21 @@ def description_changes(rooms: DataFrame, chunking: Chunking = DEFAULT_CHUNKING)
     return with_prev.where(changed).select(
         "seq", "room_id", F.col("_prev.text").alias("from_description"),
         F.col("description").alias("to_description"), F.col("_prev").isNull().alias("is_new"))
+
+
+def occupancy_timeline(valid: DataFrame, chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
+    """Sensors in each room after every move that changes it.
+
+    Each move (see :func:`sensor_moves`) adds one sensor to the room it
+    enters and removes one from the room it leaves; a running sum per room
+    in seq order gives the occupancy.  Output: room_id, seq, change (+1 or
+    -1), n_sensors (after the change).
+    """
+    moves = sensor_moves(valid, chunking)
+    entered = moves.select(F.col("to_room").alias("room_id"), "seq", F.lit(1).alias("change"))
+    left = moves.where(F.col("from_room").isNotNull()).select(
+        F.col("from_room").alias("room_id"), "seq", F.lit(-1).alias("change"))
+    changes = entered.unionByName(left)
+    totals = running_totals(changes, ["room_id"], ["seq"], "seq",
+                            {"n_sensors": F.col("change").cast("long")}, chunking=chunking)
+    return totals.select("room_id", "seq", "change", "n_sensors")

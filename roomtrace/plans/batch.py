@@ -374,3 +374,9 @@ def sensor_stints(spark: SparkSession, folder: str) -> DataFrame:
     chunking = chunking_for(spark, folder, "reading_bodies", "assignments")
     moves = registry.sensor_moves(valid_assignments(spark, folder), chunking)
     return R.sensor_stints(readings(spark, folder), moves, chunking)
+
+
+def room_occupancy_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors in each room after every assignment that moves a sensor in or out."""
+    return registry.occupancy_timeline(valid_assignments(spark, folder),
+                                       chunking_for(spark, folder, "assignments"))

@@ -500,3 +500,20 @@ stays AS (
 )
 SELECT sensor_id, room_id, since_seq, count(*) AS n_readings, avg(value) AS avg_value
 FROM stays GROUP BY sensor_id, room_id, since_seq"""
+
+ROOM_OCCUPANCY_TIMELINE = _with(_ASSIGNMENTS) + """,
+prev AS (
+  SELECT seq, sensor_id, room_id,
+         lag(room_id) OVER (PARTITION BY sensor_id ORDER BY seq) AS from_room
+  FROM valid_assignments
+),
+moves AS (SELECT seq, from_room, room_id FROM prev WHERE from_room IS DISTINCT FROM room_id),
+changes AS (
+  SELECT room_id, seq, 1 AS change FROM moves
+  UNION ALL
+  SELECT from_room, seq, -1 FROM moves WHERE from_room IS NOT NULL
+)
+SELECT room_id, seq, change,
+       sum(change) OVER (PARTITION BY room_id ORDER BY seq
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n_sensors
+FROM changes"""

@@ -50,6 +50,7 @@ CASES = {
     "room_activity_by_hour": (B.room_activity_by_hour, S.ROOM_ACTIVITY_BY_HOUR),
     "room_registry_changes": (B.room_registry_changes, S.ROOM_REGISTRY_CHANGES),
     "sensor_stints": (B.sensor_stints, S.SENSOR_STINTS),
+    "room_occupancy_timeline": (B.room_occupancy_timeline, S.ROOM_OCCUPANCY_TIMELINE),
 }
 
 

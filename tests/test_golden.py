@@ -192,3 +192,11 @@ def test_sensor_stints(spark):
     # The repeat assignment of s1 to the office (seq 10) starts no new stay.
     assert got == {("s1", "kitchen", 2): (2, 20.0), ("s1", "office", 7): (2, 3.0),
                    ("s2", "kitchen", 4): (1, 26.0), ("s4", "unknown", 13): (1, 0.0)}
+
+
+def test_room_occupancy_timeline(spark):
+    got = sorted((r.room_id, r.seq, r.change, r.n_sensors) for r in
+                 registry.occupancy_timeline(assignments_df(spark)).collect())
+    assert got == [("cellar", 12, 1, 1), ("kitchen", 2, 1, 1), ("kitchen", 4, 1, 2),
+                   ("kitchen", 7, -1, 1), ("kitchen", 12, -1, 0), ("office", 7, 1, 1),
+                   ("unknown", 13, 1, 1)]
