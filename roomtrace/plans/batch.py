@@ -14,11 +14,29 @@ from roomtrace.operators import ingest, lookups, metrics, quality, registry
 from roomtrace.operators import routing as R
 from roomtrace.schemas import AVERAGE_ENDPOINT, ROOM_FOR_SENSOR_ENDPOINT
 from roomtrace.operators.ordered import Chunking, chunking_for_rows
+from roomtrace.session import new_run_dir
 from roomtrace.sources.tables import read_table, row_count
 
 
 # ---------------------------------------------------------------- inputs
 
+def staged_for_split(spark: SparkSession, df: DataFrame, chunking: Chunking,
+                     name: str) -> DataFrame:
+    """The parsed input of an ordered scan, written once when hot keys are split.
+
+    A split reads its input twice (the key statistics, then the scan); for
+    input parsed from JSON that would parse every row twice.  The parsed
+    rows are then written as a table under the session's work folder and
+    read back, so both passes read typed columns.  Without a split the
+    input is returned as it is.
+    """
+    if not chunking.split_hot_keys:
+        return df
+    path = new_run_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def chunking_for(spark: SparkSession, folder: str, *tables: str) -> Chunking:
     """How to split hot keys in a job reading ``tables``: the inputs' row
     count (from Parquet footers) bounds every key's row count."""
@@ -53,9 +71,10 @@ def intake_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _attached(spark: SparkSession, folder: str) -> DataFrame:
-    return R.attach_room(readings(spark, folder).drop("received_at"),
-                         valid_assignments(spark, folder),
-                         chunking_for(spark, folder, "reading_bodies", "assignments"))
+    chunking = chunking_for(spark, folder, "reading_bodies", "assignments")
+    parsed = staged_for_split(spark, readings(spark, folder).drop("received_at"), chunking,
+                              "parsed_readings")
+    return R.attach_room(parsed, valid_assignments(spark, folder), chunking)
 
 
 def routed_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,15 +182,17 @@ def room_averages(spark: SparkSession, folder: str) -> DataFrame:
 
 def room_value_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each room's logged values ordered by offset, then partition."""
-    return metrics.value_history(log_records(spark, folder), ["offset", "partition"], "offset",
-                                 chunking=chunking_for(spark, folder, "room_log"))
+    chunking = chunking_for(spark, folder, "room_log")
+    records = staged_for_split(spark, log_records(spark, folder), chunking, "log_records")
+    return metrics.value_history(records, ["offset", "partition"], "offset", chunking=chunking)
 
 
 def running_room_average(spark: SparkSession, folder: str) -> DataFrame:
     """The room's running mean right after each accepted log record."""
-    rows = log_records(spark, folder)
+    chunking = chunking_for(spark, folder, "room_log")
+    rows = staged_for_split(spark, log_records(spark, folder), chunking, "log_records")
     return metrics.running_means(rows, ["offset", "partition"], "offset",
-                                 chunking=chunking_for(spark, folder, "room_log")).select(
+                                 chunking=chunking).select(
         "partition", "offset", "room_id", "value", "n_so_far", "running_avg")
 
 
@@ -306,9 +327,10 @@ def sensor_room_lookup_service(spark: SparkSession, folder: str) -> DataFrame:
 
 def room_average_lookup_service(spark: SparkSession, folder: str) -> DataFrame:
     """Every /average request answered from what a 5-second poller had read."""
+    chunking = chunking_for(spark, folder, "lookups", "room_log")
+    records = staged_for_split(spark, log_records(spark, folder), chunking, "log_records")
     return lookups.room_average_at_request(
-        read_table(spark, folder, "lookups"), log_records(spark, folder), refresh_seconds=5,
-        chunking=chunking_for(spark, folder, "lookups", "room_log"))
+        read_table(spark, folder, "lookups"), records, refresh_seconds=5, chunking=chunking)
 
 
 def measurement_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,17 +363,19 @@ def retried_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_producer_retries(spark: SparkSession, folder: str) -> DataFrame:
     """Per room: log records and how many repeat the previous record of their partition."""
-    unpacked = ingest.unpack_room_log(read_table(spark, folder, "room_log"))
-    return quality.producer_retries(unpacked.select("partition", "offset", "room_id",
-                                                    "raw_key", "raw_value"),
-                                    chunking_for(spark, folder, "room_log"))
+    chunking = chunking_for(spark, folder, "room_log")
+    unpacked = ingest.unpack_room_log(read_table(spark, folder, "room_log")).select(
+        "partition", "offset", "room_id", "raw_key", "raw_value")
+    return quality.producer_retries(staged_for_split(spark, unpacked, chunking, "log_records"),
+                                    chunking)
 
 
 def sensor_silence(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor: readings, first and last arrival and the longest gap between
     consecutive readings, to find sensors that stopped or paused reporting."""
-    return quality.arrival_gaps(readings(spark, folder),
-                                chunking_for(spark, folder, "reading_bodies"))
+    chunking = chunking_for(spark, folder, "reading_bodies")
+    parsed = staged_for_split(spark, readings(spark, folder), chunking, "parsed_readings")
+    return quality.arrival_gaps(parsed, chunking)
 
 
 def room_activity_by_hour(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,7 +397,8 @@ def sensor_stints(spark: SparkSession, folder: str) -> DataFrame:
     to compare a moved sensor's readings before and after each move."""
     chunking = chunking_for(spark, folder, "reading_bodies", "assignments")
     moves = registry.sensor_moves(valid_assignments(spark, folder), chunking)
-    return R.sensor_stints(readings(spark, folder), moves, chunking)
+    parsed = staged_for_split(spark, readings(spark, folder), chunking, "parsed_readings")
+    return R.sensor_stints(parsed, moves, chunking)
 
 
 def room_occupancy_timeline(spark: SparkSession, folder: str) -> DataFrame:

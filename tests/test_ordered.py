@@ -170,3 +170,21 @@ def _assert_close_rows(left, right):
             if col in left.columns:
                 x, y = row[col], b[k][col]
                 assert (x is None and y is None) or _close(float(y), float(x)), (k, col)
+
+
+def test_staged_input_gives_the_same_routing(spark):
+    from roomtrace.operators import routing
+    from roomtrace.plans import batch
+    from tests.support import data_dir
+    folder = data_dir("sf0.001")
+    parsed = batch.readings(spark, folder).drop("received_at")
+    valid = batch.valid_assignments(spark, folder)
+    split = Chunking(rows_per_chunk=7, max_hot_keys=5, max_chunks_per_key=9)
+    staged = batch.staged_for_split(spark, parsed, split, "parsed_readings")
+    assert "InMemoryFileIndex" in staged._jdf.queryExecution().optimizedPlan().toString() \
+        or staged.inputFiles()
+    assert batch.staged_for_split(spark, parsed, Chunking(split_hot_keys=False), "x") is parsed
+    got = sorted(repr(tuple(r)) for r in routing.attach_room(staged, valid, split).collect())
+    want = sorted(repr(tuple(r)) for r in routing.attach_room(
+        parsed, valid, Chunking(split_hot_keys=False)).collect())
+    assert got == want
