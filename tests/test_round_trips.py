@@ -56,3 +56,16 @@ def test_streamed_log_equals_batch_records(spark):
     want = {r.seq: (bytes(r.key), bytes(r.value)) for r in batch.key_by_room(spark, folder).collect()}
     got = {r.seq: (bytes(r.key), bytes(r.value)) for r in streamed.collect()}
     assert got == want
+
+
+def test_routing_job_log_keeps_each_room_in_one_partition(spark, tmp_path):
+    from roomtrace.sources.log import RoomLog, read_log
+    folder = data_dir("sf0.001")
+    log = RoomLog(path=str(tmp_path / "log"), partitions=6)
+    routed = jobs.reading_routing(spark, folder, log=log, out=str(tmp_path / "run"))
+    records = read_log(spark, log)
+    per_room = (ingest.unpack_room_log(records).groupBy("room_id")
+                .agg(F.countDistinct("partition").alias("n")).collect())
+    assert per_room and all(r.n == 1 for r in per_room)
+    assert records.count() == routed.count()
+    assert {r.partition for r in records.select("partition").distinct().collect()} <= set(range(6))
