@@ -202,3 +202,21 @@ def test_consumer_reads_the_routers_log(spark, tmp_path):
         mean = got[room][0]
         assert (mean != mean and avg != avg) or mean == avg \
             or abs(mean - avg) <= 1e-9 * max(1.0, abs(avg))
+
+
+def test_intake_emits_a_repeated_measurement_once(spark, folder, tmp_path):
+    from roomtrace.streaming import sinks
+    out = str(tmp_path / "intake")
+    t = dt.datetime(2026, 3, 2, 1, 2, 3, 456789)
+    # Made-up measurement requests; the second run repeats a row of the first.
+    first = [(1, "a", "21.5", t), (2, "b", "abc", t), (3, None, "1", t)]
+    second = [(1, "a", "21.5", t), (4, "c", " 2e1 ", t)]
+    _append(spark, folder, "measurements", first, schemas.MEASUREMENTS, 0)
+    S._finish(S.start_stream_measurement_intake(spark, folder, out), once=True)
+    _append(spark, folder, "measurements", second, schemas.MEASUREMENTS, 1)
+    S._finish(S.start_stream_measurement_intake(spark, folder, out), once=True)
+    readings = sorted((r.seq, r.sensor_id, r.value) for r in
+                      sinks.read_appended(spark, f"{out}/readings", S.READING_SCHEMA).collect())
+    assert readings == [(1, "a", 21.5), (4, "c", 20.0)]
+    lines = spark.read.text(f"{out}/lines").count()
+    assert lines == 2
