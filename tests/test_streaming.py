@@ -220,3 +220,15 @@ def test_intake_emits_a_repeated_measurement_once(spark, folder, tmp_path):
     assert readings == [(1, "a", 21.5), (4, "c", 20.0)]
     lines = spark.read.text(f"{out}/lines").count()
     assert lines == 2
+
+
+def test_membership_stream_keeps_vacated_rooms(spark, folder, tmp_path):
+    from roomtrace.streaming import sinks
+    out = str(tmp_path / "members")
+    _append(spark, folder, "assignments", assignment_rows(SCENARIO[:6]), schemas.ASSIGNMENTS, 0)
+    S._finish(S.start_stream_sensors_by_room(spark, folder, out), once=True)
+    _append(spark, folder, "assignments", assignment_rows(SCENARIO[6:]), schemas.ASSIGNMENTS, 1)
+    S._finish(S.start_stream_sensors_by_room(spark, folder, out), once=True)
+    got = {r.room_id: r.sensor_ids for r in
+           sinks.read_table(spark, f"{out}/membership", S.MEMBERSHIP_SCHEMA).collect()}
+    assert got == {"kitchen": [], "office": ["s1"], "cellar": ["s2"], "unknown": ["s4"]}
