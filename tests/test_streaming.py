@@ -232,3 +232,19 @@ def test_membership_stream_keeps_vacated_rooms(spark, folder, tmp_path):
     got = {r.room_id: r.sensor_ids for r in
            sinks.read_table(spark, f"{out}/membership", S.MEMBERSHIP_SCHEMA).collect()}
     assert got == {"kitchen": [], "office": ["s1"], "cellar": ["s2"], "unknown": ["s4"]}
+
+
+def test_running_mean_continues_after_restart(spark, folder, tmp_path):
+    from roomtrace.streaming import sinks
+    out = str(tmp_path / "running")
+    rows = [(1, "reading", "s1", "kitchen", 20.0), (2, "reading", "s2", "kitchen", 26.0),
+            (3, "reading", "s1", "office", 10.0), (4, "reading", "s1", "kitchen", 20.0)]
+    log = _log_rows(rows)
+    _append(spark, folder, "room_log", log[:2], schemas.ROOM_LOG, 0)
+    S._finish(S.start_stream_running_room_average(spark, folder, out), once=True)
+    _append(spark, folder, "room_log", log[2:], schemas.ROOM_LOG, 1)
+    S._finish(S.start_stream_running_room_average(spark, folder, out), once=True)
+    got = sorted((r.offset, r.room_id, r.n_so_far, r.running_avg) for r in
+                 sinks.read_appended(spark, f"{out}/running", S.RUNNING_SCHEMA).collect())
+    assert got == [(1, "kitchen", 1, 20.0), (2, "kitchen", 2, 23.0), (3, "office", 1, 10.0),
+                   (4, "kitchen", 3, 22.0)]
