@@ -248,3 +248,22 @@ def test_running_mean_continues_after_restart(spark, folder, tmp_path):
                  sinks.read_appended(spark, f"{out}/running", S.RUNNING_SCHEMA).collect())
     assert got == [(1, "kitchen", 1, 20.0), (2, "kitchen", 2, 23.0), (3, "office", 1, 10.0),
                    (4, "kitchen", 3, 22.0)]
+
+
+def test_sensor_lookups_see_assignments_from_before_a_restart(spark, folder, tmp_path):
+    from roomtrace.streaming import sinks
+    out = str(tmp_path / "lookups")
+    # Made-up requests and assignments.
+    _append(spark, folder, "assignments", [(2, "kitchen", "s1", BASE)], schemas.ASSIGNMENTS, 0)
+    _append(spark, folder, "lookups", [(1, BASE, "/roomForSensor", "s1"),
+                                       (3, BASE, "/roomForSensor", "s1")], schemas.LOOKUPS, 0)
+    S._finish(S.start_stream_sensor_room_lookups(spark, folder, out), once=True)
+    _append(spark, folder, "assignments", [(6, "office", "s1", BASE)], schemas.ASSIGNMENTS, 1)
+    _append(spark, folder, "lookups", [(5, BASE, "/roomForSensor", "s1"),
+                                       (6, BASE, "/roomForSensor", "s1"),
+                                       (7, BASE, "/roomForSensor", "s2"),
+                                       (8, BASE, "/average", "kitchen")], schemas.LOOKUPS, 1)
+    S._finish(S.start_stream_sensor_room_lookups(spark, folder, out), once=True)
+    got = {r.seq: r.room_id for r in
+           sinks.read_appended(spark, f"{out}/answers", S.SENSOR_LOOKUP_SCHEMA).collect()}
+    assert got == {1: "unknown", 3: "kitchen", 5: "kitchen", 6: "kitchen", 7: "unknown"}
