@@ -267,3 +267,17 @@ def test_sensor_lookups_see_assignments_from_before_a_restart(spark, folder, tmp
     got = {r.seq: r.room_id for r in
            sinks.read_appended(spark, f"{out}/answers", S.SENSOR_LOOKUP_SCHEMA).collect()}
     assert got == {1: "unknown", 3: "kitchen", 5: "kitchen", 6: "kitchen", 7: "unknown"}
+
+
+def test_quarantine_keeps_raw_bytes(spark, folder, tmp_path):
+    out = str(tmp_path / "quarantine")
+    # Made-up bad records: bytes that are not UTF-8, and a value that is not a number.
+    bad = [(1, 0, "room-readings", b"kitchen", b"\xff\xfe{", BASE, 0, []),
+           (2, 1, "room-readings", b"office", b'{"sensorId":"s1","value":"abc"}', BASE, 0, [])]
+    _append(spark, folder, "room_log", bad, schemas.ROOM_LOG, 0)
+    S._finish(S.start_room_average_service(spark, folder, out, once=True), once=True)
+    got = {r.offset: (r.reject_reason, bytes(r.raw_key), bytes(r.raw_value)) for r in
+           S.room_average_service_tables(spark, out)["quarantine"].collect()}
+    assert got == {1: ("malformed_json", b"kitchen", b"\xff\xfe{"),
+                   2: ("bad_value", b"office", b'{"sensorId":"s1","value":"abc"}')}
+    assert S.room_average_service_tables(spark, out)["averages"].count() == 0
