@@ -281,3 +281,21 @@ def test_quarantine_keeps_raw_bytes(spark, folder, tmp_path):
     assert got == {1: ("malformed_json", b"kitchen", b"\xff\xfe{"),
                    2: ("bad_value", b"office", b'{"sensorId":"s1","value":"abc"}')}
     assert S.room_average_service_tables(spark, out)["averages"].count() == 0
+
+
+def test_average_lookups_count_records_from_before_a_restart(spark, folder, tmp_path):
+    from roomtrace.streaming import sinks
+    out = str(tmp_path / "average_lookups")
+    rows = [(1, "reading", "s1", "kitchen", 20.0), (2, "reading", "s2", "kitchen", 26.0)]
+    _append(spark, folder, "room_log", _log_rows(rows), schemas.ROOM_LOG, 0)
+    # Made-up requests: one before any record was appended, one after both.
+    early = BASE - dt.timedelta(minutes=1)
+    late = BASE + dt.timedelta(seconds=10)
+    _append(spark, folder, "lookups", [(1, early, "/average", "kitchen")], schemas.LOOKUPS, 0)
+    S._finish(S.start_stream_room_average_lookups(spark, folder, out), once=True)
+    _append(spark, folder, "lookups", [(2, late, "/average", "kitchen"),
+                                       (3, late, "/average", "attic")], schemas.LOOKUPS, 1)
+    S._finish(S.start_stream_room_average_lookups(spark, folder, out), once=True)
+    got = {r.seq: (r.avg_value, r.n_records) for r in
+           sinks.read_appended(spark, f"{out}/answers", S.AVERAGE_LOOKUP_SCHEMA).collect()}
+    assert got == {1: (None, 0), 2: (23.0, 2), 3: (None, 0)}
