@@ -69,3 +69,15 @@ def test_routing_job_log_keeps_each_room_in_one_partition(spark, tmp_path):
     assert per_room and all(r.n == 1 for r in per_room)
     assert records.count() == routed.count()
     assert {r.partition for r in records.select("partition").distinct().collect()} <= set(range(6))
+
+
+def test_intake_job_writes_rejects_and_lines(spark, tmp_path):
+    folder = data_dir("odd")
+    out = str(tmp_path / "intake")
+    readings = jobs.measurement_intake(spark, folder, out=out)
+    rejects = spark.read.parquet(f"{out}/rejects")
+    reasons = {r.reject_reason for r in rejects.select("reject_reason").distinct().collect()}
+    assert reasons <= {"missing_id", "bad_value"} and reasons
+    assert spark.read.text(f"{out}/readings_json").count() == readings.count()
+    distinct_rows = batch.read_table(spark, folder, "measurements").distinct().count()
+    assert readings.count() + rejects.count() == distinct_rows
