@@ -299,3 +299,18 @@ def test_average_lookups_count_records_from_before_a_restart(spark, folder, tmp_
     got = {r.seq: (r.avg_value, r.n_records) for r in
            sinks.read_appended(spark, f"{out}/answers", S.AVERAGE_LOOKUP_SCHEMA).collect()}
     assert got == {1: (None, 0), 2: (23.0, 2), 3: (None, 0)}
+
+
+def test_half_written_snapshot_is_ignored(spark, tmp_path):
+    from roomtrace.sources import snapshots
+    root = str(tmp_path / "table")
+    schema = S.TOTALS_SCHEMA
+    snapshots.write_version(spark.createDataFrame([("a", 1.0, 1)], schema), root, 0)
+    # A later version whose writer died before committing: no _SUCCESS marker.
+    partial = snapshots.snapshot_path(root, 1)
+    spark.createDataFrame([("a", 9.0, 9)], schema).write.parquet(partial)
+    os.remove(os.path.join(partial, "_SUCCESS"))
+    assert snapshots.committed_versions(spark, root) == [0]
+    got = [tuple(r) for r in snapshots.read_latest(spark, root, schema).collect()]
+    assert got == [("a", 1.0, 1)]
+    assert snapshots.next_version(spark, root) == 1
