@@ -81,3 +81,15 @@ def test_intake_job_writes_rejects_and_lines(spark, tmp_path):
     assert spark.read.text(f"{out}/readings_json").count() == readings.count()
     distinct_rows = batch.read_table(spark, folder, "measurements").distinct().count()
     assert readings.count() + rejects.count() == distinct_rows
+
+
+def test_assignment_job_writes_refused_requests(spark, tmp_path):
+    folder = data_dir("odd")
+    out = str(tmp_path / "assign")
+    accepted = jobs.ingest_assignments(spark, folder, out=out)
+    refused = spark.read.parquet(f"{out}/rejected_assignments")
+    assert {r.reject_reason for r in refused.select("reject_reason").distinct().collect()} \
+        <= {"missing_id"}
+    assert refused.where("room_id is not null and sensor_id is not null").count() == 0
+    total = batch.read_table(spark, folder, "assignments").count()
+    assert accepted.count() + refused.count() == total
