@@ -93,3 +93,13 @@ def test_assignment_job_writes_refused_requests(spark, tmp_path):
     assert refused.where("room_id is not null and sensor_id is not null").count() == 0
     total = batch.read_table(spark, folder, "assignments").count()
     assert accepted.count() + refused.count() == total
+
+
+def test_registry_job_quarantines_unreadable_bodies(spark, tmp_path):
+    folder = data_dir("odd")
+    out = str(tmp_path / "registry")
+    registry_rows = jobs.room_registry_sync(spark, folder, out=out)
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    reasons = {r.reject_reason for r in quarantine.select("reject_reason").distinct().collect()}
+    assert reasons and reasons <= {"null_payload", "malformed_json"}
+    assert registry_rows.count() == batch.room_registry(spark, folder).count()
