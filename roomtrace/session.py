@@ -10,7 +10,6 @@ job of the run shares it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -78,8 +77,5 @@ def work_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder under the work root for one job run."""
-    path = f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A fresh, uniquely named path under the work root for one job run; Spark makes the folder."""
+    return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
