@@ -28,6 +28,9 @@ from roomtrace.llm.text import Texts, mixed, slices
 WORDS, PERCENT = 5, 75
 #: Orders of the tokens that a pair must pass.
 ORDERS = 3
+#: In the first order, similar sets share one token more for each SPARE tokens of
+#: the smaller one, as that many more are looked at.  A shared passage is too short.
+SPARE = 8
 #: A task reports shingles that it sees in so many documents of about CHUNK
 #: shingles; of those, this many are ordered last.  Both only shape the order.
 LEAST_SEEN, CHUNK, FREQUENT = 8, 4_000_000, 100_000
@@ -48,8 +51,9 @@ def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     value = np.zeros(len(at), np.uint64)
     for i in range(WORDS):
         value = mixed(value ^ np.where(at + i < firsts[owner + 1], hashes[at + i], np.uint64(0)), i)
-    order = np.lexsort((value, owner))
-    value, owner = value[order], owner[order]
+    ends = np.cumsum(count)
+    for start, end in zip(ends - count, ends):
+        value[start:end].sort()
     new = np.ones(len(value), bool)
     new[1:] = (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])
     return value[new], owner[new]
@@ -59,9 +63,11 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
     """The most frequent shingles of all texts, the rarest of them first."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def report() -> pa.RecordBatch:
-            value, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
-            often = n >= LEAST_SEEN
-            return pa.RecordBatch.from_arrays([pa.array(value[often].view(np.int64)), pa.array(n[often])], ["token", "n"])
+            value = np.sort(np.concatenate([np.zeros(0, np.uint64), *held]))
+            often = np.unique(value[LEAST_SEEN - 1:][value[LEAST_SEEN - 1:] == value[:len(value) - LEAST_SEEN + 1]])
+            n = np.searchsorted(value, often, "right") - np.searchsorted(value, often)
+            return pa.RecordBatch.from_arrays([pa.array(often.view(np.int64)), pa.array(n)], ["token", "n"])
+
         held, size = [], 0
         for batch in batches:
             for start, end in slices(batch["text"]):
@@ -77,14 +83,15 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
     return found["token"].to_numpy(np.int64)[::-1].view(np.uint64).copy()
 
 
-def _first_tokens(value: np.ndarray, owner: np.ndarray, size: np.ndarray, rank: np.ndarray, order: int) -> pa.Array:
-    """For each text the tokens of which a similar text must share one, under one order."""
-    key = value if order == 0 else mixed(value, order)
-    sorting = np.lexsort((key, rank, owner))
-    needed = size - -(-PERCENT * size // 100) + 1
-    place = np.arange(len(value)) - np.repeat(np.cumsum(size) - size, size)
-    taken = value[sorting][place < np.repeat(needed, size)]
-    offsets = np.concatenate([[0], np.cumsum(np.where(size > 0, needed, 0))]).astype(np.int32)
+def _first_tokens(value: np.ndarray, size: np.ndarray, rank: np.ndarray, order: int) -> pa.Array:
+    """For each text its first tokens under one order, of which a similar text must share some."""
+    key = np.where(rank > 0, np.uint64(1 << 63) + rank.astype(np.uint64),
+                   (value if order == 0 else mixed(value, order)) >> np.uint64(1))
+    needed = np.where(size > 0, size - -(-PERCENT * size // 100) + 1 + (size // SPARE if order == 0 else 0), 0)
+    needed, ends = np.minimum(needed, size), np.cumsum(size)
+    taken = [value[a:b][np.argsort(key[a:b])[:n]] for a, b, n in zip(ends - size, ends, needed)]
+    offsets = np.concatenate([[0], np.cumsum(needed)]).astype(np.int32)
+    taken = np.concatenate([np.zeros(0, np.uint64), *taken])
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(taken.view(np.int64)))
 
 
@@ -109,7 +116,7 @@ def fingerprints(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 both = [pa.array((s[firsts[1:]] - s[firsts[:-1]]).view(np.int64)) for s in sums]
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"][start:end], pa.array(size), *both,
-                     _first_tokens(value, owner, size, _ranks(value, frequent, sorting), 0)],
+                     _first_tokens(value, size, _ranks(value, frequent, sorting), 0)],
                     ["doc_id", "n_shingles", "print_a", "print_b", "first"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -129,7 +136,7 @@ def shingle_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch["node"][start:end],
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(value.view(np.int64))),
-                     *(_first_tokens(value, owner, size, rank, order) for order in range(1, ORDERS))],
+                     *(_first_tokens(value, size, rank, order) for order in range(1, ORDERS))],
                     ["node", "tokens", *(f"first_{order}" for order in range(1, ORDERS))])
 
     firsts = "".join(f", first_{order} array<long>" for order in range(1, ORDERS))
@@ -156,6 +163,20 @@ def _similar_size(one: F.Column, other: F.Column) -> F.Column:
     return 100 * F.least(one, other) >= PERCENT * F.greatest(one, other)
 
 
+def shared_tokens(first: DataFrame) -> DataFrame:
+    """Rows of ``node``, ``size`` and ``token`` that can lead to a similar set.
+
+    ``first`` has each node's first tokens.  Tokens of one node lead nowhere, nor do
+    those of a node that shares fewer than a similar set of three quarters its size would.
+    """
+    held = F.count("*").over(Window.partitionBy("token"))
+    shared = first.withColumn("holders", held).where("holders > 1").drop("holders")
+    enough = (shared.groupBy("node", "size").agg(F.count("*").alias("n"))
+              .where(F.col("n") >= 1 + F.floor(F.ceil(F.col("size") * PERCENT / 100) / SPARE)).select("node"))
+    return (shared.join(enough, "node", "left_semi")
+            .withColumn("holders", held).where("holders > 1").drop("holders"))
+
+
 def neighbour_pairs(shared: DataFrame) -> DataFrame:
     """Each node with the one before it and the first one, among those that share a token."""
     by_size = Window.partitionBy("token").orderBy("size", "node")
@@ -203,12 +224,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     of_set = ["n_shingles", "print_a", "print_b"]
     groups = saved(prints.where("n_shingles > 0").groupBy(*of_set)
                    .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")), "equal-sets")
-    others = (prints.join(groups.where("copies > 1"), of_set).where("doc_id <> node").select("doc_id").distinct())
+    others = saved(prints.join(groups.where("copies > 1"), of_set).where("doc_id <> node")
+                   .select("doc_id").distinct(), "equal-copies")
     alone = prints.where("n_shingles > 0 and doc_id is not null").join(others, "doc_id", "left_anti")
     tokens = alone.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"),
                           F.explode("first").alias("token"))
-    shared = saved(tokens.withColumn("holders", F.count("*").over(Window.partitionBy("token")))
-                   .where("holders > 1").drop("holders"), "shared-tokens")
+    shared = saved(shared_tokens(tokens), "shared-tokens")
     sets = saved(shingle_sets(docs.join(saved(shared.select(F.col("node").alias("doc_id")).distinct(), "candidates"),
                                         "doc_id", "left_semi"), frequent), "shingle-sets")
     first = components(similar(neighbour_pairs(shared), sets))
