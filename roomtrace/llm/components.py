@@ -14,6 +14,14 @@ def _towards_smallest(links: DataFrame) -> DataFrame:
     return links.join(smallest, "a").withColumn("low", F.least("a", "low"))
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node has links to one smaller node only, which has none itself."""
+    ends = links.select(F.explode(F.array(
+        F.struct(F.col("a").alias("node"), F.col("b").alias("low")),
+        F.struct(F.col("b").alias("node"), F.col("b").alias("low")))).alias("end")).select("end.*")
+    return ends.groupBy("node").agg((F.min("low") < F.max("low")).alias("open")).where("open").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for every node with a link.
 
@@ -24,14 +32,11 @@ def components(links: DataFrame) -> DataFrame:
     """
     links = saved(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                   .distinct(), "links")
-    state = None
-    while True:
+    while not _all_stars(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = (_towards_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .distinct())
         small = _towards_smallest(large)
         links = saved(small.select(F.col("b").alias("a"), F.col("low").alias("b"))
                       .unionByName(small.select("a", F.col("low").alias("b"))).where("a <> b").distinct(), "links")
-        before, state = state, links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -189,10 +189,10 @@ def neighbour_pairs(shared: DataFrame) -> DataFrame:
 
 
 def separate_pairs(shared: DataFrame, component: DataFrame) -> DataFrame:
-    """Pairs that share a token but are in different components, each once.
+    """Pairs in different components that share as many first tokens as similar sets must.
 
     For every token, the members of its largest component are paired with the
-    others, and those among themselves.  A pair comes from its smallest token.
+    others, and those among themselves, so each pair comes once for each token.
     """
     rows = (shared.join(component, "node", "left")
             .withColumn("component", F.coalesce("component", "node")))
@@ -200,16 +200,14 @@ def separate_pairs(shared: DataFrame, component: DataFrame) -> DataFrame:
                .groupBy("token").agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
                                      F.count("*").alias("components"))
                .where("components > 1").select("token", "largest"))
-    rows = rows.join(largest, "token")
-    lists = rows.groupBy("node").agg(F.sort_array(F.collect_list("token")).alias("mine"))
-    rows = saved(rows.join(lists, "node").withColumn(
-        "smaller", F.filter("mine", lambda t: t < F.col("token"))).drop("mine"), "separate")
+    rows = saved(rows.join(largest, "token"), "separate")
     x, y = rows.alias("x"), rows.where("component <> largest").alias("y")
     once = (F.col("x.component") == F.col("x.largest")) | (F.col("x.node") < F.col("y.node"))
     return (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component"))
-                   & once & _similar_size(F.col("x.size"), F.col("y.size"))
-                   & ~F.arrays_overlap("x.smaller", "y.smaller"))
-            .select(*_pair(F.col("x.node"), F.col("y.node"))))
+                   & once & _similar_size(F.col("x.size"), F.col("y.size")))
+            .groupBy(*_pair(F.col("x.node"), F.col("y.node")))
+            .agg(F.count("*").alias("n"), F.min(F.least("x.size", "y.size")).alias("size"))
+            .where(F.col("n") >= 1 + F.floor(F.col("size") / SPARE)).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
