@@ -11,13 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text form of a local time in exported readings: always six fraction digits.
-EXPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+def _json_element(col: Column) -> Column:
+    """The JSON text of ``col``: that of an array of it, without the brackets."""
+    text = F.to_json(F.array(col))
+    return text.substr(F.lit(2), F.length(text) - 2)
 
 
 def json_string(col: Column) -> Column:
     """A JSON string literal for ``col`` (escaped), or ``null``."""
-    return F.regexp_extract(F.to_json(F.array(col.cast("string"))), r"^\[(.*)\]$", 1)
+    return _json_element(col.cast("string"))
+
+
+def _micros(ts: Column) -> Column:
+    """The six fraction digits of a local time."""
+    return F.rpad(ts.cast("string").substr(21, 6), 6, "0")
 
 
 def json_double(col: Column) -> Column:
@@ -26,12 +33,12 @@ def json_double(col: Column) -> Column:
             .when(F.isnan(col), F.lit('"NaN"'))
             .when(col == F.lit(float("inf")), F.lit('"Infinity"'))
             .when(col == F.lit(float("-inf")), F.lit('"-Infinity"'))
-            .otherwise(F.regexp_extract(F.to_json(F.array(col)), r"^\[(.*)\]$", 1)))
+            .otherwise(_json_element(col)))
 
 
 def json_timestamp_array(ts: Column) -> Column:
     """A local time as the array [year, month, day, hour, minute, second, nanos]."""
-    nanos = F.date_format(ts, "SSSSSS").cast("long") * 1000
+    nanos = _micros(ts).cast("long") * 1000
     parts = F.concat_ws(",", F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
                         F.minute(ts), F.second(ts), nanos)
     return F.when(ts.isNull(), F.lit("null")).otherwise(F.concat(F.lit("["), parts, F.lit("]")))
@@ -39,8 +46,10 @@ def json_timestamp_array(ts: Column) -> Column:
 
 def json_timestamp_text(ts: Column) -> Column:
     """A local time as quoted ISO text with six fraction digits, or null."""
+    text = ts.cast("string")
     return F.when(ts.isNull(), F.lit("null")).otherwise(
-        F.concat(F.lit('"'), F.date_format(ts, EXPORT_TIMESTAMP_FORMAT), F.lit('"')))
+        F.concat(F.lit('"'), text.substr(1, 10), F.lit("T"), text.substr(12, 8), F.lit("."),
+                 _micros(ts), F.lit('"')))
 
 
 def reading_payload(sensor_id: Column, ts: Column, value: Column) -> Column:

@@ -27,7 +27,7 @@ JSON_TEXT_VALUE_PATTERN = r"^\s*(?:" + NUMBER_PATTERN + r"|NaN|-?Infinity)\s*$"
 # Local date-time text: yyyy-MM-ddTHH:mm[:ss[.fraction]] with 1 to 9 digits.
 LOCAL_DATE_TIME_PATTERN = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2})"
-    r"(?::([0-9]{2})(?:\.([0-9]{1,9}))?)?$")
+    r"(?::([0-9]{2})(?:\.([0-9]{1,9}))?)?\z")
 
 def measurement_value(text: Column) -> Column:
     """Parse raw measurement text to a double; null when it is not a number."""
@@ -45,7 +45,6 @@ def measurement_accepted(text: Column) -> Column:
 # Infinity tokens, no comments; unknown fields ignored, last duplicate wins.
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt",
     "allowNonNumericNumbers": "false",
     "allowSingleQuotes": "false",
     "allowUnquotedFieldNames": "false",
@@ -55,19 +54,30 @@ JSON_OPTIONS = {
 # Every field is read as text: strings as their content, numbers as their
 # digits, structures as compact JSON.  The converters below decide what a
 # field's text may be.
-READING_JSON = "sensorId STRING, timestamp STRING, value STRING, _corrupt STRING"
-ROOM_JSON = "id STRING, description STRING, _corrupt STRING"
+READING_JSON = "sensorId STRING, timestamp STRING, value STRING"
+ROOM_JSON = "id STRING, description STRING"
+
+
+# Field of the object put after a body, to see that the body was one whole object.
+END_MARK = "_end_of_json_body_c41f7a"
 
 
 def parse_json_object(text: Column, schema: str) -> Column:
-    """Parse JSON text into a struct of text fields plus ``_corrupt``."""
-    return F.from_json(text, schema, JSON_OPTIONS)
+    """The text fields of ``text`` as a struct, or null unless it is one JSON object.
+
+    The text is read as the first of two elements of an array.  Anything after
+    the object, a second object included, leaves the closing mark elsewhere.
+    """
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":"1"}}]')),
+                           f"array<struct<{schema.replace(' STRING', ': STRING')}, {END_MARK}: STRING>>",
+                           JSON_OPTIONS)
+    whole = F.filter(F.array(elements), lambda e: (F.size(e) == 2) & (F.get(e, 1)[END_MARK] == "1"))
+    return F.get(F.get(whole, 0), 0)
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` is one readable JSON object."""
-    return (parsed.isNotNull() & parsed["_corrupt"].isNull()
-            & F.coalesce(text.rlike(r"^\s*\{"), F.lit(False)))
+    return parsed.isNotNull() & F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
 
 
 def is_json_null(text: Column) -> Column:
@@ -104,7 +114,8 @@ def timestamp_from_array(parts: Column) -> Column:
     """[y, M, d, h, m[, s[, nanos]]] as a local time truncated to microseconds,
     or null when the array is not 5 to 7 valid parts."""
     nanos = F.coalesce(F.get(parts, 6), F.lit(0))
-    return F.when(F.size(parts).between(5, 7) & nanos.between(0, 999_999_999),
+    return F.when(F.size(parts).between(5, 7) & (F.size(F.array_compact(parts)) == F.size(parts))
+                  & nanos.between(0, 999_999_999),
                   _timestamp_from_parts(
                       F.get(parts, 0), F.get(parts, 1), F.get(parts, 2), F.get(parts, 3),
                       F.get(parts, 4), F.coalesce(F.get(parts, 5), F.lit(0)),
@@ -126,13 +137,15 @@ def timestamp_from_text(text: Column) -> Column:
         text.substr(15, 2), seconds, micros))
 
 
-def timestamp_parts(text: Column) -> Column:
-    """The integer array of a timestamp written as a JSON array, else null.
+def timestamp_parts(text: Column, body: Column) -> Column:
+    """The integer array of a timestamp written as a JSON array in ``body``, else null.
 
+    ``text`` is the timestamp as text, which looks the same for a quoted array.
     Compute it as its own column before :func:`reading_timestamp`, so the
     array is parsed once per row rather than once per reference.
     """
-    return F.when(text.startswith("["), F.from_json(text, "array<bigint>", {"mode": "PERMISSIVE"}))
+    return F.when(text.startswith("["),
+                  F.from_json(body, "timestamp array<bigint>", JSON_OPTIONS)["timestamp"])
 
 
 def reading_timestamp(text: Column, parts: Column) -> tuple[Column, Column]:

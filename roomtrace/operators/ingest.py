@@ -81,7 +81,7 @@ def _reading_fields(df: DataFrame, text: Column, keep: list[str],
         F.col("_text").isNull().alias("_null"),
         P.is_json_object(F.col("_text"), F.col("_j")).alias("_obj"),
         F.col("_j.sensorId").alias("_sensor"), F.col("_j.timestamp").alias("_t"),
-        P.timestamp_parts(F.col("_j.timestamp")).alias("_t_parts"),
+        P.timestamp_parts(F.col("_j.timestamp"), F.col("_text")).alias("_t_parts"),
         F.col("_j.value").alias("_v"))
     ts, ts_present = P.reading_timestamp(F.col("_t"), F.col("_t_parts"))
     value, value_bad = P.reading_value(F.col("_v"))

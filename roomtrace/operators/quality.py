@@ -88,7 +88,9 @@ def hourly_activity(routed: DataFrame) -> DataFrame:
     routed: room_id, sensor_id, received_at, value.  Output: room_id, hour,
     n_readings, n_sensors, avg_value.
     """
-    hour = F.date_trunc("hour", "received_at").cast("timestamp_ntz")
+    at = F.col("received_at")
+    hour = F.try_make_timestamp_ntz(F.year(at), F.month(at), F.dayofmonth(at), F.hour(at),
+                                    F.lit(0), F.lit(0))
     return (routed.groupBy("room_id", hour.alias("hour"))
             .agg(F.count(F.lit(1)).alias("n_readings"),
                  F.count_distinct("sensor_id").alias("n_sensors"),

@@ -48,6 +48,13 @@ READING_CASES = [
     ('{"sensorId":"a","timestamp":"yesterday","value":1}', None, None, "bad_timestamp"),
     ('{"sensorId":"a","timestamp":"2024-01-02 03:04","value":1}', None, None, "bad_timestamp"),
     ('{"sensorId":"a","timestamp":"2024-01-02T03:04","value":"abc"}', None, None, "bad_value"),
+    ('{"sensorId":"a","timestamp":"[2024,1,2,3,4]","value":1}', None, None, "bad_timestamp"),
+    ('{"sensorId":"a","timestamp":[2024,1,2,3,4,null],"value":1}', None, None, "bad_timestamp"),
+    ('{"sensorId":"a","timestamp":"2024-01-02T03:04\\n","value":1}', None, None, "bad_timestamp"),
+    ('{"sensorId":"a","value":1} trailing', None, None, "malformed_json"),
+    ('{"sensorId":"a","value":1}{"sensorId":"b"}', None, None, "malformed_json"),
+    ('{"sensorId":"a","value":1},{"sensorId":"b"}', None, None, "malformed_json"),
+    ('', None, None, "malformed_json"),
     ('{bad', None, None, "malformed_json"),
     ('[1,2]', None, None, "malformed_json"),
     ('null', None, None, "malformed_json"),
