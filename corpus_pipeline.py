@@ -36,8 +36,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``ids``, ``starts`` (characters) and ``content``, the bytes decoded from the ids."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    return byte_bpe.decoded(byte_bpe.encoded(docs, ranks), ranks)
+    return byte_bpe.encoded(docs, tokenizer_file("byte_bpe_50k.tiktoken"), with_content=True)
 
 
 STAGES = [("language", language), ("exact copies", exact_copies), ("near copies", near_copies),

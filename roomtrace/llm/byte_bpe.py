@@ -60,12 +60,21 @@ def token_bytes(ids: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> tuple[
     return run[np.arange(at[-1]) + np.repeat(starts[ids] - at[:-1], lengths)], at
 
 
-def encoded(docs: DataFrame, ranks_path: str) -> DataFrame:
+def joined(data: np.ndarray, ends: np.ndarray, lists: pa.ListArray) -> pa.Array:
+    """``data`` cut after ``ends``, one value for each of ``lists``; null where the list is."""
+    content = pa.Array.from_buffers(
+        pa.large_binary(), len(lists),
+        [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)])
+    return pa.compute.if_else(lists.is_valid(), content, None).cast(pa.binary())
+
+
+def encoded(docs: DataFrame, ranks_path: str, with_content: bool = False) -> DataFrame:
     """``doc_id``, ``ids`` and ``starts``, the character at which each token starts.
 
     A token that starts inside a character has that character's position.  Texts
     are encoded whole; text that looks like a special token is ordinary text.
-    Null and empty texts have no tokens.
+    Null and empty texts have no tokens.  ``with_content`` adds ``content``, the
+    bytes decoded from the ids as by `decoded`, without a second pass.
     """
     ranks = read_ranks(ranks_path)
     definition, table = tokenizer_of(ranks).to_str(), byte_table(ranks)
@@ -81,13 +90,15 @@ def encoded(docs: DataFrame, ranks_path: str) -> DataFrame:
                 characters = np.cumsum((data & 0xC0) != 0x80, dtype=np.int32)
                 counted = np.concatenate([characters[at[:-1]] - 1, [0]]).astype(np.int32)
                 firsts = np.repeat(counted[ids.offsets.to_numpy()[:-1]], np.diff(ids.offsets))
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][start:end], ids,
-                     pa.ListArray.from_arrays(ids.offsets, pa.array(counted[:-1] - firsts))],
-                    ["doc_id", "ids", "starts"])
+                columns = {"doc_id": batch["doc_id"][start:end], "ids": ids,
+                           "starts": pa.ListArray.from_arrays(ids.offsets, pa.array(counted[:-1] - firsts))}
+                if with_content:
+                    columns["content"] = joined(data, at[ids.offsets.to_numpy()], ids)
+                yield pa.RecordBatch.from_pydict(columns)
 
+    kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, starts array<int>")
+        encode, f"doc_id {kind}, ids array<int>, starts array<int>" + ", content binary" * with_content)
 
 
 def decoded(tokens: DataFrame, ranks_path: str) -> DataFrame:
@@ -106,11 +117,8 @@ def decoded(tokens: DataFrame, ranks_path: str) -> DataFrame:
                 lists = part["ids"]
                 values, offsets = flat(lists)
                 data, at = token_bytes(values, table)
-                content = pa.Array.from_buffers(
-                    pa.large_binary(), len(part),
-                    [None, pa.py_buffer(at[offsets].astype(np.int64)), pa.py_buffer(data)])
-                content = pa.compute.if_else(lists.is_valid(), content, None).cast(pa.binary())
-                yield pa.RecordBatch.from_arrays([*(part[c] for c in names), content], [*names, "content"])
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in names), joined(data, at[offsets], lists)],
+                                                 [*names, "content"])
 
     rows = tokens.select(*names)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: Pieces in each of the two generations that a worker remembers.
-REMEMBERED = 250_000
+REMEMBERED = 200_000
 
 # White space, and one character that older Unicode versions count as such.
 _RUN = re.compile(r"[\s᠎]{2}")
@@ -66,7 +66,7 @@ class PieceEncoder:
 
     def __init__(self, tokenizer: Tokenizer, spaced: bool) -> None:
         self.tokenizer, self.model, self.spaced = tokenizer, tokenizer.model, spaced
-        self.words, self.marks, self.pieces = map(_Memory, (self._word, self._whole, self._piece))
+        self.marks, self.pieces = _Memory(self._whole), _Memory(self._piece)
 
     def _whole(self, text: str) -> bytes:
         return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -79,7 +79,7 @@ class PieceEncoder:
     def _piece(self, piece: str) -> bytes:
         if plain := _PLAIN.fullmatch(piece):
             word, marks = plain.groups()
-            return self.words[word] + self.marks[marks] if marks else self.words[word]
+            return self.pieces[word] + self.marks[marks] if marks else self._word(word)
         return self._whole(" " + piece if self.spaced else piece)
 
     def encode(self, text: str) -> bytes:

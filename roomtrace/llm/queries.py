@@ -46,12 +46,11 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def byte_tokens(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
     """Digests of each text's byte-level tokens and of the bytes they decode to."""
     ranks = ranks or tokenizer_file("byte_bpe_50k.tiktoken")
-    tokens = byte_bpe.encoded(read_table(spark, folder, "documents"), ranks)
-    tokens = tokens.select("doc_id", "ids", F.try_element_at("starts", F.lit(-1)).alias("last_start"))
-    return byte_bpe.decoded(tokens, ranks).select(
+    return byte_bpe.encoded(read_table(spark, folder, "documents"), ranks, with_content=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2("content", 256).alias("decoded_sha256"), "last_start")
+        F.sha2("content", 256).alias("decoded_sha256"),
+        F.try_element_at("starts", F.lit(-1)).alias("last_start"))
 
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:

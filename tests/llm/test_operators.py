@@ -89,6 +89,9 @@ def test_byte_bpe_round_trip(docs, rows, empty):
         assert r.ids == own.encode_ordinary(texts[r.doc_id])
         assert bytes(r.content).decode() == texts[r.doc_id]
         assert r.starts == (own.decode_with_offsets(r.ids)[1] if r.ids else [])
+    at_once = byte_bpe.encoded(docs, path, with_content=True)
+    assert sorted(map(repr, at_once.collect())) == sorted(
+        map(repr, byte_bpe.decoded(byte_bpe.encoded(docs, path), path).collect()))
     assert byte_bpe.encoded(empty, path).count() == 0
 
 
