@@ -31,6 +31,8 @@ ORDERS = 3
 #: In the first order, similar sets share one token more for each SPARE tokens of
 #: the smaller one, as that many more are looked at.  A shared passage is too short.
 SPARE = 8
+#: 64-bit words of the bitmap that stands for a set until whole sets are compared.
+BITMAP_WORDS = 16
 #: A task reports shingles that it sees in so many documents of about CHUNK
 #: shingles; of those, this many are ordered last.  Both only shape the order.
 LEAST_SEEN, CHUNK, FREQUENT = 8, 4_000_000, 100_000
@@ -124,7 +126,7 @@ def fingerprints(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``node``, the whole set and, for each order but the first, its first tokens."""
+    """``node``, ``size``, a bitmap of hashed tokens, the whole set and its first tokens in all later orders."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sorting = np.argsort(frequent)
         for batch in batches:
@@ -133,26 +135,46 @@ def shingle_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 size = np.bincount(owner, minlength=end - start)
                 offsets = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
                 rank = _ranks(value, frequent, sorting)
+                bits = np.zeros((end - start, 64 * BITMAP_WORDS), bool)
+                bits[owner, value % np.uint64(64 * BITMAP_WORDS)] = True
+                bitmap = pa.array(np.packbits(bits, axis=1).view(np.int64).ravel())
                 yield pa.RecordBatch.from_arrays(
-                    [batch["node"][start:end],
+                    [batch["node"][start:end], pa.array(size),
+                     pa.ListArray.from_arrays(np.arange(end - start + 1, dtype=np.int32) * BITMAP_WORDS, bitmap),
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(value.view(np.int64))),
                      *(_first_tokens(value, size, rank, order) for order in range(1, ORDERS))],
-                    ["node", "tokens", *(f"first_{order}" for order in range(1, ORDERS))])
+                    ["node", "size", "bitmap", "tokens", *(f"first_{order}" for order in range(1, ORDERS))])
 
     firsts = "".join(f", first_{order} array<long>" for order in range(1, ORDERS))
     return docs.select(F.col("doc_id").cast("long").alias("node"), "text").mapInArrow(
-        read, f"node long, tokens array<long>{firsts}")
+        read, f"node long, size long, bitmap array<long>, tokens array<long>{firsts}")
 
 
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) that pass every order and whose sets are similar enough."""
-    side = lambda s: sets.select(*(F.col(c).alias(s if c == "node" else f"{s}_{c}") for c in sets.columns))
+    """The pairs (a, b) that pass every order and whose sets are similar enough.
+
+    Bits that only one bitmap has are tokens that only that set has, so most
+    pairs are ruled out exactly before whole sets are fetched for them.
+    """
+    def side(s: str, *columns: str) -> DataFrame:
+        return sets.select(F.col("node").alias(s), *(F.col(c).alias(f"{s}_{c}") for c in columns))
+
+    def most_common(one: str, other: str) -> F.Column:
+        only = (F.bit_count(F.col(f"{one}_bitmap")[i].bitwiseAND(F.bitwise_not(F.col(f"{other}_bitmap")[i])))
+                for i in range(BITMAP_WORDS))
+        return F.col(f"{one}_size") - sum(only, F.lit(0))
+
+    possible = ((100 + PERCENT) * F.least(most_common("a", "b"), most_common("b", "a"))
+                >= PERCENT * (F.col("a_size") + F.col("b_size")))
+    pairs = (pairs.join(side("a", "size", "bitmap"), "a").join(side("b", "size", "bitmap"), "b")
+             .where(possible).select("a", "b"))
+    whole = ["tokens", *(f"first_{order}" for order in range(1, ORDERS))]
     passes = F.lit(True)
     for order in range(1, ORDERS):
         passes &= F.arrays_overlap(f"a_first_{order}", f"b_first_{order}")
     common = F.size(F.array_intersect("a_tokens", "b_tokens"))
     enough = (100 + PERCENT) * common >= PERCENT * (F.size("a_tokens") + F.size("b_tokens"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(passes & enough).select("a", "b")
+    return pairs.join(side("a", *whole), "a").join(side("b", *whole), "b").where(passes & enough).select("a", "b")
 
 
 def _pair(one: F.Column, other: F.Column) -> list[F.Column]:
