@@ -33,6 +33,7 @@ ORDERS = 3
 SPARE = 8
 #: 64-bit words of the bitmap that stands for a set until whole sets are compared.
 BITMAP_WORDS = 16
+BITMAP = [f"bits_{i}" for i in range(BITMAP_WORDS)]
 #: A task reports shingles that it sees in so many documents of about CHUNK
 #: shingles; of those, this many are ordered last.  Both only shape the order.
 LEAST_SEEN, CHUNK, FREQUENT = 8, 4_000_000, 100_000
@@ -97,6 +98,24 @@ def _first_tokens(value: np.ndarray, size: np.ndarray, rank: np.ndarray, order:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(taken.view(np.int64)))
 
 
+def _places(value: np.ndarray, owner: np.ndarray, size: np.ndarray, first: pa.ListArray) -> pa.Array:
+    """For each first token, a number by which similar sets that hold it sort close together.
+
+    It strings together 16 of the set's 64 least hashes, four bits of each; the
+    token says which ones, so that every token sorts its holders differently.
+    """
+    bucket = owner * 64 + (value >> np.uint64(58)).astype(np.int64)
+    least = np.flatnonzero(np.diff(bucket, prepend=-1))
+    sketch = np.zeros(len(size) * 64, np.uint64)
+    sketch[bucket[least]] = value[least] & np.uint64(15)
+    token = first.values.to_numpy(zero_copy_only=False)
+    start = np.repeat(np.arange(len(size)) * 64, np.diff(first.offsets.to_numpy()))
+    place = np.zeros(len(token), np.uint64)
+    for i in range(16):
+        place = place << np.uint64(4) | sketch[start + (token + i * (token >> 6 | 1)) % 64]
+    return pa.ListArray.from_arrays(first.offsets, pa.array(place.view(np.int64)))
+
+
 def _ranks(value: np.ndarray, frequent: np.ndarray, sorting: np.ndarray) -> np.ndarray:
     """0 for ordinary tokens, else the place in ``frequent`` from 1 on."""
     if not len(frequent):
@@ -116,13 +135,13 @@ def fingerprints(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 firsts = np.concatenate([[0], np.cumsum(size)])
                 sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(value, s))]) for s in (101, 102)]
                 both = [pa.array((s[firsts[1:]] - s[firsts[:-1]]).view(np.int64)) for s in sums]
+                first = _first_tokens(value, size, _ranks(value, frequent, sorting), 0)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][start:end], pa.array(size), *both,
-                     _first_tokens(value, size, _ranks(value, frequent, sorting), 0)],
-                    ["doc_id", "n_shingles", "print_a", "print_b", "first"])
+                    [batch["doc_id"][start:end], pa.array(size), *both, first, _places(value, owner, size, first)],
+                    ["doc_id", "n_shingles", "print_a", "print_b", "first", "places"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        read, "doc_id long, n_shingles long, print_a long, print_b long, first array<long>")
+        read, "doc_id long, n_shingles long, print_a long, print_b long, first array<long>, places array<long>")
 
 
 def shingle_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -137,44 +156,50 @@ def shingle_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 rank = _ranks(value, frequent, sorting)
                 bits = np.zeros((end - start, 64 * BITMAP_WORDS), bool)
                 bits[owner, value % np.uint64(64 * BITMAP_WORDS)] = True
-                bitmap = pa.array(np.packbits(bits, axis=1).view(np.int64).ravel())
+                bitmap = np.packbits(bits, axis=1).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["node"][start:end], pa.array(size),
-                     pa.ListArray.from_arrays(np.arange(end - start + 1, dtype=np.int32) * BITMAP_WORDS, bitmap),
+                    [batch["node"][start:end], pa.array(size), *(pa.array(bitmap[:, i]) for i in range(BITMAP_WORDS)),
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(value.view(np.int64))),
                      *(_first_tokens(value, size, rank, order) for order in range(1, ORDERS))],
-                    ["node", "size", "bitmap", "tokens", *(f"first_{order}" for order in range(1, ORDERS))])
+                    ["node", "size", *BITMAP, "tokens", *(f"first_{order}" for order in range(1, ORDERS))])
 
+    bitmap = "".join(f", {bits} long" for bits in BITMAP)
     firsts = "".join(f", first_{order} array<long>" for order in range(1, ORDERS))
     return docs.select(F.col("doc_id").cast("long").alias("node"), "text").mapInArrow(
-        read, f"node long, size long, bitmap array<long>, tokens array<long>{firsts}")
+        read, f"node long, size long{bitmap}, tokens array<long>{firsts}")
+
+
+def _may_be_similar(a: str, b: str) -> F.Column:
+    """Whether the bitmaps of two sets, in columns of ``a`` and ``b``, leave room for enough common tokens.
+
+    Each bit that only one of them has stands for a token that only one set has.
+    """
+    differing = sum((F.bit_count(F.col(f"{a}.bits_{i}").bitwiseXOR(F.col(f"{b}.bits_{i}")))
+                     for i in range(1, BITMAP_WORDS)),
+                    F.bit_count(F.col(f"{a}.bits_0").bitwiseXOR(F.col(f"{b}.bits_0"))))
+    return (100 + PERCENT) * differing <= (100 - PERCENT) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """``pairs`` with structs ``x`` and ``y`` of these columns of either set."""
+    for node, struct in (("a", "x"), ("b", "y")):
+        pairs = pairs.join(sets.select(F.col("node").alias(node), F.struct(*columns).alias(struct)), node)
+    return pairs
 
 
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) that pass every order and whose sets are similar enough.
 
-    Bits that only one bitmap has are tokens that only that set has, so most
-    pairs are ruled out exactly before whole sets are fetched for them.
+    Most are ruled out exactly by their bitmaps before whole sets are fetched.
     """
-    def side(s: str, *columns: str) -> DataFrame:
-        return sets.select(F.col("node").alias(s), *(F.col(c).alias(f"{s}_{c}") for c in columns))
-
-    def most_common(one: str, other: str) -> F.Column:
-        only = (F.bit_count(F.col(f"{one}_bitmap")[i].bitwiseAND(F.bitwise_not(F.col(f"{other}_bitmap")[i])))
-                for i in range(BITMAP_WORDS))
-        return F.col(f"{one}_size") - sum(only, F.lit(0))
-
-    possible = ((100 + PERCENT) * F.least(most_common("a", "b"), most_common("b", "a"))
-                >= PERCENT * (F.col("a_size") + F.col("b_size")))
-    pairs = (pairs.join(side("a", "size", "bitmap"), "a").join(side("b", "size", "bitmap"), "b")
-             .where(possible).select("a", "b"))
-    whole = ["tokens", *(f"first_{order}" for order in range(1, ORDERS))]
+    pairs = _with_sets(pairs, sets, "size", *BITMAP).where(_may_be_similar("x", "y")).select("a", "b")
+    firsts = [f"first_{order}" for order in range(1, ORDERS)]
     passes = F.lit(True)
-    for order in range(1, ORDERS):
-        passes &= F.arrays_overlap(f"a_first_{order}", f"b_first_{order}")
-    common = F.size(F.array_intersect("a_tokens", "b_tokens"))
-    enough = (100 + PERCENT) * common >= PERCENT * (F.size("a_tokens") + F.size("b_tokens"))
-    return pairs.join(side("a", *whole), "a").join(side("b", *whole), "b").where(passes & enough).select("a", "b")
+    for first in firsts:
+        passes &= F.arrays_overlap(f"x.{first}", f"y.{first}")
+    common = F.size(F.array_intersect("x.tokens", "y.tokens"))
+    enough = (100 + PERCENT) * common >= PERCENT * (F.size("x.tokens") + F.size("y.tokens"))
+    return _with_sets(pairs, sets, "tokens", *firsts).where(passes & enough).select("a", "b")
 
 
 def _pair(one: F.Column, other: F.Column) -> list[F.Column]:
@@ -200,19 +225,22 @@ def shared_tokens(first: DataFrame) -> DataFrame:
 
 
 def neighbour_pairs(shared: DataFrame) -> DataFrame:
-    """Each node with the one before it and the first one, among those that share a token."""
-    by_size = Window.partitionBy("token").orderBy("size", "node")
+    """Each node with the two before it, among those that share a token, similar ones side by side."""
+    by_place = Window.partitionBy("token").orderBy("place", "node")
     rows = shared.select("node", "size", *(
-        F.struct(f("node").over(by_size).alias("node"), f("size").over(by_size).alias("size")).alias(name)
-        for name, f in (("before", F.lag), ("least", F.first))))
-    return (rows.select("node", "size", F.explode(F.array("before", "least")).alias("other"))
+        F.struct(F.lag("node", n).over(by_place).alias("node"), F.lag("size", n).over(by_place).alias("size"))
+        .alias(f"before_{n}") for n in (1, 2)))
+    return (rows.select("node", "size", F.explode(F.array("before_1", "before_2")).alias("other"))
             .where((F.col("node") != F.col("other.node")) & _similar_size(F.col("size"), F.col("other.size")))
             .select(*_pair(F.col("node"), F.col("other.node"))).distinct())
 
 
-def separate_pairs(shared: DataFrame, component: DataFrame) -> DataFrame:
+def separate_pairs(shared: DataFrame, sets: DataFrame, component: DataFrame) -> DataFrame:
     """Pairs in different components that share as many first tokens as similar sets must.
 
+    Dissimilar members of a large group share many tokens, so bitmaps rule them
+    out where they meet, before a row for each shared token is shuffled.
+
     For every token, the members of its largest component are paired with the
     others, and those among themselves, so each pair comes once for each token.
     """
@@ -222,11 +250,11 @@ def separate_pairs(shared: DataFrame, component: DataFrame) -> DataFrame:
                .groupBy("token").agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
                                      F.count("*").alias("components"))
                .where("components > 1").select("token", "largest"))
-    rows = saved(rows.join(largest, "token"), "separate")
+    rows = saved(rows.join(largest, "token").join(sets.select("node", *BITMAP), "node"), "separate")
     x, y = rows.alias("x"), rows.where("component <> largest").alias("y")
     once = (F.col("x.component") == F.col("x.largest")) | (F.col("x.node") < F.col("y.node"))
     return (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component"))
-                   & once & _similar_size(F.col("x.size"), F.col("y.size")))
+                   & once & _similar_size(F.col("x.size"), F.col("y.size")) & _may_be_similar("x", "y"))
             .groupBy(*_pair(F.col("x.node"), F.col("y.node")))
             .agg(F.count("*").alias("n"), F.min(F.least("x.size", "y.size")).alias("size"))
             .where(F.col("n") >= 1 + F.floor(F.col("size") / SPARE)).select("a", "b"))
@@ -248,13 +276,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                    .select("doc_id").distinct(), "equal-copies")
     alone = prints.where("n_shingles > 0 and doc_id is not null").join(others, "doc_id", "left_anti")
     tokens = alone.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"),
-                          F.explode("first").alias("token"))
+                          F.explode(F.arrays_zip("first", "places")).alias("held"))
+    tokens = tokens.select("node", "size", F.col("held.first").alias("token"), F.col("held.places").alias("place"))
     shared = saved(shared_tokens(tokens), "shared-tokens")
     sets = saved(shingle_sets(docs.join(saved(shared.select(F.col("node").alias("doc_id")).distinct(), "candidates"),
                                         "doc_id", "left_semi"), frequent), "shingle-sets")
     first = components(similar(neighbour_pairs(shared), sets))
     label = lambda side: first.select(F.col("node").alias(side), F.col("component").alias(f"{side}_component"))
-    later = similar(separate_pairs(shared, first), sets)
+    later = similar(separate_pairs(shared, sets, first), sets)
     second = components(later.join(label("a"), "a", "left").join(label("b"), "b", "left")
                         .select(F.coalesce("a_component", "a").alias("a"), F.coalesce("b_component", "b").alias("b")))
     second = second.select(F.col("component").alias("final"), F.col("node").alias("component"))
