@@ -98,22 +98,14 @@ def _first_tokens(value: np.ndarray, size: np.ndarray, rank: np.ndarray, order:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(taken.view(np.int64)))
 
 
-def _places(value: np.ndarray, owner: np.ndarray, size: np.ndarray, first: pa.ListArray) -> pa.Array:
-    """For each first token, a number by which similar sets that hold it sort close together.
-
-    It strings together 16 of the set's 64 least hashes, four bits of each; the
-    token says which ones, so that every token sorts its holders differently.
-    """
+def _sketches(value: np.ndarray, owner: np.ndarray, texts: int) -> pa.Array:
+    """Four numbers for each text: of its least hashes in 64 ranges, four bits each."""
     bucket = owner * 64 + (value >> np.uint64(58)).astype(np.int64)
     least = np.flatnonzero(np.diff(bucket, prepend=-1))
-    sketch = np.zeros(len(size) * 64, np.uint64)
-    sketch[bucket[least]] = value[least] & np.uint64(15)
-    token = first.values.to_numpy(zero_copy_only=False)
-    start = np.repeat(np.arange(len(size)) * 64, np.diff(first.offsets.to_numpy()))
-    place = np.zeros(len(token), np.uint64)
-    for i in range(16):
-        place = place << np.uint64(4) | sketch[start + (token + i * (token >> 6 | 1)) % 64]
-    return pa.ListArray.from_arrays(first.offsets, pa.array(place.view(np.int64)))
+    parts = np.zeros(texts * 64, np.uint64)
+    parts[bucket[least]] = value[least] & np.uint64(15)
+    packed = np.bitwise_or.reduce(parts.reshape(-1, 16) << np.arange(0, 64, 4, dtype=np.uint64), axis=1)
+    return pa.ListArray.from_arrays(np.arange(texts + 1, dtype=np.int32) * 4, pa.array(packed.view(np.int64)))
 
 
 def _ranks(value: np.ndarray, frequent: np.ndarray, sorting: np.ndarray) -> np.ndarray:
@@ -135,17 +127,17 @@ def fingerprints(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 firsts = np.concatenate([[0], np.cumsum(size)])
                 sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(value, s))]) for s in (101, 102)]
                 both = [pa.array((s[firsts[1:]] - s[firsts[:-1]]).view(np.int64)) for s in sums]
-                first = _first_tokens(value, size, _ranks(value, frequent, sorting), 0)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][start:end], pa.array(size), *both, first, _places(value, owner, size, first)],
-                    ["doc_id", "n_shingles", "print_a", "print_b", "first", "places"])
+                    [batch["doc_id"][start:end], pa.array(size), *both,
+                     _first_tokens(value, size, _ranks(value, frequent, sorting), 0)],
+                    ["doc_id", "n_shingles", "print_a", "print_b", "first"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        read, "doc_id long, n_shingles long, print_a long, print_b long, first array<long>, places array<long>")
+        read, "doc_id long, n_shingles long, print_a long, print_b long, first array<long>")
 
 
 def shingle_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``node``, ``size``, a bitmap of hashed tokens, the whole set and its first tokens in all later orders."""
+    """``node``, ``size``, bitmap and sketch of the set, the whole set and its first tokens in all later orders."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sorting = np.argsort(frequent)
         for batch in batches:
@@ -159,14 +151,14 @@ def shingle_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 bitmap = np.packbits(bits, axis=1).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch["node"][start:end], pa.array(size), *(pa.array(bitmap[:, i]) for i in range(BITMAP_WORDS)),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(value.view(np.int64))),
+                     _sketches(value, owner, end - start), pa.ListArray.from_arrays(pa.array(offsets), pa.array(value.view(np.int64))),
                      *(_first_tokens(value, size, rank, order) for order in range(1, ORDERS))],
-                    ["node", "size", *BITMAP, "tokens", *(f"first_{order}" for order in range(1, ORDERS))])
+                    ["node", "size", *BITMAP, "sketch", "tokens", *(f"first_{order}" for order in range(1, ORDERS))])
 
     bitmap = "".join(f", {bits} long" for bits in BITMAP)
     firsts = "".join(f", first_{order} array<long>" for order in range(1, ORDERS))
     return docs.select(F.col("doc_id").cast("long").alias("node"), "text").mapInArrow(
-        read, f"node long, size long{bitmap}, tokens array<long>{firsts}")
+        read, f"node long, size long{bitmap}, sketch array<long>, tokens array<long>{firsts}")
 
 
 def _may_be_similar(a: str, b: str) -> F.Column:
@@ -210,7 +202,7 @@ def _similar_size(one: F.Column, other: F.Column) -> F.Column:
     return 100 * F.least(one, other) >= PERCENT * F.greatest(one, other)
 
 
-def shared_tokens(first: DataFrame) -> DataFrame:
+def shared_tokens(first: DataFrame, sizes: DataFrame) -> DataFrame:
     """Rows of ``node``, ``size`` and ``token`` that can lead to a similar set.
 
     ``first`` has each node's first tokens.  Tokens of one node lead nowhere, nor do
@@ -218,18 +210,26 @@ def shared_tokens(first: DataFrame) -> DataFrame:
     """
     held = F.count("*").over(Window.partitionBy("token"))
     shared = first.withColumn("holders", held).where("holders > 1").drop("holders")
-    enough = (shared.groupBy("node", "size").agg(F.count("*").alias("n"))
-              .where(F.col("n") >= 1 + F.floor(F.ceil(F.col("size") * PERCENT / 100) / SPARE)).select("node"))
-    return (shared.join(enough, "node", "left_semi")
-            .withColumn("holders", held).where("holders > 1").drop("holders"))
+    enough = (shared.groupBy("node").agg(F.count("*").alias("n")).join(sizes, "node")
+              .where(F.col("n") >= 1 + F.floor(F.ceil(F.col("size") * PERCENT / 100) / SPARE)).select("node", "size"))
+    return (shared.join(enough, "node")
+            .withColumn("holders", held).where("holders > 1").select("node", "size", "token"))
 
 
-def neighbour_pairs(shared: DataFrame) -> DataFrame:
-    """Each node with the two before it, among those that share a token, similar ones side by side."""
+def neighbour_pairs(shared: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each node with the two before it, among those that share a token.
+
+    They are in order of a part of their sketches that the token chooses, so
+    similar sets stand side by side, and others for every token.
+    """
+    part, turn = F.get("sketch", F.pmod("token", F.lit(4)).cast("int")), 4 * F.pmod(F.hash("token"), F.lit(16))
+    place = F.call_function("shiftleft", part, turn).bitwiseOR(
+        F.call_function("shiftrightunsigned", part, F.pmod(-turn, F.lit(64))))
     by_place = Window.partitionBy("token").orderBy("place", "node")
-    rows = shared.select("node", "size", *(
-        F.struct(F.lag("node", n).over(by_place).alias("node"), F.lag("size", n).over(by_place).alias("size"))
-        .alias(f"before_{n}") for n in (1, 2)))
+    rows = (shared.join(sets.select("node", "sketch"), "node").select("node", "size", "token", place.alias("place"))
+            .select("node", "size", *(
+                F.struct(F.lag("node", n).over(by_place).alias("node"), F.lag("size", n).over(by_place).alias("size"))
+                .alias(f"before_{n}") for n in (1, 2))))
     return (rows.select("node", "size", F.explode(F.array("before_1", "before_2")).alias("other"))
             .where((F.col("node") != F.col("other.node")) & _similar_size(F.col("size"), F.col("other.size")))
             .select(*_pair(F.col("node"), F.col("other.node"))).distinct())
@@ -275,13 +275,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     others = saved(prints.join(groups.where("copies > 1"), of_set).where("doc_id <> node")
                    .select("doc_id").distinct(), "equal-copies")
     alone = prints.where("n_shingles > 0 and doc_id is not null").join(others, "doc_id", "left_anti")
-    tokens = alone.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"),
-                          F.explode(F.arrays_zip("first", "places")).alias("held"))
-    tokens = tokens.select("node", "size", F.col("held.first").alias("token"), F.col("held.places").alias("place"))
-    shared = saved(shared_tokens(tokens), "shared-tokens")
+    tokens = alone.select(F.col("doc_id").alias("node"), F.explode("first").alias("token"))
+    sizes = groups.select("node", F.col("n_shingles").alias("size"))
+    shared = saved(shared_tokens(tokens, sizes), "shared-tokens")
     sets = saved(shingle_sets(docs.join(saved(shared.select(F.col("node").alias("doc_id")).distinct(), "candidates"),
                                         "doc_id", "left_semi"), frequent), "shingle-sets")
-    first = components(similar(neighbour_pairs(shared), sets))
+    first = components(similar(neighbour_pairs(shared, sets), sets))
     label = lambda side: first.select(F.col("node").alias(side), F.col("component").alias(f"{side}_component"))
     later = similar(separate_pairs(shared, sets, first), sets)
     second = components(later.join(label("a"), "a", "left").join(label("b"), "b", "left")
