@@ -184,7 +184,9 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     Most are ruled out exactly by their bitmaps before whole sets are fetched.
     """
-    pairs = _with_sets(pairs, sets, "size", *BITMAP).where(_may_be_similar("x", "y")).select("a", "b")
+    pairs = saved(_with_sets(pairs, sets, "size", *BITMAP).where(_may_be_similar("x", "y")).select("a", "b"),
+                  "possible-pairs")
+    sets = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
     firsts = [f"first_{order}" for order in range(1, ORDERS)]
     passes = F.lit(True)
     for first in firsts:
