@@ -5,7 +5,7 @@ under any one order of all tokens.  Pairs must pass this under several orders,
 all with frequent tokens last, before their whole sets are compared.
 
 Groups of copies are never spelled out as pairs.  Equal sets count as one.  Of
-the others that share a token, each is first compared with two neighbours, and
+the others that share a token, each is first compared with its neighbours, and
 only pairs that these links leave in different components are compared as well.
 So no link between components is lost, while a group of thousands costs a few
 comparisons for each member.
@@ -219,7 +219,7 @@ def shared_tokens(first: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def neighbour_pairs(shared: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each node with the two before it, among those that share a token.
+    """Each node with the one before it, among those that share a token.
 
     They are in order of a part of their sketches that the token chooses, so
     similar sets stand side by side, and others for every token.
@@ -229,11 +229,8 @@ def neighbour_pairs(shared: DataFrame, sets: DataFrame) -> DataFrame:
         F.call_function("shiftrightunsigned", part, F.pmod(-turn, F.lit(64))))
     by_place = Window.partitionBy("token").orderBy("place", "node")
     rows = (shared.join(sets.select("node", "sketch"), "node").select("node", "size", "token", place.alias("place"))
-            .select("node", "size", *(
-                F.struct(F.lag("node", n).over(by_place).alias("node"), F.lag("size", n).over(by_place).alias("size"))
-                .alias(f"before_{n}") for n in (1, 2))))
-    return (rows.select("node", "size", F.explode(F.array("before_1", "before_2")).alias("other"))
-            .where((F.col("node") != F.col("other.node")) & _similar_size(F.col("size"), F.col("other.size")))
+            .select("node", "size", F.lag(F.struct("node", "size")).over(by_place).alias("other")))
+    return (rows.where((F.col("node") != F.col("other.node")) & _similar_size(F.col("size"), F.col("other.size")))
             .select(*_pair(F.col("node"), F.col("other.node"))).distinct())
 
 
