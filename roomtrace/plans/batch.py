@@ -247,7 +247,7 @@ def unregistered_rooms(spark: SparkSession, folder: str) -> DataFrame:
 
 def rooms_without_data(spark: SparkSession, folder: str) -> DataFrame:
     """Registered rooms without any accepted log record."""
-    logged = log_records(spark, folder).select("room_id")
+    logged = log_records(spark, folder).select("room_id").distinct()
     return (registry_rows(spark, folder).where(F.col("room_id").isNotNull())
             .join(logged, "room_id", "left_anti").select("room_id", "description"))
 
