@@ -1,16 +1,16 @@
 """Toxicity by votes of the most similar labelled documents.
 
-Terms are words and word beginnings that toxic documents use far more often
-than others.  Labelled documents are indexed by their TF-IDF vectors over these
-terms, in blocks with the largest weight of each term.  A text is compared only
-with blocks that can still hold one of its nearest documents, so the neighbours
-are exact.  Their votes, weighted by similarity, give a calibrated score.
+Labelled documents are indexed by TF-IDF vectors over all their words and word
+beginnings.  The more a term tells toxic documents from others, the more its
+weight is raised; no term is left out.  A text is compared with every labelled
+document roughly, and with those that can be among its nearest ones exactly.
+Their votes, weighted by similarity, give a calibrated score.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +23,13 @@ from roomtrace.llm.text import ALPHANUMERIC, Texts, mixed, slices
 
 #: Labelled documents of each class in the index, at most (about), and neighbours that vote.
 PER_CLASS, NEIGHBOURS = 4000, 15
-#: Terms whose share among toxic documents exceeds that among others by as many
-#: standard errors; of the most telling ones, at most so many are used.
-LEAST_DEVIATION, MOST_TERMS = 6.0, 5000
-#: Bytes of a word beginning, and labelled documents of a block.
-BEGINNING, BLOCK = 5, 64
+#: A term's weight doubles when its share among toxic documents exceeds that
+#: among others by as many standard errors.
+DOUBLED_AT = 3.0
+#: Bytes of a word beginning.
+BEGINNING = 5
+#: Terms in the dense block, texts compared at once, and the most that a rough cosine may be off.
+COMMON_TERMS, TEXTS_AT_ONCE, ROUGHNESS = 512, 64, 1e-5
 
 
 def terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -67,46 +69,73 @@ def weighed(owner: np.ndarray, term: np.ndarray, count: np.ndarray, idf: np.ndar
     return weight / norms[owner]
 
 
-@dataclass
+def ranges(firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one after the other."""
+    return np.repeat(firsts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
 class BlockIndex:
-    """Postings by term and block, with each block's largest weight of the term."""
-
-    size: int
-    vocabulary: int
-    owner: np.ndarray
-    term: np.ndarray
-    weight: np.ndarray
-    most: np.ndarray = field(init=False)
-    firsts: np.ndarray = field(init=False)
-
-    def __post_init__(self) -> None:
-        blocks = -(-max(self.size, 1) // BLOCK)
-        key = self.term * blocks + self.owner // BLOCK
-        order = np.argsort(key, kind="stable")
-        self.owner, self.weight = self.owner[order], self.weight[order]
-        self.firsts = np.searchsorted(key[order], np.arange(self.vocabulary * blocks + 1))
-        self.most = np.zeros(self.vocabulary * blocks)
-        np.maximum.at(self.most, key[order], self.weight)
-        self.most = self.most.reshape(self.vocabulary, blocks)
-
-    def nearest(self, term: np.ndarray, weight: np.ndarray, k: int, leave: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` most similar documents with a cosine over 0, ties by number; not ``leave``."""
-        bound = weight @ self.most[term]
-        found, cosine = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(found) == k and bound[block] < cosine[-1] - 1e-9:
-                break
-            sums = np.zeros(BLOCK)
-            for t, w in zip(term, weight):
-                a, b = self.firsts[t * self.most.shape[1] + block:][:2]
-                sums[self.owner[a:b] % BLOCK] += w * self.weight[a:b]
-            near = np.flatnonzero(sums > 0)
-            found = np.concatenate([found, block * BLOCK + near])
-            cosine = np.concatenate([cosine, sums[near]])
-            cosine, found = cosine[found != leave], found[found != leave]
-            order = np.lexsort((found, -cosine.round(9)))[:k]
-            found, cosine = found[order], cosine[order]
-        return found, cosine
+    """TF-IDF vectors by document and by term, those of the commonest terms also as one dense block."""
+
+    def __init__(self, size: int, vocabulary: int, owner: np.ndarray, term: np.ndarray, weight: np.ndarray) -> None:
+        self.size, self.vocabulary = size, vocabulary
+        order = np.lexsort((term, owner))
+        self.terms, self.weights = term[order].astype(np.int32), weight[order].astype(np.float32)
+        self.doc_firsts = np.searchsorted(owner[order], np.arange(size + 1))
+        order = np.lexsort((owner, term))
+        self.owners, self.posted = owner[order].astype(np.int32), weight[order].astype(np.float32)
+        self.term_firsts = np.searchsorted(term[order], np.arange(vocabulary + 1))
+        common = np.argsort(-np.diff(self.term_firsts), kind="stable")[:COMMON_TERMS]
+        self.column = np.full(vocabulary, -1, np.int32)
+        self.column[common] = np.arange(len(common))
+        self.block = np.zeros((len(common), size), np.float32)
+        dense = self.column[term] >= 0
+        self.block[self.column[term[dense]], owner[dense]] = weight[dense]
+
+    def rough_cosines(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
+        """Cosines of each text with each document, right to about six digits."""
+        column = self.column[term]
+        common, rare = column >= 0, column < 0
+        queries = np.zeros((texts, len(self.block)), np.float32)
+        queries[text[common], column[common]] = weight[common]
+        firsts = self.term_firsts[term[rare]]
+        lengths = self.term_firsts[term[rare] + 1] - firsts
+        at = ranges(firsts, lengths)
+        sums = np.bincount(np.repeat(text[rare] * self.size, lengths) + self.owners[at],
+                           np.repeat(weight[rare], lengths) * self.posted[at], texts * self.size)
+        return queries @ self.block + sums.reshape(texts, self.size).astype(np.float32)
+
+    def neighbours(self, cuts: np.ndarray, term: np.ndarray, weight: np.ndarray, k: int,
+                   leave_own: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text the ``k`` most similar documents with a cosine over 0, ties by number.
+
+        Text ``i`` has the terms from ``cuts[i]`` to ``cuts[i + 1]``.  With
+        ``leave_own``, the texts are the documents, and none is its own neighbour.
+        """
+        query = np.zeros(self.vocabulary)
+        for start in range(0, len(cuts) - 1, TEXTS_AT_ONCE):
+            own = cuts[start:start + TEXTS_AT_ONCE + 1]
+            part = slice(own[0], own[-1])
+            text = np.repeat(np.arange(len(own) - 1), np.diff(own))
+            rough = self.rough_cosines(text, term[part], weight[part], len(own) - 1)
+            if leave_own:
+                rough[np.arange(len(rough)), start + np.arange(len(rough))] = 0
+            least = np.partition(rough, -k, 1)[:, -k] if self.size > k else np.zeros(len(rough))
+            for row, a, b, low in zip(rough, own, own[1:], least):
+                found = np.flatnonzero((row > 0) & (row >= low - ROUGHNESS))
+                firsts = self.doc_firsts[found]
+                lengths = self.doc_firsts[found + 1] - firsts
+                at = ranges(firsts, lengths)
+                query[term[a:b]] = weight[a:b]
+                cosine = np.bincount(np.repeat(np.arange(len(found)), lengths),
+                                     query[self.terms[at]] * self.weights[at], len(found))
+                query[term[a:b]] = 0
+                order = np.lexsort((found, -cosine.round(9)))[:k]
+                yield found[order], cosine[order]
+
+    def nearest(self, term: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The neighbours of one text."""
+        return next(self.neighbours(np.array([0, len(term)]), term, weight, k))
 
 
 @dataclass
@@ -121,18 +150,18 @@ class ToxicityModel:
     without_terms: float = 0.0
 
     def vote(self, near: np.ndarray, cosine: np.ndarray) -> float:
-        return float((cosine ** 2 * self.toxic[near]).sum() / (cosine ** 2).sum())
+        """Share of toxic neighbours; the closest count most, a copy as much as many others."""
+        weight = cosine ** 2 / (1.05 - cosine ** 2)
+        return float((weight * self.toxic[near]).sum() / weight.sum())
 
     def score(self, vote: np.ndarray | float) -> np.ndarray | float:
         return 1 / (1 + np.exp(-(self.slope * vote + self.shift)))
 
     def calibrate(self, owner: np.ndarray, term: np.ndarray, weight: np.ndarray, stands_for: np.ndarray) -> None:
         """Fit the score to the votes on each labelled document by the others."""
-        bounds = np.searchsorted(owner, np.arange(len(self.toxic) + 1))
+        cuts = np.searchsorted(owner, np.arange(len(self.toxic) + 1))
         votes = np.full(len(self.toxic), np.nan)
-        for i in np.flatnonzero(np.diff(bounds)):
-            part = slice(bounds[i], bounds[i + 1])
-            near, cosine = self.index.nearest(term[part], weight[part], NEIGHBOURS, leave=i)
+        for i, (near, cosine) in enumerate(self.index.neighbours(cuts, term, weight, NEIGHBOURS, leave_own=True)):
             if len(near):
                 votes[i] = self.vote(near, cosine)
         plain = np.isnan(votes)
@@ -151,6 +180,18 @@ class ToxicityModel:
         self.slope, self.shift = map(float, fitted)
 
 
+def raised(bad: np.ndarray, good: np.ndarray, all_bad: int, all_good: int) -> np.ndarray:
+    """Factors from 1 for the weights of terms that so many toxic and other documents use.
+
+    One toxic document less is counted, as a term of a single one tells nothing.
+    """
+    all_bad, all_good = max(1, all_bad), max(1, all_good)
+    share = np.minimum((bad + good) / (all_bad + all_good), 1)
+    deviation = (((bad - 1) / all_bad - good / all_good)
+                 / np.sqrt(share * (1 - share) * (1 / all_bad + 1 / all_good) + 1e-12))
+    return 1 + (np.maximum(deviation, 0) / DOUBLED_AT) ** 2
+
+
 def _sample_terms(sample: DataFrame) -> DataFrame:
     """Each term once for each label and family of near copies that uses it."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,12 +218,13 @@ def _document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray
             held[-1] += len(batch)
             for start, end in slices(batch["text"]):
                 held[:-1] += np.bincount(counted(batch["text"][start:end], vocabulary)[1], minlength=len(vocabulary))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(held))), pa.array(held)], ["term", "docs"])
+        found = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(held[found])], ["term", "docs"])
 
     found = (docs.select("text").mapInArrow(count, "term long, docs long")
-             .groupBy("term").agg(F.sum("docs").alias("docs")).toPandas())
+             .groupBy("term").agg(F.sum("docs").alias("docs")).toArrow())
     out = np.zeros(len(vocabulary) + 1)
-    out[found["term"]] = found["docs"]
+    out[found["term"].to_numpy()] = found["docs"].to_numpy()
     return out
 
 
@@ -195,16 +237,14 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Toxic
                    "toxicity-sample")
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     bad, good = sizes.get(1, 0), sizes.get(0, 0)
-    share = (F.col("bad") + F.col("good")) / max(1, bad + good)
-    deviation = ((F.col("bad") / max(1, bad) - F.col("good") / max(1, good))
-                 / F.sqrt(share * (1 - share) * (1 / max(1, bad) + 1 / max(1, good)) + 1e-12))
-    telling = (_sample_terms(sample).groupBy("term")
-               .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
-               .where((deviation > LEAST_DEVIATION) & (F.col("bad") > 2))
-               .orderBy(deviation.desc(), "term").limit(MOST_TERMS).toPandas())
-    vocabulary = np.sort(telling["term"].to_numpy(np.int64).view(np.uint64))
+    found = (_sample_terms(sample).groupBy("term")
+             .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).toArrow())
+    vocabulary = found["term"].to_numpy().view(np.uint64)
+    order = np.argsort(vocabulary)
+    vocabulary = vocabulary[order]
     held = _document_frequencies(docs, vocabulary)
-    idf = np.log1p(held[-1] / (1 + held[:-1]))
+    idf = np.log1p(held[-1] / (1 + held[:-1])) * raised(
+        found["bad"].to_numpy()[order], found["good"].to_numpy()[order], bad, good)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -215,13 +255,12 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Toxic
                  *(pa.array([v[a:b] for a, b in zip(cuts, cuts[1:])], pa.list_(pa.int64())) for v in (term, count))],
                 ["doc_id", "toxic", "terms", "counts"])
 
-    rows = sample.mapInArrow(vectors, "doc_id long, toxic int, terms array<long>, counts array<long>").toPandas()
-    rows = rows.sort_values("doc_id", kind="stable")
-    owner = np.repeat(np.arange(len(rows)), [len(t) for t in rows["terms"]])
-    join = lambda lists: np.concatenate([np.zeros(0, np.int64), *lists]).astype(np.int64)
-    term, count = join(rows["terms"]), join(rows["counts"])
+    rows = sample.mapInArrow(vectors, "doc_id long, toxic int, terms array<long>, counts array<long>").toArrow()
+    rows = rows.take(np.argsort(rows["doc_id"].to_numpy(), kind="stable"))
+    owner = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["terms"]).to_numpy())
+    term, count = (pc.list_flatten(rows[c]).to_numpy() for c in ("terms", "counts"))
     weight = weighed(owner, term, count, idf)
-    toxic = rows["toxic"].to_numpy(np.int64)
+    toxic = rows["toxic"].to_numpy().astype(np.int64)
     model = ToxicityModel(vocabulary, idf, BlockIndex(len(rows), len(vocabulary), owner, term, weight),
                           rows["doc_id"].to_numpy(), toxic)
     model.calibrate(owner, term, weight, np.array([totals[t] / sizes[t] for t in toxic], float))
@@ -231,8 +270,8 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Toxic
 def scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` and ``evidence``: the voting documents, nearest first.
 
-    A text with none of the terms, so any null or empty one, has no evidence and
-    the share of toxic documents among labelled ones without terms.
+    A text that shares no term with a labelled one, so any null or empty one, has
+    no evidence and the share of toxic documents among labelled ones without any.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -241,9 +280,7 @@ def scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 weight = weighed(owner, term, count, model.idf)
                 found, evidence = np.full(end - start, model.without_terms), [[] for _ in range(end - start)]
                 cuts = np.searchsorted(owner, np.arange(end - start + 1))
-                for i in np.flatnonzero(np.diff(cuts)):
-                    part = slice(cuts[i], cuts[i + 1])
-                    near, cosine = model.index.nearest(term[part], weight[part], NEIGHBOURS)
+                for i, (near, cosine) in enumerate(model.index.neighbours(cuts, term, weight, NEIGHBOURS)):
                     if len(near):
                         found[i] = model.score(model.vote(near, cosine))
                         evidence[i] = [{"doc_id": int(model.doc_ids[n]), "similarity": float(c),

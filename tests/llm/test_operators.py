@@ -240,6 +240,21 @@ def test_held_out_accuracy(spark, docs, empty):
         assert scores.count() == 0
 
 
+def test_rare_terms_find_toxic_examples(spark):
+    # Invented: each toxic text has words of its own, which no other toxic text uses.
+    text = lambda i, kind: " ".join(f"{kind}{i}x{k}" for k in range(12)) + " and so it went on"
+    rows = [(i, text(i, "bad"), 1) for i in range(40)] + [(100 + i, text(i, "good"), 0) for i in range(200)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(labelled, labelled.select("doc_id", "toxic"))
+    copies = spark.createDataFrame([(1000 + i, t) for i, t, _ in rows[30:50]], "doc_id long, text string")
+    for r in toxicity.scored(copies, model).collect():
+        example = rows[r.doc_id - 1000 if r.doc_id < 1100 else r.doc_id - 1100 + 40]
+        assert r.evidence[0].doc_id == example[0] and r.evidence[0].similarity == pytest.approx(1, abs=1e-5)
+        assert r.evidence[0].toxic == example[2]
+    same = {r.doc_id: r.score for r in toxicity.scored(copies, model).collect()}
+    assert min(s for i, s in same.items() if i < 1100) > max(s for i, s in same.items() if i >= 1100)
+
+
 def test_nearest_examples_are_exact():
     rng = np.random.default_rng(1)
     dense = rng.random((300, 12)) * (rng.random((300, 12)) < 0.3)
