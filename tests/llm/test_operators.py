@@ -123,6 +123,19 @@ def test_rules_follow_the_corpus(spark):
     assert [i for i, kept in got.items() if not kept] == [1000]
 
 
+def test_rules_follow_small_groups(spark):
+    # Invented: small sources that always write three symbols a word, and a small language of long words.
+    text = lambda i, start: " ".join(f"{start}{(i * 37 + k) % 101}x{k}" for k in range(40))
+    rows, lost = [(i, text(i, "word"), "main", "plain") for i in range(900)], {5000, 5001}
+    for n, size in enumerate((20, 60, 150, 199)):
+        rows += [(10000 * (n + 1) + 5000 + i, text(i, "word"), f"small{size}", "plain") for i in range(4 * size)]
+        rows += [(10000 * (n + 1) + 9000 + i, text(i, "w***"), f"small{size}", "marked") for i in range(size)]
+    rows += [(60000 + i, text(i, "longerwordsthanelsewhere"), "long", "plain") for i in range(25)]
+    rows += [(5000, text(1, "w***"), "main", "plain"), (5001, text(1, "w***"), "main", "single")]
+    got = quality_rules.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in got.where("not kept").collect()} == lost
+
+
 def test_mixing(docs, rows, empty):
     sizes = {r[0]: len(re.findall(WORDS, r[1] or "")) for r in rows}
     source = {r[0]: r[3] for r in rows}
