@@ -4,7 +4,8 @@ Texts become bytes in lower case with everything but letters as spaces.  Each
 run of three bytes is hashed to a bucket with a small embedding; a text is the
 mean of its embeddings, classified by a linear softmax.  Both are trained by
 stochastic gradient descent.  A calibrated temperature makes scores
-probabilities, and texts below a calibrated score are rejected.
+probabilities.  They only compare learned languages, so a text is rejected by how
+unusual its runs of bytes are in each of them.
 """
 
 from __future__ import annotations
@@ -24,8 +25,12 @@ from roomtrace.llm.text import Texts, runs, slices
 BUCKET_BITS, DIMENSIONS = 12, 16
 #: Documents of each language to learn from, at most (about).
 PER_LANGUAGE = 500
-#: Share of rightly classified calibration texts that may be rejected.
-REJECTED_SHARE = 0.002
+#: A text is rejected when the mean log share of its runs lies further below the
+#: usual one of each language than REACH times the distance that 99 % of
+#: calibration texts keep, and than LEAST_REACH.  Texts of few runs may lie further.
+REACH, LEAST_REACH, FEW_RUNS = 2.0, 1.0, 50
+#: Share of a run that a language's texts do not have.
+UNSEEN = 2e-5
 UNDETERMINED = "und"
 
 _LETTERS = np.full(256, 0x20, np.uint8)
@@ -55,13 +60,18 @@ class LanguageModel:
     weights: np.ndarray  # a score of each bucket for each language: embeddings times softmax weights
     bias: np.ndarray
     temperature: float
-    least_score: float
+    log_shares: np.ndarray  # of each bucket in each language
+    usual: np.ndarray  # mean log share of each language's texts
+    reach: float
 
-    def probabilities(self, texts: Texts) -> np.ndarray:
+    def judge(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of each language for each text, and whether it is like texts of any."""
         buckets, firsts = subwords(texts)
         counts = np.maximum(np.diff(firsts), 1)
-        scores = np.stack([runs(column[buckets], firsts) / counts for column in self.weights.T], 1)
-        return softmax((scores + self.bias) / self.temperature)
+        means = lambda table: np.stack([runs(column[buckets], firsts) / counts for column in table.T], 1)
+        below = (self.usual - means(self.log_shares)).min(1)
+        return (softmax((means(self.weights) + self.bias) / self.temperature),
+                below <= self.reach * np.sqrt(1 + FEW_RUNS / counts))
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -96,9 +106,14 @@ def train(means: np.ndarray, labels: np.ndarray, languages: list[str], epochs: i
     truth = np.arange(len(held)), labels[held]
     loss = lambda t: -np.log(softmax(scores / t)[truth] + 1e-12).mean()
     temperature = min((0.25 * 1.2 ** i for i in range(25)), key=loss)
-    right = np.sort(softmax(scores / temperature)[truth][scores.argmax(1) == labels[held]])
-    least = float(right[int(REJECTED_SHARE * len(right))]) if len(right) else 0.0
-    return LanguageModel(languages, embeddings @ weights, bias, temperature, min(least, 0.5))
+    learned = [order[labels[order] == i] for i in range(len(languages))]
+    log_shares = np.stack([np.log(means[own if len(own) else labels == i].mean(0) + UNSEEN)
+                           for i, own in enumerate(learned)], 1)
+    likeness = (means[held] @ log_shares)[truth]
+    usual = np.array([np.median(likeness[labels[held] == i]) if (labels[held] == i).any() else np.median(likeness)
+                      for i in range(len(languages))])
+    reach = max(LEAST_REACH, REACH * float(np.quantile(usual[labels[held]] - likeness, 0.99)))
+    return LanguageModel(languages, embeddings @ weights, bias, temperature, log_shares, usual, reach)
 
 
 def fit(docs: DataFrame, learnable: F.Column | None = None, per_language: int = PER_LANGUAGE) -> LanguageModel:
@@ -123,7 +138,8 @@ def fit(docs: DataFrame, learnable: F.Column | None = None, per_language: int =
               .mapInArrow(shares, "lang string, counts binary").toPandas().sort_values(["lang", "counts"]))
     languages = sorted(set(sample["lang"]))
     if not languages:
-        return LanguageModel([UNDETERMINED], np.zeros((1 << BUCKET_BITS, 1), np.float32), np.zeros(1), 1.0, 0.0)
+        nothing = np.zeros((1 << BUCKET_BITS, 1), np.float32)
+        return LanguageModel([UNDETERMINED], nothing, np.zeros(1), 1.0, nothing, np.zeros(1), 0.0)
     counts = np.frombuffer(b"".join(sample["counts"]), np.float32).reshape(-1, 1 << BUCKET_BITS)
     means = counts / np.maximum(counts.sum(1, keepdims=True), 1)
     return train(means, np.searchsorted(languages, sample["lang"].to_numpy(str)), languages)
@@ -131,11 +147,11 @@ def fit(docs: DataFrame, learnable: F.Column | None = None, per_language: int =
 
 def judged(column: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Language, score and whether it is rejected for each text."""
-    chances = model.probabilities(lower_texts(column))
+    chances, familiar = model.judge(lower_texts(column))
     readable = pc.match_substring_regex(column.fill_null(""), r"\p{L}").to_numpy(False)
     score = np.where(readable, chances.max(1), 0.0)
     found = np.where(readable, np.array(model.languages, object)[chances.argmax(1)], UNDETERMINED)
-    return found, score, ~readable | (score < model.least_score)
+    return found, score, ~readable | ~familiar
 
 
 def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -268,6 +268,17 @@ def test_rare_terms_find_toxic_examples(spark):
     assert min(s for i, s in same.items() if i < 1100) > max(s for i, s in same.items() if i >= 1100)
 
 
+def test_unlearned_language_is_rejected(spark):
+    corpus = _table(spark, "documents")
+    held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 0
+    for learned in (("de", "en"), ("de", "en", "fr")):
+        model = language_id.fit(corpus, ~held & F.col("lang").isin(*learned))
+        found = language_id.identified(corpus, model).join(corpus.select("doc_id", "lang"), "doc_id").where(held)
+        share = {r.lang: r.share for r in found.groupBy("lang").agg(F.avg(F.col("rejected").cast("int")).alias("share"))
+                 .collect()}
+        assert all(share[x] < 0.02 if x in learned else share[x] > 0.95 for x in ("de", "en", "fr", "es")), share
+
+
 def test_nearest_examples_are_exact():
     rng = np.random.default_rng(1)
     dense = rng.random((300, 12)) * (rng.random((300, 12)) < 0.3)
