@@ -1,16 +1,17 @@
 """Licence scans with a positional index of rare licence words.
 
 The index holds notices and key phrases of licences as words with positions.
-In a text, its licence words of the highest IDF are looked up first.  Every
-occurrence proposes where in the text a phrase or notice would start; proposals
-that agree on a start are checked word by word, and a notice counts only with
-its mandatory phrases.
+The licence words of a text, those of the highest IDF first, are looked up in
+it.  Every occurrence proposes where in the text a notice would start.  There the
+notice's words are matched in order, with a few words more or less between them,
+and a notice counts only with its mandatory phrases.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -43,9 +44,9 @@ NOTICES = {
     "unlicense": ("this is free and unencumbered software released into the public domain",
                   ("released into the public domain",)),
 }
-#: Rare words of a notice that are looked up, and the share of a notice's words
-#: that must stand at their places for it to count.
-ANCHORS, LEAST_MATCH = 4, 0.8
+#: Share of a notice's words that must be found in order for it to count, and how
+#: many words they may lie from their places.
+LEAST_MATCH, DRIFT = 0.8, 4
 
 
 @dataclass
@@ -56,6 +57,15 @@ class LicenceIndex:
     idf: np.ndarray
     phrases: list[tuple[str, np.ndarray]]
     notices: list[tuple[str, np.ndarray, list[np.ndarray]]]
+    #: Notices and places in them by word; of each notice so many of its rarest
+    #: places that a match holds one of them at least.
+    postings: dict[int, list[tuple[int, int]]] = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.postings = {}
+        for n, (_, notice, _) in enumerate(self.notices):
+            for place in self.anchors(notice, len(notice) - math.ceil(LEAST_MATCH * len(notice)) + 1):
+                self.postings.setdefault(int(notice[place]), []).append((n, int(place)))
 
     def anchors(self, words: np.ndarray, count: int) -> np.ndarray:
         """Places of the ``count`` rarest words, the rarest first."""
@@ -117,23 +127,39 @@ def places(words: np.ndarray, firsts: np.ndarray, phrase: np.ndarray, index: Lic
     return start[start + len(phrase) <= firsts[text + 1]]
 
 
+def notice_starts(at: dict[int, np.ndarray], index: LicenceIndex) -> dict[int, np.ndarray]:
+    """Where each notice may start, from the postings of the texts' licence words, the rarest first."""
+    found: dict[int, list[np.ndarray]] = {}
+    for word in sorted(at, key=lambda w: -index.idf[w]):
+        for notice, place in index.postings.get(word, ()):
+            found.setdefault(notice, []).append(at[word] - place)
+    return {notice: np.unique(np.concatenate(starts)) for notice, starts in found.items()}
+
+
 def notice_matches(words: np.ndarray, firsts: np.ndarray, notice: np.ndarray, keys: list[np.ndarray],
-                   index: LicenceIndex, at: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Texts that hold the notice, and the share of its words at their places."""
-    starts = np.concatenate([at.get(int(notice[a]), np.zeros(0, np.int64)) - a
-                             for a in index.anchors(notice, ANCHORS)])
-    starts, agree = np.unique(starts, return_counts=True)
-    starts = starts[agree >= ANCHORS // 2]
-    starts = starts[(starts >= 0) & (starts + len(notice) <= len(words))]
-    text = np.searchsorted(firsts, starts, side="right") - 1
-    inside = starts + len(notice) <= firsts[text + 1]
-    starts, text = starts[inside], text[inside]
-    share = (words[starts[:, None] + np.arange(len(notice))] == notice).mean(1) if len(starts) else np.zeros(0)
+                   starts: np.ndarray, index: LicenceIndex, at: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Texts that hold the notice, and the share of its words found in order.
+
+    Words may be added or missing anywhere, as long as the rest lies within
+    DRIFT words of its place.
+    """
+    middle = np.clip(starts + len(notice) // 2, 0, max(0, len(words) - 1))
+    text = np.searchsorted(firsts, middle, side="right") - 1
+    low = np.maximum(starts - DRIFT, firsts[text])
+    high = np.minimum(starts + len(notice) + DRIFT, firsts[text + 1])
+    place = low[:, None] + np.arange(len(notice) + 2 * DRIFT)
+    window = np.where(place < high[:, None], words[np.minimum(place, max(0, len(words) - 1))], -1)
+    # Longest common subsequence of the notice and each window, a word of the notice at a time.
+    common = np.zeros((len(starts), window.shape[1] + 1), np.int64)
+    for word in notice:
+        common[:, 1:] = np.maximum(common[:, 1:], common[:, :-1] + (window == word))
+        common = np.maximum.accumulate(common, axis=1)
+    share = common[:, -1] / len(notice)
     good = share >= LEAST_MATCH
     for key in keys:
         found = places(words, firsts, key, index, at)
-        after = np.searchsorted(found, starts)
-        good &= (after < len(found)) & (np.append(found, len(words))[after] <= starts + len(notice) - len(key))
+        after = np.searchsorted(found, low)
+        good &= (after < len(found)) & (np.append(found, len(words))[after] <= high - len(key))
     return text[good], share[good]
 
 
@@ -167,8 +193,9 @@ def scanned(docs: DataFrame, index: LicenceIndex) -> DataFrame:
                         score[text] = 1
                         base[text].add(label)
                         all_labels[text].add(label)
-                for label, notice, keys in index.notices:
-                    for text, share in zip(*notice_matches(words, firsts, notice, keys, index, at)):
+                for number, starts in notice_starts(at, index).items():
+                    label, notice, keys = index.notices[number]
+                    for text, share in zip(*notice_matches(words, firsts, notice, keys, starts, index, at)):
                         all_labels[text].add(label)
                         score[text] = max(score[text], share)
                 join = lambda sets: pa.array([",".join(sorted(s)) for s in sets], pa.string())

@@ -209,6 +209,21 @@ def test_licences(spark, empty):
     assert licenses.scanned(empty, licenses.build_index(empty)).count() == 0
 
 
+def test_notices_with_words_more_or_less(spark):
+    isc = ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee "
+           "is hereby granted")
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+           "associated documentation files (the Software), to deal in the Software without restriction")
+    scattered = isc.replace(" ", " and then some ").replace("to and then some use, and then some copy, and then some",
+                                                            "to use, copy,")
+    texts = [isc, "intro words " + isc + " by the owner", mit, "", isc.replace("copy, ", ""), scattered, isc[:60], isc]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [(r.labels, round(r.score, 2)) for r in
+           licenses.scanned(docs.coalesce(1), licenses.build_index(docs)).orderBy("doc_id").collect()]
+    none = ("", 0.0)
+    assert got == [("isc", 0.95), ("isc", 0.95), ("mit", 1.0), none, none, none, none, ("isc", 0.95)]
+
+
 def test_token_files(spark, docs, rows, empty, tmp_path):
     vocabulary = _file("word_bpe_49k.json")
     own = Tokenizer.from_file(vocabulary)
