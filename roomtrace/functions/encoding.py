@@ -23,8 +23,8 @@ def json_string(col: Column) -> Column:
 
 
 def _micros(ts: Column) -> Column:
-    """The six fraction digits of a local time."""
-    return F.rpad(ts.cast("string").substr(21, 6), 6, "0")
+    """The microseconds of a local time within its second."""
+    return F.pmod(F.date_part(F.lit("SECOND"), ts) * 1_000_000, F.lit(1_000_000)).cast("long")
 
 
 def json_double(col: Column) -> Column:
@@ -38,18 +38,22 @@ def json_double(col: Column) -> Column:
 
 def json_timestamp_array(ts: Column) -> Column:
     """A local time as the array [year, month, day, hour, minute, second, nanos]."""
-    nanos = _micros(ts).cast("long") * 1000
+    nanos = _micros(ts) * 1000
     parts = F.concat_ws(",", F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
                         F.minute(ts), F.second(ts), nanos)
     return F.when(ts.isNull(), F.lit("null")).otherwise(F.concat(F.lit("["), parts, F.lit("]")))
 
 
 def json_timestamp_text(ts: Column) -> Column:
-    """A local time as quoted ISO text with six fraction digits, or null."""
+    """A local time as quoted ISO text with six fraction digits, or null.
+
+    ISO text has years of four digits; a time in another year is written as the array.
+    """
     text = ts.cast("string")
-    return F.when(ts.isNull(), F.lit("null")).otherwise(
-        F.concat(F.lit('"'), text.substr(1, 10), F.lit("T"), text.substr(12, 8), F.lit("."),
-                 _micros(ts), F.lit('"')))
+    iso = F.concat(F.lit('"'), text.substr(1, 10), F.lit("T"), text.substr(12, 8), F.lit("."),
+                   F.lpad(_micros(ts).cast("string"), 6, "0"), F.lit('"'))
+    return (F.when(ts.isNull(), F.lit("null")).when(F.year(ts).between(0, 9999), iso)
+            .otherwise(json_timestamp_array(ts)))
 
 
 def reading_payload(sensor_id: Column, ts: Column, value: Column) -> Column:

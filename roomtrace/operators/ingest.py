@@ -8,6 +8,8 @@ sent: never trimmed, never case-folded.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,14 +108,14 @@ def _reading_fields(df: DataFrame, text: Column, keep: list[str],
         REASON)
 
 
-def ingest_readings(bodies: DataFrame) -> DataFrame:
-    """JSON reading bodies as seq, received_at, sensor_id, ts, value, reject_reason.
+def ingest_readings(bodies: DataFrame, keep: Sequence[str] = ("seq", "received_at")) -> DataFrame:
+    """JSON reading bodies as sensor_id, ts, value, reject_reason, after the columns to ``keep``.
 
     Reasons, first match: ``null_payload`` (null body), ``malformed_json``
     (not one JSON object), ``bad_timestamp``, ``bad_value``.  Rejected rows
     have null sensor_id, ts and value.
     """
-    return _reading_fields(bodies, F.col("body"), ["seq", "received_at"], [])
+    return _reading_fields(bodies, F.col("body"), list(keep), [])
 
 
 def ingest_assignments(assignments: DataFrame) -> DataFrame:

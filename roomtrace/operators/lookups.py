@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtrace.operators.ordered import (
-    DEFAULT_CHUNKING, Chunking, forward_fill, running_totals)
+from roomtrace.operators.ordered import forward_fill, running_totals
 from roomtrace.schemas import AVERAGE_ENDPOINT, ROOM_FOR_SENSOR_ENDPOINT, UNKNOWN_ROOM
 
 # Event order at an equal position.
@@ -25,8 +24,7 @@ def requests(lookups: DataFrame, endpoint: str) -> DataFrame:
             .select("seq", "received_at", "arg"))
 
 
-def room_for_sensor_at_request(lookups: DataFrame, valid: DataFrame,
-                               chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
+def room_for_sensor_at_request(lookups: DataFrame, valid: DataFrame) -> DataFrame:
     """Each /roomForSensor request with the room its sensor was in just before
     the request arrived (assignments with a smaller seq), else unknown.
 
@@ -37,7 +35,7 @@ def room_for_sensor_at_request(lookups: DataFrame, valid: DataFrame,
         F.lit(_FIRST).alias("_kind"))
     moves = valid.select("seq", "sensor_id", "room_id", F.lit(_SECOND).alias("_kind"))
     filled = forward_fill(asks.unionByName(moves), ["sensor_id"], ["seq", "_kind", "room_id"],
-                          "seq", value="room_id", out="_room", chunking=chunking)
+                          value="room_id", out="_room")
     return (filled.where(F.col("_kind") == _FIRST)
             .select("seq", "sensor_id",
                     F.coalesce("_room", F.lit(UNKNOWN_ROOM)).alias("room_id")))
@@ -55,8 +53,7 @@ def poll_cutoff(received_micros: Column, refresh_seconds: int) -> Column:
     return F.floor(received_micros / F.lit(period)).cast("long") * period
 
 
-def room_average_at_request(lookups: DataFrame, records: DataFrame, refresh_seconds: int = 5,
-                            chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
+def room_average_at_request(lookups: DataFrame, records: DataFrame, refresh_seconds: int = 5) -> DataFrame:
     """Each /average request with the room's mean over the log records a
     polling consumer had read when the request arrived.
 
@@ -73,8 +70,8 @@ def room_average_at_request(lookups: DataFrame, records: DataFrame, refresh_seco
     seen = records.select(
         "room_id", F.unix_micros("log_time").alias("_t"), F.lit(_FIRST).alias("_kind"),
         F.lit(None).cast("long").alias("_req"), "value", F.lit(1).cast("long").alias("_one"))
-    totals = running_totals(asks.unionByName(seen), ["room_id"], ["_t", "_kind", "_req"], "_t",
-                            {"_sum": F.col("value"), "_n": F.col("_one")}, chunking=chunking)
+    totals = running_totals(asks.unionByName(seen), ["room_id"], ["_t", "_kind", "_req"],
+                            {"_sum": F.col("value"), "_n": F.col("_one")})
     return (totals.where(F.col("_kind") == _SECOND)
             .select(F.col("_req").alias("seq"), "room_id",
                     F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).alias("avg_value"),

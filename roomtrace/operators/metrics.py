@@ -13,8 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtrace.operators.ordered import (
-    DEFAULT_CHUNKING, Chunking, ordered_values, running_totals)
+from roomtrace.operators.ordered import ordered_values, running_totals
 
 
 def room_means(rows: DataFrame, keys: Sequence[str] = ("room_id",),
@@ -24,23 +23,19 @@ def room_means(rows: DataFrame, keys: Sequence[str] = ("room_id",),
                                    F.count(F.lit(1)).alias(count_name))
 
 
-def running_means(rows: DataFrame, order: Sequence[str], position: str,
-                  keys: Sequence[str] = ("room_id",),
-                  chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
+def running_means(rows: DataFrame, order: Sequence[str],
+                  keys: Sequence[str] = ("room_id",)) -> DataFrame:
     """Add n_so_far and running_avg: the key's count and mean up to each row."""
-    totals = running_totals(rows, list(keys), list(order), position,
-                            {"_sum": F.col("value"), "n_so_far": F.lit(1).cast("long")},
-                            chunking=chunking)
+    totals = running_totals(rows, list(keys), list(order),
+                            {"_sum": F.col("value"), "n_so_far": F.lit(1).cast("long")})
     return (totals.withColumn("running_avg", F.col("_sum") / F.col("n_so_far"))
             .drop("_sum"))
 
 
-def value_history(rows: DataFrame, order: Sequence[str], position: str,
-                  count_name: str = "n_records", keys: Sequence[str] = ("room_id",),
-                  chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
+def value_history(rows: DataFrame, order: Sequence[str],
+                  count_name: str = "n_records", keys: Sequence[str] = ("room_id",)) -> DataFrame:
     """Each key's values in ``order`` order, duplicates kept, with their count."""
-    lists = ordered_values(rows, list(keys), list(order), position, "value",
-                           out="values", chunking=chunking)
+    lists = ordered_values(rows, list(keys), list(order), "value")
     return lists.select(*keys, "values", F.size("values").cast("long").alias(count_name))
 
 

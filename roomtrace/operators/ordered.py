@@ -1,191 +1,152 @@
-"""Per-key ordered scans that stay parallel when one key is hot.
+"""Per-key ordered scans that stay parallel however rows are spread over keys.
 
 Running means, "room in force at arrival" look-ups, previous-room look-ups
 and ordered value lists all need the rows of one key in order.  A plain
 ``Window.partitionBy(key)`` puts every row of a key into one task, so a
 sensor or room holding a third of the data would serialise the job.
 
-These operators split each hot key into consecutive ranges of its order
-position ("chunks"), run the window inside each (key, chunk) in parallel,
-and then correct each chunk with a small *carry* computed from the chunks
-before it (a running total, or the last value seen).  Only the hot-key
-table and the carry table are broadcast, and both have proven bounds:
-at most ``max_hot_keys`` rows and ``max_hot_keys * max_chunks_per_key``
-rows.  Keys that are not hot form a single chunk, so results are exact for
-every key; the split only changes how the work is spread.
+Here the rows are stored once and dealt into ranges of key and order.  The
+borders of the ranges come from a sample, as in a distributed sort, so each
+range holds about the same number of rows wherever they bunch.  A window
+then runs inside each range in parallel, and a key that spans several ranges
+gets a small *carry* from the ranges before (a running total, or the last
+value seen).  The work is the same at every size, and the answers do not
+depend on the sample.
+
+The borders and the carries are broadcast.  Both tables have about as many
+rows as there are ranges, which is the session's number of shuffle
+partitions, however large the input is.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CHUNK = "_chunk"
-HOT = "_hot"
+from roomtrace.sources.tables import stored
 
+RANGE = "_range"
+SPANS = "_spans"
+_AT = "_at"
 
-@dataclass(frozen=True)
-class Chunking:
-    """How hot keys are split.
-
-    rows_per_chunk: a key with more rows than this is hot and is split into
-        ranges of about this many rows.
-    max_hot_keys: at most this many of the hottest keys are split (the
-        broadcast bound); other keys run unsplit, still exactly.
-    max_chunks_per_key: upper bound of ranges per hot key.  With the
-        defaults the carry table holds at most 32 * 16,384 = 524,288 rows
-        (tens of MB), while a key with 10^11 rows still splits into ranges
-        of about six million.
-    split_hot_keys: False skips the key statistics pass and runs every key
-        unsplit (for inputs known to have no hot key).
-    """
-    rows_per_chunk: int = 2_000_000
-    max_hot_keys: int = 32
-    max_chunks_per_key: int = 16_384
-    split_hot_keys: bool = True
-
-
-DEFAULT_CHUNKING = Chunking()
+#: Sampled rows for each range.  More of them make ranges more even.
+SAMPLE_PER_RANGE = 50
 
 
-def chunking_for_rows(total_rows: int, chunking: Chunking = DEFAULT_CHUNKING) -> Chunking:
-    """``chunking``, or no splitting when the whole input has fewer rows than
-    one chunk (then no key can be hot and the statistics pass is skipped)."""
-    if total_rows <= chunking.rows_per_chunk:
-        return Chunking(chunking.rows_per_chunk, chunking.max_hot_keys,
-                        chunking.max_chunks_per_key, split_hot_keys=False)
-    return chunking
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join on ``keys`` treating null as a value, keeping the left key columns."""
+    renamed = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
+    condition = F.lit(True)
+    for k in keys:
+        condition &= left[k].eqNullSafe(renamed[f"_r_{k}"])
+    return left.join(renamed, condition, "left").drop(*[f"_r_{k}" for k in keys])
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                    how: str = "left") -> DataFrame:
-    """Join on ``keys`` treating null as a value, keeping the left key columns."""
-    renamed = right
-    for k in keys:
-        renamed = renamed.withColumnRenamed(k, f"_r_{k}")
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+def _place(order: Sequence[str]) -> Column:
+    """A row's place among the rows of its key, as one comparable value."""
+    return F.struct(*[F.col(c).alias(f"_{i}") for i, c in enumerate(order)])
 
 
-def with_chunks(df: DataFrame, keys: Sequence[str], position: str,
-                chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
-    """Add ``_chunk`` (0 for ordinary keys, a range index for hot keys) and
-    ``_hot`` (true for the rows of a split key).
+def _borders(rows: DataFrame, keys: Sequence[str], order: Sequence[str], ranges: int) -> DataFrame:
+    """Keys that span ranges, with the places where their later ranges start.
 
-    ``position`` is a numeric column that orders a key's rows (ties allowed);
-    equal positions always share a chunk, and chunks follow position order.
+    A key is among them when it has over ``SAMPLE_PER_RANGE`` sampled rows, so
+    there are at most ``ranges`` such keys and borders, give or take the
+    sample's variance.  A row is sampled by its hash: reading it again gives the
+    same borders.
+    """
+    scale = 1 << 30
+    wanted = ranges * SAMPLE_PER_RANGE / max(1, rows.count())
+    chosen = F.pmod(F.xxhash64(*keys, *order), F.lit(scale)) < int(min(1.0, wanted) * scale)
+    return (rows.where(chosen).groupBy(*keys)
+            .agg(F.sort_array(F.collect_list(_place(order))).alias("_sample"))
+            .where(F.size("_sample") > SAMPLE_PER_RANGE)
+            .select(*keys, F.filter("_sample", lambda _, i: (i > 0) & (i % SAMPLE_PER_RANGE == 0))
+                    .alias("_borders")))
+
+
+def with_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                ranges: int | None = None) -> DataFrame:
+    """``df``, stored once, with ``_range`` and ``_spans``.
+
+    ``_range`` numbers the ranges of each key from 0 in the order of its rows;
+    ``_spans`` tells whether the key has more than one.
     """
-    if not chunking.split_hot_keys:
-        return df.withColumn(CHUNK, F.lit(0).cast("long")).withColumn(HOT, F.lit(False))
-    counts = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(position).alias("_lo"),
-        F.max(position).alias("_hi"))
-    n_chunks = F.least(F.ceil(F.col("_n") / F.lit(chunking.rows_per_chunk)),
-                       F.lit(chunking.max_chunks_per_key))
-    hot = (counts.where(F.col("_n") > chunking.rows_per_chunk)
-           .orderBy(F.desc("_n")).limit(chunking.max_hot_keys)
-           .select(*keys, "_lo",
-                   (F.floor((F.col("_hi") - F.col("_lo")) / n_chunks) + 1).alias("_width")))
-    joined = _null_safe_join(df, F.broadcast(hot), keys)
-    chunk = F.coalesce(
-        F.floor((F.col(position) - F.col("_lo")) / F.col("_width")).cast("long"), F.lit(0))
-    return (joined.withColumn(CHUNK, chunk).withColumn(HOT, F.col("_width").isNotNull())
-            .drop("_lo", "_width"))
-
-
-def _order_cols(order: Sequence[str | Column]) -> list[Column]:
-    return [F.col(o) if isinstance(o, str) else o for o in order]
-
-
-def _chunks_before(keys: Sequence[str]) -> Window:
-    return (Window.partitionBy(*keys).orderBy(CHUNK)
+    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = stored(df, "ordered-scan")
+    borders = _borders(rows, keys, order, ranges)
+    # Binary search: the number of borders at or before the row.
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range((4 * ranges).bit_length()))])
+    found = F.aggregate(steps, F.lit(0), lambda i, step: F.when(
+        F.get("_borders", i + step - 1) <= F.col(_AT), i + step).otherwise(i))
+    return (_null_safe_join(rows.withColumn(_AT, _place(order)), F.broadcast(borders), keys)
+            .withColumn(SPANS, F.col("_borders").isNotNull())
+            .withColumn(RANGE, F.when(F.col(SPANS), found).otherwise(0))
+            .drop("_borders", _AT))
+
+
+def _ranges_before(keys: Sequence[str]) -> Window:
+    return (Window.partitionBy(*keys).orderBy(RANGE)
             .rowsBetween(Window.unboundedPreceding, -1))
 
 
-def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                   position: str, sums: dict[str, Column],
-                   chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
+def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                   sums: dict[str, Column], ranges: int | None = None) -> DataFrame:
     """Add a running sum per key for each ``sums`` entry (name -> expression).
 
     Each output column sums its expression over the key's rows ordered by
     ``order`` up to and including the current row.  ``order`` must be unique
-    within a key; ``position`` is its leading numeric part.
+    within a key.
     """
-    chunked = with_chunks(df, keys, position, chunking)
-    local_w = (Window.partitionBy(*keys, CHUNK).orderBy(*_order_cols(order))
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = chunked
-    for name, expr in sums.items():
-        local = local.withColumn(f"_local_{name}", F.sum(expr).over(local_w))
-
-    # Totals of every chunk of a hot key, then the sum of the chunks before
-    # it.  Only hot-key rows are read: with no hot key the join below is to
-    # an empty table, which adaptive execution skips without a pass.
-    carry = (chunked.where(F.col(HOT))
-             .groupBy(*keys, CHUNK)
+    rows = with_ranges(df, keys, order, ranges)
+    within = (Window.partitionBy(*keys, RANGE).orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = rows.withColumns({f"_local_{name}": F.sum(expr).over(within)
+                              for name, expr in sums.items()})
+    carry = (rows.where(SPANS).groupBy(*keys, RANGE)
              .agg(*[F.sum(expr).alias(f"_t_{name}") for name, expr in sums.items()])
-             .select(*keys, CHUNK,
-                     *[F.sum(f"_t_{name}").over(_chunks_before(keys)).alias(f"_c_{name}")
-                       for name in sums])
-             .where(F.col(f"_c_{next(iter(sums))}").isNotNull()))
-    out = _null_safe_join(local, F.broadcast(carry), [*keys, CHUNK])
+             .select(*keys, RANGE, *[F.sum(f"_t_{name}").over(_ranges_before(keys)).alias(f"_c_{name}")
+                                     for name in sums]))
+    out = _null_safe_join(local, F.broadcast(carry), [*keys, RANGE])
     for name in sums:
-        local_col = F.col(f"_local_{name}")
-        out = out.withColumn(name, F.when(F.col(f"_c_{name}").isNull(), local_col)
-                             .otherwise(F.col(f"_c_{name}") + local_col))
-    return out.drop(CHUNK, HOT, *[f"_local_{n}" for n in sums], *[f"_c_{n}" for n in sums])
+        own, before = F.col(f"_local_{name}"), F.col(f"_c_{name}")
+        out = out.withColumn(name, F.coalesce(before + own, own, before))
+    return out.drop(RANGE, SPANS, *[f"_local_{n}" for n in sums], *[f"_c_{n}" for n in sums])
 
 
-def forward_fill(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                 position: str, value: str, out: str, include_current: bool = True,
-                 chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
+def forward_fill(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str,
+                 include_current: bool = True, ranges: int | None = None) -> DataFrame:
     """Add ``out``: the last non-null ``value`` of the key in ``order`` order.
 
     With ``include_current`` the current row counts; without it only the
     rows strictly before it do (a "previous value" look-up).
     """
-    chunked = with_chunks(df, keys, position, chunking)
-    upper = Window.currentRow if include_current else -1
-    local_w = (Window.partitionBy(*keys, CHUNK).orderBy(*_order_cols(order))
-               .rowsBetween(Window.unboundedPreceding, upper))
-    local = chunked.withColumn("_local", F.last(value, ignorenulls=True).over(local_w))
-
-    # Last non-null value of every chunk of a hot key (null when it has
-    # none), then the last such value among the chunks before it.  Only
-    # hot-key rows are read, as for the running totals.
-    ordering = F.when(F.col(value).isNotNull(), F.struct(*_order_cols(order)))
-    carry = (chunked.where(F.col(HOT))
-             .groupBy(*keys, CHUNK)
-             .agg(F.max_by(F.col(value), ordering).alias("_last"))
-             .select(*keys, CHUNK,
-                     F.last("_last", ignorenulls=True).over(_chunks_before(keys)).alias("_carry"))
-             .where(F.col("_carry").isNotNull()))
-    joined = _null_safe_join(local, F.broadcast(carry), [*keys, CHUNK])
-    return (joined.withColumn(out, F.coalesce(F.col("_local"), F.col("_carry")))
-            .drop(CHUNK, HOT, "_local", "_carry"))
-
-
-def ordered_values(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                   position: str, value: str, out: str = "values",
-                   chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
+    rows = with_ranges(df, keys, order, ranges)
+    within = (Window.partitionBy(*keys, RANGE).orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1))
+    local = rows.withColumn("_local", F.last(value, ignorenulls=True).over(within))
+    placed = F.when(F.col(value).isNotNull(), _place(order))
+    carry = (rows.where(SPANS).groupBy(*keys, RANGE).agg(F.max_by(value, placed).alias("_last"))
+             .select(*keys, RANGE, F.last("_last", ignorenulls=True).over(_ranges_before(keys)).alias("_carry")))
+    return (_null_safe_join(local, F.broadcast(carry), [*keys, RANGE])
+            .withColumn(out, F.coalesce("_local", "_carry")).drop(RANGE, SPANS, "_local", "_carry"))
+
+
+def ordered_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                   out: str = "values", ranges: int | None = None) -> DataFrame:
     """One row per key with ``out``: every ``value`` of the key in ``order`` order.
 
-    Each chunk's slice is collected and sorted in parallel; the per-key row
+    Each range's slice is collected and sorted in parallel; the per-key row
     then only concatenates the already sorted slices.
     """
-    chunked = with_chunks(df, keys, position, chunking).drop(HOT)
+    rows = with_ranges(df, keys, order, ranges)
     item = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)],
                     F.col(value).alias("_v"))
-    slices = (chunked.groupBy(*keys, CHUNK)
+    slices = (rows.groupBy(*keys, RANGE)
               .agg(F.sort_array(F.collect_list(item)).alias("_items"))
-              .select(*keys, F.struct(F.col(CHUNK).alias("_c"),
-                                      F.transform("_items", lambda x: x["_v"]).alias("_vals"))
+              .select(*keys, F.struct(RANGE, F.transform("_items", lambda x: x["_v"]).alias("_vals"))
                       .alias("_slice")))
     return (slices.groupBy(*keys)
             .agg(F.sort_array(F.collect_list("_slice")).alias("_slices"))

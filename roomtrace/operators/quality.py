@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtrace.operators.lookups import ntz_micros
-from roomtrace.operators.ordered import DEFAULT_CHUNKING, Chunking, forward_fill
+from roomtrace.operators.ordered import forward_fill
 
 # A reading whose event time lags its arrival by more than this is late.
 LATE_AFTER_SECONDS = 3600
@@ -48,7 +48,7 @@ def retried_bodies(parsed: DataFrame) -> DataFrame:
         F.sum("_n").alias("n_readings"), F.sum(F.col("_n") - 1).alias("n_retries"))
 
 
-def producer_retries(records: DataFrame, chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
+def producer_retries(records: DataFrame) -> DataFrame:
     """Per room, log records and how many repeat the record just before them
     in the same log partition (a producer retry under a new offset).
 
@@ -56,17 +56,17 @@ def producer_retries(records: DataFrame, chunking: Chunking = DEFAULT_CHUNKING)
     the log, with every row of the log present for the comparison).
     Output: room_id, n_records, n_repeats.
     """
-    keyed = records.withColumn("_rec", F.struct(F.col("raw_key").alias("k"),
-                                                F.col("raw_value").alias("v")))
-    with_prev = forward_fill(keyed, ["partition"], ["offset"], "offset", value="_rec",
-                             out="_prev", include_current=False, chunking=chunking)
+    digest = F.struct(F.sha2("raw_key", 256).alias("k"), F.sha2("raw_value", 256).alias("v"))
+    keyed = records.select("partition", "offset", "room_id", digest.alias("_rec"))
+    with_prev = forward_fill(keyed, ["partition"], ["offset"], value="_rec",
+                             out="_prev", include_current=False)
     repeat = F.coalesce(F.col("_prev").eqNullSafe(F.col("_rec")), F.lit(False))
     return (with_prev.where(F.col("room_id").isNotNull())
             .groupBy("room_id").agg(F.count(F.lit(1)).alias("n_records"),
                                     F.count(F.when(repeat, True)).alias("n_repeats")))
 
 
-def arrival_gaps(readings: DataFrame, chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
+def arrival_gaps(readings: DataFrame) -> DataFrame:
     """Per sensor, its reading count, first and last arrival and the longest
     silence between two consecutive readings (in arrival order, seq).
 
@@ -74,8 +74,8 @@ def arrival_gaps(readings: DataFrame, chunking: Chunking = DEFAULT_CHUNKING) ->
     first_arrival, last_arrival, longest_gap_seconds (null with one reading).
     """
     rows = readings.where(F.col("sensor_id").isNotNull()).select("seq", "sensor_id", "received_at")
-    with_prev = forward_fill(rows, ["sensor_id"], ["seq"], "seq", value="received_at",
-                             out="_prev", include_current=False, chunking=chunking)
+    with_prev = forward_fill(rows, ["sensor_id"], ["seq"], value="received_at",
+                             out="_prev", include_current=False)
     gap = (ntz_micros(F.col("received_at")) - ntz_micros(F.col("_prev"))) / F.lit(1_000_000.0)
     return with_prev.groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("n_readings"), F.min("received_at").alias("first_arrival"),

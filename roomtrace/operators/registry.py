@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtrace.operators.ordered import DEFAULT_CHUNKING, Chunking, forward_fill, running_totals
+from roomtrace.operators.ordered import forward_fill, running_totals
 from roomtrace.schemas import UNKNOWN_ROOM
 
 
@@ -45,14 +45,14 @@ def vacated_rooms(valid: DataFrame) -> DataFrame:
     return ever.join(occupied, "room_id", "left_anti")
 
 
-def sensor_moves(valid: DataFrame, chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
+def sensor_moves(valid: DataFrame) -> DataFrame:
     """Valid assignments that change a sensor's room: seq, sensor_id, from_room, to_room.
 
     A sensor's first assignment is a move from null; a repeat of the
     current room is not a move.
     """
-    with_prev = forward_fill(valid, ["sensor_id"], ["seq", "room_id"], "seq", value="room_id",
-                             out="from_room", include_current=False, chunking=chunking)
+    with_prev = forward_fill(valid, ["sensor_id"], ["seq", "room_id"], value="room_id",
+                             out="from_room", include_current=False)
     return (with_prev.where(~F.col("from_room").eqNullSafe(F.col("room_id")))
             .select("seq", "sensor_id", "from_room", F.col("room_id").alias("to_room")))
 
@@ -98,7 +98,7 @@ def merge_latest(current: DataFrame, updates: DataFrame, keys: list[str],
             .select(*keys, "_w.*"))
 
 
-def description_changes(rooms: DataFrame, chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
+def description_changes(rooms: DataFrame) -> DataFrame:
     """Accepted room bodies that change their room's description.
 
     rooms: seq, room_id, description.  Per room id (null is an id of its
@@ -107,15 +107,15 @@ def description_changes(rooms: DataFrame, chunking: Chunking = DEFAULT_CHUNKING)
     value).  Output: seq, room_id, from_description, to_description, is_new.
     """
     wrapped = rooms.withColumn("_d", F.struct(F.col("description").alias("text")))
-    with_prev = forward_fill(wrapped, ["room_id"], ["seq"], "seq", value="_d", out="_prev",
-                             include_current=False, chunking=chunking)
+    with_prev = forward_fill(wrapped, ["room_id"], ["seq"], value="_d", out="_prev",
+                             include_current=False)
     changed = F.col("_prev").isNull() | ~F.col("_prev.text").eqNullSafe(F.col("description"))
     return with_prev.where(changed).select(
         "seq", "room_id", F.col("_prev.text").alias("from_description"),
         F.col("description").alias("to_description"), F.col("_prev").isNull().alias("is_new"))
 
 
-def occupancy_timeline(valid: DataFrame, chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
+def occupancy_timeline(valid: DataFrame) -> DataFrame:
     """Sensors in each room after every move that changes it.
 
     Each move (see :func:`sensor_moves`) adds one sensor to the room it
@@ -123,11 +123,11 @@ def occupancy_timeline(valid: DataFrame, chunking: Chunking = DEFAULT_CHUNKING)
     in seq order gives the occupancy.  Output: room_id, seq, change (+1 or
     -1), n_sensors (after the change).
     """
-    moves = sensor_moves(valid, chunking)
+    moves = sensor_moves(valid)
     entered = moves.select(F.col("to_room").alias("room_id"), "seq", F.lit(1).alias("change"))
     left = moves.where(F.col("from_room").isNotNull()).select(
         F.col("from_room").alias("room_id"), "seq", F.lit(-1).alias("change"))
     changes = entered.unionByName(left)
-    totals = running_totals(changes, ["room_id"], ["seq"], "seq",
-                            {"n_sensors": F.col("change").cast("long")}, chunking=chunking)
+    totals = running_totals(changes, ["room_id"], ["seq"],
+                            {"n_sensors": F.col("change").cast("long")})
     return totals.select("room_id", "seq", "change", "n_sensors")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtrace.functions import encoding as E
-from roomtrace.operators.ordered import DEFAULT_CHUNKING, Chunking, forward_fill
+from roomtrace.operators.ordered import forward_fill
 
 # Dropped-reading reasons.
 NO_SENSOR_ID = "no_sensor_id"
@@ -26,8 +26,7 @@ UNASSIGNED = "unassigned"
 _ASSIGNMENT, _READING = 0, 1
 
 
-def attach_room(readings: DataFrame, assignments: DataFrame,
-                chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
+def attach_room(readings: DataFrame, assignments: DataFrame) -> DataFrame:
     """Add ``room_id`` to each reading: the room in force on arrival, or null.
 
     ``readings`` has seq, sensor_id and any payload columns; ``assignments``
@@ -44,8 +43,8 @@ def attach_room(readings: DataFrame, assignments: DataFrame,
         "room_id", F.lit(_ASSIGNMENT).alias("_kind"))
     events = reading_rows.where(F.col("sensor_id").isNotNull()).unionByName(assignment_rows)
     # room_id last: a deterministic order even if two assignments shared a seq.
-    filled = forward_fill(events, ["sensor_id"], ["seq", "_kind", "room_id"], "seq",
-                          value="room_id", out="_room", chunking=chunking)
+    filled = forward_fill(events, ["sensor_id"], ["seq", "_kind", "room_id"],
+                          value="room_id", out="_room")
     routed = (filled.where(F.col("_kind") == _READING)
               .select("seq", "sensor_id", *payload, F.col("_room").alias("room_id")))
     orphans = (readings.where(F.col("sensor_id").isNull())
@@ -105,8 +104,7 @@ def export_lines(readings: DataFrame) -> DataFrame:
                              F.col("value")).alias("line"))
 
 
-def sensor_stints(readings: DataFrame, moves: DataFrame,
-                  chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
+def sensor_stints(readings: DataFrame, moves: DataFrame) -> DataFrame:
     """Per sensor, each stay in a room: from a move into the room until the
     next move, with the readings that arrived during it.
 
@@ -125,7 +123,7 @@ def sensor_stints(readings: DataFrame, moves: DataFrame,
         F.struct(F.col("to_room").alias("room"), F.col("seq").alias("since")).alias("_stint"),
         F.lit(_ASSIGNMENT).alias("_kind"))
     filled = forward_fill(reading_rows.unionByName(move_rows), ["sensor_id"], ["seq", "_kind"],
-                          "seq", value="_stint", out="_in", chunking=chunking)
+                          value="_stint", out="_in")
     stays = filled.where((F.col("_kind") == _READING) & F.col("_in").isNotNull())
     return (stays.groupBy("sensor_id", F.col("_in.room").alias("room_id"),
                           F.col("_in.since").alias("since_seq"))

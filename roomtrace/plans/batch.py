@@ -13,36 +13,11 @@ from pyspark.sql import functions as F
 from roomtrace.operators import ingest, lookups, metrics, quality, registry
 from roomtrace.operators import routing as R
 from roomtrace.schemas import AVERAGE_ENDPOINT, ROOM_FOR_SENSOR_ENDPOINT
-from roomtrace.operators.ordered import Chunking, chunking_for_rows
-from roomtrace.session import new_run_dir
-from roomtrace.sources.tables import read_table, row_count
+from roomtrace.sources.tables import read_table
 
 
 # ---------------------------------------------------------------- inputs
 
-def staged_for_split(spark: SparkSession, df: DataFrame, chunking: Chunking,
-                     name: str) -> DataFrame:
-    """The parsed input of an ordered scan, written once when hot keys are split.
-
-    A split reads its input twice (the key statistics, then the scan); for
-    input parsed from JSON that would parse every row twice.  The parsed
-    rows are then written as a table under the session's work folder and
-    read back, so both passes read typed columns.  Without a split the
-    input is returned as it is.
-    """
-    if not chunking.split_hot_keys:
-        return df
-    path = new_run_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def chunking_for(spark: SparkSession, folder: str, *tables: str) -> Chunking:
-    """How to split hot keys in a job reading ``tables``: the inputs' row
-    count (from Parquet footers) bounds every key's row count."""
-    return chunking_for_rows(sum(row_count(spark, folder, t) for t in tables))
-
-
 def readings(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted JSON readings: seq, received_at, sensor_id, ts, value."""
     return ingest.accepted(ingest.ingest_readings(read_table(spark, folder, "reading_bodies")))
@@ -71,10 +46,8 @@ def intake_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _attached(spark: SparkSession, folder: str) -> DataFrame:
-    chunking = chunking_for(spark, folder, "reading_bodies", "assignments")
-    parsed = staged_for_split(spark, readings(spark, folder).drop("received_at"), chunking,
-                              "parsed_readings")
-    return R.attach_room(parsed, valid_assignments(spark, folder), chunking)
+    parsed = readings(spark, folder).drop("received_at")
+    return R.attach_room(parsed, valid_assignments(spark, folder))
 
 
 def routed_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,16 +126,14 @@ def routed_room_averages(spark: SparkSession, folder: str) -> DataFrame:
 
 def routed_room_value_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each room's routed values in arrival (seq) order."""
-    return metrics.value_history(routed_readings(spark, folder), ["seq"], "seq",
-                                 count_name="n_readings",
-                                 chunking=chunking_for(spark, folder, "reading_bodies"))
+    return metrics.value_history(routed_readings(spark, folder), ["seq"],
+                                 count_name="n_readings")
 
 
 def routed_running_room_average(spark: SparkSession, folder: str) -> DataFrame:
     """Each room's running mean after every routed reading."""
     rows = routed_readings(spark, folder)
-    return metrics.running_means(rows, ["seq"], "seq",
-                                 chunking=chunking_for(spark, folder, "reading_bodies")).select(
+    return metrics.running_means(rows, ["seq"]).select(
         "seq", "room_id", "sensor_id", "value", "n_so_far", "running_avg")
 
 
@@ -182,17 +153,12 @@ def room_averages(spark: SparkSession, folder: str) -> DataFrame:
 
 def room_value_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each room's logged values ordered by offset, then partition."""
-    chunking = chunking_for(spark, folder, "room_log")
-    records = staged_for_split(spark, log_records(spark, folder), chunking, "log_records")
-    return metrics.value_history(records, ["offset", "partition"], "offset", chunking=chunking)
+    return metrics.value_history(log_records(spark, folder), ["offset", "partition"])
 
 
 def running_room_average(spark: SparkSession, folder: str) -> DataFrame:
     """The room's running mean right after each accepted log record."""
-    chunking = chunking_for(spark, folder, "room_log")
-    rows = staged_for_split(spark, log_records(spark, folder), chunking, "log_records")
-    return metrics.running_means(rows, ["offset", "partition"], "offset",
-                                 chunking=chunking).select(
+    return metrics.running_means(log_records(spark, folder), ["offset", "partition"]).select(
         "partition", "offset", "room_id", "value", "n_so_far", "running_avg")
 
 
@@ -264,8 +230,7 @@ def room_average_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid assignment that changes a sensor's room, with the room it left."""
-    return registry.sensor_moves(valid_assignments(spark, folder),
-                                 chunking_for(spark, folder, "assignments"))
+    return registry.sensor_moves(valid_assignments(spark, folder))
 
 
 def vacated_rooms(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,16 +286,13 @@ def routed_vs_log_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_room_lookup_service(spark: SparkSession, folder: str) -> DataFrame:
     """Every /roomForSensor request answered as of its arrival."""
     return lookups.room_for_sensor_at_request(
-        read_table(spark, folder, "lookups"), valid_assignments(spark, folder),
-        chunking_for(spark, folder, "lookups", "assignments"))
+        read_table(spark, folder, "lookups"), valid_assignments(spark, folder))
 
 
 def room_average_lookup_service(spark: SparkSession, folder: str) -> DataFrame:
     """Every /average request answered from what a 5-second poller had read."""
-    chunking = chunking_for(spark, folder, "lookups", "room_log")
-    records = staged_for_split(spark, log_records(spark, folder), chunking, "log_records")
     return lookups.room_average_at_request(
-        read_table(spark, folder, "lookups"), records, refresh_seconds=5, chunking=chunking)
+        read_table(spark, folder, "lookups"), log_records(spark, folder), refresh_seconds=5)
 
 
 def measurement_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -340,8 +302,7 @@ def measurement_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def measurement_room_means(spark: SparkSession, folder: str) -> DataFrame:
     """Stamped measurements routed to their sensor's room on arrival, averaged per room."""
-    attached = R.attach_room(intake_readings(spark, folder), valid_assignments(spark, folder),
-                             chunking_for(spark, folder, "measurements", "assignments"))
+    attached = R.attach_room(intake_readings(spark, folder), valid_assignments(spark, folder))
     return metrics.room_means(R.routed(attached), count_name="n_readings")
 
 
@@ -355,33 +316,25 @@ def reading_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
 def retried_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor: accepted reading bodies and how many were client retries."""
     bodies = read_table(spark, folder, "reading_bodies")
-    parsed = ingest.ingest_readings(bodies).select("seq", "sensor_id", "reject_reason")
-    accepted_bodies = (bodies.select("seq", "body")
-                       .join(ingest.accepted(parsed), "seq", "inner"))
-    return quality.retried_bodies(accepted_bodies)
+    return quality.retried_bodies(ingest.accepted(ingest.ingest_readings(bodies, keep=["body"])))
 
 
 def log_producer_retries(spark: SparkSession, folder: str) -> DataFrame:
     """Per room: log records and how many repeat the previous record of their partition."""
-    chunking = chunking_for(spark, folder, "room_log")
     unpacked = ingest.unpack_room_log(read_table(spark, folder, "room_log")).select(
         "partition", "offset", "room_id", "raw_key", "raw_value")
-    return quality.producer_retries(staged_for_split(spark, unpacked, chunking, "log_records"),
-                                    chunking)
+    return quality.producer_retries(unpacked)
 
 
 def sensor_silence(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor: readings, first and last arrival and the longest gap between
     consecutive readings, to find sensors that stopped or paused reporting."""
-    chunking = chunking_for(spark, folder, "reading_bodies")
-    parsed = staged_for_split(spark, readings(spark, folder), chunking, "parsed_readings")
-    return quality.arrival_gaps(parsed, chunking)
+    return quality.arrival_gaps(readings(spark, folder))
 
 
 def room_activity_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Routed readings per room and hour of arrival: count, sensors and mean."""
-    attached = R.attach_room(readings(spark, folder), valid_assignments(spark, folder),
-                             chunking_for(spark, folder, "reading_bodies", "assignments"))
+    attached = R.attach_room(readings(spark, folder), valid_assignments(spark, folder))
     return quality.hourly_activity(R.routed(attached))
 
 
@@ -389,19 +342,16 @@ def room_registry_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Every accepted room body that changes a room's description, with the
     text it replaced, for auditing registry edits."""
     rooms = ingest.accepted(ingest.ingest_rooms(read_table(spark, folder, "room_bodies")))
-    return registry.description_changes(rooms, chunking_for(spark, folder, "room_bodies"))
+    return registry.description_changes(rooms)
 
 
 def sensor_stints(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, each stay in a room between moves: readings and mean,
     to compare a moved sensor's readings before and after each move."""
-    chunking = chunking_for(spark, folder, "reading_bodies", "assignments")
-    moves = registry.sensor_moves(valid_assignments(spark, folder), chunking)
-    parsed = staged_for_split(spark, readings(spark, folder), chunking, "parsed_readings")
-    return R.sensor_stints(parsed, moves, chunking)
+    moves = registry.sensor_moves(valid_assignments(spark, folder))
+    return R.sensor_stints(readings(spark, folder), moves)
 
 
 def room_occupancy_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Sensors in each room after every assignment that moves a sensor in or out."""
-    return registry.occupancy_timeline(valid_assignments(spark, folder),
-                                       chunking_for(spark, folder, "assignments"))
+    return registry.occupancy_timeline(valid_assignments(spark, folder))

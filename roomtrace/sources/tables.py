@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtrace import schemas
+from roomtrace.session import new_run_dir
 
 
 def table_path(folder: str, name: str) -> str:
@@ -54,9 +55,16 @@ def spread(df: DataFrame, size_bytes: int) -> DataFrame:
     return df
 
 
-def row_count(spark: SparkSession, folder: str, name: str) -> int:
-    """Rows of a stored table, from the Parquet footers (no column is read)."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name)).count()
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written once under the shared work folder and read from there.
+
+    Later passes read typed columns instead of repeating the work before, also
+    after the loss of an executor.
+    """
+    spark = rows.sparkSession
+    path = new_run_dir(spark, name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

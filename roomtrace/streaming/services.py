@@ -20,7 +20,6 @@ from roomtrace import schemas
 from roomtrace.operators import ingest, metrics, registry
 from roomtrace.operators import routing as R
 from roomtrace.operators.lookups import ntz_micros, poll_cutoff, requests
-from roomtrace.operators.ordered import chunking_for_rows
 from roomtrace.session import new_run_dir
 from roomtrace.sources import snapshots
 from roomtrace.sources.log import (
@@ -449,8 +448,7 @@ def run_stream_room_value_history(spark: SparkSession, folder: str,
     out = out or new_run_dir(spark, "stream_room_value_history")
     _finish(start_stream_room_value_history(spark, folder, out), once=True)
     history = sinks.read_appended(spark, f"{out}/history", HISTORY_SCHEMA)
-    return metrics.value_history(history, ["offset", "partition"], "offset",
-                                 chunking=chunking_for_rows(history.count()))
+    return metrics.value_history(history, ["offset", "partition"])
 
 
 # ------------------------------------------------------------------ registries

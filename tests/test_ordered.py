@@ -1,19 +1,24 @@
-"""Split hot keys give exactly the answers of one ordered scan per key.
+"""Scans over ranges give exactly the answers of one ordered scan per key.
 
-Tiny chunk sizes force every key with more than a few rows to be split, so
-the carry between chunks is exercised; a brute-force pass in Python gives
-the expected values.
+With few sampled rows for each range, every key of more than a few rows spans
+ranges, so the carry between them is exercised; a brute-force pass in Python
+gives the expected values.
 """
 
 import math
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from roomtrace.operators.ordered import Chunking, forward_fill, ordered_values, running_totals
+from roomtrace.operators import ordered
+from roomtrace.operators.ordered import RANGE, forward_fill, ordered_values, running_totals, with_ranges
 
-SPLIT = Chunking(rows_per_chunk=3, max_hot_keys=4, max_chunks_per_key=50)
+
+def narrow():
+    """Ranges of about three rows while it is in force."""
+    return mock.patch.object(ordered, "SAMPLE_PER_RANGE", 3)
 
 
 def _rows():
@@ -56,12 +61,13 @@ def _close(a, b):
     return abs(a - b) <= 1e-9 * max(1.0, abs(a))
 
 
-@pytest.mark.parametrize("chunking", [SPLIT, Chunking(), Chunking(split_hot_keys=False)])
-def test_running_totals(data, chunking):
+@pytest.mark.parametrize("ranges", [1, 200])
+def test_running_totals(data, ranges):
     rows, df = data
-    got = running_totals(df, ["k"], ["p", "t"], "p",
-                         {"s": F.coalesce("v", F.lit(0.0)), "n": F.lit(1).cast("long")},
-                         chunking=chunking).collect()
+    with narrow():
+        got = running_totals(df, ["k"], ["p", "t"],
+                             {"s": F.coalesce("v", F.lit(0.0)), "n": F.lit(1).cast("long")},
+                             ranges=ranges).collect()
     want = _expected_running(rows)
     assert len(got) == len(rows)
     for r in got:
@@ -82,11 +88,12 @@ def _expected_fill(rows, include_current):
 
 
 @pytest.mark.parametrize("include_current", [True, False])
-@pytest.mark.parametrize("chunking", [SPLIT, Chunking()])
-def test_forward_fill(data, chunking, include_current):
+@pytest.mark.parametrize("ranges", [1, 200])
+def test_forward_fill(data, ranges, include_current):
     rows, df = data
-    got = forward_fill(df, ["k"], ["p", "t"], "p", value="v", out="f",
-                       include_current=include_current, chunking=chunking).collect()
+    with narrow():
+        got = forward_fill(df, ["k"], ["p", "t"], value="v", out="f",
+                           include_current=include_current, ranges=ranges).collect()
     want = _expected_fill(rows, include_current)
     assert len(got) == len(rows)
     for r in got:
@@ -97,11 +104,12 @@ def test_forward_fill(data, chunking, include_current):
             assert _close(expected, r.f)
 
 
-@pytest.mark.parametrize("chunking", [SPLIT, Chunking()])
-def test_ordered_values(data, chunking):
+@pytest.mark.parametrize("ranges", [1, 200])
+def test_ordered_values(data, ranges):
     rows, df = data
-    got = {r.k: r.vals for r in ordered_values(df, ["k"], ["p", "t"], "p", "v", out="vals",
-                                               chunking=chunking).collect()}
+    with narrow():
+        got = {r.k: r.vals for r in ordered_values(df, ["k"], ["p", "t"], "v", out="vals",
+                                                   ranges=ranges).collect()}
     want = {}
     for k, p, t, v in sorted(rows, key=lambda r: (r[1], r[2])):
         want.setdefault(k, []).append(v)
@@ -112,13 +120,26 @@ def test_ordered_values(data, chunking):
             assert (a is None and b is None) or _close(b, a)
 
 
-def test_hot_key_is_split(data):
-    from roomtrace.operators.ordered import CHUNK, HOT, with_chunks
-    _, df = data
-    chunks = (with_chunks(df, ["k"], "p", SPLIT).where(F.col(HOT))
-              .groupBy("k").agg(F.countDistinct(CHUNK).alias("n")).collect())
-    assert {r.k: r.n for r in chunks}["hot"] > 10
-    assert len(chunks) <= SPLIT.max_hot_keys
+def _rows_per_range(df, ranges):
+    return [r["count"] for r in with_ranges(df, ["k"], ["p"], ranges).groupBy("k", RANGE).count().collect()]
+
+
+def test_many_hot_keys_spread_evenly(spark):
+    df = spark.range(100_000).select(F.concat(F.lit("k"), F.col("id") % 100).alias("k"), F.col("id").alias("p"))
+    sizes = _rows_per_range(df, 400)
+    assert len(sizes) >= 300 and max(sizes) < 1000
+
+
+def test_a_key_bunched_at_one_end_spreads_evenly(spark):
+    """Nine rows of ten belong to one key, nearly all of them within a thousandth of its span."""
+    hot = spark.range(90_000).select(F.lit("hot").alias("k"), F.when(F.col("id") < 100, F.col("id") * 1_000_000)
+                                     .otherwise(99_000_000 + F.col("id")).alias("p"))
+    rest = spark.range(10_000).select((F.col("id") % 997).cast("string").alias("k"), F.col("id").alias("p"))
+    df = hot.unionByName(rest)
+    sizes = _rows_per_range(df, 100)
+    assert max(sizes) < 3_000
+    last = running_totals(df, ["k"], ["p"], {"n": F.lit(1).cast("long")}, ranges=100)
+    assert last.where("k = 'hot'").agg(F.max("n"), F.sum("n")).first() == (90_000, 90_000 * 90_001 // 2)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -131,24 +152,21 @@ def test_split_equals_unsplit_on_tables(spark, scale):
     valid = batch.valid_assignments(spark, folder)
     records = batch.log_records(spark, folder)
     asks = batch.read_table(spark, folder, "lookups")
-    # Small chunks and a low cap: many keys are split, the rest run whole.
-    split = Chunking(rows_per_chunk=7, max_hot_keys=5, max_chunks_per_key=9)
-    whole = Chunking(split_hot_keys=False)
 
-    def jobs(chunking):
-        attached = routing.attach_room(readings, valid, chunking)
+    def jobs():
+        attached = routing.attach_room(readings, valid)
         return {
             "attach": attached,
-            "running": metrics.running_means(records, ["offset", "partition"], "offset",
-                                             chunking=chunking),
-            "history": metrics.value_history(routing.routed(attached), ["seq"], "seq",
-                                             chunking=chunking),
-            "moves": registry.sensor_moves(valid, chunking),
-            "asks": lookups.room_for_sensor_at_request(asks, valid, chunking),
-            "means": lookups.room_average_at_request(asks, records, chunking=chunking),
+            "running": metrics.running_means(records, ["offset", "partition"]),
+            "history": metrics.value_history(routing.routed(attached), ["seq"]),
+            "moves": registry.sensor_moves(valid),
+            "asks": lookups.room_for_sensor_at_request(asks, valid),
+            "means": lookups.room_average_at_request(asks, records),
         }
 
-    got, want = jobs(split), jobs(whole)
+    want = jobs()
+    with narrow():
+        got = jobs()
     for name in got:
         a = sorted(repr(tuple(r)) for r in got[name].collect())
         b = sorted(repr(tuple(r)) for r in want[name].collect())
@@ -170,21 +188,3 @@ def _assert_close_rows(left, right):
             if col in left.columns:
                 x, y = row[col], b[k][col]
                 assert (x is None and y is None) or _close(float(y), float(x)), (k, col)
-
-
-def test_staged_input_gives_the_same_routing(spark):
-    from roomtrace.operators import routing
-    from roomtrace.plans import batch
-    from tests.support import data_dir
-    folder = data_dir("sf0.001")
-    parsed = batch.readings(spark, folder).drop("received_at")
-    valid = batch.valid_assignments(spark, folder)
-    split = Chunking(rows_per_chunk=7, max_hot_keys=5, max_chunks_per_key=9)
-    staged = batch.staged_for_split(spark, parsed, split, "parsed_readings")
-    assert "InMemoryFileIndex" in staged._jdf.queryExecution().optimizedPlan().toString() \
-        or staged.inputFiles()
-    assert batch.staged_for_split(spark, parsed, Chunking(split_hot_keys=False), "x") is parsed
-    got = sorted(repr(tuple(r)) for r in routing.attach_room(staged, valid, split).collect())
-    want = sorted(repr(tuple(r)) for r in routing.attach_room(
-        parsed, valid, Chunking(split_hot_keys=False)).collect())
-    assert got == want

@@ -6,13 +6,14 @@ answer is compared with a brute-force scan in Python.
 """
 
 import datetime as dt
+from unittest import mock
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from roomtrace import schemas
+from roomtrace.operators import ordered
 from roomtrace.operators import routing as R
-from roomtrace.operators.ordered import Chunking
 
 SENSORS = ["s1", "s2", "S1", "s1 ", None]
 ROOMS = ["kitchen", "office", "unknown", "Kitchen"]
@@ -53,13 +54,12 @@ def _brute_force(readings, assignments):
     return out
 
 
-def _attach(spark, readings, assignments, partitions=None, chunking=None):
+def _attach(spark, readings, assignments, partitions=None):
     rdf = spark.createDataFrame(readings, schemas.READING)
     adf = spark.createDataFrame(assignments, "seq long, sensor_id string, room_id string")
     if partitions:
         rdf, adf = rdf.repartition(partitions), adf.repartition(partitions)
-    args = {"chunking": chunking} if chunking else {}
-    return R.attach_room(rdf, adf, **args)
+    return R.attach_room(rdf, adf)
 
 
 SETTINGS = settings(max_examples=12, deadline=None,
@@ -82,9 +82,8 @@ def test_partitioning_and_splitting_do_not_change_results(spark, evs):
     base = sorted(tuple(r) for r in _attach(spark, readings, assignments).collect())
     spread = sorted(tuple(r) for r in _attach(spark, readings, assignments, partitions=5)
                     .collect())
-    split = sorted(tuple(r) for r in _attach(
-        spark, readings, assignments,
-        chunking=Chunking(rows_per_chunk=2, max_hot_keys=2, max_chunks_per_key=4)).collect())
+    with mock.patch.object(ordered, "SAMPLE_PER_RANGE", 1):
+        split = sorted(tuple(r) for r in _attach(spark, readings, assignments).collect())
     assert base == spread == split
 
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from roomtrace.operators import ingest
+from roomtrace.operators import ingest, routing
 from roomtrace.plans import batch, jobs
 from roomtrace.streaming import services
 from tests.support import data_dir
@@ -50,6 +50,24 @@ def test_exported_lines_read_back(spark, scale, tmp_path):
         assert _same(b.value, r.value)
 
 
+def test_readings_of_any_year_read_back(spark):
+    """Made-up readings whose senders' clocks are far off."""
+    stamps = ["[12000,1,2,3,4,5,123456000]", "[-44,1,2,3,4,5,123456000]", "[12000,1,2,3,4,5]",
+              "[2024,1,2,3,4,59,999999999]", "[1500,12,31,0,0]", '"9999-12-31T23:59:59.5"', "null"]
+    bodies = spark.createDataFrame(
+        [(i, f'{{"sensorId":"s","timestamp":{t},"value":1}}') for i, t in enumerate(stamps)],
+        "seq long, body string").withColumn("received_at", F.localtimestamp())
+    read = ingest.accepted(ingest.ingest_readings(bodies)).withColumn("room_id", F.lit("r"))
+    want = {(r.seq, r.t) for r in read.select("seq", F.col("ts").cast("string").alias("t")).collect()}
+    assert len(want) == len(stamps) and sum(t is None for _, t in want) == 1
+    logged = ingest.accepted(ingest.unpack_room_log(_as_log(routing.key_by_room(read))))
+    assert {(r.offset, r.t) for r in
+            logged.select("offset", F.col("ts").cast("string").alias("t")).collect()} == want
+    lines = routing.export_lines(read).select("seq", F.col("line").alias("body"), F.localtimestamp().alias("received_at"))
+    exported = ingest.accepted(ingest.ingest_readings(lines))
+    assert {(r.seq, r.t) for r in exported.select("seq", F.col("ts").cast("string").alias("t")).collect()} == want
+
+
 def test_streamed_log_equals_batch_records(spark):
     folder = data_dir("sf0.001")
     streamed = services.run_stream_publish_room_log(spark, folder)
