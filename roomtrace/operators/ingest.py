@@ -47,15 +47,15 @@ def rejected(df: DataFrame) -> DataFrame:
     return df.where(F.col(REASON).isNotNull())
 
 
-def validate_measurements(measurements: DataFrame) -> DataFrame:
+def validate_measurements(measurements: DataFrame, same: list[str] | None = None) -> DataFrame:
     """Raw measurements as seq, sensor_id, received_at, value, reject_reason.
 
-    A row repeated in full is one measurement.  The value text is accepted
+    Rows that are equal in the columns ``same``, by default in all, are one measurement.  The value text is accepted
     when, ignoring surrounding white space, it reads as a number, NaN,
     Infinity, -Infinity or inf (any case).  Reasons: ``missing_id`` for a
     null id (checked first), else ``bad_value``.
     """
-    distinct = measurements.select("seq", "id", "value", "received_at").dropDuplicates()
+    distinct = measurements.select("seq", "id", "value", "received_at").dropDuplicates(same)
     ok = P.measurement_accepted(F.col("value"))
     reason = (F.when(F.col("id").isNull(), F.lit(MISSING_ID))
               .when(~ok, F.lit(BAD_VALUE)))

@@ -46,33 +46,43 @@ def ntz_micros(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
-def poll_cutoff(received_micros: Column, refresh_seconds: int) -> Column:
-    """The last poll of a consumer refreshing every ``refresh_seconds`` at or
-    before ``received_micros`` (polls fall on multiples of the period)."""
+def poll_totals(records: DataFrame, refresh_seconds: int = 5) -> DataFrame:
+    """Log records as room_id, poll, total and n: what each poll of a consumer adds to a room.
+
+    The consumer polls at multiples of ``refresh_seconds`` since the epoch; a
+    poll reads the records appended (log time) since the one before.
+    """
     period = refresh_seconds * 1_000_000
-    return F.floor(received_micros / F.lit(period)).cast("long") * period
+    poll = F.ceil(F.unix_micros("log_time") / F.lit(period)).cast("long")
+    return (records.groupBy("room_id", poll.alias("poll"))
+            .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("n")))
 
 
-def room_average_at_request(lookups: DataFrame, records: DataFrame, refresh_seconds: int = 5) -> DataFrame:
+def average_at_request(lookups: DataFrame, polls: DataFrame, refresh_seconds: int = 5) -> DataFrame:
     """Each /average request with the room's mean over the log records a
     polling consumer had read when the request arrived.
 
-    The consumer polls every ``refresh_seconds``; a request sees the records
-    appended (log time) up to the last poll at or before its arrival, so the
-    answer is at most one period stale.  Output: seq, room_id, avg_value,
-    n_records (null and 0 when the room had no record yet).
+    polls: as from `poll_totals`.  A request sees the polls up to its arrival,
+    so the answer is at most one period stale, whenever it is given.
+    Output: seq, room_id, avg_value, n_records (null and 0 when the room had no
+    record yet).
     """
+    period = refresh_seconds * 1_000_000
     asks = requests(lookups, AVERAGE_ENDPOINT).select(
         F.col("arg").alias("room_id"),
-        poll_cutoff(ntz_micros(F.col("received_at")), refresh_seconds).alias("_t"),
+        F.floor(ntz_micros(F.col("received_at")) / F.lit(period)).cast("long").alias("poll"),
         F.lit(_SECOND).alias("_kind"), F.col("seq").alias("_req"),
-        F.lit(0.0).alias("value"), F.lit(0).cast("long").alias("_one"))
-    seen = records.select(
-        "room_id", F.unix_micros("log_time").alias("_t"), F.lit(_FIRST).alias("_kind"),
-        F.lit(None).cast("long").alias("_req"), "value", F.lit(1).cast("long").alias("_one"))
-    totals = running_totals(asks.unionByName(seen), ["room_id"], ["_t", "_kind", "_req"],
-                            {"_sum": F.col("value"), "_n": F.col("_one")})
+        F.lit(0.0).alias("total"), F.lit(0).cast("long").alias("n"))
+    seen = polls.select("room_id", "poll", F.lit(_FIRST).alias("_kind"),
+                        F.lit(None).cast("long").alias("_req"), "total", "n")
+    totals = running_totals(asks.unionByName(seen), ["room_id"], ["poll", "_kind", "_req"],
+                            {"_sum": F.col("total"), "_n": F.col("n")})
     return (totals.where(F.col("_kind") == _SECOND)
             .select(F.col("_req").alias("seq"), "room_id",
                     F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).alias("avg_value"),
                     F.col("_n").alias("n_records")))
+
+
+def room_average_at_request(lookups: DataFrame, records: DataFrame, refresh_seconds: int = 5) -> DataFrame:
+    """As `average_at_request`, from accepted log records."""
+    return average_at_request(lookups, poll_totals(records, refresh_seconds), refresh_seconds)

@@ -24,12 +24,19 @@ def room_means(rows: DataFrame, keys: Sequence[str] = ("room_id",),
 
 
 def running_means(rows: DataFrame, order: Sequence[str],
-                  keys: Sequence[str] = ("room_id",)) -> DataFrame:
-    """Add n_so_far and running_avg: the key's count and mean up to each row."""
-    totals = running_totals(rows, list(keys), list(order),
-                            {"_sum": F.col("value"), "n_so_far": F.lit(1).cast("long")})
-    return (totals.withColumn("running_avg", F.col("_sum") / F.col("n_so_far"))
-            .drop("_sum"))
+                  keys: Sequence[str] = ("room_id",), known: DataFrame | None = None) -> DataFrame:
+    """Add n_so_far and running_avg: the key's count and mean up to each row.
+
+    ``known`` (keys, total, n) holds what came before ``rows``.
+    """
+    events = rows.withColumns({"_new": F.lit(True), "_total": F.col("value"), "_n": F.lit(1).cast("long")})
+    if known is not None:
+        events = events.unionByName(known.select(*keys, F.lit(False).alias("_new"), F.col("total").alias("_total"),
+                                                 F.col("n").alias("_n")), allowMissingColumns=True)
+    totals = running_totals(events, list(keys), ["_new", *order],
+                            {"_sum": F.col("_total"), "n_so_far": F.col("_n")})
+    return (totals.where("_new").withColumn("running_avg", F.col("_sum") / F.col("n_so_far"))
+            .drop("_sum", "_new", "_total", "_n"))
 
 
 def value_history(rows: DataFrame, order: Sequence[str],

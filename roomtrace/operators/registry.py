@@ -88,16 +88,6 @@ def lookup_rooms(keys: DataFrame, registry: DataFrame) -> DataFrame:
                     "description"))
 
 
-def merge_latest(current: DataFrame, updates: DataFrame, keys: list[str],
-                 order: str) -> DataFrame:
-    """Insert-or-replace ``updates`` into ``current`` by ``keys``; the row
-    with the larger ``order`` wins, so replaying an update changes nothing."""
-    both = current.unionByName(updates)
-    latest = F.max_by(F.struct(*[c for c in both.columns if c not in keys]), F.col(order))
-    return (both.groupBy(*keys).agg(latest.alias("_w"))
-            .select(*keys, "_w.*"))
-
-
 def description_changes(rooms: DataFrame) -> DataFrame:
     """Accepted room bodies that change their room's description.
 

@@ -53,6 +53,20 @@ def attach_room(readings: DataFrame, assignments: DataFrame) -> DataFrame:
     return routed.unionByName(orphans)
 
 
+def with_known_rooms(assignments: DataFrame, known: DataFrame) -> DataFrame:
+    """New assignments after the rooms that sensors are already in.
+
+    known: sensor_id, room_id and the seq of the assignment that put it there.
+    That room holds before anything new, and an assignment older than it
+    changes nothing.  Both look-ups and routing take the result as assignments.
+    """
+    since = known.select("sensor_id", F.col("seq").alias("_since"))
+    newer = (assignments.join(since, "sensor_id", "left")
+             .where(F.col("_since").isNull() | (F.col("seq") > F.col("_since"))))
+    first = known.select(F.lit(-(1 << 63)).cast("long").alias("seq"), "sensor_id", "room_id")
+    return newer.select("seq", "sensor_id", "room_id").unionByName(first)
+
+
 def routed(attached: DataFrame) -> DataFrame:
     """Readings that got a room: seq, room_id, sensor_id and the payload."""
     payload = [c for c in attached.columns if c not in ("seq", "sensor_id", "room_id")]

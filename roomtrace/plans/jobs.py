@@ -1,7 +1,7 @@
 """Batch jobs that also write their side outputs.
 
 Each job takes ``(spark, folder)`` plus optional output locations, writes
-its tables (quarantine, exports, the room-keyed log, registry snapshots)
+its tables (quarantine, exports, the room-keyed log, registries)
 and returns its main result read back from the table it wrote.  Writing
 the parsed input once and reading it back cuts the lineage, so the JSON
 is parsed once however many outputs use it.  Output folders default to a
@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 from roomtrace.operators import ingest, metrics, registry
 from roomtrace.operators import routing as R
 from roomtrace.session import new_run_dir
-from roomtrace.sources import snapshots
-from roomtrace.sources.log import RoomLog, append_to_log
+from roomtrace.sources.keyed import KeyedTable, keep_latest, replace
+from roomtrace.sources.log import RoomLog, append_to_log, run_name
 from roomtrace.sources.tables import read_table
 
 
@@ -76,14 +76,15 @@ def ingest_assignments(spark: SparkSession, folder: str, out: str | None = None)
 
 
 def reading_routing(spark: SparkSession, folder: str, log: RoomLog | None = None,
-                    out: str | None = None) -> DataFrame:
+                    out: str | None = None, name: str | None = None) -> DataFrame:
     """Parse reading bodies, route each reading to its sensor's room on
     arrival, drop unassigned readings and append room-keyed records to the log.
 
     Writes ``rejected_readings``, ``rejected_assignments``, ``dropped`` and
     ``routed``, and appends one log record per routed reading (all records
-    of a room in one log partition); returns the routed readings:
-    seq, room_id, sensor_id, ts, value.
+    of a room in one log partition) under ``name``, by default one for each
+    ``out``; a run under a name that the log has adds nothing to it.  Returns
+    the routed readings: seq, room_id, sensor_id, ts, value.
     """
     out = out or new_run_dir(spark, "reading_routing")
     log = log or RoomLog(path=f"{out}/room_log")
@@ -97,7 +98,7 @@ def reading_routing(spark: SparkSession, folder: str, log: RoomLog | None = None
                       f"{out}/attached")
     R.dropped(attached, valid).write.mode("overwrite").parquet(f"{out}/dropped")
     routed = _stage(R.routed(attached), f"{out}/routed")
-    append_to_log(R.key_by_room(routed), log)
+    append_to_log(R.key_by_room(routed), log, name or run_name(out))
     return routed
 
 
@@ -116,7 +117,7 @@ def measurement_room_averages(spark: SparkSession, folder: str, log: RoomLog | N
     attached = _stage(R.attach_room(readings, valid), f"{out}/attached")
     R.dropped(attached, valid).write.mode("overwrite").parquet(f"{out}/dropped")
     routed = R.routed(attached)
-    append_to_log(R.key_by_room(routed), log)
+    append_to_log(R.key_by_room(routed), log, run_name(out))
     return metrics.room_means(routed, count_name="n_readings")
 
 
@@ -140,8 +141,8 @@ def room_registry_sync(spark: SparkSession, folder: str, registry_root: str | No
     """Parse room bodies and merge them into the registry by id (insert or
     wholly replace; the body with the larger seq wins).
 
-    Unreadable bodies go to ``quarantine``.  The registry is a snapshot
-    table (see :mod:`roomtrace.sources.snapshots`) that later runs update;
+    Unreadable bodies go to ``quarantine``.  The registry is a keyed
+    table (see :mod:`roomtrace.sources.keyed`) that later runs update;
     returns the new registry: room_id, description, seq.
     """
     out = out or new_run_dir(spark, "room_registry_sync")
@@ -149,13 +150,10 @@ def room_registry_sync(spark: SparkSession, folder: str, registry_root: str | No
     parsed = _stage(ingest.ingest_rooms(read_table(spark, folder, "room_bodies")),
                     f"{out}/parsed_rooms")
     ingest.rejected(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
-    updates = registry.room_registry(ingest.accepted(parsed))
-    previous = snapshots.read_latest(spark, registry_root, REGISTRY_SCHEMA)
-    merged = updates if previous is None else registry.merge_latest(
-        previous, updates, ["room_id"], "seq")
-    path = snapshots.write_version(merged, registry_root,
-                                   snapshots.next_version(spark, registry_root))
-    return spark.read.schema(REGISTRY_SCHEMA).parquet(path)
+    table = KeyedTable(spark, registry_root, REGISTRY_SCHEMA, ["room_id"])
+    table.merge(registry.room_registry(ingest.accepted(parsed)), table.append_number(),
+                keep_latest(["room_id"], "seq"))
+    return table.read()
 
 
 def assignment_registry_sync(spark: SparkSession, folder: str, state_root: str | None = None,
@@ -164,8 +162,7 @@ def assignment_registry_sync(spark: SparkSession, folder: str, state_root: str |
     sensor id) and each room's current set of sensors, vacated rooms included.
 
     Refused requests go to ``rejected_assignments``; the current table,
-    the set of rooms ever named and the membership are snapshot tables
-    under ``state_root``.  Returns the membership: room_id, sensor_ids.
+    and the set of rooms ever named are keyed tables under ``state_root``.  Returns the membership: room_id, sensor_ids.
     """
     out = out or new_run_dir(spark, "assignment_registry_sync")
     state_root = state_root or f"{out}/state"
@@ -173,23 +170,14 @@ def assignment_registry_sync(spark: SparkSession, folder: str, state_root: str |
     ingest.rejected(requests).write.mode("overwrite").parquet(f"{out}/rejected_assignments")
     valid = ingest.valid_assignments(read_table(spark, folder, "assignments"))
 
-    current_root, rooms_root = f"{state_root}/current", f"{state_root}/rooms"
-    updates = registry.current_assignments(valid)
-    previous = snapshots.read_latest(spark, current_root, CURRENT_SCHEMA)
-    current = updates if previous is None else registry.merge_latest(
-        previous, updates, ["sensor_id"], "seq")
-    current = spark.read.schema(CURRENT_SCHEMA).parquet(snapshots.write_version(
-        current, current_root, snapshots.next_version(spark, current_root)))
-
-    named = valid.select("room_id").distinct()
-    previous_rooms = snapshots.read_latest(spark, rooms_root, ROOMS_NAMED_SCHEMA)
-    if previous_rooms is not None:
-        named = named.unionByName(previous_rooms).distinct()
-    named = spark.read.schema(ROOMS_NAMED_SCHEMA).parquet(snapshots.write_version(
-        named, rooms_root, snapshots.next_version(spark, rooms_root)))
-
-    members = (current.groupBy("room_id")
+    current = KeyedTable(spark, f"{state_root}/current", CURRENT_SCHEMA, ["sensor_id"])
+    current.merge(registry.current_assignments(valid), current.append_number(),
+                  keep_latest(["sensor_id"], "seq"))
+    named = KeyedTable(spark, f"{state_root}/rooms", ROOMS_NAMED_SCHEMA, ["room_id"])
+    named.merge(valid.select("room_id").distinct(), named.append_number(), replace(["room_id"]))
+
+    members = (current.read().groupBy("room_id")
                .agg(F.sort_array(F.collect_list("sensor_id")).alias("_ids")))
-    membership = named.join(members, "room_id", "left").select(
+    membership = named.read().join(members, "room_id", "left").select(
         "room_id", F.coalesce("_ids", F.array().cast("array<string>")).alias("sensor_ids"))
     return _stage(membership, f"{out}/membership")

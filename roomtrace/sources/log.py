@@ -5,26 +5,33 @@ timestamp, timestamp_type, headers):
 
 * a Kafka topic, through Spark's Kafka source and sink (the connector jar
   must be on the classpath; Spark's Kafka sink delivers at least once);
-* a folder of Parquet files, laid out by log partition, for environments
-  without a broker.  Streaming appends go through Spark's file sink, whose
-  commit log makes every micro-batch land exactly once.
+* a folder of Parquet files, for environments without a broker.  Every append,
+  by a job or by a micro-batch, has a name and becomes one folder of the log
+  in a single step.  An append whose name is already there is left out, so
+  each is in the log once however often it runs.
 
 In both, every record of one room goes to the same log partition, chosen
-from the key, so a consumer sees each room's records in append order.
+from the key, and each append's records lie there in order.  Every record has
+a header that names its type, which typed consumers need to read the value.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from roomtrace import schemas
+from roomtrace.sources.tables import file_system
 
 DEFAULT_TOPIC = "room-readings"
 
+#: Header in which consumers look for the type of a record's value, and the type of readings.
+TYPE_HEADER = "__TypeId__"
+READING_TYPE = "org.example.telemetry.SensorData"
+
 
 @dataclass(frozen=True)
 class RoomLog:
@@ -46,6 +53,14 @@ def log_partition(key_col, partitions: int):
     return F.pmod(F.xxhash64(key_col), F.lit(partitions)).cast("int")
 
 
+def with_type_header(headers: Column) -> Column:
+    """``headers`` with one type header, which comes last; null headers count as none."""
+    kind = schemas.ROOM_LOG["headers"].dataType
+    others = F.filter(headers, lambda h: ~h["key"].eqNullSafe(F.lit(TYPE_HEADER)))
+    own = F.array(F.struct(F.lit(TYPE_HEADER).alias("key"), F.encode(F.lit(READING_TYPE), "UTF-8").alias("value")))
+    return F.concat(F.coalesce(others, F.array().cast(kind)), own.cast(kind))
+
+
 def read_log(spark: SparkSession, log: RoomLog) -> DataFrame:
     """The whole log as a batch DataFrame, from the earliest record."""
     if log.kind == "kafka":
@@ -53,7 +68,8 @@ def read_log(spark: SparkSession, log: RoomLog) -> DataFrame:
                 .option("subscribe", log.topic).option("startingOffsets", "earliest")
                 .option("includeHeaders", "true").load()
                 .select(*[c.name for c in schemas.ROOM_LOG.fields]))
-    return spark.read.schema(schemas.ROOM_LOG).parquet(log.path)
+    return (spark.read.schema(schemas.ROOM_LOG).parquet(log.path)
+            .select(*schemas.ROOM_LOG.fieldNames()))
 
 
 def stream_log(spark: SparkSession, log: RoomLog,
@@ -78,36 +94,43 @@ def stream_log(spark: SparkSession, log: RoomLog,
 
 
 def as_log_rows(records: DataFrame, log: RoomLog) -> DataFrame:
-    """Keyed records (seq, key, value) in the log's record shape.
+    """Keyed records (seq, key, value and perhaps headers) in the log's record shape.
 
     ``seq`` becomes the offset, so a room's records keep arrival order.
     """
+    headers = F.col("headers") if "headers" in records.columns else F.lit(None).cast(
+        schemas.ROOM_LOG["headers"].dataType)
     return records.select(
         F.col("seq").alias("offset"), log_partition(F.col("key"), log.partitions).alias("partition"),
         F.lit(log.topic).alias("topic"), "key", "value",
         F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestamp_type"),
-        F.array().cast(schemas.ROOM_LOG["headers"].dataType).alias("headers"))
+        with_type_header(headers).alias("headers"))
 
 
-def append_to_log(records: DataFrame, log: RoomLog) -> None:
-    """Append keyed records (seq, key, value) to the log; errors fail the job."""
-    if log.kind == "kafka":
-        (records.select("key", "value").write.format("kafka").options(**log.options)
-         .option("topic", log.topic).save())
-        return
-    rows = as_log_rows(records, log)
-    (rows.repartition(log.partitions, "partition").sortWithinPartitions("partition", "offset")
-     .write.mode("append").parquet(log.path))
+def run_name(out: str) -> str:
+    """A name for the append of the run that writes its tables to ``out``."""
+    return uuid.uuid5(uuid.NAMESPACE_URL, out).hex
 
 
-def append_stream_to_log(records: DataFrame, log: RoomLog, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
-    """Continuously append a stream of keyed records (seq, key, value)."""
-    trigger = trigger or {"availableNow": True}
-    if log.kind == "kafka":
-        return (records.select("key", "value").writeStream.format("kafka")
-                .options(**log.options).option("topic", log.topic)
-                .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+def append_to_log(records: DataFrame, log: RoomLog, name: str) -> None:
+    """Append keyed records (seq, key, value and perhaps headers); errors fail the job.
+
+    ``name`` identifies the append among all of the log.  ``records`` are read
+    twice, so store them first if they take work to make.
+    """
     rows = as_log_rows(records, log)
-    return (rows.writeStream.format("parquet").option("path", log.path)
-            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+    if log.kind == "kafka":
+        (rows.repartition("key").sortWithinPartitions("key", "offset").select("key", "value", "headers")
+         .write.format("kafka").options(**log.options).option("includeHeaders", "true")
+         .option("topic", log.topic).save())
+        return
+    spark = records.sparkSession
+    fs, folder = file_system(spark, f"{log.path}/append={name}")
+    if fs.exists(folder):
+        return
+    # Readers skip folders whose names start with an underscore.
+    _, new = file_system(spark, f"{log.path}/_new-{uuid.uuid4().hex}")
+    (rows.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset")
+     .write.parquet(new.toString()))
+    if not fs.rename(new, folder):
+        raise OSError(f"append {name} to {log.path} could not be put in place")

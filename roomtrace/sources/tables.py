@@ -1,4 +1,4 @@
-"""Readers for the stored input tables, batch and streaming.
+"""Readers for the stored input tables, and tables that jobs store between passes.
 
 A folder holds one Parquet table per name (``<folder>/<name>.parquet``, a
 file or a folder of files).  Readers always pass the declared schema, so
@@ -7,52 +7,27 @@ column pruning and filter pushdown reach the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtrace import schemas
 from roomtrace.session import new_run_dir
 
+#: Paths that `stored` has written inside a `temporary_tables` block.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Compressed Parquet bytes one parsing task should get when a scan is spread.
-SPREAD_BYTES_PER_TASK = 256 * 1024
-
-
-def bytes_on_disk(spark: SparkSession, path: str) -> int:
-    """Stored size of a file or folder (driver-side file-system metadata)."""
-    try:
-        jvm = spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return int(fs.getContentSummary(jpath).getLength())
-    except Exception:
-        # Unknown size (no local JVM context): treat the table as small.
-        return 0
-
-
-def spread(df: DataFrame, size_bytes: int) -> DataFrame:
-    """Spread a scan that yields fewer tasks than its size calls for.
-
-    A small table stored as one large row group is read by a single task,
-    which then parses every row alone.  Such a scan is round-robin
-    repartitioned to one task per ``SPREAD_BYTES_PER_TASK`` of stored data,
-    at most the default parallelism.  A large table already has that many
-    splits and a tiny one needs none, so both are returned unchanged (no
-    shuffle).
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local JVM context (Spark Connect) read as is.
-        return df
-    target = min(cores, max(1, size_bytes // SPREAD_BYTES_PER_TASK))
-    if splits < target:
-        return df.repartition(target)
-    return df
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of ``path``, and the path as it takes it."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
@@ -63,37 +38,47 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_run_dir(spark, name)
+    if _written.get() is not None:
+        _written.get().append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that `stored` writes inside the block at its end.
+
+    For streams, which would pile them up.  Results must be written by then.
+    """
+    token = _written.set([])
+    try:
+        yield
+        for name in _written.get():
+            fs, path = file_system(spark, name)
+            fs.delete(path, True)
+    finally:
+        _written.reset(token)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Batch read of one input table with its declared schema."""
-    path = table_path(folder, name)
-    return spread(spark.read.schema(schemas.TABLES[name]).parquet(path), bytes_on_disk(spark, path))
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int | None = None,
-                 partitions: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one input table.
 
     The file source watches ``folder`` and picks up ``<name>.parquet`` (or,
     when that is a folder, files added to it).  ``max_files_per_trigger``
-    bounds the size of each micro-batch; ``partitions`` spreads each
-    micro-batch over that many tasks (round robin) when its files are
-    fewer than the cores that should parse them.
+    bounds the size of each micro-batch.
     """
-    import os
-
     path = table_path(folder, name)
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    local = path.removeprefix("file:")
-    if "://" in path or os.path.isdir(local):
-        stream = reader.parquet(path)
-    else:
+    fs, jpath = file_system(spark, path)
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
         # A single file: watch its folder and select the file by name.
-        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
-    return stream.repartition(partitions) if partitions else stream
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(path)

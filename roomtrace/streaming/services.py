@@ -11,22 +11,21 @@ available, and return the final result as a DataFrame read from the sink.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roomtrace import schemas
-from roomtrace.operators import ingest, metrics, registry
+from roomtrace.operators import ingest, lookups, metrics, registry
 from roomtrace.operators import routing as R
-from roomtrace.operators.lookups import ntz_micros, poll_cutoff, requests
 from roomtrace.session import new_run_dir
-from roomtrace.sources import snapshots
-from roomtrace.sources.log import (
-    RoomLog, append_stream_to_log, append_to_log, as_log_rows, stream_log)
-from roomtrace.sources.tables import stream_table
+from roomtrace.sources.keyed import KeyedTable, add, keep_latest, replace
+from roomtrace.sources.log import RoomLog, append_to_log, read_log, run_name, stream_log
+from roomtrace.sources.tables import stored, stream_table, temporary_tables
 from roomtrace.streaming import sinks
-from roomtrace.streaming.stateful import running_totals, track_rooms, with_event_columns
 
 # How often the log consumer refreshes the averages.
 REFRESH = "5 seconds"
@@ -37,15 +36,14 @@ DROPPED_SCHEMA = T.StructType([
     T.StructField("ts", T.TimestampNTZType()), T.StructField("value", T.DoubleType()),
     T.StructField("reason", T.StringType()),
 ])
-TRACKED_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("sensor_id", T.StringType()),
-    T.StructField("ts", T.TimestampNTZType()), T.StructField("value", T.DoubleType()),
-    T.StructField("room_id", T.StringType()),
-])
 TOTALS_SCHEMA = T.StructType([
     T.StructField("room_id", T.StringType()), T.StructField("total", T.DoubleType()),
     T.StructField("n", T.LongType()),
 ])
+POLLS_SCHEMA = T.StructType([
+    T.StructField("room_id", T.StringType()), T.StructField("poll", T.LongType()),
+    T.StructField("total", T.DoubleType()), T.StructField("n", T.LongType()),
+])
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
     T.StructField("log_time", T.TimestampType()), T.StructField("reject_reason", T.StringType()),
@@ -62,7 +60,6 @@ MEMBERSHIP_SCHEMA = T.StructType([
     T.StructField("room_id", T.StringType()),
     T.StructField("sensor_ids", T.ArrayType(T.StringType())),
 ])
-ROOMS_NAMED_SCHEMA = T.StructType([T.StructField("room_id", T.StringType())])
 REGISTRY_SCHEMA = T.StructType([
     T.StructField("room_id", T.StringType()), T.StructField("description", T.StringType()),
     T.StructField("seq", T.LongType()),
@@ -102,15 +99,12 @@ def _finish(query: StreamingQuery, once: bool) -> None:
         raise query.exception()
 
 
-def _replace_by_key(keys: list[str]):
-    def merge(previous: DataFrame, updates: DataFrame) -> DataFrame:
-        return previous.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    return merge
+def _totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("room_id").agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("n"))
 
 
-def _add_totals(previous: DataFrame, updates: DataFrame) -> DataFrame:
-    both = previous.unionByName(updates)
-    return both.groupBy("room_id").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+def _totals_table(spark: SparkSession, out: str) -> KeyedTable:
+    return KeyedTable(spark, f"{out}/totals", TOTALS_SCHEMA, ["room_id"])
 
 
 def _averages(totals: DataFrame) -> DataFrame:
@@ -118,16 +112,32 @@ def _averages(totals: DataFrame) -> DataFrame:
                          F.col("n").alias("n_records"))
 
 
+def averages(spark: SparkSession, out: str) -> DataFrame:
+    """room_id, avg_value and n_records as last kept by a service that writes to ``out``."""
+    return _averages(_totals_table(spark, out).read())
+
+
 # ------------------------------------------------------------------ input streams
 
-def _cores(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
+def _together(streams: dict[str, DataFrame]) -> DataFrame:
+    """One stream of the rows of all, each in a column named for its stream."""
+    kinds = {name: rows.schema for name, rows in streams.items()}
+    union = None
+    for own, rows in streams.items():
+        part = rows.select(*[(F.struct(*rows.columns) if name == own else F.lit(None).cast(kind)).alias(name)
+                             for name, kind in kinds.items()])
+        union = part if union is None else union.unionByName(part)
+    return union
+
+
+def _of(events: DataFrame, name: str) -> DataFrame:
+    """The rows that came from one stream of `_together`."""
+    return events.where(F.col(name).isNotNull()).select(f"{name}.*")
 
 
 def reading_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Typed readings with reject reasons, as a stream (parsed on all cores)."""
-    return ingest.ingest_readings(
-        stream_table(spark, folder, "reading_bodies", max_files, partitions=_cores(spark)))
+    """Typed readings with reject reasons, as a stream."""
+    return ingest.ingest_readings(stream_table(spark, folder, "reading_bodies", max_files))
 
 
 def assignment_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -139,34 +149,40 @@ def log_stream(spark: SparkSession, folder: str | None, max_files: int | None =
                log: RoomLog | None = None) -> DataFrame:
     """Room-log records as a stream, read from the earliest record: from
     ``log`` (a Kafka topic or a Parquet log folder) when given, else from
-    the folder's ``room_log`` table; parsed on all cores."""
+    the folder's ``room_log`` table."""
     if log is not None:
-        return stream_log(spark, log, min_partitions=_cores(spark))
-    return stream_table(spark, folder, "room_log", max_files, partitions=_cores(spark))
+        return stream_log(spark, log)
+    return stream_table(spark, folder, "room_log", max_files)
 
 
 # ------------------------------------------------------------------ routing
 
-def route_stream(readings: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Accepted readings with the room in force on arrival (null if none).
+def _start_routing(spark: SparkSession, folder: str, out: str, write: Callable[[DataFrame, int], None],
+                   once: bool, max_files: int | None = None) -> StreamingQuery:
+    """Give ``write`` every accepted reading with its room on arrival (null if none), batch by batch.
 
-    Readings and valid assignments are one event stream keyed by sensor;
-    the per-sensor room is state that survives restarts and never expires.
-    Readings without a sensor id skip the state and get no room.
+    Every sensor's room is stored in ``sensor_rooms`` under ``out`` and never
+    expires.  A micro-batch starts from these rooms, is routed like a table, and
+    leaves the new ones; run again after a failure, it starts from the same.
     """
-    good = ingest.accepted(readings).drop("received_at")
-    reading_events = with_event_columns(
-        good.where(F.col("sensor_id").isNotNull()).select("seq", "sensor_id", "ts", "value"),
-        rank=1, is_move=False)
-    move_events = with_event_columns(
-        assignments.select("seq", "sensor_id", F.lit(None).cast("timestamp_ntz").alias("ts"),
-                           F.lit(None).cast("double").alias("value"),
-                           F.col("room_id").alias("_room")),
-        rank=0, is_move=True, room_col="_room").drop("_room")
-    tracked = track_rooms(reading_events.unionByName(move_events), "sensor_id", TRACKED_SCHEMA)
-    orphans = good.where(F.col("sensor_id").isNull()).select(
-        "seq", "sensor_id", "ts", "value", F.lit(None).cast("string").alias("room_id"))
-    return tracked.unionByName(orphans)
+    events = _together({
+        "reading": ingest.accepted(reading_stream(spark, folder, max_files)).drop("received_at"),
+        "move": assignment_stream(spark, folder, max_files)})
+    rooms = KeyedTable(spark, f"{out}/sensor_rooms", CURRENT_SCHEMA, ["sensor_id"])
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(spark):
+            batch = stored(batch, "routing-batch")
+            readings, moves = _of(batch, "reading"), _of(batch, "move")
+            sensors = readings.select("sensor_id").unionByName(moves.select("sensor_id")).distinct()
+            known = rooms.read(batch_id, near=sensors).join(sensors, "sensor_id", "left_semi")
+            attached = R.attach_room(readings, R.with_known_rooms(moves, known))
+            write(stored(attached, "routed-batch"), batch_id)
+            rooms.merge(registry.current_assignments(moves), batch_id, keep_latest(["sensor_id"], "seq"))
+
+    return (events.writeStream.foreachBatch(process)
+            .option("checkpointLocation", f"{out}/checkpoint/router")
+            .trigger(**_trigger(once)).start())
 
 
 def start_router(spark: SparkSession, folder: str, out: str, once: bool = True,
@@ -175,31 +191,21 @@ def start_router(spark: SparkSession, folder: str, out: str, once: bool = True,
 
     Per micro-batch, writes ``routed`` and ``dropped`` under ``out`` and one
     room-keyed record per routed reading to the log (``log``, by default a
-    Parquet log at ``out/room_log``); a replayed batch replaces its own rows.
+    Parquet log at ``out/room_log``); a batch that runs again adds nothing.
     """
-    readings = reading_stream(spark, folder, max_files)
-    attached = route_stream(readings, assignment_stream(spark, folder, max_files))
     log = log or RoomLog(path=f"{out}/room_log")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        routed = batch.where(F.col("room_id").isNotNull()).select(*ROUTED_SCHEMA.fieldNames())
+    def write(attached: DataFrame, batch_id: int) -> None:
+        routed = attached.where(F.col("room_id").isNotNull()).select(*ROUTED_SCHEMA.fieldNames())
         sinks.append_batch(routed, f"{out}/routed", batch_id)
-        records = R.key_by_room(routed)
-        if log.kind == "kafka":
-            append_to_log(records, log)
-        else:
-            sinks.append_batch(as_log_rows(records, log), log.path, batch_id)
+        append_to_log(R.key_by_room(routed), log, f"{run_name(out)}-{batch_id:012d}")
         reason = F.when(F.col("sensor_id").isNull(), F.lit(R.NO_SENSOR_ID)) \
             .otherwise(F.lit(R.UNASSIGNED))
-        sinks.append_batch(batch.where(F.col("room_id").isNull())
+        sinks.append_batch(attached.where(F.col("room_id").isNull())
                            .select("seq", "sensor_id", "ts", "value", reason.alias("reason")),
                            f"{out}/dropped", batch_id)
-        batch.unpersist()
 
-    return (attached.writeStream.foreachBatch(write)
-            .option("checkpointLocation", f"{out}/checkpoint/router")
-            .trigger(**_trigger(once)).start())
+    return _start_routing(spark, folder, out, write, once, max_files)
 
 
 def run_stream_attach_room(spark: SparkSession, folder: str, out: str | None = None,
@@ -238,40 +244,25 @@ def run_resume_reading_routing(spark: SparkSession, folder: str,
     return sinks.read_appended(spark, f"{out}/routed", ROUTED_SCHEMA)
 
 
-def start_publish_room_log(spark: SparkSession, folder: str, log: RoomLog, out: str,
-                           once: bool = True) -> StreamingQuery:
-    """Streaming router that appends each routed reading to the room-keyed log."""
-    attached = route_stream(reading_stream(spark, folder), assignment_stream(spark, folder))
-    records = R.key_by_room(attached.where(F.col("room_id").isNotNull()))
-    return append_stream_to_log(records, log, f"{out}/checkpoint/publish",
-                                trigger=_trigger(once))
-
-
 def run_stream_publish_room_log(spark: SparkSession, folder: str,
                                 out: str | None = None) -> DataFrame:
     """Records the streaming router appended to the log: seq, key, value."""
     out = out or new_run_dir(spark, "stream_publish_room_log")
     log = RoomLog(path=f"{out}/room_log")
-    _finish(start_publish_room_log(spark, folder, log, out), once=True)
-    return (spark.read.schema(schemas.ROOM_LOG).parquet(log.path)
-            .select(F.col("offset").alias("seq"), "key", "value"))
+    _finish(start_router(spark, folder, out, log=log), once=True)
+    return read_log(spark, log).select(F.col("offset").alias("seq"), "key", "value")
 
 
 def start_routed_room_averages(spark: SparkSession, folder: str, out: str,
                                once: bool = True) -> StreamingQuery:
-    """Route readings and keep every room's all-time mean; routing state and
-    the aggregate state are both checkpointed."""
-    attached = route_stream(reading_stream(spark, folder), assignment_stream(spark, folder))
-    totals = (attached.where(F.col("room_id").isNotNull()).groupBy("room_id")
-              .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("n")))
+    """Route readings and keep every room's all-time mean."""
+    table = _totals_table(spark, out)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert_batch(batch, f"{out}/totals", batch_id, _replace_by_key(["room_id"]),
-                           TOTALS_SCHEMA)
+    def write(attached: DataFrame, batch_id: int) -> None:
+        table.merge(_totals(attached.where(F.col("room_id").isNotNull())), batch_id,
+                    add(["room_id"], ["total", "n"]))
 
-    return (totals.writeStream.outputMode("update").foreachBatch(write)
-            .option("checkpointLocation", f"{out}/checkpoint/routed_averages")
-            .trigger(**_trigger(once)).start())
+    return _start_routing(spark, folder, out, write, once)
 
 
 def run_stream_routed_room_averages(spark: SparkSession, folder: str,
@@ -279,8 +270,7 @@ def run_stream_routed_room_averages(spark: SparkSession, folder: str,
     """room_id, avg_value, n_readings kept by the streaming router."""
     out = out or new_run_dir(spark, "stream_routed_room_averages")
     _finish(start_routed_room_averages(spark, folder, out), once=True)
-    return _averages(sinks.read_table(spark, f"{out}/totals", TOTALS_SCHEMA)) \
-        .withColumnRenamed("n_records", "n_readings")
+    return averages(spark, out).withColumnRenamed("n_records", "n_readings")
 
 
 # ------------------------------------------------------------------ log consumer
@@ -292,10 +282,10 @@ def start_room_average_service(spark: SparkSession, folder: str, out: str,
 
     Per micro-batch: the audit row (records read), the quarantine of bad
     records (with reason and raw bytes) and the per-room (total, count)
-    table, merged by adding the batch's totals to the previous snapshot.
+    table, to which the batch's totals are added.
     All three are keyed by batch id, so a replayed batch is written once.
     """
-    raw = log_stream(spark, folder, log=log)
+    raw, table = log_stream(spark, folder, log=log), _totals_table(spark, out)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         unpacked = ingest.unpack_room_log(batch).persist()
@@ -305,10 +295,7 @@ def start_room_average_service(spark: SparkSession, folder: str, out: str,
                                f"{out}/audit", batch_id)
         sinks.append_batch(ingest.rejected(unpacked).select(*QUARANTINE_SCHEMA.fieldNames()),
                            f"{out}/quarantine", batch_id)
-        good = ingest.accepted(unpacked)
-        totals = good.groupBy("room_id").agg(F.sum("value").alias("total"),
-                                             F.count(F.lit(1)).alias("n"))
-        sinks.upsert_batch(totals, f"{out}/totals", batch_id, _add_totals, TOTALS_SCHEMA)
+        table.merge(_totals(ingest.accepted(unpacked)), batch_id, add(["room_id"], ["total", "n"]))
         unpacked.unpersist()
 
     return (raw.writeStream.foreachBatch(write)
@@ -319,21 +306,12 @@ def start_room_average_service(spark: SparkSession, folder: str, out: str,
 def room_average_service_tables(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     """The service's tables: averages, quarantine and audit."""
     return {
-        "averages": _averages(sinks.read_table(spark, f"{out}/totals", TOTALS_SCHEMA)),
+        "averages": averages(spark, out),
         "quarantine": sinks.read_appended(spark, f"{out}/quarantine", QUARANTINE_SCHEMA),
-        "audit": _read_audit(spark, out),
+        "audit": sinks.read_appended(spark, f"{out}/audit", AUDIT_SCHEMA),
     }
 
 
-def _read_audit(spark: SparkSession, out: str) -> DataFrame:
-    from roomtrace.sources.snapshots import _fs_and_path
-
-    fs, jpath, _ = _fs_and_path(spark, f"{out}/audit")
-    if not fs.exists(jpath):
-        return spark.createDataFrame([], AUDIT_SCHEMA)
-    return spark.read.schema(AUDIT_SCHEMA).parquet(f"{out}/audit").select("batch_id", "n_records")
-
-
 def run_room_average_service(spark: SparkSession, folder: str,
                              out: str | None = None) -> DataFrame:
     """Every room's all-time mean as kept by the 5-second log consumer."""
@@ -347,7 +325,7 @@ def run_batch_record_counts(spark: SparkSession, folder: str,
     """Records read per micro-batch of the log consumer: batch_id, n_records."""
     out = out or new_run_dir(spark, "batch_record_counts")
     _finish(start_room_average_service(spark, folder, out), once=False)
-    return _read_audit(spark, out)
+    return room_average_service_tables(spark, out)["audit"]
 
 
 def run_stream_quarantine_room_log(spark: SparkSession, folder: str,
@@ -374,12 +352,10 @@ def start_stream_room_averages(spark: SparkSession, folder: str, out: str,
     """All-time mean per room from the log stream, using Spark's aggregation
     state; rooms updated in a micro-batch replace their rows in the table."""
     good = ingest.accepted(ingest.unpack_room_log(log_stream(spark, folder, log=log)))
-    totals = good.groupBy("room_id").agg(F.sum("value").alias("total"),
-                                         F.count(F.lit(1)).alias("n"))
+    totals, table = _totals(good), _totals_table(spark, out)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert_batch(batch, f"{out}/totals", batch_id, _replace_by_key(["room_id"]),
-                           TOTALS_SCHEMA)
+        table.merge(batch, batch_id, replace(["room_id"]))
 
     return (totals.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", f"{out}/checkpoint/averages")
@@ -390,31 +366,25 @@ def run_stream_room_averages(spark: SparkSession, folder: str,
                              out: str | None = None) -> DataFrame:
     out = out or new_run_dir(spark, "stream_room_averages")
     _finish(start_stream_room_averages(spark, folder, out), once=False)
-    return _averages(sinks.read_table(spark, f"{out}/totals", TOTALS_SCHEMA))
+    return averages(spark, out)
 
 
 def start_stream_running_room_average(spark: SparkSession, folder: str, out: str,
                                       once: bool = True,
         log: RoomLog | None = None) -> StreamingQuery:
     """For every accepted log record, the room's count and mean right after it."""
-    good = ingest.accepted(ingest.unpack_room_log(log_stream(spark, folder, log=log)))
-    rows = good.select("room_id", "partition", "offset", "value",
-                       F.col("offset").alias("t"), F.lit(0).alias("rank"),
-                       F.col("partition").cast("long").alias("tiebreak"),
-                       F.lit(True).alias("counts"))
-    schema = T.StructType([
-        T.StructField("room_id", T.StringType()), T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()), T.StructField("value", T.DoubleType()),
-        T.StructField("total", T.DoubleType()), T.StructField("count", T.LongType()),
-    ])
-    running = running_totals(rows, "room_id", schema).select(
-        "partition", "offset", "room_id", "value", F.col("count").alias("n_so_far"),
-        (F.col("total") / F.col("count")).alias("running_avg"))
+    raw, table = log_stream(spark, folder, log=log), _totals_table(spark, out)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_batch(batch, f"{out}/running", batch_id)
+        with temporary_tables(spark):
+            records = stored(ingest.log_records(batch), "log-batch")
+            known = table.read(batch_id, near=records).join(records.select("room_id").distinct(), "room_id",
+                                                            "left_semi")
+            running = metrics.running_means(records, ["offset", "partition"], known=known)
+            sinks.append_batch(running.select(*RUNNING_SCHEMA.fieldNames()), f"{out}/running", batch_id)
+            table.merge(_totals(records), batch_id, add(["room_id"], ["total", "n"]))
 
-    return (running.writeStream.foreachBatch(write)
+    return (raw.writeStream.foreachBatch(write)
             .option("checkpointLocation", f"{out}/checkpoint/running")
             .trigger(**_trigger(once)).start())
 
@@ -462,9 +432,10 @@ def start_stream_current_assignments(spark: SparkSession, folder: str, out: str,
               .agg(F.max_by(F.struct("room_id", "seq"), F.col("seq")).alias("_w"))
               .select("sensor_id", "_w.room_id", "_w.seq"))
 
+    table = KeyedTable(spark, f"{out}/current", CURRENT_SCHEMA, ["sensor_id"])
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert_batch(batch, f"{out}/current", batch_id, sinks.latest_by(["sensor_id"], "seq"),
-                           CURRENT_SCHEMA)
+        table.merge(batch, batch_id, keep_latest(["sensor_id"], "seq"))
 
     return (latest.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", f"{out}/checkpoint/current")
@@ -475,39 +446,44 @@ def run_stream_current_assignments(spark: SparkSession, folder: str,
                                    out: str | None = None) -> DataFrame:
     out = out or new_run_dir(spark, "stream_current_assignments")
     _finish(start_stream_current_assignments(spark, folder, out), once=True)
-    return sinks.read_table(spark, f"{out}/current", CURRENT_SCHEMA)
+    return KeyedTable(spark, f"{out}/current", CURRENT_SCHEMA, ["sensor_id"]).read()
 
 
 def start_stream_sensors_by_room(spark: SparkSession, folder: str, out: str,
                                  once: bool = True) -> StreamingQuery:
     """Keep each room's current sensors as assignments stream in.
 
-    Per micro-batch: merge the batch's latest assignment per sensor into the
-    current table, add newly named rooms, and rebuild only the rooms a
-    changed sensor left or joined.
+    Per micro-batch, each sensor that moved leaves its old room's set and joins
+    the new one's; a room stays when its last sensor has left.
     """
     valid = assignment_stream(spark, folder)
+    current = KeyedTable(spark, f"{out}/current", CURRENT_SCHEMA, ["sensor_id"])
+    members = KeyedTable(spark, f"{out}/membership", MEMBERSHIP_SCHEMA, ["room_id"])
+
+    def change(old: DataFrame, new: DataFrame) -> DataFrame:
+        none = F.array().cast("array<string>")
+        stay = F.array_except(F.coalesce("sensor_ids", none), F.col("left"))
+        return old.join(new, "room_id", "full").select("room_id", F.when(
+            F.col("left").isNull(), F.col("sensor_ids")).otherwise(
+            F.sort_array(F.array_union(stay, "joined"))).alias("sensor_ids"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        updates = registry.current_assignments(batch).persist()
-        prev = snapshots.read_latest(spark, f"{out}/current", CURRENT_SCHEMA, before=batch_id)
-        previous = prev if prev is not None else spark.createDataFrame([], CURRENT_SCHEMA)
-        sinks.upsert_batch(updates, f"{out}/current", batch_id,
-                           sinks.latest_by(["sensor_id"], "seq"), CURRENT_SCHEMA)
-        sinks.upsert_batch(batch.select("room_id").distinct(), f"{out}/rooms", batch_id,
-                           lambda p, u: p.unionByName(u).distinct(), ROOMS_NAMED_SCHEMA)
-        current = snapshots.read_latest(spark, f"{out}/current", CURRENT_SCHEMA)
-        touched = (updates.select("room_id")
-                   .unionByName(previous.join(updates.select("sensor_id"), "sensor_id", "left_semi")
-                                .select("room_id"))
-                   .unionByName(batch.select("room_id")).distinct())
-        members = (current.join(touched, "room_id", "left_semi").groupBy("room_id")
-                   .agg(F.sort_array(F.collect_list("sensor_id")).alias("_ids")))
-        rebuilt = touched.join(members, "room_id", "left").select(
-            "room_id", F.coalesce("_ids", F.array().cast("array<string>")).alias("sensor_ids"))
-        sinks.upsert_batch(rebuilt, f"{out}/membership", batch_id, _replace_by_key(["room_id"]),
-                           MEMBERSHIP_SCHEMA)
-        updates.unpersist()
+        with temporary_tables(spark):
+            moves = stored(batch, "moves-batch")
+            latest = registry.current_assignments(moves)
+            known = current.read(batch_id, near=latest).select(
+                "sensor_id", F.col("room_id").alias("old"), F.col("seq").alias("since"))
+            moved = stored(latest.join(known, "sensor_id", "left").where(
+                F.col("since").isNull() | (F.col("seq") > F.col("since"))), "moved-batch")
+            passed = moves.select("room_id", F.lit(None).cast("string").alias("out"),
+                                  F.lit(None).cast("string").alias("in"))
+            left = moved.where(F.col("old").isNotNull()).select(
+                F.col("old").alias("room_id"), F.col("sensor_id").alias("out"), F.lit(None).cast("string").alias("in"))
+            joined = moved.select("room_id", F.lit(None).cast("string").alias("out"), F.col("sensor_id").alias("in"))
+            changes = (passed.unionByName(left).unionByName(joined).groupBy("room_id")
+                       .agg(F.collect_set("out").alias("left"), F.collect_set("in").alias("joined")))
+            members.merge(changes, batch_id, change)
+            current.merge(latest, batch_id, keep_latest(["sensor_id"], "seq"))
 
     return (valid.writeStream.foreachBatch(write)
             .option("checkpointLocation", f"{out}/checkpoint/membership")
@@ -518,7 +494,7 @@ def run_stream_sensors_by_room(spark: SparkSession, folder: str,
                                out: str | None = None) -> DataFrame:
     out = out or new_run_dir(spark, "stream_sensors_by_room")
     _finish(start_stream_sensors_by_room(spark, folder, out), once=True)
-    return sinks.read_table(spark, f"{out}/membership", MEMBERSHIP_SCHEMA)
+    return KeyedTable(spark, f"{out}/membership", MEMBERSHIP_SCHEMA, ["room_id"]).read()
 
 
 def start_stream_room_registry(spark: SparkSession, folder: str, out: str,
@@ -526,13 +502,13 @@ def start_stream_room_registry(spark: SparkSession, folder: str, out: str,
     """Keep the room registry current: unreadable bodies go to the
     quarantine, accepted ones insert or wholly replace their room by id."""
     bodies = stream_table(spark, folder, "room_bodies")
+    table = KeyedTable(spark, f"{out}/registry", REGISTRY_SCHEMA, ["room_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = ingest.ingest_rooms(batch).persist()
         sinks.append_batch(ingest.rejected(parsed), f"{out}/quarantine", batch_id)
         updates = registry.room_registry(ingest.accepted(parsed))
-        sinks.upsert_batch(updates, f"{out}/registry", batch_id,
-                           sinks.latest_by(["room_id"], "seq"), REGISTRY_SCHEMA)
+        table.merge(updates, batch_id, keep_latest(["room_id"], "seq"))
         parsed.unpersist()
 
     return (bodies.writeStream.foreachBatch(write)
@@ -544,7 +520,7 @@ def run_stream_room_registry(spark: SparkSession, folder: str,
                              out: str | None = None) -> DataFrame:
     out = out or new_run_dir(spark, "stream_room_registry")
     _finish(start_stream_room_registry(spark, folder, out), once=True)
-    return sinks.read_table(spark, f"{out}/registry", REGISTRY_SCHEMA)
+    return KeyedTable(spark, f"{out}/registry", REGISTRY_SCHEMA, ["room_id"]).read()
 
 
 # ------------------------------------------------------------------ intake
@@ -553,12 +529,12 @@ def start_stream_measurement_intake(spark: SparkSession, folder: str, out: str,
                                     once: bool = True) -> StreamingQuery:
     """Validate and stamp measurements as they stream in.
 
-    A row repeated in full is emitted once, even across micro-batches
-    (streaming de-duplication state, kept without expiry).  Per batch the
+    Requests are shipped at least once, and copies share their ``seq``: each is
+    emitted once, even across micro-batches, whose state is the numbers seen.  Per batch the
     readings, their JSON lines and the refused rows are appended.
     """
     raw = stream_table(spark, folder, "measurements")
-    checked = ingest.validate_measurements(raw)
+    checked = ingest.validate_measurements(raw, same=["seq"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -587,20 +563,22 @@ def start_stream_sensor_room_lookups(spark: SparkSession, folder: str, out: str,
     """Answer /roomForSensor requests as they stream in, against assignments
     streaming alongside: the room of the sensor's latest assignment with a
     smaller seq, else unknown."""
-    asks = requests(stream_table(spark, folder, "lookups"), schemas.ROOM_FOR_SENSOR_ENDPOINT)
-    ask_events = with_event_columns(
-        asks.select("seq", F.col("arg").alias("sensor_id")), rank=0, is_move=False)
-    move_events = with_event_columns(
-        assignment_stream(spark, folder).select("seq", "sensor_id", F.col("room_id").alias("_r")),
-        rank=1, is_move=True, room_col="_r").drop("_r")
-    answered = track_rooms(ask_events.unionByName(move_events), "sensor_id",
-                           SENSOR_LOOKUP_SCHEMA).select(
-        "seq", "sensor_id", F.coalesce("room_id", F.lit(schemas.UNKNOWN_ROOM)).alias("room_id"))
+    events = _together({"ask": stream_table(spark, folder, "lookups"),
+                        "move": assignment_stream(spark, folder)})
+    rooms = KeyedTable(spark, f"{out}/sensor_rooms", CURRENT_SCHEMA, ["sensor_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_batch(batch, f"{out}/answers", batch_id)
-
-    return (answered.writeStream.foreachBatch(write)
+        with temporary_tables(spark):
+            batch = stored(batch, "lookup-batch")
+            asks, moves = _of(batch, "ask"), _of(batch, "move")
+            sensors = (lookups.requests(asks, schemas.ROOM_FOR_SENSOR_ENDPOINT)
+                       .select(F.col("arg").alias("sensor_id")).unionByName(moves.select("sensor_id")).distinct())
+            known = rooms.read(batch_id, near=sensors).join(sensors, "sensor_id", "left_semi")
+            answers = lookups.room_for_sensor_at_request(asks, R.with_known_rooms(moves, known))
+            sinks.append_batch(answers, f"{out}/answers", batch_id)
+            rooms.merge(registry.current_assignments(moves), batch_id, keep_latest(["sensor_id"], "seq"))
+
+    return (events.writeStream.foreachBatch(write)
             .option("checkpointLocation", f"{out}/checkpoint/sensor_lookups")
             .trigger(**_trigger(once)).start())
 
@@ -613,34 +591,29 @@ def run_stream_sensor_room_lookups(spark: SparkSession, folder: str,
 
 
 def start_stream_room_average_lookups(spark: SparkSession, folder: str, out: str,
-                                      once: bool = True, refresh_seconds: int = 5
-                                      ,
-        log: RoomLog | None = None) -> StreamingQuery:
-    """Answer /average requests as they stream in from the per-room totals
-    of the records a consumer polling every ``refresh_seconds`` had read."""
-    asks = requests(stream_table(spark, folder, "lookups"), schemas.AVERAGE_ENDPOINT).select(
-        F.col("arg").alias("room_id"),
-        poll_cutoff(ntz_micros(F.col("received_at")), refresh_seconds).alias("t"),
-        F.lit(1).alias("rank"), F.col("seq").alias("tiebreak"), F.lit(False).alias("counts"),
-        F.lit(0.0).alias("value"))
-    good = ingest.accepted(ingest.unpack_room_log(log_stream(spark, folder, log=log)))
-    seen = good.select("room_id", F.unix_micros("log_time").alias("t"), F.lit(0).alias("rank"),
-                       F.col("offset").alias("tiebreak"), F.lit(True).alias("counts"), "value")
-    schema = T.StructType([
-        T.StructField("room_id", T.StringType()), T.StructField("tiebreak", T.LongType()),
-        T.StructField("counts", T.BooleanType()), T.StructField("total", T.DoubleType()),
-        T.StructField("count", T.LongType()),
-    ])
-    answered = (running_totals(asks.unionByName(seen), "room_id", schema)
-                .where(~F.col("counts"))
-                .select(F.col("tiebreak").alias("seq"), "room_id",
-                        F.when(F.col("count") > 0, F.col("total") / F.col("count"))
-                        .alias("avg_value"), F.col("count").alias("n_records")))
+                                      once: bool = True, refresh_seconds: int = 5,
+                                      log: RoomLog | None = None) -> StreamingQuery:
+    """Answer /average requests as they stream in from what a consumer polling
+    every ``refresh_seconds`` had read when each was made.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_batch(batch, f"{out}/answers", batch_id)
+    Every room's totals are kept by poll, so a request that comes in after
+    newer records is answered without them.
+    """
+    events = _together({"ask": stream_table(spark, folder, "lookups"), "record": log_stream(spark, folder, log=log)})
+    table = KeyedTable(spark, f"{out}/polls", POLLS_SCHEMA, ["room_id", "poll"], bucket_by=["room_id"])
 
-    return (answered.writeStream.foreachBatch(write)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(spark):
+            batch = stored(batch, "lookup-batch")
+            polls = lookups.poll_totals(ingest.log_records(_of(batch, "record")), refresh_seconds)
+            table.merge(polls, batch_id, add(["room_id", "poll"], ["total", "n"]))
+            asks = _of(batch, "ask")
+            rooms = (lookups.requests(asks, schemas.AVERAGE_ENDPOINT)
+                     .select(F.col("arg").alias("room_id")).distinct())
+            known = table.read(batch_id + 1, near=rooms).join(rooms, "room_id", "left_semi")
+            sinks.append_batch(lookups.average_at_request(asks, known, refresh_seconds), f"{out}/answers", batch_id)
+
+    return (events.writeStream.foreachBatch(write)
             .option("checkpointLocation", f"{out}/checkpoint/average_lookups")
             .trigger(**_trigger(once)).start())
 

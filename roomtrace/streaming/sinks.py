@@ -1,27 +1,20 @@
 """Exactly-once table writes from ``foreachBatch``.
 
 Spark may run a micro-batch again after a failure, with the same batch id
-and the same input.  Every write here is keyed by that id, so a replay
-replaces what the first attempt wrote instead of adding to it:
-
-* ``append_batch`` writes the batch's rows into partition ``batch_id=N``
-  with dynamic partition overwrite;
-* ``upsert_batch`` merges the batch's rows into the newest snapshot older
-  than the batch and writes snapshot N (see
-  :mod:`roomtrace.sources.snapshots`).
-
-Errors are never caught, so a failing sink fails the query.
+and the same input.  ``append_batch`` writes a batch's rows into partition
+``batch_id=N`` and replaces what an earlier attempt left there.  Tables
+updated by key take the batch id as the number of their update (see
+:mod:`roomtrace.sources.keyed`).  Errors are never caught, so a failing sink
+fails the query.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roomtrace.sources import snapshots
+from roomtrace.sources.tables import file_system
 
 BATCH_ID = "batch_id"
 
@@ -33,37 +26,13 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy(BATCH_ID).parquet(path))
 
 
-def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All rows appended to ``path`` (without the batch id), or an empty table."""
-    from roomtrace.sources.snapshots import _fs_and_path
-
-    fs, jpath, _ = _fs_and_path(spark, path)
+def read_appended(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """All rows appended to ``path`` or those of batches before ``before``, in ``schema``."""
+    fs, jpath = file_system(spark, path)
     if not fs.exists(jpath):
         return spark.createDataFrame([], schema)
-    stored = T.StructType(schema.fields + [T.StructField(BATCH_ID, T.LongType())])
-    return spark.read.schema(stored).parquet(path).select(*[f.name for f in schema.fields])
-
-
-def upsert_batch(updates: DataFrame, root: str, batch_id: int,
-                 merge: Callable[[DataFrame, DataFrame], DataFrame], schema) -> None:
-    """Merge one micro-batch's ``updates`` into the table and write snapshot
-    ``batch_id``.  ``merge(previous, updates)`` returns the new table."""
-    spark = updates.sparkSession
-    previous = snapshots.read_latest(spark, root, schema, before=batch_id)
-    table = updates if previous is None else merge(previous, updates)
-    snapshots.write_version(table.select(*[f.name for f in schema.fields]), root, batch_id)
-
-
-def read_table(spark: SparkSession, root: str, schema) -> DataFrame:
-    """The newest snapshot of an upserted table, or an empty table."""
-    latest = snapshots.read_latest(spark, root, schema)
-    return latest if latest is not None else spark.createDataFrame([], schema)
-
-
-def latest_by(keys: Sequence[str], order: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge rule: per key, the row with the largest ``order`` wins."""
-    from roomtrace.operators.registry import merge_latest
-
-    def merge(previous: DataFrame, updates: DataFrame) -> DataFrame:
-        return merge_latest(previous, updates, list(keys), order)
-    return merge
+    fields = [f for f in schema.fields if f.name != BATCH_ID]
+    rows = spark.read.schema(T.StructType([*fields, T.StructField(BATCH_ID, T.LongType())])).parquet(path)
+    if before is not None:
+        rows = rows.where(F.col(BATCH_ID) < before)
+    return rows.select(*schema.fieldNames())

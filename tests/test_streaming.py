@@ -9,8 +9,11 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from roomtrace import schemas
+from roomtrace.sources.keyed import KeyedTable, add
+from roomtrace.sources.log import READING_TYPE, RoomLog, append_to_log, read_log
 from roomtrace.streaming import services as S
 from tests.test_golden import SCENARIO, assignment_rows, bodies
 
@@ -71,12 +74,12 @@ def test_routed_averages_survive_restart(spark, folder, tmp_path):
     S._finish(S.start_routed_room_averages(spark, folder, out), once=True)
     from roomtrace.streaming import sinks
     first = {r.room_id: r.avg_value for r in
-             S._averages(sinks.read_table(spark, f"{out}/totals", S.TOTALS_SCHEMA)).collect()}
+             S.averages(spark, out).collect()}
     assert first == {"kitchen": 23.0}
     _write_scenario(spark, folder, SCENARIO[5:], 1)
     S._finish(S.start_routed_room_averages(spark, folder, out), once=True)
     final = {r.room_id: (r.avg_value, r.n_records) for r in
-             S._averages(sinks.read_table(spark, f"{out}/totals", S.TOTALS_SCHEMA)).collect()}
+             S.averages(spark, out).collect()}
     assert final == {"kitchen": (22.0, 3), "office": (3.0, 2), "unknown": (0.0, 1)}
 
 
@@ -109,18 +112,32 @@ def test_log_consumer_counts_each_record_once(spark, folder, tmp_path):
     assert len({r.batch_id for r in audit}) == len(audit)
 
 
-def test_upsert_batch_is_idempotent(spark, tmp_path):
-    from roomtrace.streaming import sinks
+def _files(root):
+    return {os.path.join(folder, f) for folder, _, names in os.walk(os.path.join(root, "rows"))
+            for f in names if f.endswith(".parquet")}
+
+
+def test_an_update_rewrites_only_its_bucket(spark, tmp_path):
     root = str(tmp_path / "table")
-    schema = S.TOTALS_SCHEMA
-    first = spark.createDataFrame([("a", 1.0, 1)], schema)
-    second = spark.createDataFrame([("a", 2.0, 1), ("b", 5.0, 1)], schema)
-    sinks.upsert_batch(first, root, 0, S._add_totals, schema)
-    sinks.upsert_batch(second, root, 1, S._add_totals, schema)
-    # Batch 1 replayed after a failure: merged into batch 0's table again.
-    sinks.upsert_batch(second, root, 1, S._add_totals, schema)
-    got = {r.room_id: (r.total, r.n) for r in sinks.read_table(spark, root, schema).collect()}
-    assert got == {"a": (3.0, 2), "b": (5.0, 1)}
+    table = KeyedTable(spark, root, S.TOTALS_SCHEMA, ["room_id"], buckets=8, keep=1)
+    rooms = spark.range(200).select(F.concat(F.lit("room "), "id").alias("room_id"), F.lit(1.0).alias("total"),
+                                    F.lit(1).cast("long").alias("n"))
+    table.merge(rooms, 0, add(["room_id"], ["total", "n"]))
+    before, reader = _files(root), table.read()
+    change = spark.createDataFrame([("room 7", 5.0, 1)], S.TOTALS_SCHEMA)
+    table.merge(change, 1, add(["room_id"], ["total", "n"]))
+    assert len(before) == 8 and len(_files(root) - before) == 1
+    # Who began to read before the update still can.
+    assert reader.agg(F.sum("total")).first()[0] == 200.0
+    # The same update again, as after a failure, changes nothing.
+    table.merge(change, 1, add(["room_id"], ["total", "n"]))
+    got = {r.room_id: (r.total, r.n) for r in table.read().collect()}
+    assert len(got) == 200 and got["room 7"] == (6.0, 2) and got["room 8"] == (1.0, 1)
+    assert {r.room_id: r.n for r in table.read(before=1).collect()}["room 7"] == 1
+    # Replaced buckets go once a later update has followed.
+    table.merge(change, 2, add(["room_id"], ["total", "n"]))
+    assert len(_files(root)) == 9 and table.numbers() == [1, 2]
+    assert table.read().where("room_id = 'room 7'").first().n == 3
 
 
 def test_registry_stream_keeps_latest(spark, folder, tmp_path):
@@ -135,19 +152,18 @@ def test_registry_stream_keeps_latest(spark, folder, tmp_path):
     S._finish(S.start_stream_room_registry(spark, folder, out), once=True)
     from roomtrace.streaming import sinks
     got = {r.room_id: (r.description, r.seq) for r in
-           sinks.read_table(spark, f"{out}/registry", S.REGISTRY_SCHEMA).collect()}
+           KeyedTable(spark, f"{out}/registry", S.REGISTRY_SCHEMA, ["room_id"]).read().collect()}
     assert got == {"kitchen": ("new", 4), "office": (None, 5)}
 
 
 def test_router_writes_each_log_record_once(spark, folder, tmp_path):
-    from pyspark.sql import functions as F
     from roomtrace.operators import ingest
     out = str(tmp_path / "router_log")
     _write_scenario(spark, folder, SCENARIO[:5], 0)
     S._finish(S.start_router(spark, folder, out), once=True)
     _write_scenario(spark, folder, SCENARIO[5:], 1)
     S._finish(S.start_router(spark, folder, out), once=True)
-    log = spark.read.parquet(f"{out}/room_log").select(*schemas.ROOM_LOG.fieldNames())
+    log = read_log(spark, RoomLog(path=f"{out}/room_log"))
     back = ingest.unpack_room_log(log)
     assert back.where(F.col("reject_reason").isNotNull()).count() == 0
     got = sorted((r.offset, r.room_id) for r in back.collect())
@@ -184,7 +200,6 @@ def test_router_with_rows_out_of_order(spark, folder, tmp_path):
 
 def test_consumer_reads_the_routers_log(spark, tmp_path):
     from roomtrace.plans import batch
-    from roomtrace.sources.log import RoomLog
     from tests.support import data_dir
     folder = data_dir("sf0.001")
     routed_out = str(tmp_path / "router")
@@ -230,7 +245,7 @@ def test_membership_stream_keeps_vacated_rooms(spark, folder, tmp_path):
     _append(spark, folder, "assignments", assignment_rows(SCENARIO[6:]), schemas.ASSIGNMENTS, 1)
     S._finish(S.start_stream_sensors_by_room(spark, folder, out), once=True)
     got = {r.room_id: r.sensor_ids for r in
-           sinks.read_table(spark, f"{out}/membership", S.MEMBERSHIP_SCHEMA).collect()}
+           KeyedTable(spark, f"{out}/membership", S.MEMBERSHIP_SCHEMA, ["room_id"]).read().collect()}
     assert got == {"kitchen": [], "office": ["s1"], "cellar": ["s2"], "unknown": ["s4"]}
 
 
@@ -301,16 +316,53 @@ def test_average_lookups_count_records_from_before_a_restart(spark, folder, tmp_
     assert got == {1: (None, 0), 2: (23.0, 2), 3: (None, 0)}
 
 
-def test_half_written_snapshot_is_ignored(spark, tmp_path):
-    from roomtrace.sources import snapshots
-    root = str(tmp_path / "table")
-    schema = S.TOTALS_SCHEMA
-    snapshots.write_version(spark.createDataFrame([("a", 1.0, 1)], schema), root, 0)
-    # A later version whose writer died before committing: no _SUCCESS marker.
-    partial = snapshots.snapshot_path(root, 1)
-    spark.createDataFrame([("a", 9.0, 9)], schema).write.parquet(partial)
-    os.remove(os.path.join(partial, "_SUCCESS"))
-    assert snapshots.committed_versions(spark, root) == [0]
-    got = [tuple(r) for r in snapshots.read_latest(spark, root, schema).collect()]
-    assert got == [("a", 1.0, 1)]
-    assert snapshots.next_version(spark, root) == 1
+def test_late_average_requests_do_not_count_newer_records(spark, folder, tmp_path):
+    from roomtrace.streaming import sinks
+    out = str(tmp_path / "late_lookups")
+    rows = [(1, "reading", "s1", "kitchen", 20.0), (60, "reading", "s2", "kitchen", 26.0)]
+    _append(spark, folder, "room_log", _log_rows(rows), schemas.ROOM_LOG, 0)
+    # Made-up requests: the second run brings one from before the second record.
+    _append(spark, folder, "lookups", [(1, BASE + dt.timedelta(seconds=90), "/average", "kitchen")],
+            schemas.LOOKUPS, 0)
+    S._finish(S.start_stream_room_average_lookups(spark, folder, out), once=True)
+    _append(spark, folder, "lookups", [(2, BASE + dt.timedelta(seconds=30), "/average", "kitchen")],
+            schemas.LOOKUPS, 1)
+    S._finish(S.start_stream_room_average_lookups(spark, folder, out), once=True)
+    got = {r.seq: (r.avg_value, r.n_records) for r in
+           sinks.read_appended(spark, f"{out}/answers", S.AVERAGE_LOOKUP_SCHEMA).collect()}
+    assert got == {1: (23.0, 2), 2: (20.0, 1)}
+
+
+def test_router_takes_readings_of_any_year(spark, folder, tmp_path):
+    from roomtrace.streaming import sinks
+    out = str(tmp_path / "years")
+    # Made-up readings of senders whose clocks are far off.
+    body = '{"sensorId":"s1","timestamp":[%d,1,2,3,4,5],"value":1}'
+    years = [1500, 2026, 9999, 12000]
+    _append(spark, folder, "reading_bodies", [(y, body % y, BASE) for y in years], schemas.READING_BODIES, 0)
+    _append(spark, folder, "assignments", [(1, "kitchen", "s1", BASE)], schemas.ASSIGNMENTS, 0)
+    S._finish(S.start_router(spark, folder, out), once=True)
+    routed = sinks.read_appended(spark, f"{out}/routed", S.ROUTED_SCHEMA)
+    assert {(r.seq, r.y) for r in routed.select("seq", F.year("ts").alias("y")).collect()} == {(y, y) for y in years}
+
+
+def test_log_keeps_batch_and_streamed_appends(spark, folder, tmp_path):
+    log = RoomLog(path=str(tmp_path / "log"))
+    records = spark.createDataFrame([(i, b"kitchen" if i % 3 else b"office", b"{}") for i in range(90)],
+                                    "seq long, key binary, value binary")
+    append_to_log(records, log, "morning")
+    append_to_log(records, log, "morning")
+    _write_scenario(spark, folder, SCENARIO, 0)
+    S._finish(S.start_router(spark, folder, str(tmp_path / "router"), log=log), once=True)
+    append_to_log(records.where("seq = 1"), log, "evening")
+    back = read_log(spark, log)
+    assert back.count() == 90 + 6 + 1
+    assert {bytes(h.value) for r in back.collect() for h in r.headers} == {READING_TYPE.encode()}
+    # Within a file, each log partition's records stand in order.
+    for path in _parquet(log.path):
+        rows = [(r.partition, r.offset) for r in spark.read.parquet(path).collect()]
+        assert rows == sorted(rows)
+
+
+def _parquet(root):
+    return [os.path.join(folder, f) for folder, _, names in os.walk(root) for f in names if f.endswith(".parquet")]
