@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from roomtrace.llm.pieces import byte_characters, encoder, flat, id_lists
+from roomtrace.llm.pieces import SLICE_BYTES, byte_characters, encoder, flat, id_lists
 from roomtrace.llm.text import slices
 
 #: How texts are split before merging, as the vocabulary was made.
@@ -82,19 +82,20 @@ def encoded(docs: DataFrame, ranks_path: str, with_content: bool = False) -> Dat
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(definition, spaced=True)
         for batch in batches:
-            texts = batch["text"].fill_null("")
-            for start, end in slices(texts):
-                ids = id_lists([own.encode(text) for text in texts[start:end].to_pylist()])
-                values, _ = flat(ids)
-                data, at = token_bytes(values, table)
-                characters = np.cumsum((data & 0xC0) != 0x80, dtype=np.int32)
-                counted = np.concatenate([characters[at[:-1]] - 1, [0]]).astype(np.int32)
-                firsts = np.repeat(counted[ids.offsets.to_numpy()[:-1]], np.diff(ids.offsets))
-                columns = {"doc_id": batch["doc_id"][start:end], "ids": ids,
-                           "starts": pa.ListArray.from_arrays(ids.offsets, pa.array(counted[:-1] - firsts))}
-                if with_content:
-                    columns["content"] = joined(data, at[ids.offsets.to_numpy()], ids)
-                yield pa.RecordBatch.from_pydict(columns)
+            for start, end in slices(batch["text"], SLICE_BYTES):
+                part = batch.slice(start, end - start)
+                all_ids, bounds = own.encode(part["text"])
+                for first, last in slices(part["text"]):
+                    ids = id_lists(all_ids[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first])
+                    data, at = token_bytes(ids.values.to_numpy(), table)
+                    characters = np.cumsum((data & 0xC0) != 0x80, dtype=np.int32)
+                    counted = np.concatenate([characters[at[:-1]] - 1, [0]]).astype(np.int32)
+                    firsts = np.repeat(counted[ids.offsets.to_numpy()[:-1]], np.diff(ids.offsets))
+                    columns = {"doc_id": part["doc_id"][first:last], "ids": ids,
+                               "starts": pa.ListArray.from_arrays(ids.offsets, pa.array(counted[:-1] - firsts))}
+                    if with_content:
+                        columns["content"] = joined(data, at[ids.offsets.to_numpy()], ids)
+                    yield pa.RecordBatch.from_pydict(columns)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(

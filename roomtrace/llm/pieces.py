@@ -1,32 +1,39 @@
-"""Tokenising through a memory of pieces, which repeat in running text.
-
-A text is cut only at single spaces between other characters.  No tokenizer
-here forms a token across such a space, but for a space that leads the next
-word, so the tokens of the pieces are those of the text.  A piece that is one
-Latin word with punctuation after it goes straight to the tokenizer's merges;
-any other piece goes through the whole tokenizer.
+"""Tokenising many texts at once, each distinct piece of them once.
+
+Texts are cut into pieces where no tokenizer here forms a token across: before
+a single space, after a run of ASCII letters and after a single line break.
+So the tokens of the pieces, in order, are those of the text.  A slice of a
+column has far fewer distinct pieces than pieces.  Only those are encoded; the
+ids of every text are then put together by position, in Arrow and numpy.
+Nothing is kept from one slice to the next.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from array import array
-from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-#: Pieces in each of the two generations that a worker remembers.
-REMEMBERED = 200_000
+from roomtrace.llm.text import run_of
+
+#: Bytes of text whose distinct pieces are encoded together.
+SLICE_BYTES = 16 << 20
+
+# Bytes by what they may be next to.  White space beyond ASCII starts with one of _WIDE.
+_ASCII_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21)])
+_WIDE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+_LETTER = np.isin(np.arange(256), [*range(0x41, 0x5B), *range(0x61, 0x7B)])
+# ASCII that ends a run of letters; "|" doesn't, as names of special tokens have it.
+_ENDS_WORD = ~_LETTER & (np.arange(256) < 0x80) & (np.arange(256) != ord("|"))
+_STARTS_PIECE = ~_ASCII_SPACE & ~_WIDE
+_ASCII_MARK = ~_ASCII_SPACE & (np.arange(256) < 0x80)
 
-# White space, and one character that older Unicode versions count as such.
-_RUN = re.compile(r"[\s᠎]{2}")
-_CUT = re.compile(r"(?<=[^\s᠎]) (?=[^\s᠎])")
-# Letters that no normalisation changes but for their case, then ASCII punctuation.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+# Letters that no normalisation changes but for their case.
+_PLAIN = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def byte_characters() -> list[str]:
@@ -39,22 +46,16 @@ def byte_characters() -> list[str]:
 _CHARACTERS = dict(enumerate(byte_characters()))
 
 
-class _Memory(dict):
-    """Answers of ``find``.  When full, it forgets those not asked for since it was last full."""
-
-    def __init__(self, find: Callable[[str], bytes]) -> None:
-        super().__init__()
-        self.find, self.older = find, {}
-
-    def __missing__(self, key: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.older = dict(self)
-            self.clear()
-        found = self.older.get(key)
-        if found is None:
-            found = self.find(key)
-        self[key] = found
-        return found
+def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the pieces of the texts start in ``data``; ``offsets`` has the texts' bounds."""
+    cut = np.zeros(len(data) + 1, bool)
+    if len(data) > 2:
+        cut[1:-1] = _LETTER[data[:-1]] & _ENDS_WORD[data[1:]]
+        cut[1:-2] |= (data[1:-1] == 0x20) & ~_ASCII_SPACE[data[:-2]] & _STARTS_PIECE[data[2:]]
+        cut[2:-1] |= (data[1:-1] == 0x0A) & _ASCII_MARK[data[:-2]] & _STARTS_PIECE[data[2:]]
+    cut[offsets] = True
+    cut[-1] = False
+    return np.flatnonzero(cut)
 
 
 class PieceEncoder:
@@ -66,28 +67,39 @@ class PieceEncoder:
 
     def __init__(self, tokenizer: Tokenizer, spaced: bool) -> None:
         self.tokenizer, self.model, self.spaced = tokenizer, tokenizer.model, spaced
-        self.marks, self.pieces = _Memory(self._whole), _Memory(self._piece)
 
-    def _whole(self, text: str) -> bytes:
-        return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def _word(self, word: str) -> bytes:
-        word = " " + word if self.spaced else word.lower()
-        written = word.encode().decode("latin-1").translate(_CHARACTERS)
-        return array("i", [token.id for token in self.model.tokenize(written)]).tobytes()
-
-    def _piece(self, piece: str) -> bytes:
-        if plain := _PLAIN.fullmatch(piece):
-            word, marks = plain.groups()
-            return self.pieces[word] + self.marks[marks] if marks else self._word(word)
-        return self._whole(" " + piece if self.spaced else piece)
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as 32-bit integers."""
-        parts, known = _CUT.split(text) if _RUN.search(text) else text.split(" "), self.pieces
-        if self.spaced:
-            return self._whole(parts[0]) + b"".join([known[part] for part in parts[1:]])
-        return b"".join([known[part] for part in parts])
+    def _distinct(self, pieces: list[str]) -> list[list[int]]:
+        """Ids of each piece.  Plain words go straight to the merges, others through the whole tokenizer."""
+        plain = [i for i, piece in enumerate(pieces) if _PLAIN.fullmatch(piece)]
+        words = "\n".join([pieces[i] for i in plain])
+        words = words if self.spaced else words.replace(" ", "").lower()
+        written = words.encode().decode("latin-1").translate(_CHARACTERS).split(_CHARACTERS[0x0A])
+        ids: list = [None] * len(pieces)
+        for i, word in zip(plain, written):
+            ids[i] = [token.id for token in self.model.tokenize(word)]
+        others = [i for i, found in enumerate(ids) if found is None]
+        for first in range(0, len(others), 4096):
+            part = others[first:first + 4096]
+            for i, found in zip(part, self.tokenizer.encode_batch([pieces[i] for i in part],
+                                                                  add_special_tokens=False)):
+                ids[i] = found.ids
+        return ids
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one run, and where each text's ids start; the last offset ends it."""
+        data, offsets = run_of(texts)
+        starts = piece_starts(data, offsets)
+        if not len(starts):
+            return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
+        bounds = pa.py_buffer(np.append(starts, len(data)))
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, bounds, pa.py_buffer(data)])
+        pieces = pieces.dictionary_encode()
+        ids = self._distinct(pieces.dictionary.cast(pa.large_string()).to_pylist())
+        lengths = np.fromiter(map(len, ids), np.int32, len(ids))
+        table = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32),
+                                         pa.array([i for found in ids for i in found], pa.int32()))
+        at = np.concatenate([[0], np.cumsum(lengths[pieces.indices.to_numpy()], dtype=np.int64)])
+        return table.take(pieces.indices).flatten().to_numpy(), at[np.searchsorted(starts, offsets)]
 
 
 @lru_cache(maxsize=2)
@@ -99,10 +111,14 @@ def encoder(definition: str, spaced: bool) -> PieceEncoder:
     return PieceEncoder(tokenizer, spaced)
 
 
-def id_lists(ids: list[bytes]) -> pa.ListArray:
-    offsets = np.zeros(len(ids) + 1, np.int32)
-    np.cumsum([len(x) // 4 for x in ids], out=offsets[1:])
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+def with_end(values: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same ids with ``end_id`` after those of each text."""
+    return (np.insert(values, offsets[1:], end_id).astype(np.int32, copy=False),
+            offsets + np.arange(len(offsets)))
+
+
+def id_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values))
 
 
 def flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,4 +1,4 @@
-"""Corpus jobs over a folder with the tables ``documents`` and ``labels``.
+"""Corpus jobs over a folder with the tables ``documents``, ``labels`` and ``embeddings``.
 
 Each job applies one operator with its production settings to every document
 and returns one row per document.
@@ -11,15 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtrace.llm import (byte_bpe, exact_dedup, jaccard_join, language_id, licenses, mixing,
-                           quality_classifier, quality_rules, token_files, toxicity)
+from roomtrace.llm import (byte_bpe, exact_dedup, jaccard_join, language_id, licenses, merkle, mixing, packing,
+                           quality_classifier, quality_rules, token_files, toxicity, whitening)
 from roomtrace.llm.tables import read_table
 from roomtrace.session import new_run_dir
 
 #: Score from which a document counts as label 1.
 LEAST_SCORE = 0.7
-#: Id that ends each document in token files.
+#: Id that ends each document in token files and sequences.
 END_ID = 2
+#: Tokens in a training sequence.
+SEQUENCE_TOKENS = 1024
 
 
 def tokenizer_file(name: str) -> str:
@@ -101,3 +103,32 @@ def token_file_checksums(spark: SparkSession, folder: str, tokenizer: str | None
     token_files.write_tokens(read_table(spark, folder, "documents"), path,
                              tokenizer or tokenizer_file("word_bpe_49k.json"), END_ID)
     return token_files.with_checksum(token_files.read_tokens(spark, path))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings projected on their eight strongest components, each of unit variance."""
+    vectors = read_table(spark, folder, "embeddings").where(whitening.usable(F.col("embedding")))
+    rows = whitening.indexed(vectors.select("vec_id", whitening.scaled(F.col("embedding")).alias("x")), ["vec_id"])
+    return whitening.whitened(rows).select("vec_id", "component", "n", "deviation", "whitened", "explained",
+                                           "identity_error")
+
+
+def manifest_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """A manifest of all documents, and a check of it after some have been tampered with.
+
+    One document of seven, by the checksum of its id, has one character more in ``n_chars``.
+    """
+    docs = read_table(spark, folder, "documents")
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    tampered = docs.withColumn("n_chars", F.when(chosen, F.col("n_chars") + 1).otherwise(F.col("n_chars")))
+    siblings = F.array_join(F.transform("proof", lambda step: step["node"]), "")
+    return merkle.verified(merkle.manifest(docs), tampered).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Place of every document's tokens in training sequences of 1,024 tokens."""
+    pieces = packing.pieces(read_table(spark, folder, "documents"), tokenizer or tokenizer_file("byte_bpe_50k.json"),
+                            END_ID, SEQUENCE_TOKENS, with_ids=False)
+    return packing.packed(pieces, SEQUENCE_TOKENS).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

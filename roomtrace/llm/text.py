@@ -48,15 +48,20 @@ def mixed(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def run_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts of a column in one run, and the texts' bounds in it; nulls are empty."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
+    offsets = np.frombuffer(column.buffers()[1], np.int64)
+    offsets = offsets[column.offset:column.offset + len(column) + 1]
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    return data, offsets - offsets[0]
+
+
 class Texts:
     """The texts of one slice of a string column; nulls are empty."""
 
     def __init__(self, column: pa.Array, lower: bool = False) -> None:
-        column = column.cast(pa.large_binary()).fill_null(b"")
-        offsets = np.frombuffer(column.buffers()[1], np.int64)
-        offsets = offsets[column.offset:column.offset + len(column) + 1]
-        data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
-        self.offsets = offsets - offsets[0]
+        data, self.offsets = run_of(column)
         self.data = _LOWER[data] if lower else data
         self._sums: np.ndarray | None = None
 

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roomtrace.llm.pieces import encoder, flat, id_lists
+from roomtrace.llm.pieces import SLICE_BYTES, encoder, flat, id_lists, with_end
 from roomtrace.llm.text import slices
 
 #: Bytes of a row group and of a page; settings of the Parquet writer.
@@ -37,18 +37,15 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
-    end = np.array([end_id], "<i4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, part, before = encoder(definition, spaced=False), TaskContext.get().partitionId(), 0
         for batch in batches:
-            texts = batch["text"].fill_null("")
-            for start, stop in slices(texts):
-                ids = id_lists([own.encode(text) + end for text in texts[start:stop].to_pylist()])
-                offsets = ids.offsets.to_numpy().astype(np.int64)
+            for start, stop in slices(batch["text"], SLICE_BYTES):
+                values, offsets = with_end(*own.encode(batch["text"][start:stop]), end_id)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"][start:stop], pa.array(np.full(stop - start, part, np.int32)),
-                     pa.array(before + offsets[:-1]), pa.array(np.diff(offsets)), ids],
+                     pa.array(before + offsets[:-1]), pa.array(np.diff(offsets)), id_lists(values, offsets)],
                     ["doc_id", "part", "start_in_part", "n_tokens", "ids"])
                 before += int(offsets[-1])
 
