@@ -130,10 +130,10 @@ def ingest_assignments(assignments: DataFrame) -> DataFrame:
                               reason.alias(REASON))
 
 
-def valid_assignments(assignments: DataFrame) -> DataFrame:
-    """Assignments naming both a sensor and a room: seq, sensor_id, room_id."""
+def valid_assignments(assignments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Assignments naming both a sensor and a room: seq, sensor_id, room_id and columns to ``keep``."""
     return (assignments.where(F.col("room_id").isNotNull() & F.col("sensor_id").isNotNull())
-            .select("seq", "sensor_id", "room_id"))
+            .select("seq", "sensor_id", "room_id", *keep))
 
 
 def ingest_rooms(bodies: DataFrame) -> DataFrame:
@@ -154,9 +154,9 @@ def ingest_rooms(bodies: DataFrame) -> DataFrame:
         reason.alias(REASON)))
 
 
-def unpack_room_log(log: DataFrame) -> DataFrame:
+def unpack_room_log(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Room-keyed log records as partition, offset, log_time, room_id,
-    sensor_id, ts, value, reject_reason, raw_key, raw_value.
+    sensor_id, ts, value, reject_reason, raw_key, raw_value and columns to ``keep``.
 
     The room comes from the UTF-8 key, the reading from the JSON value, read
     like a reading body.  Reasons, first match: ``null_key``,
@@ -165,18 +165,18 @@ def unpack_room_log(log: DataFrame) -> DataFrame:
     """
     staged = log.select(
         "partition", "offset", F.col("timestamp").alias("log_time"),
-        F.col("key").alias("raw_key"), F.col("value").alias("raw_value"))
+        F.col("key").alias("raw_key"), F.col("value").alias("raw_value"), *keep)
     fields = _reading_fields(
         staged,
         F.when(F.is_valid_utf8(F.col("raw_value").cast("string")),
                F.col("raw_value").cast("string"))
         .when(F.col("raw_value").isNotNull(), F.lit("")),
-        ["partition", "offset", "log_time", "raw_key", "raw_value"],
+        ["partition", "offset", "log_time", "raw_key", "raw_value", *keep],
         [(F.col("raw_key").isNull(), NULL_KEY)])
     return fields.select(
         "partition", "offset", "log_time",
         F.when(F.col(REASON).isNull(), F.col("raw_key").cast("string")).alias("room_id"),
-        "sensor_id", "ts", "value", REASON, "raw_key", "raw_value")
+        "sensor_id", "ts", "value", REASON, "raw_key", "raw_value", *keep)
 
 
 def log_records(log: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtrace.operators.lookups import ntz_micros
-from roomtrace.operators.ordered import forward_fill
+from roomtrace.operators.ordered import forward_fill, running_totals
+from roomtrace.operators.registry import sensor_moves
 
 # A reading whose event time lags its arrival by more than this is late.
 LATE_AFTER_SECONDS = 3600
@@ -95,3 +96,46 @@ def hourly_activity(routed: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_readings"),
                  F.count_distinct("sensor_id").alias("n_sensors"),
                  F.avg("value").alias("avg_value")))
+
+
+def data_gaps(valid: DataFrame, records: DataFrame, end: int | None, least_seconds: int) -> DataFrame:
+    """Periods of at least ``least_seconds`` in which a room held sensors but logged nothing.
+
+    valid: sensor_id, room_id, received_at, seq; records: room_id, log_time;
+    ``end``: up to when the data goes, in microseconds since the epoch.  One sweep
+    per room over the moments at which its number of sensors changes or a record
+    is logged: a gap runs from a record, or the first sensor's arrival, to the next
+    record or the last sensor's departure.  Output: room_id, gap_start, gap_end (null while it lasts).
+    """
+    moves = sensor_moves(valid, order=["received_at", "seq"]).withColumn("at", ntz_micros(F.col("received_at")))
+    logged = F.lit(0).cast("long")
+    events = (moves.select(F.col("to_room").alias("room_id"), "at", F.lit(1).alias("change"), logged.alias("logged"))
+              .unionByName(moves.where(F.col("from_room").isNotNull()).select(
+                  F.col("from_room").alias("room_id"), "at", F.lit(-1).alias("change"), logged.alias("logged")))
+              .unionByName(records.select("room_id", F.unix_micros("log_time").alias("at"), F.lit(0).alias("change"),
+                                          F.lit(1).cast("long").alias("logged"))))
+    moments = events.groupBy("room_id", "at").agg(F.sum("change").alias("change"), F.max("logged").alias("logged"))
+    sensors = running_totals(moments, ["room_id"], ["at"], {"n": F.col("change")})
+    # Only moments that may start or end a gap.
+    bounds = sensors.where((F.col("logged") == 1) | ((F.col("n") > 0) != (F.col("n") - F.col("change") > 0)))
+    ends = forward_fill(bounds.withColumn("back", -F.col("at")), ["room_id"], ["back"], value="at", out="next",
+                        include_current=False)
+    last = F.coalesce("next", F.lit(end)) - F.col("at")
+    time = lambda micros: F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return (ends.where((F.col("n") > 0) & (last >= least_seconds * 1_000_000))
+            .select("room_id", time(F.col("at")).alias("gap_start"), time(F.col("next")).alias("gap_end")))
+
+
+def id_variants(ids: DataFrame) -> DataFrame:
+    """Ids that differ from another of their kind only in letter case or outer white space.
+
+    ids: kind, id, n_assignments and n_readings, in any number of rows for each
+    id.  White space is Unicode's.  Output: kind, common_id, id and the sums.
+    """
+    outer = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
+    each = (ids.groupBy("kind", "id").agg(F.sum("n_assignments").alias("n_assignments"),
+                                          F.sum("n_readings").alias("n_readings"))
+            .withColumn("common_id", F.lower(F.regexp_replace("id", outer, ""))))
+    shared = each.groupBy("kind", "common_id").count().where("count > 1").drop("count")
+    return each.join(shared, ["kind", "common_id"]).select(
+        "kind", "common_id", "id", "n_assignments", "n_readings")

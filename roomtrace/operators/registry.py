@@ -10,6 +10,8 @@ one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,16 +47,16 @@ def vacated_rooms(valid: DataFrame) -> DataFrame:
     return ever.join(occupied, "room_id", "left_anti")
 
 
-def sensor_moves(valid: DataFrame) -> DataFrame:
-    """Valid assignments that change a sensor's room: seq, sensor_id, from_room, to_room.
+def sensor_moves(valid: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
+    """Valid assignments that change a sensor's room: ``order``, sensor_id, from_room, to_room.
 
-    A sensor's first assignment is a move from null; a repeat of the
+    Assignments take effect in the order of these columns.  A sensor's first assignment is a move from null; a repeat of the
     current room is not a move.
     """
-    with_prev = forward_fill(valid, ["sensor_id"], ["seq", "room_id"], value="room_id",
+    with_prev = forward_fill(valid, ["sensor_id"], [*order, "room_id"], value="room_id",
                              out="from_room", include_current=False)
     return (with_prev.where(~F.col("from_room").eqNullSafe(F.col("room_id")))
-            .select("seq", "sensor_id", "from_room", F.col("room_id").alias("to_room")))
+            .select(*order, "sensor_id", "from_room", F.col("room_id").alias("to_room")))
 
 
 def room_registry(rooms: DataFrame) -> DataFrame:

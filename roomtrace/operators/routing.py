@@ -26,24 +26,27 @@ UNASSIGNED = "unassigned"
 _ASSIGNMENT, _READING = 0, 1
 
 
-def attach_room(readings: DataFrame, assignments: DataFrame) -> DataFrame:
+def attach_room(readings: DataFrame, assignments: DataFrame, at: str = "seq") -> DataFrame:
     """Add ``room_id`` to each reading: the room in force on arrival, or null.
 
+    With another column ``at`` of both, the room in force at that time.
+
     ``readings`` has seq, sensor_id and any payload columns; ``assignments``
     are valid ones (seq, sensor_id, room_id).  Readings without a sensor id
     never get a room.
     """
     payload = [c for c in readings.columns if c not in ("seq", "sensor_id", "room_id")]
+    own = {"seq", "sensor_id", at}
     reading_rows = readings.select(
         "seq", "sensor_id", *payload,
         F.lit(None).cast("string").alias("room_id"), F.lit(_READING).alias("_kind"))
     assignment_rows = assignments.select(
         "seq", "sensor_id",
-        *[F.lit(None).cast(readings.schema[c].dataType).alias(c) for c in payload],
+        *[F.col(c) if c in own else F.lit(None).cast(readings.schema[c].dataType).alias(c) for c in payload],
         "room_id", F.lit(_ASSIGNMENT).alias("_kind"))
     events = reading_rows.where(F.col("sensor_id").isNotNull()).unionByName(assignment_rows)
     # room_id last: a deterministic order even if two assignments shared a seq.
-    filled = forward_fill(events, ["sensor_id"], ["seq", "_kind", "room_id"],
+    filled = forward_fill(events, ["sensor_id"], [at, "_kind", "seq", "room_id"],
                           value="room_id", out="_room")
     routed = (filled.where(F.col("_kind") == _READING)
               .select("seq", "sensor_id", *payload, F.col("_room").alias("room_id")))
@@ -90,6 +93,33 @@ def dropped(attached: DataFrame, assignments: DataFrame) -> DataFrame:
     return joined.select("seq", "sensor_id", *payload, reason.alias("reason"))
 
 
+def recovered(attached: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Readings dropped because their sensor had no room yet, in the first room it was given.
+
+    Output: seq, room_id, sensor_id and the payload.  Readings without a sensor
+    id, or of sensors that were never assigned, stay dropped.
+    """
+    payload = [c for c in attached.columns if c not in ("seq", "sensor_id", "room_id")]
+    first = assignments.groupBy("sensor_id").agg(F.min_by("room_id", F.struct("seq", "room_id")).alias("room_id"),
+                                                 F.min("seq").alias("_first_seq"))
+    return (attached.where(F.col("room_id").isNull()).drop("room_id").join(first, "sensor_id")
+            .where(F.col("_first_seq") > F.col("seq")).select("seq", "room_id", "sensor_id", *payload))
+
+
+def with_measured_room(attached: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Routed readings with ``measured_room``, where their sensor was when it measured.
+
+    attached: with ts, received_at and room_id; assignments: with received_at.
+    A reading without an event time, or with one after its arrival, counts as
+    measured on arrival.
+    """
+    measured = F.when(F.col("ts") <= F.col("received_at"), F.col("ts")).otherwise(F.col("received_at"))
+    rows = attached.withColumn("at", measured).withColumnRenamed("room_id", "routed_room")
+    moves = assignments.withColumnRenamed("received_at", "at")
+    return attach_room(rows, moves, at="at").drop("at").withColumnsRenamed(
+        {"room_id": "measured_room", "routed_room": "room_id"})
+
+
 def stamp_measurements(measurements: DataFrame, clock: Column | None = None) -> DataFrame:
     """Accepted measurements as readings: seq, sensor_id, ts, value.
 

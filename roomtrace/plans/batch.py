@@ -7,10 +7,10 @@ columns and pushes filters into the Parquet scans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtrace.operators import ingest, lookups, metrics, quality, registry
+from roomtrace.operators import ingest, lookups, metrics, outliers, quality, registry
 from roomtrace.operators import routing as R
 from roomtrace.schemas import AVERAGE_ENDPOINT, ROOM_FOR_SENSOR_ENDPOINT
 from roomtrace.sources.tables import read_table
@@ -355,3 +355,39 @@ def sensor_stints(spark: SparkSession, folder: str) -> DataFrame:
 def room_occupancy_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Sensors in each room after every assignment that moves a sensor in or out."""
     return registry.occupancy_timeline(valid_assignments(spark, folder))
+
+
+def room_data_gaps(spark: SparkSession, folder: str, least_seconds: int = 6 * 3600) -> DataFrame:
+    """Periods in which a room held sensors but logged no reading, to find rooms that went quiet."""
+    assignments, log = read_table(spark, folder, "assignments"), read_table(spark, folder, "room_log")
+    latest = (assignments.select(lookups.ntz_micros(F.col("received_at")).alias("at"))
+              .unionByName(log.select(F.unix_micros("timestamp").alias("at"))).agg(F.max("at")).first()[0])
+    return quality.data_gaps(ingest.valid_assignments(assignments, keep=["received_at"]), ingest.log_records(log),
+                             latest, least_seconds)
+
+
+def outlier_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings far outside their sensor's usual range or not finite, with the
+    room whose mean they distort, to find faulty sensors."""
+    found = outliers.outliers(readings(spark, folder).where(F.col("sensor_id").isNotNull())
+                              .select("seq", "sensor_id", "value"))
+    return R.attach_room(found, valid_assignments(spark, folder)).select(
+        "seq", "sensor_id", "room_id", "value", "score")
+
+
+def id_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensor and room ids that differ only in letter case or outer white
+    space, which silently lose readings or split a room's mean."""
+    valid, none, one = valid_assignments(spark, folder), F.lit(0).cast("long"), F.lit(1).cast("long")
+
+    def ids(rows: DataFrame, kind: str, column: str, assigned: Column, read: Column) -> DataFrame:
+        return rows.where(F.col(column).isNotNull()).select(
+            F.lit(kind).alias("kind"), F.col(column).alias("id"), assigned.alias("n_assignments"),
+            read.alias("n_readings"))
+
+    return quality.id_variants(
+        ids(readings(spark, folder), "sensor", "sensor_id", none, one)
+        .unionByName(ids(valid, "sensor", "sensor_id", one, none))
+        .unionByName(ids(valid, "room", "room_id", one, none))
+        .unionByName(ids(log_records(spark, folder), "room", "room_id", none, one))
+        .unionByName(ids(registry_rows(spark, folder), "room", "room_id", none, none)))

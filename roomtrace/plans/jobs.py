@@ -18,7 +18,7 @@ from roomtrace.operators import ingest, metrics, registry
 from roomtrace.operators import routing as R
 from roomtrace.session import new_run_dir
 from roomtrace.sources.keyed import KeyedTable, keep_latest, replace
-from roomtrace.sources.log import RoomLog, append_to_log, run_name
+from roomtrace.sources.log import RoomLog, append_to_log, log_exists, read_log, run_name, with_type_header
 from roomtrace.sources.tables import read_table
 
 
@@ -181,3 +181,69 @@ def assignment_registry_sync(spark: SparkSession, folder: str, state_root: str |
     membership = named.read().join(members, "room_id", "left").select(
         "room_id", F.coalesce("_ids", F.array().cast("array<string>")).alias("sensor_ids"))
     return _stage(membership, f"{out}/membership")
+
+
+def republish_room_log(spark: SparkSession, folder: str, log: RoomLog | None = None,
+                       out: str | None = None) -> DataFrame:
+    """Copy the room-keyed log into a fresh one that a typed consumer can read to its end.
+
+    Bad records go to ``quarantine`` with their reason; every other record is
+    appended to ``log`` with its key, value and headers, the last of which names
+    its type.  Returns the copied records with the partition and offset that they
+    had: partition, offset, key, value, headers.
+    """
+    out = out or new_run_dir(spark, "republish_room_log")
+    unpacked = _stage(ingest.unpack_room_log(read_table(spark, folder, "room_log"), keep=["headers"]),
+                      f"{out}/unpacked")
+    ingest.rejected(unpacked).select("partition", "offset", "log_time", "reject_reason", "raw_key", "raw_value",
+                                     "headers").write.mode("overwrite").parquet(f"{out}/quarantine")
+    records = ingest.accepted(unpacked).select(
+        "partition", "offset", F.col("raw_key").alias("key"), F.col("raw_value").alias("value"),
+        with_type_header(F.col("headers")).alias("headers"))
+    append_to_log(records.withColumnRenamed("offset", "seq"), log or RoomLog(path=f"{out}/room_log"), run_name(out))
+    return records
+
+
+def backfill_dropped_readings(spark: SparkSession, folder: str, log: RoomLog | None = None,
+                              out: str | None = None) -> DataFrame:
+    """Credit readings that were dropped because their sensor had no room yet
+    to the first room it was given, and append them to the log.
+
+    A repair run after routing, which may be repeated: records are known by
+    their ``seq``, and those that the log holds are not appended again.  (A Kafka
+    log doesn't keep that number, so there each run appends.)  Returns all
+    recovered readings: seq, room_id, sensor_id, ts, value.
+    """
+    out = out or new_run_dir(spark, "backfill_dropped_readings")
+    log = log or RoomLog(path=f"{out}/room_log")
+    readings = ingest.accepted(ingest.ingest_readings(read_table(spark, folder, "reading_bodies"))).drop("received_at")
+    valid = ingest.valid_assignments(read_table(spark, folder, "assignments"))
+    recovered = _stage(R.recovered(R.attach_room(readings, valid), valid), f"{out}/recovered")
+    missing = recovered
+    if log.kind == "parquet" and log_exists(spark, log):
+        missing = recovered.join(read_log(spark, log).select(F.col("offset").alias("seq")), "seq", "left_anti")
+    append_to_log(R.key_by_room(_stage(missing, f"{out}/appended")), log, f"backfill-{run_name(out)}")
+    return recovered
+
+
+def restated_room_averages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every room's mean with late readings credited to the room their sensor
+    was in when it measured, beside the mean as routed on arrival.
+
+    Readings whose two rooms differ are written to ``moved_readings``.  Returns
+    room_id, n_routed, routed_avg, n_restated, restated_avg.
+    """
+    out = out or new_run_dir(spark, "restated_room_averages")
+    readings = ingest.accepted(ingest.ingest_readings(read_table(spark, folder, "reading_bodies")))
+    valid = ingest.valid_assignments(read_table(spark, folder, "assignments"), keep=["received_at"])
+    both = _stage(R.with_measured_room(R.attach_room(readings, valid.drop("received_at")), valid), f"{out}/readings")
+    both.where(~F.col("room_id").eqNullSafe(F.col("measured_room"))).write.mode("overwrite").parquet(
+        f"{out}/moved_readings")
+    routed = metrics.room_means(R.routed(both), count_name="n_routed").withColumnRenamed("avg_value", "routed_avg")
+    restated = metrics.room_means(both.where(F.col("measured_room").isNotNull()).select(
+        F.col("measured_room").alias("room_id"), "value"), count_name="n_restated").withColumnRenamed(
+        "avg_value", "restated_avg")
+    none = F.lit(0).cast("long")
+    return routed.join(restated, "room_id", "full").select(
+        "room_id", F.coalesce("n_routed", none).alias("n_routed"), "routed_avg",
+        F.coalesce("n_restated", none).alias("n_restated"), "restated_avg")

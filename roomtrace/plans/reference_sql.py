@@ -517,3 +517,85 @@ SELECT room_id, seq, change,
        sum(change) OVER (PARTITION BY room_id ORDER BY seq
                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n_sensors
 FROM changes"""
+
+REPUBLISH_ROOM_LOG = _with(_LOG) + """
+SELECT p."partition", p."offset", l.key, l.value,
+       list_concat(list_filter(coalesce(l.headers, []), lambda h: h.key IS DISTINCT FROM '__TypeId__'),
+                   [{'key': '__TypeId__', 'value': encode('org.example.telemetry.SensorData')}]) AS headers
+FROM log_ok p JOIN room_log l ON p."partition" = l."partition" AND p."offset" = l."offset\""""
+
+BACKFILL_DROPPED_READINGS = _with(_READINGS, _ASSIGNMENTS, _ROUTED) + """,
+firsts AS (SELECT sensor_id, min(seq) AS since, arg_min(room_id, seq) AS room_id FROM valid_assignments GROUP BY 1)
+SELECT a.seq, f.room_id, a.sensor_id, a.ts, a.value
+FROM attached a JOIN firsts f ON a.sensor_id = f.sensor_id AND f.since > a.seq"""
+
+RESTATED_ROOM_AVERAGES = _with(_READINGS, _ASSIGNMENTS, _ROUTED) + """,
+moves AS (
+  SELECT sensor_id, received_at, arg_max(room_id, seq) AS room_id FROM assignments
+  WHERE sensor_id IS NOT NULL AND room_id IS NOT NULL GROUP BY 1, 2
+),
+measured AS (
+  SELECT seq, sensor_id, value, CASE WHEN ts <= received_at THEN ts ELSE received_at END AS at
+  FROM readings_parsed WHERE reject_reason IS NULL
+),
+restated AS (
+  SELECT m.value, v.room_id FROM measured m
+  ASOF JOIN moves v ON m.sensor_id = v.sensor_id AND m.at >= v.received_at
+),
+r AS (SELECT room_id, count(*) AS n, avg(value) AS a FROM routed GROUP BY 1),
+s AS (SELECT room_id, count(*) AS n, avg(value) AS a FROM restated GROUP BY 1)
+SELECT coalesce(r.room_id, s.room_id) AS room_id, coalesce(r.n, 0) AS n_routed, r.a AS routed_avg,
+       coalesce(s.n, 0) AS n_restated, s.a AS restated_avg
+FROM r FULL OUTER JOIN s ON r.room_id = s.room_id"""
+
+ROOM_DATA_GAPS = _with(_ASSIGNMENTS, _LOG) + """,
+moves AS (
+  SELECT a.received_at AS moment, a.room_id,
+         lag(a.room_id) OVER (PARTITION BY a.sensor_id ORDER BY a.received_at, a.seq) AS from_room
+  FROM assignments a JOIN valid_assignments v ON a.seq = v.seq
+),
+events AS (
+  SELECT room_id, moment, 1 AS change, false AS logged FROM moves WHERE room_id IS DISTINCT FROM from_room
+  UNION ALL
+  SELECT from_room, moment, -1, false FROM moves WHERE from_room IS NOT NULL AND room_id <> from_room
+  UNION ALL
+  SELECT room_id, log_time, 0, true FROM log_ok
+),
+moments AS (SELECT room_id, moment, sum(change) AS change, bool_or(logged) AS logged FROM events GROUP BY 1, 2),
+sensors AS (SELECT *, sum(change) OVER (PARTITION BY room_id ORDER BY moment) AS n FROM moments),
+bounds AS (SELECT * FROM sensors WHERE logged OR (n > 0) <> (n - change > 0)),
+gaps AS (SELECT *, lead(moment) OVER (PARTITION BY room_id ORDER BY moment) AS until FROM bounds),
+data AS (SELECT greatest((SELECT max(received_at) FROM assignments),
+                         (SELECT max(timezone('UTC', "timestamp")) FROM room_log)) AS until)
+SELECT room_id, moment AS gap_start, gaps.until AS gap_end FROM gaps, data
+WHERE n > 0 AND coalesce(gaps.until, data.until) - moment >= INTERVAL 6 HOURS"""
+
+OUTLIER_READINGS = _with(_READINGS, _ASSIGNMENTS, _ROUTED) + """,
+finite AS (SELECT sensor_id, value FROM readings_ok WHERE sensor_id IS NOT NULL AND isfinite(value)),
+usual AS (SELECT sensor_id, median(value) AS m, count(*) AS n FROM finite GROUP BY 1),
+spread AS (SELECT sensor_id, median(abs(value - m)) AS d FROM finite JOIN usual USING (sensor_id) GROUP BY 1),
+scored AS (
+  SELECT a.seq, a.sensor_id, a.room_id, a.value, n,
+         CASE WHEN NOT isfinite(a.value) THEN NULL
+              WHEN d > 0 THEN 0.6745 * abs(a.value - m) / d
+              WHEN a.value <> m THEN 'Infinity'::DOUBLE ELSE 0 END AS score
+  FROM attached a LEFT JOIN usual u ON a.sensor_id = u.sensor_id LEFT JOIN spread s ON a.sensor_id = s.sensor_id
+  WHERE a.sensor_id IS NOT NULL
+)
+SELECT seq, sensor_id, room_id, value, score FROM scored WHERE NOT isfinite(value) OR (n >= 10 AND score > 3.5)"""
+
+ID_VARIANTS = _with(_READINGS, _ASSIGNMENTS, _LOG, _ROOMS) + r""",
+ids AS (
+  SELECT 'sensor' AS kind, sensor_id AS id, 0 AS a, 1 AS r FROM readings_ok WHERE sensor_id IS NOT NULL
+  UNION ALL SELECT 'sensor', sensor_id, 1, 0 FROM valid_assignments
+  UNION ALL SELECT 'room', room_id, 1, 0 FROM valid_assignments
+  UNION ALL SELECT 'room', room_id, 0, 1 FROM log_ok
+  UNION ALL SELECT 'room', room_id, 0, 0 FROM room_registry WHERE room_id IS NOT NULL
+),
+counted AS (
+  SELECT kind, lower(regexp_replace(id, '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g')) AS common_id, id,
+         sum(a)::BIGINT AS n_assignments, sum(r)::BIGINT AS n_readings
+  FROM ids GROUP BY ALL
+)
+SELECT * FROM counted e
+WHERE (SELECT count(*) FROM counted o WHERE o.kind = e.kind AND o.common_id = e.common_id) > 1"""

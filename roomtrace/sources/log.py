@@ -61,6 +61,12 @@ def with_type_header(headers: Column) -> Column:
     return F.concat(F.coalesce(others, F.array().cast(kind)), own.cast(kind))
 
 
+def log_exists(spark: SparkSession, log: RoomLog) -> bool:
+    """Whether a Parquet log has its folder yet."""
+    fs, path = file_system(spark, log.path)
+    return fs.exists(path)
+
+
 def read_log(spark: SparkSession, log: RoomLog) -> DataFrame:
     """The whole log as a batch DataFrame, from the earliest record."""
     if log.kind == "kafka":

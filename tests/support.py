@@ -35,6 +35,8 @@ def _norm(v):
         if math.isnan(v):
             return ("nan",)
         return ("f", v)
+    if isinstance(v, dict):
+        v = list(v.values())
     if isinstance(v, (list, tuple)):
         return ("list", tuple(_norm(x) for x in v))
     if isinstance(v, (bytes, bytearray, memoryview)):

@@ -3,6 +3,7 @@
 import pytest
 
 from roomtrace.plans import batch as B
+from roomtrace.plans import jobs as J
 from roomtrace.plans import reference_sql as S
 from tests.support import assert_same_rows, data_dir, duckdb_rows
 
@@ -50,6 +51,12 @@ CASES = {
     "room_activity_by_hour": (B.room_activity_by_hour, S.ROOM_ACTIVITY_BY_HOUR),
     "room_registry_changes": (B.room_registry_changes, S.ROOM_REGISTRY_CHANGES),
     "sensor_stints": (B.sensor_stints, S.SENSOR_STINTS),
+    "room_data_gaps": (B.room_data_gaps, S.ROOM_DATA_GAPS),
+    "outlier_readings": (B.outlier_readings, S.OUTLIER_READINGS),
+    "id_variants": (B.id_variants, S.ID_VARIANTS),
+    "republish_room_log": (J.republish_room_log, S.REPUBLISH_ROOM_LOG),
+    "backfill_dropped_readings": (J.backfill_dropped_readings, S.BACKFILL_DROPPED_READINGS),
+    "restated_room_averages": (J.restated_room_averages, S.RESTATED_ROOM_AVERAGES),
     "room_occupancy_timeline": (B.room_occupancy_timeline, S.ROOM_OCCUPANCY_TIMELINE),
 }
 
