@@ -1,9 +1,9 @@
 """Exact duplicates by progressive refinement, in DataFrame operations only.
 
 Texts are equal when they are the same after each run of white space is
-replaced by one space.  Documents are grouped by the length of that text, the
-groups that remain by a hash of its beginning, and only for documents that
-still share a group is the full content read and hashed.
+replaced by one space.  Documents are grouped by the length of that text and,
+within a length, by a hash of its beginning.  Only for documents that still share
+a group is the full content read and hashed.
 """
 
 from __future__ import annotations
@@ -39,9 +39,8 @@ def equal_texts(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
                 .select("doc_id", "text", F.length("content").alias("chars"),
                         F.xxhash64(F.substring("content", 1, prefix_chars)).alias("prefix")))
     sketch = saved(sketched.select("chars", "prefix"), "dedup-sketch")
-    lengths = sketch.groupBy("chars").count().where("count > 1").select("chars")
-    shared = (sketch.join(lengths, "chars", "left_semi")
-              .groupBy("chars", "prefix").count().where("count > 1").select("chars", "prefix"))
+    # Counted by both at once: many documents may have one length.
+    shared = sketch.groupBy("chars", "prefix").count().where("count > 1").select("chars", "prefix")
     survivors = sketched.join(saved(shared, "dedup-shared"), ["chars", "prefix"], "left_semi")
     return (survivors.groupBy(content_hash("text").alias("text_sha256"), "doc_id")
             .agg(F.count("*").alias("n"))

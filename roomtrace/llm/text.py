@@ -15,6 +15,8 @@ import pyarrow as pa
 
 #: Bytes of text handled at once; a longer text is handled alone, whole.
 SLICE_BYTES = 2 << 20
+#: Bytes that hashes are summed over at once, also within a longer text.
+_SPAN = 4 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -34,8 +36,8 @@ _LOWER[ord("A"):ord("Z") + 1] += 32
 
 
 @cache
-def _powers(base: int, bits: int) -> np.ndarray:
-    out = np.full(1 << bits, base, np.uint64)
+def _powers(base: int) -> np.ndarray:
+    out = np.full(_SPAN + 1, base, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
@@ -63,7 +65,7 @@ class Texts:
     def __init__(self, column: pa.Array, lower: bool = False) -> None:
         data, self.offsets = run_of(column)
         self.data = _LOWER[data] if lower else data
-        self._sums: np.ndarray | None = None
+        self._sums: tuple[int, np.ndarray] | None = None
 
     def words(self, table: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Byte positions where words start and end, and each text's first word.
@@ -82,15 +84,37 @@ class Texts:
         return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, self.offsets)
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """64-bit hashes of the substrings from ``starts`` to ``ends``."""
-        bits = max(16, int(len(self.data)).bit_length())
-        if self._sums is None:
-            self._sums = np.zeros(len(self.data) + 1, np.uint64)
-            codes = self.data.astype(np.uint64)
+        """64-bit hashes of the substrings from ``starts`` to ``ends``, both ascending."""
+        out, done = np.zeros(len(starts), np.uint64), 0
+        while done < len(starts):
+            first = int(starts[done]) if len(self.data) > _SPAN else 0
+            upto = int(np.searchsorted(ends, first + _SPAN, side="right"))
+            if upto > done:
+                sums = self._sums_from(first)
+                a, b = starts[done:upto] - first, ends[done:upto] - first
+                out[done:upto] = (sums[b] - sums[a]) * _powers(_INVERSE)[a]
+            else:
+                upto = done + 1
+                out[done] = self._long_sum(first, int(ends[done]))
+            done = upto
+        return mixed(out)
+
+    def _sums_from(self, first: int) -> np.ndarray:
+        """Running sums of the coded bytes from ``first`` on, over a span."""
+        if self._sums is None or self._sums[0] != first:
+            codes = self.data[first:first + _SPAN].astype(np.uint64)
             codes += np.uint64(1)
-            codes *= _powers(_BASE, bits)[:len(codes)]
-            np.cumsum(codes, out=self._sums[1:])
-        return mixed((self._sums[ends] - self._sums[starts]) * _powers(_INVERSE, bits)[starts])
+            codes *= _powers(_BASE)[:len(codes)]
+            self._sums = first, np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes)])
+        return self._sums[1]
+
+    def _long_sum(self, start: int, end: int) -> int:
+        """The sum for one substring longer than a span."""
+        total = 0
+        for first in range(start, end, _SPAN):
+            part = int(self._sums_from(first)[min(_SPAN, end - first)])
+            total += part * pow(_BASE, first - start, 1 << 64)
+        return total % (1 << 64)
 
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
