@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,9 @@ from tokenizers import Tokenizer
 from roomtrace.llm.text import run_of
 
 #: Bytes of text whose distinct pieces are encoded together.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
+#: Distinct pieces that are Python objects at one time.
+PIECES_AT_ONCE = 16_384
 
 # Bytes by what they may be next to.  White space beyond ASCII starts with one of _WIDE.
 _ASCII_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21)])
@@ -68,7 +71,16 @@ class PieceEncoder:
     def __init__(self, tokenizer: Tokenizer, spaced: bool) -> None:
         self.tokenizer, self.model, self.spaced = tokenizer, tokenizer.model, spaced
 
-    def _distinct(self, pieces: list[str]) -> list[list[int]]:
+    def _distinct(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces in one run, and how many each has."""
+        runs, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+        for first in range(0, len(pieces), PIECES_AT_ONCE):
+            ids = self._ids(pieces[first:first + PIECES_AT_ONCE].cast(pa.large_string()).to_pylist())
+            lengths.append(np.fromiter(map(len, ids), np.int32, len(ids)))
+            runs.append(np.fromiter(chain.from_iterable(ids), np.int32, int(lengths[-1].sum())))
+        return np.concatenate(runs), np.concatenate(lengths)
+
+    def _ids(self, pieces: list[str]) -> list[list[int]]:
         """Ids of each piece.  Plain words go straight to the merges, others through the whole tokenizer."""
         plain = [i for i, piece in enumerate(pieces) if _PLAIN.fullmatch(piece)]
         words = "\n".join([pieces[i] for i in plain])
@@ -78,11 +90,9 @@ class PieceEncoder:
         for i, word in zip(plain, written):
             ids[i] = [token.id for token in self.model.tokenize(word)]
         others = [i for i, found in enumerate(ids) if found is None]
-        for first in range(0, len(others), 4096):
-            part = others[first:first + 4096]
-            for i, found in zip(part, self.tokenizer.encode_batch([pieces[i] for i in part],
-                                                                  add_special_tokens=False)):
-                ids[i] = found.ids
+        for i, found in zip(others, self.tokenizer.encode_batch([pieces[i] for i in others],
+                                                                add_special_tokens=False)):
+            ids[i] = found.ids
         return ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -94,10 +104,8 @@ class PieceEncoder:
         bounds = pa.py_buffer(np.append(starts, len(data)))
         pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, bounds, pa.py_buffer(data)])
         pieces = pieces.dictionary_encode()
-        ids = self._distinct(pieces.dictionary.cast(pa.large_string()).to_pylist())
-        lengths = np.fromiter(map(len, ids), np.int32, len(ids))
-        table = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32),
-                                         pa.array([i for found in ids for i in found], pa.int32()))
+        ids, lengths = self._distinct(pieces.dictionary)
+        table = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), pa.array(ids))
         at = np.concatenate([[0], np.cumsum(lengths[pieces.indices.to_numpy()], dtype=np.int64)])
         return table.take(pieces.indices).flatten().to_numpy(), at[np.searchsorted(starts, offsets)]
 

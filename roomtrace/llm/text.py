@@ -16,7 +16,7 @@ import pyarrow as pa
 #: Bytes of text handled at once; a longer text is handled alone, whole.
 SLICE_BYTES = 2 << 20
 #: Bytes that hashes are summed over at once, also within a longer text.
-_SPAN = 4 << 20
+_SPAN = SLICE_BYTES
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
