@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from roomtrace.llm.pieces import SLICE_BYTES, byte_characters, encoder, flat, id_lists
-from roomtrace.llm.text import slices
+from roomtrace.llm.text import frugal, slices
 
 #: How texts are split before merging, as the vocabulary was made.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -99,7 +99,7 @@ def encoded(docs: DataFrame, ranks_path: str, with_content: bool = False) -> Dat
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        encode, f"doc_id {kind}, ids array<int>, starts array<int>" + ", content binary" * with_content)
+        frugal(encode), f"doc_id {kind}, ids array<int>, starts array<int>" + ", content binary" * with_content)
 
 
 def decoded(tokens: DataFrame, ranks_path: str) -> DataFrame:
@@ -123,4 +123,4 @@ def decoded(tokens: DataFrame, ranks_path: str) -> DataFrame:
 
     rows = tokens.select(*names)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    return rows.mapInArrow(decode, f"{columns}, content binary")
+    return rows.mapInArrow(frugal(decode), f"{columns}, content binary")

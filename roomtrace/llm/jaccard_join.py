@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from roomtrace.llm.components import components
 from roomtrace.llm.tables import saved
-from roomtrace.llm.text import Texts, mixed, slices
+from roomtrace.llm.text import Texts, frugal, mixed, slices
 
 #: Words of a shingle, and the least similarity in percent.
 WORDS, PERCENT = 5, 75
@@ -81,7 +81,7 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
                     held, size = [], 0
         yield report()
 
-    found = (docs.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    found = (docs.select("text").mapInArrow(frugal(count), "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
              .orderBy(F.desc("n"), "token").limit(FREQUENT).toPandas())
     return found["token"].to_numpy(np.int64)[::-1].view(np.uint64).copy()
 
@@ -133,7 +133,7 @@ def fingerprints(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                     ["doc_id", "n_shingles", "print_a", "print_b", "first"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        read, "doc_id long, n_shingles long, print_a long, print_b long, first array<long>")
+        frugal(read), "doc_id long, n_shingles long, print_a long, print_b long, first array<long>")
 
 
 def shingle_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -158,7 +158,7 @@ def shingle_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     bitmap = "".join(f", {bits} long" for bits in BITMAP)
     firsts = "".join(f", first_{order} array<long>" for order in range(1, ORDERS))
     return docs.select(F.col("doc_id").cast("long").alias("node"), "text").mapInArrow(
-        read, f"node long, size long{bitmap}, sketch array<long>, tokens array<long>{firsts}")
+        frugal(read), f"node long, size long{bitmap}, sketch array<long>, tokens array<long>{firsts}")
 
 
 def _may_be_similar(a: str, b: str) -> F.Column:

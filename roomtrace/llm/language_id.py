@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtrace.llm.tables import sample_per_class, saved
-from roomtrace.llm.text import Texts, runs, slices
+from roomtrace.llm.text import Texts, frugal, runs, slices
 
 BUCKET_BITS, DIMENSIONS = 12, 16
 #: Documents of each language to learn from, at most (about).
@@ -135,7 +135,7 @@ def fit(docs: DataFrame, learnable: F.Column | None = None, per_language: int =
 
     sample = (docs.select("doc_id", "text").where("text is not null")
               .join(F.broadcast(picked), "doc_id").select("lang", "text")
-              .mapInArrow(shares, "lang string, counts binary").toPandas().sort_values(["lang", "counts"]))
+              .mapInArrow(frugal(shares), "lang string, counts binary").toPandas().sort_values(["lang", "counts"]))
     languages = sorted(set(sample["lang"]))
     if not languages:
         nothing = np.zeros((1 << BUCKET_BITS, 1), np.float32)
@@ -169,7 +169,7 @@ def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        identify, f"doc_id {kind}, lang_pred string, score double, rejected boolean")
+        frugal(identify), f"doc_id {kind}, lang_pred string, score double, rejected boolean")
 
 
 def recognised(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -180,4 +180,4 @@ def recognised(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 part = batch.slice(start, end - start)
                 yield part.filter(pa.array(~judged(part["text"], model)[2]))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.mapInArrow(frugal(keep), docs.schema)

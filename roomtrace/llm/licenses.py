@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtrace.llm.text import ALPHANUMERIC, Texts, slices
+from roomtrace.llm.text import ALPHANUMERIC, Texts, frugal, slices
 
 #: Key phrases that name a licence wherever they stand.
 PHRASES = {
@@ -105,7 +105,7 @@ def build_index(docs: DataFrame) -> LicenceIndex:
                 held[:-1] += np.bincount(pairs % len(known), minlength=len(known))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(held))), pa.array(held)], ["word", "docs"])
 
-    found = (docs.select("text").mapInArrow(count, "word long, docs long")
+    found = (docs.select("text").mapInArrow(frugal(count), "word long, docs long")
              .groupBy("word").agg(F.sum("docs").alias("docs")).toPandas())
     held = np.zeros(len(known) + 1)
     held[found["word"]] = found["docs"]
@@ -207,5 +207,5 @@ def scanned(docs: DataFrame, index: LicenceIndex) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        scan, f"doc_id {kind}, n_words long, n_base long, first_word long, last_word long, "
+        frugal(scan), f"doc_id {kind}, n_words long, n_base long, first_word long, last_word long, "
               "base_labels string, labels string, score double")

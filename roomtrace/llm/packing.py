@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from roomtrace.llm.pieces import SLICE_BYTES, encoder, id_lists, with_end
 from roomtrace.llm.tables import saved
-from roomtrace.llm.text import slices
+from roomtrace.llm.text import frugal, slices
 from roomtrace.operators.ordered import running_totals
 
 _RANK_BITS = 44
@@ -75,7 +75,7 @@ def pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, wit
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        encode, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids)
+        frugal(encode), f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids)
 
 
 def best_fit(counts: Mapping[int, int], capacity: int) -> np.ndarray:
@@ -140,7 +140,7 @@ def packed(rows: DataFrame, capacity: int, order: tuple[str, ...] = ("doc_id", "
                  pa.array(capacity - room[step] + inside * own)], [*names, "sequence_id", "offset"])
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    return ranked.select(*names, "rank").mapInArrow(place, f"{columns}, sequence_id long, offset long")
+    return ranked.select(*names, "rank").mapInArrow(frugal(place), f"{columns}, sequence_id long, offset long")
 
 
 def sequences(places: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtrace.llm.tables import sample_per_class, saved
-from roomtrace.llm.text import Texts, slices
+from roomtrace.llm.text import Texts, frugal, slices
 
 #: Words of a passage; labelled documents of each class to learn from, at most (about).
 PASSAGE_WORDS, PER_CLASS = 64, 3000
@@ -138,7 +138,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: i
 
     sample = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
               .select("text", F.col(label).cast("double").alias("label"))
-              .mapInArrow(encode, "label double, passages binary").toPandas().sort_values(["label", "passages"]))
+              .mapInArrow(frugal(encode), "label double, passages binary").toPandas().sort_values(["label", "passages"]))
     if sample.empty:
         return None
     bags = [np.frombuffer(p, np.float32).reshape(-1, CLASSES + 4) for p in sample["passages"]]
@@ -159,4 +159,4 @@ def scored(docs: DataFrame, model: AttentionModel | None) -> DataFrame:
                                                  ["doc_id", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double")
+    return docs.select("doc_id", "text").mapInArrow(frugal(score), f"doc_id {kind}, score double")

@@ -7,7 +7,8 @@ substrings without a Python loop over characters or words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -50,6 +51,21 @@ def mixed(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def frugal(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``work`` on a task's batches, after which its worker gives memory back to the system.
+
+    Spark keeps Python workers for later tasks.  What Arrow and the C library hold
+    in reserve there would count against the executor meanwhile.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        library = ctypes.CDLL(None)
+        if hasattr(library, "malloc_trim"):
+            library.malloc_trim(0)
+    return run
+
+
 def run_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts of a column in one run, and the texts' bounds in it; nulls are empty."""
     column = column.cast(pa.large_binary()).fill_null(b"")

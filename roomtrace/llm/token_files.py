@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomtrace.llm.pieces import SLICE_BYTES, encoder, flat, id_lists, with_end
-from roomtrace.llm.text import slices
+from roomtrace.llm.text import frugal, slices
 
 #: Bytes of a row group and of a page; settings of the Parquet writer.
 FORMAT = {"parquet.block.size": str(64 << 20), "parquet.page.size": str(256 << 10),
@@ -52,7 +52,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -
     rows = docs.select("doc_id", "text").withColumn("spread", F.xxhash64("text"))
     (rows.repartitionByRange("doc_id", "spread").sortWithinPartitions("doc_id", "spread")
      .select("doc_id", "text")
-     .mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, part int, "
+     .mapInArrow(frugal(encode), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, part int, "
                          "start_in_part long, n_tokens long, ids array<int>")
      .write.options(**FORMAT).parquet(path))
 
@@ -79,4 +79,4 @@ def with_checksum(tokens: DataFrame) -> DataFrame:
                 ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     kind = tokens.schema["doc_id"].dataType.simpleString()
-    return tokens.mapInArrow(check, f"doc_id {kind}, start long, n_tokens long, ids_crc32 long")
+    return tokens.mapInArrow(frugal(check), f"doc_id {kind}, start long, n_tokens long, ids_crc32 long")

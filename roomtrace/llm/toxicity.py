@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtrace.llm.tables import sample_per_class, saved
-from roomtrace.llm.text import ALPHANUMERIC, Texts, mixed, slices
+from roomtrace.llm.text import ALPHANUMERIC, Texts, frugal, mixed, slices
 
 #: Labelled documents of each class in the index, at most (about), and neighbours that vote.
 PER_CLASS, NEIGHBOURS = 4000, 15
@@ -207,7 +207,7 @@ def _sample_terms(sample: DataFrame) -> DataFrame:
                      pa.array(families(batch["text"][start:end])[owner[new]])],
                     ["term", "toxic", "family"])
 
-    return sample.select("text", "toxic").mapInArrow(read, "term long, toxic int, family long").distinct()
+    return sample.select("text", "toxic").mapInArrow(frugal(read), "term long, toxic int, family long").distinct()
 
 
 def _document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
@@ -221,7 +221,7 @@ def _document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray
         found = np.flatnonzero(held)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(held[found])], ["term", "docs"])
 
-    found = (docs.select("text").mapInArrow(count, "term long, docs long")
+    found = (docs.select("text").mapInArrow(frugal(count), "term long, docs long")
              .groupBy("term").agg(F.sum("docs").alias("docs")).toArrow())
     out = np.zeros(len(vocabulary) + 1)
     out[found["term"].to_numpy()] = found["docs"].to_numpy()
@@ -255,7 +255,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Toxic
                  *(pa.array([v[a:b] for a, b in zip(cuts, cuts[1:])], pa.list_(pa.int64())) for v in (term, count))],
                 ["doc_id", "toxic", "terms", "counts"])
 
-    rows = sample.mapInArrow(vectors, "doc_id long, toxic int, terms array<long>, counts array<long>").toArrow()
+    rows = sample.mapInArrow(frugal(vectors), "doc_id long, toxic int, terms array<long>, counts array<long>").toArrow()
     rows = rows.take(np.argsort(rows["doc_id"].to_numpy(), kind="stable"))
     owner = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["terms"]).to_numpy())
     term, count = (pc.list_flatten(rows[c]).to_numpy() for c in ("terms", "counts"))
@@ -292,5 +292,5 @@ def scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        score, f"doc_id {kind}, score double, "
+        frugal(score), f"doc_id {kind}, score double, "
                "evidence array<struct<doc_id: long, similarity: double, toxic: int>>")
