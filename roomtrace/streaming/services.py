@@ -22,7 +22,7 @@ from roomtrace import schemas
 from roomtrace.operators import ingest, lookups, metrics, registry
 from roomtrace.operators import routing as R
 from roomtrace.session import new_run_dir
-from roomtrace.sources.keyed import KeyedTable, add, keep_latest, replace
+from roomtrace.sources.keyed import KeyedTable, add, keep_latest
 from roomtrace.sources.log import RoomLog, append_to_log, read_log, run_name, stream_log
 from roomtrace.sources.tables import stored, stream_table, temporary_tables
 from roomtrace.streaming import sinks
@@ -349,15 +349,13 @@ def run_resume_room_averages(spark: SparkSession, folder: str,
 def start_stream_room_averages(spark: SparkSession, folder: str, out: str,
                                once: bool = False, refresh: str = REFRESH,
         log: RoomLog | None = None) -> StreamingQuery:
-    """All-time mean per room from the log stream, using Spark's aggregation
-    state; rooms updated in a micro-batch replace their rows in the table."""
-    good = ingest.accepted(ingest.unpack_room_log(log_stream(spark, folder, log=log)))
-    totals, table = _totals(good), _totals_table(spark, out)
+    """Keep every room's all-time mean from the log stream, and nothing else."""
+    raw, table = log_stream(spark, folder, log=log), _totals_table(spark, out)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id, replace(["room_id"]))
+        table.merge(_totals(ingest.log_records(batch)), batch_id, add(["room_id"], ["total", "n"]))
 
-    return (totals.writeStream.outputMode("update").foreachBatch(write)
+    return (raw.writeStream.foreachBatch(write)
             .option("checkpointLocation", f"{out}/checkpoint/averages")
             .trigger(**_trigger(once, refresh)).start())
 
@@ -425,19 +423,13 @@ def run_stream_room_value_history(spark: SparkSession, folder: str,
 
 def start_stream_current_assignments(spark: SparkSession, folder: str, out: str,
                                      once: bool = True) -> StreamingQuery:
-    """Current room per sensor with Spark's aggregation state (max_by seq);
-    updated sensors replace their rows in the table each micro-batch, and a
-    late, older assignment never wins."""
-    latest = (assignment_stream(spark, folder).groupBy("sensor_id")
-              .agg(F.max_by(F.struct("room_id", "seq"), F.col("seq")).alias("_w"))
-              .select("sensor_id", "_w.room_id", "_w.seq"))
-
+    """Keep each sensor's current room; a late, older assignment never wins."""
     table = KeyedTable(spark, f"{out}/current", CURRENT_SCHEMA, ["sensor_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id, keep_latest(["sensor_id"], "seq"))
+        table.merge(registry.current_assignments(batch), batch_id, keep_latest(["sensor_id"], "seq"))
 
-    return (latest.writeStream.outputMode("update").foreachBatch(write)
+    return (assignment_stream(spark, folder).writeStream.foreachBatch(write)
             .option("checkpointLocation", f"{out}/checkpoint/current")
             .trigger(**_trigger(once)).start())
 
