@@ -28,7 +28,7 @@ def available_jobs() -> dict:
                     and params[:2] == ["spark", "folder"]:
                 found[name] = fn
     for name, fn in inspect.getmembers(services, inspect.isfunction):
-        if name.startswith("run_"):
+        if fn.__module__ == services.__name__ and name.startswith("run_"):
             found[name.removeprefix("run_")] = fn
     return found
 

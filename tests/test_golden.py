@@ -86,10 +86,10 @@ def test_room_means(attached):
 
 def test_value_history_and_running_mean(attached):
     hist = {r.room_id: r["values"] for r in
-            metrics.value_history(R.routed(attached), ["seq"], "seq").collect()}
+            metrics.value_history(R.routed(attached), ["seq"]).collect()}
     assert hist == {"kitchen": [20.0, 26.0, 20.0], "office": [10.0, -4.0], "unknown": [0.0]}
     running = {r.seq: (r.n_so_far, r.running_avg) for r in
-               metrics.running_means(R.routed(attached), ["seq"], "seq").collect()}
+               metrics.running_means(R.routed(attached), ["seq"]).collect()}
     assert running == {3: (1, 20.0), 5: (2, 23.0), 6: (3, 22.0), 8: (1, 10.0), 11: (2, 3.0),
                        14: (1, 0.0)}
 
