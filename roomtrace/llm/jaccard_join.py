@@ -1,8 +1,9 @@
 """Near-duplicate documents: an exact Jaccard join on word shingles.
 
 Two sets that are similar enough share a token among the first few of each,
-under any one order of all tokens.  Pairs must pass this under several orders,
-all with frequent tokens last, before their whole sets are compared.
+under any one order of all tokens.  Candidates must share one in a hashed order
+and again in the order of how many sets hold each token.  Two more hashed orders
+are tried on the pairs that are left, before any whole set is fetched.
 
 Groups of copies are never spelled out as pairs.  Equal sets count as one.  Of
 the others that share a token, each is first compared with its neighbours, and
@@ -180,20 +181,24 @@ def _with_sets(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
 
 
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) that pass every order and whose sets are similar enough.
+    """The pairs (a, b) whose sets are similar enough.
 
-    Most are ruled out exactly by their bitmaps before whole sets are fetched.
+    Bitmaps rule out most of them exactly, then the first tokens in each later
+    order; whole sets are fetched for the rest only.
     """
     pairs = saved(_with_sets(pairs, sets, "size", *BITMAP).where(_may_be_similar("x", "y")).select("a", "b"),
                   "possible-pairs")
-    sets = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
-    firsts = [f"first_{order}" for order in range(1, ORDERS)]
-    passes = F.lit(True)
-    for first in firsts:
-        passes &= F.arrays_overlap(f"x.{first}", f"y.{first}")
+    for order in range(1, ORDERS):
+        first = f"first_{order}"
+        pairs = _with_sets(pairs, _of_pairs(sets, pairs), first).where(F.arrays_overlap(f"x.{first}", f"y.{first}"))
+        pairs = saved(pairs.select("a", "b"), f"pairs-in-order-{order}")
     common = F.size(F.array_intersect("x.tokens", "y.tokens"))
     enough = (100 + PERCENT) * common >= PERCENT * (F.size("x.tokens") + F.size("y.tokens"))
-    return _with_sets(pairs, sets, "tokens", *firsts).where(passes & enough).select("a", "b")
+    return _with_sets(pairs, _of_pairs(sets, pairs), "tokens").where(enough).select("a", "b")
+
+
+def _of_pairs(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    return sets.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
 
 
 def _pair(one: F.Column, other: F.Column) -> list[F.Column]:
@@ -205,16 +210,19 @@ def _similar_size(one: F.Column, other: F.Column) -> F.Column:
 
 
 def shared_tokens(first: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Rows of ``node``, ``size`` and ``token`` that can lead to a similar set.
+    """Rows of ``node``, ``size`` and ``token``; similar sets have one of these tokens in common.
 
-    ``first`` has each node's first tokens.  Tokens of one node lead nowhere, nor do
-    those of a node that shares fewer than a similar set of three quarters its size would.
+    ``first`` has each node's first tokens, of which it shares some number with any
+    similar set.  So the node can do without one fewer than that, and does without
+    those that most nodes hold.  Tokens of one node lead nowhere.
     """
     held = F.count("*").over(Window.partitionBy("token"))
-    shared = first.withColumn("holders", held).where("holders > 1").drop("holders")
-    enough = (shared.groupBy("node").agg(F.count("*").alias("n")).join(sizes, "node")
-              .where(F.col("n") >= 1 + F.floor(F.ceil(F.col("size") * PERCENT / 100) / SPARE)).select("node", "size"))
-    return (shared.join(enough, "node")
+    spared = F.floor(F.ceil(F.col("size") * PERCENT / 100) / SPARE).cast("int")
+    nodes = (first.withColumn("holders", held).where("holders > 1")
+             .groupBy("node").agg(F.array_sort(F.collect_list(F.struct("holders", "token"))).alias("held"))
+             .join(sizes, "node").where(F.size("held") > spared))
+    rarest = F.slice("held", F.lit(1), F.size("held") - spared)
+    return (nodes.select("node", "size", F.explode(rarest["token"]).alias("token"))
             .withColumn("holders", held).where("holders > 1").select("node", "size", "token"))
 
 
@@ -235,7 +243,7 @@ def neighbour_pairs(shared: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def separate_pairs(shared: DataFrame, sets: DataFrame, component: DataFrame) -> DataFrame:
-    """Pairs in different components that share as many first tokens as similar sets must.
+    """Pairs in different components that share a token and have bitmaps of similar sets.
 
     Dissimilar members of a large group share many tokens, so bitmaps rule them
     out where they meet, before a row for each shared token is shuffled.
@@ -254,9 +262,7 @@ def separate_pairs(shared: DataFrame, sets: DataFrame, component: DataFrame) ->
     once = (F.col("x.component") == F.col("x.largest")) | (F.col("x.node") < F.col("y.node"))
     return (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component"))
                    & once & _similar_size(F.col("x.size"), F.col("y.size")) & _may_be_similar("x", "y"))
-            .groupBy(*_pair(F.col("x.node"), F.col("y.node")))
-            .agg(F.count("*").alias("n"), F.min(F.least("x.size", "y.size")).alias("size"))
-            .where(F.col("n") >= 1 + F.floor(F.col("size") / SPARE)).select("a", "b"))
+            .select(*_pair(F.col("x.node"), F.col("y.node"))).distinct())
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
