@@ -2,7 +2,8 @@
 
 Labelled documents are indexed by TF-IDF vectors over all their words and word
 beginnings.  The more a term tells toxic documents from others, the more its
-weight is raised; no term is left out.  A text is compared with every labelled
+weight is raised; no term is left out.  Terms that only other texts use count in
+those texts' lengths.  A text is compared with every labelled
 document roughly, and with those that can be among its nearest ones exactly.
 Their votes, weighted by similarity, give a calibrated score.
 """
@@ -28,6 +29,9 @@ PER_CLASS, NEIGHBOURS = 4000, 15
 DOUBLED_AT = 3.0
 #: Bytes of a word beginning.
 BEGINNING = 5
+#: Terms that no labelled document uses share this many counts of documents (a power
+#: of two), so the table has one size for any corpus.
+OTHER_TERMS = 1 << 18
 #: Terms in the dense block, texts compared at once, and the most that a rough cosine may be off.
 COMMON_TERMS, TEXTS_AT_ONCE, ROUGHNESS = 512, 64, 1e-5
 
@@ -51,22 +55,39 @@ def families(column: pa.Array) -> np.ndarray:
     return np.array([rows[a:max(a + 1, b - 2)].min() for a, b in zip(firsts, firsts[1:])], np.uint64).view(np.int64)
 
 
-def counted(column: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, term, occurrences) of the terms of a sorted vocabulary, by text and term."""
-    hashes, owner = terms(column)
-    if not len(vocabulary):
-        return (np.zeros(0, np.int64),) * 3
-    at = np.searchsorted(vocabulary, hashes).clip(0, len(vocabulary) - 1)
-    hit = vocabulary[at] == hashes
-    keys, count = np.unique(owner[hit] * len(vocabulary) + at[hit], return_counts=True)
-    return keys // len(vocabulary), keys % len(vocabulary), count
-
+def counted(column: pa.Array, vocabulary: np.ndarray) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+    """(text, term, occurrences) of the terms of a sorted vocabulary, by text and term, and of all others.
 
-def weighed(owner: np.ndarray, term: np.ndarray, count: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """TF-IDF weights, each text's vector of length 1."""
+    The others come once for each text too, but are numbered by the count they share.
+    """
+    hashes, owner = terms(column)
+    hit = np.zeros(len(hashes), bool)
+    known = (np.zeros(0, np.int64),) * 3
+    if len(vocabulary):
+        at = np.searchsorted(vocabulary, hashes).clip(0, len(vocabulary) - 1)
+        hit = vocabulary[at] == hashes
+        keys, count = np.unique(owner[hit] * len(vocabulary) + at[hit], return_counts=True)
+        known = keys // len(vocabulary), keys % len(vocabulary), count
+    hashes, owner = hashes[~hit], owner[~hit]
+    order = np.lexsort((hashes, owner))
+    hashes, owner = hashes[order], owner[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+    firsts = np.flatnonzero(new)
+    others = (hashes[firsts] % np.uint64(OTHER_TERMS)).astype(np.int64)
+    return known, (owner[firsts], others, np.diff(firsts, append=len(hashes)))
+
+
+def weighed(owner: np.ndarray, term: np.ndarray, count: np.ndarray, idf: np.ndarray,
+            others: tuple[np.ndarray, ...] | None = None, other_idf: np.ndarray | None = None) -> np.ndarray:
+    """TF-IDF weights, each text's vector of length 1 together with its ``others``."""
     weight = (1 + np.log(count)) * idf[term]
-    norms = np.sqrt(np.bincount(owner, weights=weight ** 2, minlength=1 + owner.max(initial=0)))
-    return weight / norms[owner]
+    texts = 1 + owner.max(initial=0)
+    squares = np.bincount(owner, weights=weight ** 2, minlength=texts)
+    if others is not None:
+        text, number, times = others
+        squares += np.bincount(text, weights=((1 + np.log(times)) * other_idf[number]) ** 2, minlength=texts)[:texts]
+    return weight / np.sqrt(squares)[owner]
 
 
 def ranges(firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -142,6 +163,7 @@ class BlockIndex:
 class ToxicityModel:
     vocabulary: np.ndarray
     idf: np.ndarray
+    other_idf: np.ndarray
     index: BlockIndex
     doc_ids: np.ndarray
     toxic: np.ndarray
@@ -210,22 +232,26 @@ def _sample_terms(sample: DataFrame) -> DataFrame:
     return sample.select("text", "toxic").mapInArrow(frugal(read), "term long, toxic int, family long").distinct()
 
 
-def _document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """Documents that hold each term, over the whole table; its last entry counts all documents."""
+def _document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Documents of the whole table that hold each term, those of all other terms, and all documents."""
+    known_terms = len(vocabulary)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(len(vocabulary) + 1, np.int64)
+        held = np.zeros(known_terms + OTHER_TERMS + 1, np.int64)
         for batch in batches:
             held[-1] += len(batch)
             for start, end in slices(batch["text"]):
-                held[:-1] += np.bincount(counted(batch["text"][start:end], vocabulary)[1], minlength=len(vocabulary))
+                known, others = counted(batch["text"][start:end], vocabulary)
+                held[:known_terms] += np.bincount(known[1], minlength=known_terms)
+                held[known_terms:-1] += np.bincount(others[1], minlength=OTHER_TERMS)
         found = np.flatnonzero(held)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(held[found])], ["term", "docs"])
 
     found = (docs.select("text").mapInArrow(frugal(count), "term long, docs long")
              .groupBy("term").agg(F.sum("docs").alias("docs")).toArrow())
-    out = np.zeros(len(vocabulary) + 1)
+    out = np.zeros(known_terms + OTHER_TERMS + 1)
     out[found["term"].to_numpy()] = found["docs"].to_numpy()
-    return out
+    return out[:known_terms], out[known_terms:-1], int(out[-1])
 
 
 def fit(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> ToxicityModel:
@@ -242,13 +268,13 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Toxic
     vocabulary = found["term"].to_numpy().view(np.uint64)
     order = np.argsort(vocabulary)
     vocabulary = vocabulary[order]
-    held = _document_frequencies(docs, vocabulary)
-    idf = np.log1p(held[-1] / (1 + held[:-1])) * raised(
+    held, others_held, all_docs = _document_frequencies(docs, vocabulary)
+    idf = np.log1p(all_docs / (1 + held)) * raised(
         found["bad"].to_numpy()[order], found["good"].to_numpy()[order], bad, good)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owner, term, count = counted(batch["text"], vocabulary)
+            owner, term, count = counted(batch["text"], vocabulary)[0]
             cuts = np.searchsorted(owner, np.arange(len(batch) + 1))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].cast(pa.int64()), batch["toxic"],
@@ -261,7 +287,8 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Toxic
     term, count = (pc.list_flatten(rows[c]).to_numpy() for c in ("terms", "counts"))
     weight = weighed(owner, term, count, idf)
     toxic = rows["toxic"].to_numpy().astype(np.int64)
-    model = ToxicityModel(vocabulary, idf, BlockIndex(len(rows), len(vocabulary), owner, term, weight),
+    model = ToxicityModel(vocabulary, idf, np.log1p(all_docs / (1 + others_held)),
+                          BlockIndex(len(rows), len(vocabulary), owner, term, weight),
                           rows["doc_id"].to_numpy(), toxic)
     model.calibrate(owner, term, weight, np.array([totals[t] / sizes[t] for t in toxic], float))
     return model
@@ -276,8 +303,8 @@ def scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in slices(batch["text"]):
-                owner, term, count = counted(batch["text"][start:end], model.vocabulary)
-                weight = weighed(owner, term, count, model.idf)
+                (owner, term, count), others = counted(batch["text"][start:end], model.vocabulary)
+                weight = weighed(owner, term, count, model.idf, others, model.other_idf)
                 found, evidence = np.full(end - start, model.without_terms), [[] for _ in range(end - start)]
                 cuts = np.searchsorted(owner, np.arange(end - start + 1))
                 for i, (near, cosine) in enumerate(model.index.neighbours(cuts, term, weight, NEIGHBOURS)):

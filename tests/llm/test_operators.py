@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 import base64
 import hashlib
+import math
 import os
 import random
 import re
@@ -20,6 +21,7 @@ from tokenizers import Tokenizer
 
 from roomtrace.llm import (byte_bpe, components, exact_dedup, jaccard_join, language_id, licenses, mixing,
                            quality_classifier, quality_rules, token_files, toxicity)
+from roomtrace.llm.text import hash_of
 
 WORDS = r"[^\x20\x09-\x0D]+"
 SCHEMA = "doc_id long, text string, lang string, source string, count int, size string"
@@ -283,6 +285,36 @@ def test_rare_terms_find_toxic_examples(spark):
     assert min(s for i, s in same.items() if i < 1100) > max(s for i, s in same.items() if i >= 1100)
 
 
+def test_similarities_count_unknown_words(spark):
+    # Invented words, none longer than a word beginning, so that terms are words.
+    rng = random.Random(3)
+    words = lambda start, n: [f"{start}{rng.randrange(60)}" for _ in range(n)]
+    rows = [(i, " ".join(words("a", 12) + words("b" if i % 4 else "c", 6)), int(i % 4 == 0)) for i in range(80)]
+    texts = [(500 + i, " ".join(words("a", 9) + words("new", 3 * i)), None) for i in range(12)]
+    docs = spark.createDataFrame(rows + texts, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs, docs.select("doc_id", "toxic"))
+    holders = Counter(w for _, text, _ in rows + texts for w in set(text.split()))
+    known = dict(zip(model.vocabulary.tolist(), model.idf))
+    shared = Counter()
+    for w, n in holders.items():
+        if hash_of(w) not in known:
+            shared[hash_of(w) % toxicity.OTHER_TERMS] += n
+
+    def vector(text):
+        found = {w: (1 + math.log(n)) * known.get(hash_of(w), math.log1p(
+            92 / (1 + shared[hash_of(w) % toxicity.OTHER_TERMS]))) for w, n in Counter(text.split()).items()}
+        length = math.sqrt(sum(x * x for x in found.values()))
+        return {w: x / length for w, x in found.items()}
+
+    examples = {i: vector(text) for i, text, _ in rows}
+    for r in toxicity.scored(docs.where("toxic is null"), model).collect():
+        query = vector(texts[r.doc_id - 500][1])
+        cosine = {i: sum(x * query.get(w, 0) for w, x in v.items()) for i, v in examples.items()}
+        nearest = sorted((c for c in cosine.values() if c > 0), reverse=True)[:toxicity.NEIGHBOURS]
+        assert [e.similarity for e in r.evidence] == pytest.approx(nearest, abs=1e-5)
+        assert all(e.similarity == pytest.approx(cosine[e.doc_id], abs=1e-5) for e in r.evidence)
+
+
 def test_unlearned_language_is_rejected(spark):
     corpus = _table(spark, "documents")
     held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 0
