@@ -33,7 +33,7 @@ BEGINNING = 5
 #: of two), so the table has one size for any corpus.
 OTHER_TERMS = 1 << 18
 #: Terms in the dense block, texts compared at once, and the most that a rough cosine may be off.
-COMMON_TERMS, TEXTS_AT_ONCE, ROUGHNESS = 512, 64, 1e-5
+COMMON_TERMS, TEXTS_AT_ONCE, ROUGHNESS = 1024, 64, 1e-5
 
 
 def terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -96,35 +96,32 @@ def ranges(firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class BlockIndex:
-    """TF-IDF vectors by document and by term, those of the commonest terms also as one dense block."""
+    """TF-IDF vectors by term, those of the commonest terms as one dense block by document."""
 
     def __init__(self, size: int, vocabulary: int, owner: np.ndarray, term: np.ndarray, weight: np.ndarray) -> None:
-        self.size, self.vocabulary = size, vocabulary
-        order = np.lexsort((term, owner))
-        self.terms, self.weights = term[order].astype(np.int32), weight[order].astype(np.float32)
-        self.doc_firsts = np.searchsorted(owner[order], np.arange(size + 1))
+        self.size = size
         order = np.lexsort((owner, term))
         self.owners, self.posted = owner[order].astype(np.int32), weight[order].astype(np.float32)
         self.term_firsts = np.searchsorted(term[order], np.arange(vocabulary + 1))
         common = np.argsort(-np.diff(self.term_firsts), kind="stable")[:COMMON_TERMS]
         self.column = np.full(vocabulary, -1, np.int32)
         self.column[common] = np.arange(len(common))
-        self.block = np.zeros((len(common), size), np.float32)
+        self.block = np.zeros((size, len(common)), np.float32)
         dense = self.column[term] >= 0
-        self.block[self.column[term[dense]], owner[dense]] = weight[dense]
+        self.block[owner[dense], self.column[term[dense]]] = weight[dense]
 
-    def rough_cosines(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
-        """Cosines of each text with each document, right to about six digits."""
+    def parts(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's weights of the common terms, and what the other terms add to its cosine with each document."""
         column = self.column[term]
         common, rare = column >= 0, column < 0
-        queries = np.zeros((texts, len(self.block)), np.float32)
+        queries = np.zeros((texts, self.block.shape[1]))
         queries[text[common], column[common]] = weight[common]
         firsts = self.term_firsts[term[rare]]
         lengths = self.term_firsts[term[rare] + 1] - firsts
         at = ranges(firsts, lengths)
         sums = np.bincount(np.repeat(text[rare] * self.size, lengths) + self.owners[at],
                            np.repeat(weight[rare], lengths) * self.posted[at], texts * self.size)
-        return queries @ self.block + sums.reshape(texts, self.size).astype(np.float32)
+        return queries, sums.reshape(texts, self.size)
 
     def neighbours(self, cuts: np.ndarray, term: np.ndarray, weight: np.ndarray, k: int,
                    leave_own: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -132,25 +129,20 @@ class BlockIndex:
 
         Text ``i`` has the terms from ``cuts[i]`` to ``cuts[i + 1]``.  With
         ``leave_own``, the texts are the documents, and none is its own neighbour.
+        Rough cosines choose the documents whose cosines are then taken in full precision.
         """
-        query = np.zeros(self.vocabulary)
         for start in range(0, len(cuts) - 1, TEXTS_AT_ONCE):
             own = cuts[start:start + TEXTS_AT_ONCE + 1]
             part = slice(own[0], own[-1])
             text = np.repeat(np.arange(len(own) - 1), np.diff(own))
-            rough = self.rough_cosines(text, term[part], weight[part], len(own) - 1)
+            queries, rare = self.parts(text, term[part], weight[part], len(own) - 1)
+            rough = queries.astype(np.float32) @ self.block.T + rare.astype(np.float32)
             if leave_own:
                 rough[np.arange(len(rough)), start + np.arange(len(rough))] = 0
             least = np.partition(rough, -k, 1)[:, -k] if self.size > k else np.zeros(len(rough))
-            for row, a, b, low in zip(rough, own, own[1:], least):
+            for row, query, others, low in zip(rough, queries, rare, least):
                 found = np.flatnonzero((row > 0) & (row >= low - ROUGHNESS))
-                firsts = self.doc_firsts[found]
-                lengths = self.doc_firsts[found + 1] - firsts
-                at = ranges(firsts, lengths)
-                query[term[a:b]] = weight[a:b]
-                cosine = np.bincount(np.repeat(np.arange(len(found)), lengths),
-                                     query[self.terms[at]] * self.weights[at], len(found))
-                query[term[a:b]] = 0
+                cosine = others[found] + (self.block[found] * query).sum(1)
                 order = np.lexsort((found, -cosine.round(9)))[:k]
                 yield found[order], cosine[order]
 
