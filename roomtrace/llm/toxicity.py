@@ -86,7 +86,7 @@ def weighed(owner: np.ndarray, term: np.ndarray, count: np.ndarray, idf: np.ndar
     squares = np.bincount(owner, weights=weight ** 2, minlength=texts)
     if others is not None:
         text, number, times = others
-        squares += np.bincount(text, weights=((1 + np.log(times)) * other_idf[number]) ** 2, minlength=texts)[:texts]
+        squares = squares + np.bincount(text, weights=((1 + np.log(times)) * other_idf[number]) ** 2, minlength=texts)[:texts]
     return weight / np.sqrt(squares)[owner]
 
 
