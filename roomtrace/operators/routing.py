@@ -10,7 +10,7 @@ over the union of both inputs (see :mod:`roomtrace.operators.ordered`).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtrace.functions import encoding as E
@@ -70,6 +70,26 @@ def with_known_rooms(assignments: DataFrame, known: DataFrame) -> DataFrame:
     return newer.select("seq", "sensor_id", "room_id").unionByName(first)
 
 
+def attach_room_in_turns(readings: DataFrame, assignments: DataFrame, known: DataFrame) -> DataFrame:
+    """Add ``room_id`` to readings that arrived in turns, each with the assignments of its turn.
+
+    Both inputs have a number ``turn`` from 0.  The result is the same as if every turn
+    were routed on its own from the rooms that the turns before it left: these hold before
+    anything new, and an assignment older than the one behind them changes nothing.
+    """
+    first = known.select("seq", "sensor_id", "room_id", F.lit(-1).alias("turn"))
+    moves = assignments.select("seq", "sensor_id", "room_id", "turn").unionByName(first)
+    before = Window.partitionBy("sensor_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    since = (moves.groupBy("sensor_id", "turn").agg(F.max("seq").alias("_newest"))
+             .select("sensor_id", "turn", F.max("_newest").over(before).alias("_since")))
+    newer = (moves.join(since, ["sensor_id", "turn"])
+             .where(F.col("_since").isNull() | (F.col("seq") > F.col("_since"))))
+    place = F.struct("turn", "seq")
+    return attach_room(readings.withColumn("_arrival", place).drop("turn"),
+                       newer.select("seq", "sensor_id", "room_id", place.alias("_arrival")),
+                       at="_arrival").drop("_arrival")
+
+
 def routed(attached: DataFrame) -> DataFrame:
     """Readings that got a room: seq, room_id, sensor_id and the payload."""
     payload = [c for c in attached.columns if c not in ("seq", "sensor_id", "room_id")]

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +30,9 @@ from roomtrace.streaming import sinks
 # How often the log consumer refreshes the averages.
 REFRESH = "5 seconds"
 
+# Files of each input that one micro-batch routes in turn.
+FILES_IN_TURN = 256
+
 ROUTED_SCHEMA = schemas.ROUTED
 DROPPED_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("sensor_id", T.StringType()),
@@ -135,14 +138,34 @@ def _of(events: DataFrame, name: str) -> DataFrame:
     return events.where(F.col(name).isNotNull()).select(f"{name}.*")
 
 
-def reading_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def _with_file(rows: DataFrame) -> DataFrame:
+    """Add ``file``, which sorts as a stream takes its files."""
+    return rows.withColumn("file", F.struct("_metadata.file_modification_time", "_metadata.file_path"))
+
+
+def _with_turn(rows: DataFrame) -> DataFrame:
+    """``turn`` in place of ``file``: the file's number among those that have rows, from 0."""
+    turns = (rows.select("file").distinct()
+             .withColumn("turn", F.row_number().over(Window.orderBy("file")) - 1))
+    return rows.join(F.broadcast(turns), "file").drop("file")
+
+
+def reading_stream(spark: SparkSession, folder: str, max_files: int | None = None,
+                   with_file: bool = False) -> DataFrame:
     """Typed readings with reject reasons, as a stream."""
-    return ingest.ingest_readings(stream_table(spark, folder, "reading_bodies", max_files))
+    bodies = stream_table(spark, folder, "reading_bodies", max_files)
+    if with_file:
+        return ingest.ingest_readings(_with_file(bodies), keep=["seq", "received_at", "file"])
+    return ingest.ingest_readings(bodies)
 
 
-def assignment_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def assignment_stream(spark: SparkSession, folder: str, max_files: int | None = None,
+                      with_file: bool = False) -> DataFrame:
     """Valid assignments (seq, sensor_id, room_id), as a stream."""
-    return ingest.valid_assignments(stream_table(spark, folder, "assignments", max_files))
+    requests = stream_table(spark, folder, "assignments", max_files)
+    if with_file:
+        return ingest.valid_assignments(_with_file(requests), keep=["file"])
+    return ingest.valid_assignments(requests)
 
 
 def log_stream(spark: SparkSession, folder: str | None, max_files: int | None = None,
@@ -158,16 +181,19 @@ def log_stream(spark: SparkSession, folder: str | None, max_files: int | None =
 # ------------------------------------------------------------------ routing
 
 def _start_routing(spark: SparkSession, folder: str, out: str, write: Callable[[DataFrame, int], None],
-                   once: bool, max_files: int | None = None) -> StreamingQuery:
+                   once: bool, max_files: int | None = None, in_turn: bool = False) -> StreamingQuery:
     """Give ``write`` every accepted reading with its room on arrival (null if none), batch by batch.
 
     Every sensor's room is stored in ``sensor_rooms`` under ``out`` and never
     expires.  A micro-batch starts from these rooms, is routed like a table, and
     leaves the new ones; run again after a failure, it starts from the same.
+
+    With ``in_turn``, the files of a micro-batch are routed as if they had come one
+    by one: the first of readings with the first of assignments, and so on.
     """
     events = _together({
-        "reading": ingest.accepted(reading_stream(spark, folder, max_files)).drop("received_at"),
-        "move": assignment_stream(spark, folder, max_files)})
+        "reading": ingest.accepted(reading_stream(spark, folder, max_files, with_file=in_turn)).drop("received_at"),
+        "move": assignment_stream(spark, folder, max_files, with_file=in_turn)})
     rooms = KeyedTable(spark, f"{out}/sensor_rooms", CURRENT_SCHEMA, ["sensor_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -176,7 +202,10 @@ def _start_routing(spark: SparkSession, folder: str, out: str, write: Callable[[
             readings, moves = _of(batch, "reading"), _of(batch, "move")
             sensors = readings.select("sensor_id").unionByName(moves.select("sensor_id")).distinct()
             known = rooms.read(batch_id, near=sensors).join(sensors, "sensor_id", "left_semi")
-            attached = R.attach_room(readings, R.with_known_rooms(moves, known))
+            if in_turn:
+                attached = R.attach_room_in_turns(_with_turn(readings), _with_turn(moves), known)
+            else:
+                attached = R.attach_room(readings, R.with_known_rooms(moves, known))
             write(stored(attached, "routed-batch"), batch_id)
             rooms.merge(registry.current_assignments(moves), batch_id, keep_latest(["sensor_id"], "seq"))
 
@@ -186,8 +215,9 @@ def _start_routing(spark: SparkSession, folder: str, out: str, write: Callable[[
 
 
 def start_router(spark: SparkSession, folder: str, out: str, once: bool = True,
-                 max_files: int | None = None, log: RoomLog | None = None) -> StreamingQuery:
-    """Route readings as they arrive.
+                 max_files: int | None = None, log: RoomLog | None = None,
+                 in_turn: bool = False) -> StreamingQuery:
+    """Route readings as they arrive, the files of a micro-batch together or ``in_turn``.
 
     Per micro-batch, writes ``routed`` and ``dropped`` under ``out`` and one
     room-keyed record per routed reading to the log (``log``, by default a
@@ -205,24 +235,24 @@ def start_router(spark: SparkSession, folder: str, out: str, once: bool = True,
                            .select("seq", "sensor_id", "ts", "value", reason.alias("reason")),
                            f"{out}/dropped", batch_id)
 
-    return _start_routing(spark, folder, out, write, once, max_files)
+    return _start_routing(spark, folder, out, write, once, max_files, in_turn)
 
 
 def run_stream_attach_room(spark: SparkSession, folder: str, out: str | None = None,
-                           max_files: int | None = None) -> DataFrame:
+                           max_files: int | None = None, in_turn: bool = False) -> DataFrame:
     """Routed readings (seq, room_id, sensor_id, ts, value) from the streaming router."""
     out = out or new_run_dir(spark, "stream_attach_room")
-    _finish(start_router(spark, folder, out, max_files=max_files), once=True)
+    _finish(start_router(spark, folder, out, max_files=max_files, in_turn=in_turn), once=True)
     return sinks.read_appended(spark, f"{out}/routed", ROUTED_SCHEMA)
 
 
 def run_stream_attach_room_unordered(spark: SparkSession, folder: str,
                                      out: str | None = None) -> DataFrame:
-    """Streaming router fed one input file per micro-batch, in whatever order
-    the files arrive: a reading gets the room of the newest assignment that
-    had arrived when it was processed (an older, late assignment changes
-    nothing)."""
-    return run_stream_attach_room(spark, folder, out=out, max_files=1)
+    """Streaming router that takes one input file after the other, in whatever
+    order they arrive: a reading gets the room of the newest assignment that
+    had arrived when its file's turn came (an older, late assignment changes
+    nothing).  A micro-batch routes many files in turn, as each has a fixed cost."""
+    return run_stream_attach_room(spark, folder, out=out, max_files=FILES_IN_TURN, in_turn=True)
 
 
 def run_stream_dropped_readings(spark: SparkSession, folder: str,

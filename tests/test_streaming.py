@@ -7,6 +7,7 @@ new and stops.  The rows are made up for the test.
 import datetime as dt
 import json
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -198,6 +199,30 @@ def test_router_with_rows_out_of_order(spark, folder, tmp_path):
     assert dropped == {10}
 
 
+def test_files_of_a_batch_are_routed_in_turn(spark, folder, tmp_path):
+    from roomtrace.streaming import sinks
+    out = str(tmp_path / "in_turn")
+
+    def arrive(turn, moves, readings):
+        # Made up for the test: every reading's value is its seq.
+        _append(spark, folder, "assignments", [(seq, room, sensor, BASE) for seq, room, sensor in moves],
+                schemas.ASSIGNMENTS, turn)
+        _append(spark, folder, "reading_bodies",
+                [(seq, json.dumps({"sensorId": "s1", "value": float(seq)}), BASE) for seq in readings],
+                schemas.READING_BODIES, turn)
+        time.sleep(1.1)
+
+    arrive(0, [(1, "lobby", "s9")], [10])
+    arrive(1, [(5, "kitchen", "s1")], [11])
+    arrive(2, [(3, "office", "s1")], [12, 4])
+    arrive(3, [(20, "attic", "s1")], [19, 21])
+    routed = S.run_stream_attach_room_unordered(spark, folder, out=out)
+    assert {r.seq: r.room_id for r in routed.collect()} == {
+        11: "kitchen", 12: "kitchen", 4: "kitchen", 19: "kitchen", 21: "attic"}
+    # Four files of each input, and one micro-batch.
+    assert spark.read.parquet(f"{out}/routed").select(sinks.BATCH_ID).distinct().count() == 1
+
+
 def test_consumer_reads_the_routers_log(spark, tmp_path):
     from roomtrace.plans import batch
     from tests.support import data_dir
