@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtrace.llm.components import components
-from roomtrace.llm.tables import saved
+from roomtrace.llm.tables import parted, saved
 from roomtrace.llm.text import Texts, frugal, mixed, slices
 
 #: Words of a shingle, and the least similarity in percent.
@@ -35,6 +35,10 @@ SPARE = 8
 #: 64-bit words of the bitmap that stands for a set until whole sets are compared.
 BITMAP_WORDS = 16
 BITMAP = [f"bits_{i}" for i in range(BITMAP_WORDS)]
+#: Words of the finer bitmap, which only pairs that pass the first one are tested with.
+FINE_WORDS = 64
+#: Tokens of a node by which a pair is told apart from its repeats.
+HEADS = 8
 #: A task reports shingles that it sees in so many documents of about CHUNK
 #: shingles; of those, this many are ordered last.  Both only shape the order.
 LEAST_SEEN, CHUNK, FREQUENT = 8, 4_000_000, 100_000
@@ -138,7 +142,7 @@ def fingerprints(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``node``, ``size``, bitmap and sketch of the set, the whole set and its first tokens in all later orders."""
+    """``node``, ``size``, bitmaps and sketch of the set, the whole set and its first tokens in all later orders."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sorting = np.argsort(frequent)
         for batch in batches:
@@ -147,29 +151,42 @@ def shingle_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 size = np.bincount(owner, minlength=end - start)
                 offsets = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
                 rank = _ranks(value, frequent, sorting)
-                bits = np.zeros((end - start, 64 * BITMAP_WORDS), bool)
-                bits[owner, value % np.uint64(64 * BITMAP_WORDS)] = True
-                bitmap = np.packbits(bits, axis=1).view(np.int64)
+                bits = np.zeros((end - start, 64 * FINE_WORDS), bool)
+                bits[owner, value % np.uint64(64 * FINE_WORDS)] = True
+                fine = np.packbits(bits, axis=1).view(np.int64)
+                folded = bits.reshape(end - start, FINE_WORDS // BITMAP_WORDS, 64 * BITMAP_WORDS).any(axis=1)
+                bitmap = np.packbits(folded, axis=1).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch["node"][start:end], pa.array(size), *(pa.array(bitmap[:, i]) for i in range(BITMAP_WORDS)),
+                     pa.ListArray.from_arrays(np.arange(end - start + 1, dtype=np.int32) * FINE_WORDS, pa.array(fine.ravel())),
                      _sketches(value, owner, end - start), pa.ListArray.from_arrays(pa.array(offsets), pa.array(value.view(np.int64))),
                      *(_first_tokens(value, size, rank, order) for order in range(1, ORDERS))],
-                    ["node", "size", *BITMAP, "sketch", "tokens", *(f"first_{order}" for order in range(1, ORDERS))])
+                    ["node", "size", *BITMAP, "fine", "sketch", "tokens", *(f"first_{order}" for order in range(1, ORDERS))])
 
     bitmap = "".join(f", {bits} long" for bits in BITMAP)
     firsts = "".join(f", first_{order} array<long>" for order in range(1, ORDERS))
     return docs.select(F.col("doc_id").cast("long").alias("node"), "text").mapInArrow(
-        frugal(read), f"node long, size long{bitmap}, sketch array<long>, tokens array<long>{firsts}")
+        frugal(read), f"node long, size long{bitmap}, fine array<long>, sketch array<long>, tokens array<long>{firsts}")
 
 
-def _may_be_similar(a: str, b: str) -> F.Column:
-    """Whether the bitmaps of two sets, in columns of ``a`` and ``b``, leave room for enough common tokens.
+def _differing(a: str, b: str) -> F.Column:
+    """Bits that only one of two sets, in columns of ``a`` and ``b``, has in its bitmap."""
+    return sum((F.bit_count(F.col(f"{a}.bits_{i}").bitwiseXOR(F.col(f"{b}.bits_{i}")))
+                for i in range(1, BITMAP_WORDS)),
+               F.bit_count(F.col(f"{a}.bits_0").bitwiseXOR(F.col(f"{b}.bits_0"))))
+
+
+def _differing_finely(a: str, b: str) -> F.Column:
+    """The same for the finer bitmaps, in which fewer tokens share a bit."""
+    words = F.zip_with(f"{a}.fine", f"{b}.fine", lambda one, other: F.bit_count(one.bitwiseXOR(other)))
+    return F.aggregate(words, F.lit(0), lambda total, bits: total + bits)
+
+
+def _may_be_similar(a: str, b: str, differing: F.Column) -> F.Column:
+    """Whether so many differing bits leave room for enough common tokens.
 
     Each bit that only one of them has stands for a token that only one set has.
     """
-    differing = sum((F.bit_count(F.col(f"{a}.bits_{i}").bitwiseXOR(F.col(f"{b}.bits_{i}")))
-                     for i in range(1, BITMAP_WORDS)),
-                    F.bit_count(F.col(f"{a}.bits_0").bitwiseXOR(F.col(f"{b}.bits_0"))))
     return (100 + PERCENT) * differing <= (100 - PERCENT) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
 
 
@@ -186,8 +203,9 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     Bitmaps rule out most of them exactly, then the first tokens in each later
     order; whole sets are fetched for the rest only.
     """
-    pairs = saved(_with_sets(pairs, sets, "size", *BITMAP).where(_may_be_similar("x", "y")).select("a", "b"),
-                  "possible-pairs")
+    for columns, differing in ((BITMAP, _differing), (["fine"], _differing_finely)):
+        possible = _with_sets(pairs, sets, "size", *columns).where(_may_be_similar("x", "y", differing("x", "y")))
+        pairs = saved(possible.select("a", "b"), "possible-pairs")
     for order in range(1, ORDERS):
         first = f"first_{order}"
         pairs = _with_sets(pairs, _of_pairs(sets, pairs), first).where(F.arrays_overlap(f"x.{first}", f"y.{first}"))
@@ -215,6 +233,10 @@ def shared_tokens(first: DataFrame, sizes: DataFrame) -> DataFrame:
     ``first`` has each node's first tokens, of which it shares some number with any
     similar set.  So the node can do without one fewer than that, and does without
     those that most nodes hold.  Tokens of one node lead nowhere.
+
+    Tokens that the same nodes hold, such as all shingles of a common passage, lead
+    to the same pairs, so they count as one, named by a hash of these nodes.  Should
+    two such hashes be equal, their nodes are only compared with more others.
     """
     held = F.count("*").over(Window.partitionBy("token"))
     spared = F.floor(F.ceil(F.col("size") * PERCENT / 100) / SPARE).cast("int")
@@ -222,8 +244,13 @@ def shared_tokens(first: DataFrame, sizes: DataFrame) -> DataFrame:
              .groupBy("node").agg(F.array_sort(F.collect_list(F.struct("holders", "token"))).alias("held"))
              .join(sizes, "node").where(F.size("held") > spared))
     rarest = F.slice("held", F.lit(1), F.size("held") - spared)
+    # Sums, as a repeated row would cancel itself out in a bit_xor.
+    by_token = Window.partitionBy("token")
+    same_nodes = F.xxhash64(F.sum(F.hash("node")).over(by_token),
+                            F.sum(F.shiftright(F.xxhash64("node"), 32)).over(by_token))
     return (nodes.select("node", "size", F.explode(rarest["token"]).alias("token"))
-            .withColumn("holders", held).where("holders > 1").select("node", "size", "token"))
+            .withColumns({"holders": held, "nodes": same_nodes}).where("holders > 1")
+            .select("node", "size", F.col("nodes").alias("token")).distinct())
 
 
 def neighbour_pairs(shared: DataFrame, sets: DataFrame) -> DataFrame:
@@ -250,18 +277,27 @@ def separate_pairs(shared: DataFrame, sets: DataFrame, component: DataFrame) ->
 
     For every token, the members of its largest component are paired with the
     others, and those among themselves, so each pair comes once for each token.
+    Members of a family share many tokens.  So each node carries the few of its
+    tokens that most nodes hold, and a pair that has some of them in common comes
+    with the smallest of these only.
     """
     rows = (shared.join(component, "node", "left")
             .withColumn("component", F.coalesce("component", "node")))
     largest = (rows.groupBy("token", "component").count()
                .groupBy("token").agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
-                                     F.count("*").alias("components"))
-               .where("components > 1").select("token", "largest"))
-    rows = saved(rows.join(largest, "token").join(sets.select("node", *BITMAP), "node"), "separate")
+                                     F.count("*").alias("components"), F.sum("count").alias("holders"))
+               .where("components > 1").select("token", "largest", "holders"))
+    rows = saved(rows.join(largest, "token"), "separate")
+    most_held = F.slice(F.sort_array(F.collect_set(F.struct("holders", "token")), asc=False), 1, HEADS)["token"]
+    nodes = rows.groupBy("node").agg(most_held.alias("heads")).join(sets.select("node", *BITMAP), "node")
+    rows = rows.drop("holders").join(nodes, "node")
     x, y = rows.alias("x"), rows.where("component <> largest").alias("y")
     once = (F.col("x.component") == F.col("x.largest")) | (F.col("x.node") < F.col("y.node"))
+    common = F.array_min(F.array_intersect("x.heads", "y.heads"))
     return (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component"))
-                   & once & _similar_size(F.col("x.size"), F.col("y.size")) & _may_be_similar("x", "y"))
+                   & once & _similar_size(F.col("x.size"), F.col("y.size"))
+                   & _may_be_similar("x", "y", _differing("x", "y"))
+                   & (F.coalesce(common, F.col("x.token")) == F.col("x.token")))
             .select(*_pair(F.col("x.node"), F.col("y.node"))).distinct())
 
 
@@ -304,4 +340,5 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with the smallest id of each component only; rows without an id stay."""
     dropped = saved(near_duplicates(docs.select("doc_id", "text")).where("doc_id <> component_id")
                     .select("doc_id").distinct(), "near-duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    stay, others = parted(docs, "doc_id", dropped)
+    return stay.unionByName(others.join(dropped, "doc_id", "left_anti").select(*docs.columns))

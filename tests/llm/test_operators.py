@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 
 from roomtrace.llm import (byte_bpe, components, exact_dedup, jaccard_join, language_id, licenses, mixing,
                            quality_classifier, quality_rules, token_files, toxicity)
+from roomtrace.llm.tables import parted
 from roomtrace.llm.text import hash_of
 
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -196,6 +197,29 @@ def test_near_duplicates(docs, rows, empty):
     assert jaccard_join.near_duplicates(empty).count() == 0
 
 
+def test_a_family_shares_few_tokens_and_meets_once(spark):
+    # Tokens 0 to 39 are in nodes 1 to 3, tokens 40 to 59 in nodes 3 and 4 as well, 100 in one node only.
+    held = [(node, token) for node in (1, 2, 3) for token in range(40)]
+    held += [(node, token) for node in (3, 4) for token in range(40, 60)] + [(4, 100)]
+    first = spark.createDataFrame(held, "node long, token long")
+    sizes = spark.createDataFrame([(node, 8) for node in range(1, 5)], "node long, size long")
+    shared = jaccard_join.shared_tokens(first, sizes)
+    groups = {}
+    for r in shared.collect():
+        groups.setdefault(r.token, []).append(r.node)
+    assert sorted(map(sorted, groups.values())) == [[1, 2, 3], [3, 4]]
+
+
+def test_parted_rows(spark):
+    rows = spark.range(2000).select(F.when(F.col("id") > 0, F.col("id")).alias("doc_id"), F.lit("x").alias("text"))
+    wanted = spark.createDataFrame([(i,) for i in range(0, 2000, 7) if i] + [(None,)], "doc_id int")
+    stay, others = parted(rows, "doc_id", wanted)
+    assert stay.columns == others.columns == rows.columns
+    assert stay.count() + others.count() == 2000
+    found = {r.doc_id for r in others.collect()}
+    assert found >= {r.doc_id for r in wanted.collect()} and len(found) < 300
+
+
 def test_licences(spark, empty):
     notice = licenses.NOTICES["bsd"][0]
     texts = [None, "", "Under the MIT License. Apache License, Version 2; under the mit license", "under the mit",
