@@ -16,12 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from roomtrace.llm.pieces import SLICE_BYTES, byte_characters, encoder, flat, id_lists
-from roomtrace.llm.text import frugal, slices
+from roomtrace.llm.pieces import byte_characters, encoder, flat, id_lists
+from roomtrace.llm.text import frugal, run_of, slices
 
 #: How texts are split before merging, as the vocabulary was made.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: Bytes of text whose distinct pieces are encoded together.  Places and decoded
+#: bytes take memory as well, so these are fewer than where only ids are made.
+SLICE_BYTES = 4 << 20
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """A rank file: one base64 token and its rank a line."""
@@ -43,21 +47,17 @@ def tokenizer_of(ranks: dict[bytes, int]) -> Tokenizer:
     return tokenizer
 
 
-def byte_table(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """All tokens' bytes in one run by id, and where each id starts."""
+def byte_table(ranks: dict[bytes, int]) -> pa.Array:
+    """The bytes of each token, by id."""
     tokens = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
-    return (np.frombuffer(b"".join(tokens), np.uint8),
-            np.concatenate([[0], np.cumsum([len(t) for t in tokens])]))
+    return pa.array(tokens, pa.large_binary())
 
 
-def token_bytes(ids: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def token_bytes(ids: np.ndarray, table: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of ``ids`` in one run, and where each token starts in it."""
-    run, starts = table
-    lengths = (starts[1:] - starts[:-1])[ids]
-    at = np.concatenate([[0], np.cumsum(lengths)])
-    return run[np.arange(at[-1]) + np.repeat(starts[ids] - at[:-1], lengths)], at
+    return run_of(table.take(pa.array(ids)))
 
 
 def joined(data: np.ndarray, ends: np.ndarray, lists: pa.ListArray) -> pa.Array:
@@ -68,6 +68,19 @@ def joined(data: np.ndarray, ends: np.ndarray, lists: pa.ListArray) -> pa.Array:
     return pa.compute.if_else(lists.is_valid(), content, None).cast(pa.binary())
 
 
+def with_places(doc_ids: pa.Array, ids: pa.ListArray, table: pa.Array, with_content: bool) -> pa.RecordBatch:
+    """The rows of `encoded` for these documents and their ids."""
+    data, at = token_bytes(ids.values.to_numpy(), table)
+    characters = np.cumsum((data & 0xC0) != 0x80, dtype=np.int32)
+    counted = np.concatenate([characters[at[:-1]] - 1, [0]]).astype(np.int32)
+    firsts = np.repeat(counted[ids.offsets.to_numpy()[:-1]], np.diff(ids.offsets))
+    columns = {"doc_id": doc_ids, "ids": ids,
+               "starts": pa.ListArray.from_arrays(ids.offsets, pa.array(counted[:-1] - firsts))}
+    if with_content:
+        columns["content"] = joined(data, at[ids.offsets.to_numpy()], ids)
+    return pa.RecordBatch.from_pydict(columns)
+
+
 def encoded(docs: DataFrame, ranks_path: str, with_content: bool = False) -> DataFrame:
     """``doc_id``, ``ids`` and ``starts``, the character at which each token starts.
 
@@ -87,15 +100,7 @@ def encoded(docs: DataFrame, ranks_path: str, with_content: bool = False) -> Dat
                 all_ids, bounds = own.encode(part["text"])
                 for first, last in slices(part["text"]):
                     ids = id_lists(all_ids[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first])
-                    data, at = token_bytes(ids.values.to_numpy(), table)
-                    characters = np.cumsum((data & 0xC0) != 0x80, dtype=np.int32)
-                    counted = np.concatenate([characters[at[:-1]] - 1, [0]]).astype(np.int32)
-                    firsts = np.repeat(counted[ids.offsets.to_numpy()[:-1]], np.diff(ids.offsets))
-                    columns = {"doc_id": part["doc_id"][first:last], "ids": ids,
-                               "starts": pa.ListArray.from_arrays(ids.offsets, pa.array(counted[:-1] - firsts))}
-                    if with_content:
-                        columns["content"] = joined(data, at[ids.offsets.to_numpy()], ids)
-                    yield pa.RecordBatch.from_pydict(columns)
+                    yield with_places(part["doc_id"][first:last], ids, table, with_content)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(

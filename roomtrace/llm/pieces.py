@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from roomtrace.llm.text import run_of
+from roomtrace.llm.text import give_back_memory, run_of
 
 #: Bytes of text whose distinct pieces are encoded together.
 SLICE_BYTES = 8 << 20
@@ -101,13 +101,16 @@ class PieceEncoder:
         starts = piece_starts(data, offsets)
         if not len(starts):
             return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
-        bounds = pa.py_buffer(np.append(starts, len(data)))
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, bounds, pa.py_buffer(data)])
-        pieces = pieces.dictionary_encode()
+        firsts = np.searchsorted(starts, offsets)
+        starts = np.append(starts, len(data))
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1,
+                                       [None, pa.py_buffer(starts), pa.py_buffer(data)]).dictionary_encode()
+        del starts, data
+        give_back_memory()
         ids, lengths = self._distinct(pieces.dictionary)
         table = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), pa.array(ids))
-        at = np.concatenate([[0], np.cumsum(lengths[pieces.indices.to_numpy()], dtype=np.int64)])
-        return table.take(pieces.indices).flatten().to_numpy(), at[np.searchsorted(starts, offsets)]
+        values, at = flat(table.take(pieces.indices))
+        return values, at[firsts].astype(np.int64)
 
 
 @lru_cache(maxsize=2)

@@ -16,8 +16,9 @@ import pyarrow as pa
 
 #: Bytes of text handled at once; a longer text is handled alone, whole.
 SLICE_BYTES = 2 << 20
-#: Bytes that hashes are summed over at once, also within a longer text.
-_SPAN = SLICE_BYTES
+#: Bytes that hashes are summed over at once, also within a longer text.  Workers
+#: keep two tables of eight times this size.
+_SPAN = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -51,18 +52,23 @@ def mixed(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def give_back_memory() -> None:
+    """Return to the system what Arrow and the C library hold in reserve."""
+    pa.default_memory_pool().release_unused()
+    library = ctypes.CDLL(None)
+    if hasattr(library, "malloc_trim"):
+        library.malloc_trim(0)
+
+
 def frugal(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
     """``work`` on a task's batches, after which its worker gives memory back to the system.
 
-    Spark keeps Python workers for later tasks.  What Arrow and the C library hold
-    in reserve there would count against the executor meanwhile.
+    Spark keeps Python workers for later tasks.  What they hold in reserve would
+    count against the executor meanwhile.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from work(batches)
-        pa.default_memory_pool().release_unused()
-        library = ctypes.CDLL(None)
-        if hasattr(library, "malloc_trim"):
-            library.malloc_trim(0)
+        give_back_memory()
     return run
 
 

@@ -9,10 +9,12 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import tiktoken
@@ -98,6 +100,20 @@ def test_byte_bpe_round_trip(docs, rows, empty):
     assert byte_bpe.encoded(empty, path).count() == 0
 
 
+def test_token_bytes_take_memory_for_the_bytes_only():
+    table = byte_bpe.byte_table({b" a long token": 0, b"b": 1})
+    ids = np.tile(np.array([0, 1], np.int32), 100_000)
+    held = pa.total_allocated_bytes()
+    tracemalloc.start()
+    data, at = byte_bpe.token_bytes(ids, table)
+    peak = tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - held
+    tracemalloc.stop()
+    assert data.tobytes() == b" a long tokenb" * 100_000
+    assert at.tolist()[:3] == [0, 13, 14] and at[-1] == len(data)
+    assert peak < 4 * len(data)
+    assert [len(x) for x in byte_bpe.token_bytes(ids[:0], table)] == [0, 1]
+
+
 def test_quality_counts(docs, rows, empty):
     got = {r.doc_id: r for r in quality_rules.judged(docs).collect()}
     for i, text, *_ in rows:
